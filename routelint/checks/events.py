@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from routelint.config import EVENT_LAYERS, MEASURE_TOLERANCE_MILES
 from routelint.functions.shapes import GREATEST_MEASURE, LEAST_MEASURE
 from routelint.functions.values import active, double, finite, labels_where
-from routelint.operators.joins import lookup
+from routelint.operators.joins import lookup, sized
 from routelint.operators.ordered import OrderedGroups
 from routelint.sources.small import literal_array
+from routelint.sources.workspace import materialize
 
 EVENT_RULE_IDS = frozenset({"E1", "E2", "E3", "E4"})
 
@@ -83,23 +84,30 @@ def route_ranges(routes: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def with_rejection_reason(events: DataFrame, ranges: DataFrame, as_of: datetime) -> DataFrame:
-    """Add ``reason``: 'orphan' (rule E1), a measure fault (rule E2), or null for other events."""
-    reason = f"IF(route_objectid IS NULL, 'orphan', {_MEASURE_FAULT})"
+def orphan_events(events: DataFrame, routes: DataFrame, as_of: datetime) -> DataFrame:
+    """Rule E1: the events whose route_id no route that is eligible for their layer has."""
     return (
-        lookup(events, ranges, ["route_id"], "left")
-        .selectExpr(*events.columns, *_range_for_layer())
-        .selectExpr(*events.columns, f"IF({is_checked(as_of)}, {reason}, NULL) AS reason")
+        _with_range(events.where(is_checked(as_of)), _route_ids(routes, as_of))
+        .where("route_objectid IS NULL")
+        .select("layer", "objectid", "route_id")
     )
 
 
-def rejected_events(events: DataFrame, routes: DataFrame, as_of: datetime) -> DataFrame:
-    """Rules E1 and E2: the events without an eligible route or with bad measures, and why."""
-    checked = events.where(is_checked(as_of))
+def invalid_measures(events: DataFrame, routes: DataFrame, as_of: datetime) -> DataFrame:
+    """Rule E2: the events on an eligible route whose measures are unusable, and why."""
     return (
-        with_rejection_reason(checked, route_ranges(routes, as_of), as_of)
+        _with_range(events.where(is_checked(as_of)), sized(route_ranges(routes, as_of)))
+        .where("route_objectid IS NOT NULL")
+        .selectExpr("layer", "objectid", "route_id", f"{_MEASURE_FAULT} AS reason")
         .where("reason IS NOT NULL")
-        .select("layer", "objectid", "route_id", "reason")
+    )
+
+
+def with_rejection_reason(events: DataFrame, ranges: DataFrame, as_of: datetime) -> DataFrame:
+    """Add ``reason``: 'orphan' (rule E1), a measure fault (rule E2), or null for other events."""
+    reason = f"IF(route_objectid IS NULL, 'orphan', {_MEASURE_FAULT})"
+    return _with_range(events, ranges).selectExpr(
+        *events.columns, f"IF({is_checked(as_of)}, {reason}, NULL) AS reason"
     )
 
 
@@ -109,8 +117,7 @@ def overlapping_events(events: DataFrame, routes: DataFrame, as_of: datetime) ->
     groups = OrderedGroups.of(usable.select(*_GROUP, *_ORDER), _GROUP, _ORDER)
     overlapping = groups.preceding(covered_to=("max", "to_measure")).rows.where(_OVERLAPS)
     return (
-        lookup(overlapping, route_ranges(routes, as_of), ["route_id"])
-        .selectExpr("*", *_range_for_layer())
+        _with_range(overlapping, route_ranges(routes, as_of))
         .where("route_objectid IS NOT NULL")
         .select("layer", "objectid", "route_id", "from_measure", "to_measure", "covered_to")
     )
@@ -132,7 +139,10 @@ def event_gaps(events: DataFrame, routes: DataFrame, as_of: datetime) -> DataFra
 def event_findings(
     events: DataFrame, routes: DataFrame, as_of: datetime, layers: Sequence[str]
 ) -> DataFrame:
-    """Rules E1 to E4 from one shuffle of the events. A gap is a finding on its route."""
+    """Rules E1 to E4 from one shuffle of the events, with each flagged event's measures.
+
+    A route with gaps has one finding per layer, under its own objectid.
+    """
     has_route = "route_objectid IS NOT NULL"
     rules = {
         "E1": f"NOT {has_route}",
@@ -140,7 +150,7 @@ def event_findings(
         "E3": f"{has_route} AND {HAS_EXTENT} AND {_OVERLAPS}",
         "E4": f"{_ENDS_GAP} AND layer IN {EVENT_LAYERS}",
     }
-    return (
+    flags = materialize(
         _sweep(events, routes, as_of, layers)
         .rows.selectExpr("*", f"explode({labels_where(rules)}) AS rule_id")
         .selectExpr(
@@ -148,9 +158,22 @@ def event_findings(
             "layer AS origin_table",
             "IF(rule_id = 'E4', route_objectid, objectid) AS orig_objectid",
             "route_id",
+            *(f"IF(rule_id = 'E4', NULL, {end}) AS {end}" for end in _ORDER[:2]),
         )
-        .distinct()
     )
+    return flags.where("rule_id <> 'E4'").union(flags.where("rule_id = 'E4'").distinct())
+
+
+def _route_ids(routes: DataFrame, as_of: datetime) -> DataFrame:
+    """``route_ranges`` without the ranges, for which the shapes would have to be read."""
+    ranges = route_ranges(routes, as_of)
+    unknown = {name: F.expr("double(NULL)") for name in ranges.columns if name.endswith("_m")}
+    return sized(ranges.withColumns(unknown))
+
+
+def _with_range(events: DataFrame, ranges: DataFrame) -> DataFrame:
+    joined = lookup(events, ranges, ["route_id"], "left")
+    return joined.selectExpr(*events.columns, *_range_for_layer())
 
 
 def _range_for_layer() -> list[str]:

@@ -66,10 +66,10 @@ def orphan_routes(subjects: DataFrame, network: SegmentSet) -> DataFrame:
     """Rule T7: the routes that have a segment but touch no other route."""
     unjoined = subjects.join(junctions(network).select("objectid"), "objectid", "anti")
     probes = network.subset(segments(unjoined, "objectid"))
-    touching = join_near(probes, network, SNAP_M, "a.objectid <> b.objectid", how="semi")
+    touching = join_near(probes, network, SNAP_M, "a.objectid <> b.objectid")
     return (
         unjoined.where(HAS_SEGMENT)
-        .join(touching.select("objectid").distinct(), "objectid", "anti")
+        .join(touching.select("a.objectid").distinct(), "objectid", "anti")
         .select("objectid", "route_id", "roadway_type")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from routelint.config import EDIT_BUFFER_M
 from routelint.editing.selection import by_spelling
 from routelint.operators.grid import SegmentSet, join_near
-from routelint.operators.joins import lookup
+from routelint.operators.joins import lookup, sized
 from routelint.operators.lines import LineSet
 from routelint.operators.networks import line_components
 from routelint.operators.ordered import OrderedGroups
@@ -56,7 +56,8 @@ def area_of_interest(edited: DataFrame, tables: Tables, radius: float = EDIT_BUF
         return listed.join(tables[table].select("objectid", "route_id"), "objectid")
 
     routes = with_route_id("milepoint")
-    events = lookup(tables["route_event"], routes.select("route_id").distinct(), ["route_id"], "semi")
+    route_ids = sized(routes.select("route_id").distinct())
+    events = lookup(tables["route_event"], route_ids, ["route_id"], "semi")
     return (
         events.selectExpr("layer AS origin_table", "objectid", "route_id", "false AS is_edited")
         .unionByName(routes)

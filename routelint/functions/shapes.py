@@ -8,7 +8,7 @@ compiled test wherever there is one.
 
 from __future__ import annotations
 
-from routelint.functions.planar import Point, angle_degrees, distance
+from routelint.functions.planar import Point, angle_degrees
 from routelint.functions.values import finite
 
 
@@ -69,14 +69,10 @@ PATHS = f"""
     END"""
 
 # The distance between two vertices is finite only if their coordinates are.
-SEGMENT_LENGTHS = f"""
-    filter(
-        zip_with(shape, slice(shape, 2, {VERTEX_COUNT}),
-            (p, q) -> IF(p.path_no <=> q.path_no, {distance(Point.of("p"), Point.of("q"))}, NULL)),
-        step -> step < double('inf'))"""
-
-LENGTH = f"coalesce(aggregate({SEGMENT_LENGTHS}, 0D, (total, step) -> total + step), 0D)"
-
-SHARPEST_ANGLE = f"""
-    array_min(transform(shape,
-        (v, i) -> {corner_angle("get(shape, i - 1)", "v", "get(shape, i + 1)")}))"""
+LENGTH = """
+    coalesce(
+        aggregate(
+            zip_with(shape, slice(shape, 2, array_size(shape)),
+                (p, q) -> IF(p.path_no <=> q.path_no, hypot(p.x - q.x, p.y - q.y), 0D)),
+            0D, (total, step) -> IF(step < double('inf'), total + step, total)),
+        0D)"""

@@ -8,6 +8,7 @@ all scan lines lie on a single axis, ``line * stride + x``, so that one sort ser
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,9 @@ from routelint.kernels.arrays import numbers, ranges
 from routelint.kernels.graphs import lowest_reachable
 from routelint.kernels.thinning import kept_vertices
 
-# How many intervals are held at a time.
-CHUNK_INTERVALS = 250_000
+# Intervals are made in chunks that fit the processor's cache, and merged many chunks at a time.
+CHUNK_INTERVALS = 8_000
+CHUNKS_PER_MERGE = 128
 
 # Outlines are thinned by this share of the distance between scan lines.
 THINNING = 0.2
@@ -46,25 +48,28 @@ class Scanner(NamedTuple):
         )
         chunk_no = np.cumsum(stop - first) // CHUNK_INTERVALS
         for chunk in np.split(np.arange(len(x1)), np.flatnonzero(np.diff(chunk_no)) + 1):
-            owner, line = ranges(first[chunk], (stop - first)[chunk])
+            owner, line = ranges(first[chunk], stop[chunk] - first[chunk])
             segment = chunk[owner]
-            height, rise = (line + 0.5) * self.spacing - y1[segment], dy[segment]
+            start, run, rise, offset = x1[segment], dx[segment], dy[segment], lean[segment]
+            height, origin = (line + 0.5) * self.spacing - y1[segment], line * self.stride
             ends = []
-            for side in (-1, 1):
+            for toward in (np.subtract, np.add):
                 # Of the circles along the segment, the one at this fraction reaches farthest.
-                along = np.clip((height + side * lean[segment]) / rise, 0, 1)
+                along = np.clip(toward(height, offset) / rise, 0, 1)
                 half_chord = np.sqrt(np.maximum(self.radius**2 - (height - along * rise) ** 2, 0))
-                x = x1[segment] + along * dx[segment] + side * half_chord
-                ends.append(line * self.stride + np.clip(x, 0, self.sheet_m))
+                x = toward(start + along * run, half_chord)
+                ends.append(origin + np.clip(x, 0, self.sheet_m))
             solid = ends[0] < ends[1]
             yield segment[solid], ends[0][solid], ends[1][solid]
 
     def runs(self, sheet: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The sorted starts and ends of the merged intervals."""
         starts = ends = np.empty(0)
-        for _, more_starts, more_ends in self.intervals(sheet):
-            starts = np.sort(np.concatenate([starts, more_starts]))
-            ends = np.sort(np.concatenate([ends, more_ends]))
+        chunks = self.intervals(sheet)
+        while portion := list(islice(chunks, CHUNKS_PER_MERGE)):
+            _, more_starts, more_ends = zip(*portion)
+            starts = np.sort(np.concatenate([starts, *more_starts]))
+            ends = np.sort(np.concatenate([ends, *more_ends]))
             opens = np.ones(len(starts), dtype=bool)
             opens[1:] = starts[1:] > ends[:-1]
             starts, ends = starts[opens], ends[np.roll(opens, -1)]

@@ -6,8 +6,6 @@ one sheet. An area smaller than a sheet is never cut, and none is too large for
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -22,33 +20,31 @@ from routelint.sources.workspace import materialize
 SHEET_M = 8192.0
 
 # A buffer is at least twice this many scan lines thick, so its size is off by under 1 in 64.
-SCAN_LINES_PER_RADIUS = 32
+MEASURING_LINES_PER_RADIUS = 32
+
+# An outline's vertices lie on the true outline, and its edges stray by less than one scan line.
+OUTLINING_LINES_PER_RADIUS = 20
 
 _SHEET = ("area_id", "sheet_x", "sheet_y")
 
 
 def buffer_sizes(segments: DataFrame, radius: float, sheet_m: float = SHEET_M) -> DataFrame:
     """The ground ``area_sq_m`` within ``radius`` of the segments of each ``area_id``."""
-    scanner = outlines.Scanner(radius, radius / SCAN_LINES_PER_RADIUS, sheet_m)
-    sheets = _apply(
-        _sheets(segments, scanner),
-        partial(outlines.measure_sheet, scanner),
-        "area_id BIGINT, area_sq_m DOUBLE",
+    scanner = outlines.Scanner(radius, radius / MEASURING_LINES_PER_RADIUS, sheet_m)
+    sheets = _sheets(segments, scanner).applyInArrow(
+        lambda sheet: outlines.measure_sheet(scanner, sheet), "area_id BIGINT, area_sq_m DOUBLE"
     )
     return sheets.groupBy("area_id").agg(F.expr("sum(area_sq_m) AS area_sq_m"))
 
 
 def buffer_polygons(segments: DataFrame, radius: float, sheet_m: float = SHEET_M) -> DataFrame:
     """The ground within ``radius`` of the segments of each ``area_id``, as WKT polygons."""
-    scanner = outlines.Scanner(radius, radius / SCAN_LINES_PER_RADIUS, sheet_m)
+    scanner = outlines.Scanner(radius, radius / OUTLINING_LINES_PER_RADIUS, sheet_m)
     schema = """
         area_id BIGINT, sheet_x BIGINT, sheet_y BIGINT, polygon_no INT, hole_count INT,
         area_sq_m DOUBLE, wkt STRING"""
-    return _apply(_sheets(segments, scanner), partial(outlines.outline_sheet, scanner), schema)
-
-
-def _apply(groups: GroupedData, function, schema) -> DataFrame:
-    return groups.applyInArrow(lambda rows: function(rows), schema)
+    sheets = _sheets(segments, scanner)
+    return sheets.applyInArrow(lambda sheet: outlines.outline_sheet(scanner, sheet), schema)
 
 
 def _sheets(segments: DataFrame, scanner: outlines.Scanner) -> GroupedData:
@@ -79,9 +75,6 @@ def _thin_crowded(pieces: DataFrame, scanner: outlines.Scanner) -> DataFrame:
     if slicing is None:
         return pieces
     sliced = slicing.assign(pieces, COORDINATES)
-    visible = _apply(
-        sliced.where("is_sliced").groupBy(*_SHEET, "slice"),
-        partial(outlines.visible_segments, scanner),
-        sliced.schema,
-    )
+    parts = sliced.where("is_sliced").groupBy(*_SHEET, "slice")
+    visible = parts.applyInArrow(lambda part: outlines.visible_segments(scanner, part), sliced.schema)
     return sliced.where("NOT is_sliced").union(visible).selectExpr(*pieces.columns)

@@ -36,6 +36,11 @@ MAX_SUBDIVISION = 4096
 # How many segments of a cell at the crowding limit the census expects to draw.
 CENSUS_DRAWS = 32
 
+# Crowded cells are put up with until they hold this many pairs for every row of the whole set,
+# or one of them is this many times over the limit.
+TOLERATED_PAIRS_PER_ROW = 32
+TOLERATED_EXCESS = 4
+
 # Beyond this many partitions a join sorts, and may spill, instead of building hash tables.
 MAX_HASH_PARTITIONS = 20_000
 
@@ -54,6 +59,7 @@ class SegmentSet:
     rows: DataFrame
     keys: Sequence[str]
     cell_rows: int
+    fullest_cell: int
     tiers: frozenset[int]
     crowded: bool
 
@@ -63,7 +69,8 @@ class SegmentSet:
 
         Every segment is counted; a random few also name a cell that they pass through.
         """
-        rate = min(1.0, CENSUS_DRAWS / CELL_SEGMENTS.get(rows.sparkSession))
+        limit = CELL_SEGMENTS.get(rows.sparkSession)
+        rate = min(1.0, CENSUS_DRAWS / limit)
         width = f"IF(tier = 0, {CELL_M}, pow({CELL_M}, tier + 1))"
         spot = [f"floor(({v}1 * (1 - along) + {v}2 * along) / width)" for v in "xy"]
         drawn = f"IF(draw < cells * {double(rate)}, xxhash64({', '.join([*keys, *spot])}), NULL)"
@@ -75,15 +82,20 @@ class SegmentSet:
             )
             .groupBy("tier", F.expr(f"{drawn} AS cell"))
             .agg(F.expr("sum(cells) AS cells"), F.expr("count(*) AS draws"))
+            .selectExpr("*", f"IF(cell IS NULL, 0, draws / {double(rate)}) AS load")
             .selectExpr(
                 "ceil(coalesce(sum(cells), 0)) AS cell_rows",
                 "collect_set(tier) AS tiers",
-                "coalesce(max(IF(cell IS NULL, 0, draws)), 0) AS most_draws",
+                "ceil(coalesce(max(load), 0)) AS fullest",
+                f"coalesce(sum(IF(load > {limit}, load * load, 0)), 0) AS crowded_pairs",
             )
             .first()
         )
-        crowded = census.most_draws / rate > CELL_SEGMENTS.get(rows.sparkSession)
-        return cls(rows, keys, census.cell_rows, frozenset(census.tiers), crowded)
+        crowded = (
+            census.crowded_pairs > TOLERATED_PAIRS_PER_ROW * census.cell_rows
+            or census.fullest > TOLERATED_EXCESS * limit
+        )
+        return cls(rows, keys, census.cell_rows, census.fullest, frozenset(census.tiers), crowded)
 
     def subset(self, rows: DataFrame) -> SegmentSet:
         """Reuse the census for some of these segments, or for points on them."""
@@ -118,7 +130,9 @@ def join_candidates(
     """
     tiers = sorted(a.tiers | b.tiers | {0})
     pad = reach / 2
-    if len(tiers) == 1 and not (a.crowded or b.crowded):
+    # A cell crowded on one side only takes linear work, and matters once it outgrows a task.
+    oversized = max(a.fullest_cell, b.fullest_cell) > HASHED_ROWS.get(a.rows.sparkSession)
+    if len(tiers) == 1 and not (oversized or (a.crowded and b.crowded)):
         left, right = (_in_cells(side, side.rows, double(CELL_M), pad) for side in (a, b))
         left, right = _plan_by_size(_trim(left, a), _trim(right, b), a, b, how)
     else:

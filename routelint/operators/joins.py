@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routelint.sources.workspace import materialize_counted
+from routelint.tuning import HASHED_ROWS
+
 
 def lookup(
     rows: DataFrame,
@@ -29,3 +32,18 @@ def lookup(
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """Write and count a narrow table with unique keys, to spare the far larger side of a lookup.
+
+    The table is broadcast if it is small, hashed per partition if those are small, and otherwise
+    left to a sort-merge join.
+    """
+    table, count = materialize_counted(table)
+    spark = table.sparkSession
+    if count <= HASHED_ROWS.get(spark):
+        return F.broadcast(table)
+    if count <= HASHED_ROWS.get(spark) * int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return table.hint("shuffle_hash")
+    return table

@@ -15,11 +15,22 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
 
-from routelint.checks import calibration, domains, events, features, overlaps, topology
+from routelint.checks.calibration import points_off_route
+from routelint.checks.domains import domain_violations
+from routelint.checks.events import EVENT_RULE_IDS, event_findings
+from routelint.checks.features import feature_rule_ids, flagged_features
+from routelint.checks.overlaps import (
+    CONTAINS,
+    LOCAL_ROAD,
+    OVERLAPS,
+    related_lines,
+    routes_without_centerline,
+)
+from routelint.checks.topology import dangles, network_segments, orphan_routes
 from routelint.editing.areas import features_near
 from routelint.functions.shapes import FINITE_VERTICES
 from routelint.functions.values import active, double, finite
-from routelint.operators.joins import lookup
+from routelint.operators.joins import lookup, sized
 from routelint.session import run_together
 from routelint.sources.schemas import FEATURE_TABLES
 from routelint.sources.small import collect_few, empty_table, literal_table
@@ -46,7 +57,7 @@ def check_full_extent(tables: Tables, checks: Sequence[Row], as_of: datetime) ->
     findings, outside = run_together(
         tables.spark,
         [
-            lambda: _CatalogueRun(tables, tables, as_of).findings(checks),
+            lambda: _findings(_Scope(tables, tables, as_of), checks),
             lambda: materialize(_outside_extent(tables)),
         ],
     )
@@ -65,117 +76,122 @@ def check_near_edits(
 
     rows = run_together(tables.spark, [partial(listed, table) for table in FEATURE_TABLES])
     subjects = tables.replacing(**dict(zip(FEATURE_TABLES, rows, strict=True)))
-    return _CatalogueRun(subjects, tables, as_of).findings(checks)
+    return _findings(_Scope(subjects, tables, as_of), checks)
 
 
 @dataclass(frozen=True)
-class _CatalogueRun:
-    """Judges the features of ``subjects``, comparing them with all those of ``network``."""
+class _Scope:
+    """The features to judge, and the whole network that they are compared with."""
 
     subjects: Tables
     network: Tables
     as_of: datetime
 
-    def findings(self, checks: Sequence[Row]) -> DataFrame:
-        """One row per check and flagged feature. Of repeated pairings the first counts."""
-        spark = self.network.spark
-        pairings = {(check.rule_id, check.origin_table): check for check in reversed(checks)}
-        families = [partial(_materialized, family) for family in self._families(pairings)]
-        flags = reduce(DataFrame.union, run_together(spark, families), empty_table(spark, _FLAG_SCHEMA))
-        described = literal_table(spark, map(Row.asDict, pairings.values()), _CHECK_SCHEMA)
-        return flags.join(described, ["rule_id", "origin_table"])
-
-    def _families(self, pairings: dict) -> Iterator[Callable[[], DataFrame]]:
-        wanted = defaultdict(set)
-        for rule_id, table in pairings:
-            wanted[table].add(rule_id)
-        event_rules = events.EVENT_RULE_IDS
-        layers = sorted(t for t in wanted if t not in FEATURE_TABLES and wanted[t] & event_rules)
-        if layers:
-            yield partial(self._events, layers)
-        for layer in layers:
-            wanted[layer] -= event_rules
-        known = [
-            *((t, features.feature_rule_ids(t, self.as_of), self._singly) for t in FEATURE_TABLES),
-            ("milepoint", ["V9"], self._codes),
-            ("centerline", ["T1", "T2"], self._centerline_overlaps),
-            ("milepoint", ["T3", "T4"], self._local_road_overlaps),
-            ("calibration_point", ["T5"], self._points_off_route),
-            ("milepoint", ["T6", "T7"], self._connections),
-            ("milepoint", ["T8"], self._uncovered_routes),
-        ]
-        for table, rule_ids, judge in known:
-            if chosen := wanted[table].intersection(rule_ids):
-                wanted[table] -= chosen
-                yield partial(_as_flags, judge, table, chosen)
-        for table, rule_ids in wanted.items():
-            for rule_id in sorted(rule_ids):
-                log.warning("rule %s does not apply to %s and is skipped", rule_id, table)
-
-    def _active(self, tables: Tables, name: str = "milepoint") -> DataFrame:
-        return tables[name].where(active(self.as_of))
-
-    def _singly(self, table: str, rule_ids: set[str]) -> DataFrame:
-        return features.flagged_features(self.subjects[table], table, rule_ids, self.as_of)
-
-    def _codes(self, table: str, _: set[str]) -> DataFrame:
-        unknown = domains.domain_violations(self.subjects[table], self.network["domain_value"])
-        return _breaking("V9", unknown).distinct()
-
-    def _centerline_overlaps(self, table: str, _: set[str]) -> DataFrame:
-        related = overlaps.related_lines(
-            self.subjects[table], self.network[table], T1=overlaps.OVERLAPS, T2=overlaps.CONTAINS
-        )
-        return related.selectExpr("*", "string(NULL) AS route_id")
-
-    def _local_road_overlaps(self, _table: str, _: set[str]) -> DataFrame:
-        roads = own = self._active(self.network).where(overlaps.LOCAL_ROAD)
-        if self.subjects is not self.network:
-            own = self._active(self.subjects).where(overlaps.LOCAL_ROAD)
-        related = overlaps.related_lines(own, roads, T3=overlaps.OVERLAPS, T4=overlaps.CONTAINS)
-        return related.join(own.select("objectid", "route_id"), "objectid")
-
-    def _points_off_route(self, table: str, _: set[str]) -> DataFrame:
-        points = self._active(self.subjects, table)
-        routes = self._named_by(points, self._active(self.network))
-        return _breaking("T5", calibration.points_off_route(points, routes))
-
-    def _connections(self, _table: str, rule_ids: set[str]) -> DataFrame:
-        network = topology.network_segments(self._active(self.network))
-        checks = {"T6": topology.dangles, "T7": topology.orphan_routes}
-        flagged = (_breaking(r, checks[r](self._active(self.subjects), network)) for r in rule_ids)
-        return reduce(DataFrame.union, flagged).distinct()
-
-    def _uncovered_routes(self, _table: str, _: set[str]) -> DataFrame:
-        routes, centerlines = self._active(self.subjects), self._active(self.network, "centerline")
-        return _breaking("T8", overlaps.routes_without_centerline(routes, centerlines))
-
-    def _events(self, layers: Sequence[str]) -> DataFrame:
-        sides = (
-            self._named_by(self.subjects["milepoint"], self.network[table])
-            for table in ("route_event", "milepoint")
-        )
-        return events.event_findings(*sides, self.as_of, layers)
+    def sides(self, table: str, where: str = "true") -> tuple[DataFrame, DataFrame]:
+        """A table's subjects and all its rows; one and the same frame when all are judged."""
+        everything = self.network[table].where(where)
+        if self.subjects is self.network:
+            return everything, everything
+        return self.subjects[table].where(where), everything
 
-    def _named_by(self, subjects: DataFrame, rows: DataFrame) -> DataFrame:
-        """When only part of the network is judged, just the rows with a subject's route_id."""
+    def sharing_route_id(self, subjects: DataFrame, *tables: str) -> list[DataFrame]:
+        """Whole tables or, when only part is judged, their rows with a subject's route_id."""
         if self.subjects is self.network:
-            return rows
-        return lookup(rows, subjects.select("route_id").distinct(), ["route_id"], "semi")
+            return [self.network[table] for table in tables]
+        route_ids = sized(subjects.select("route_id").distinct())
+        return [lookup(self.network[table], route_ids, ["route_id"], "semi") for table in tables]
+
+
+def _findings(scope: _Scope, checks: Sequence[Row]) -> DataFrame:
+    """One row per check and flagged feature. Of repeated pairings the first counts."""
+    spark = scope.network.spark
+    pairings = {(check.rule_id, check.origin_table): check for check in reversed(checks)}
+    flags = empty_table(spark, _FLAG_SCHEMA)
+    for found in run_together(spark, _families(scope, set(pairings))):
+        flags = flags.unionByName(found, allowMissingColumns=True)
+    described = literal_table(spark, map(Row.asDict, pairings.values()), _CHECK_SCHEMA)
+    return flags.join(described, ["rule_id", "origin_table"])
+
+
+def _families(scope: _Scope, pairings: set[tuple[str, str]]) -> Iterator[Callable[[], DataFrame]]:
+    """An action for every family that has one of the pairings of rule and table."""
+    on_layers = {(r, t) for r, t in pairings if r in EVENT_RULE_IDS and t not in FEATURE_TABLES}
+    if on_layers:
+        yield partial(_events, scope, sorted({layer for _, layer in on_layers}))
+    unclaimed = pairings - on_layers
+    families = [
+        ("milepoint", ["T6", "T7"], _connections),
+        ("milepoint", ["T8"], _routes_without_centerline),
+        ("centerline", ["T1", "T2"], _centerline_overlaps),
+        ("milepoint", ["T3", "T4"], _local_road_overlaps),
+        ("calibration_point", ["T5"], _points_off_route),
+        ("milepoint", ["V9"], _unknown_codes),
+        *((t, feature_rule_ids(t, scope.as_of), partial(_one_by_one, t)) for t in FEATURE_TABLES),
+    ]
+    for table, rule_ids, judge in families:
+        if chosen := [rule_id for rule_id in rule_ids if (rule_id, table) in pairings]:
+            unclaimed -= {(rule_id, table) for rule_id in chosen}
+            yield partial(_flags, table, partial(judge, scope, chosen))
+    for rule_id, table in sorted(unclaimed):
+        log.warning("rule %s does not apply to %s and is skipped", rule_id, table)
+
+
+def _flags(table: str, judge: Callable[[], DataFrame]) -> DataFrame:
+    columns = ("rule_id", f"'{table}' AS origin_table", "objectid AS orig_objectid", "route_id")
+    return materialize(judge().selectExpr(*columns))
 
 
-def _materialized(family: Callable[[], DataFrame]) -> DataFrame:
-    return materialize(family())
+def _breaking(rule_id: str, flagged: DataFrame) -> DataFrame:
+    return flagged.selectExpr("objectid", f"'{rule_id}' AS rule_id", "route_id")
 
 
-def _as_flags(judge: Callable, table: str, rule_ids: set[str]) -> DataFrame:
-    return judge(table, rule_ids).selectExpr(
-        "rule_id", f"'{table}' AS origin_table", "objectid AS orig_objectid", "route_id"
-    )
+def _events(scope: _Scope, layers: Sequence[str]) -> DataFrame:
+    tables = scope.sharing_route_id(scope.subjects["milepoint"], "route_event", "milepoint")
+    return event_findings(*tables, scope.as_of, layers)
 
 
-def _breaking(rule_id: str, flagged: DataFrame) -> DataFrame:
-    return flagged.selectExpr("objectid", f"'{rule_id}' AS rule_id", "route_id")
+def _one_by_one(table: str, scope: _Scope, rule_ids: Sequence[str]) -> DataFrame:
+    return flagged_features(scope.subjects[table], table, rule_ids, scope.as_of)
+
+
+def _unknown_codes(scope: _Scope, _: Sequence[str]) -> DataFrame:
+    unknown = domain_violations(scope.subjects["milepoint"], scope.network["domain_value"])
+    return _breaking("V9", unknown).distinct()
+
+
+def _centerline_overlaps(scope: _Scope, _: Sequence[str]) -> DataFrame:
+    related = related_lines(*scope.sides("centerline"), T1=OVERLAPS, T2=CONTAINS)
+    return related.selectExpr("*", "string(NULL) AS route_id")
+
+
+def _local_road_overlaps(scope: _Scope, _: Sequence[str]) -> DataFrame:
+    subjects, roads = scope.sides("milepoint", f"{LOCAL_ROAD} AND {active(scope.as_of)}")
+    related = related_lines(subjects, roads, T3=OVERLAPS, T4=CONTAINS)
+    return related.join(subjects.select("objectid", "route_id"), "objectid")
+
+
+def _points_off_route(scope: _Scope, _: Sequence[str]) -> DataFrame:
+    points = scope.subjects["calibration_point"].where(active(scope.as_of))
+    [routes] = scope.sharing_route_id(points, "milepoint")
+    return _breaking("T5", points_off_route(points, routes.where(active(scope.as_of))))
+
+
+def _connections(scope: _Scope, rule_ids: Sequence[str]) -> DataFrame:
+    subjects, routes = scope.sides("milepoint", active(scope.as_of))
+    network = network_segments(routes)
+
+    def flagged(rule_id: str) -> DataFrame:
+        check = dangles if rule_id == "T6" else orphan_routes
+        return materialize(_breaking(rule_id, check(subjects, network)))
+
+    found = run_together(routes.sparkSession, [partial(flagged, rule_id) for rule_id in rule_ids])
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _routes_without_centerline(scope: _Scope, _: Sequence[str]) -> DataFrame:
+    routes = scope.subjects["milepoint"].where(active(scope.as_of))
+    centerlines = scope.network["centerline"].where(active(scope.as_of))
+    return _breaking("T8", routes_without_centerline(routes, centerlines))
 
 
 def _outside_extent(tables: Tables) -> DataFrame:

@@ -16,11 +16,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from routelint.checks.geometry import is_short
+from routelint.checks.geometry import is_cutback, is_duplicate_vertex, is_short
 from routelint.config import BASE_VERSION
 from routelint.errors import RoutelintError
-from routelint.functions.shapes import SEGMENT_LENGTHS, SHARPEST_ANGLE, VERTEX_COUNT
+from routelint.functions.shapes import VERTEX_COUNT
 from routelint.functions.values import double
+from routelint.operators.segments import vertex_windows
 from routelint.review.records import NO_SESSION, ReviewTable
 from routelint.session import overridden
 from routelint.sources.outputs import SnapshotTable
@@ -31,12 +32,12 @@ from routelint.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-SHAPE_CHECKS: dict[str, Callable[[float], str]] = {
-    "max_vertices": lambda limit: f"{VERTEX_COUNT} > {double(limit)}",
+# The predicate that each kind of check makes of its threshold, on whole shapes or on vertices.
+SHAPE_LIMITS = {
+    "max_vertices": lambda limit: f"{VERTEX_COUNT} > greatest({double(limit)}, 0)",
     "min_length": is_short,
-    "min_spacing": lambda limit: f"array_min({SEGMENT_LENGTHS}) <= {double(limit)}",
-    "min_angle": lambda limit: f"{SHARPEST_ANGLE} < {double(limit)}",
 }
+VERTEX_LIMITS = {"min_spacing": is_duplicate_vertex, "min_angle": is_cutback}
 
 # In a clause, column names may have any case and time literals have no zone.
 _CLAUSE_DIALECT = {"spark.sql.caseSensitive": "false", "spark.sql.timestampType": "TIMESTAMP_NTZ"}
@@ -70,13 +71,14 @@ def sql_predicate(check: Row, tables: Tables) -> Column:
 
 def shape_predicate(check: Row, _: Tables) -> Column:
     """The predicate for the check's kind and threshold."""
-    if check.check_kind not in SHAPE_CHECKS:
+    limits = SHAPE_LIMITS | VERTEX_LIMITS
+    if check.check_kind not in limits:
         raise UnusableCheck(f"its kind {check.check_kind} is unknown")
     if check.origin_table not in ("milepoint", "centerline"):
         raise UnusableCheck(f"{check.origin_table} holds no lines")
     if check.threshold is None or not math.isfinite(check.threshold):
         raise UnusableCheck("it has no finite threshold")
-    return F.expr(f"{VERTEX_COUNT} > 0 AND {SHAPE_CHECKS[check.check_kind](check.threshold)}")
+    return F.expr(limits[check.check_kind](check.threshold))
 
 
 def run_custom_checks(
@@ -116,16 +118,22 @@ def _first_line(error: Exception) -> str:
 
 def _flag(tables: Tables, predicates: dict[Row, Column]) -> DataFrame:
     """Evaluate the predicates; raise ``UnusableCheck`` if one fails on some value."""
-    per_table = defaultdict(list)
+    scans = defaultdict(list)
     for check, predicate in predicates.items():
-        per_table[_table_of(check)].append(F.when(predicate, check.check_id))
+        outcome = F.when(predicate, check.check_id)
+        scans[_table_of(check), check.check_kind in VERTEX_LIMITS].append(outcome)
     flags = empty_table(tables.spark, "check_id BIGINT, orig_objectid BIGINT, route_id STRING")
-    for table, outcomes in per_table.items():
-        route_id = F.lit(None) if table == "centerline" else "route_id"
-        tested = tables[table].select(F.explode(F.array(*outcomes)), "objectid", route_id)
-        flags = flags.union(tested)
+    for (table, per_vertex), outcomes in scans.items():
+        rows = tables[table]
+        if "route_id" not in rows.columns:
+            rows = rows.selectExpr("*", "string(NULL) AS route_id")
+        if per_vertex:
+            rows = vertex_windows(rows, "objectid", "route_id")
+        hits = rows.select(F.explode(F.array(*outcomes)).alias("check_id"), "objectid", "route_id")
+        hits = hits.where("check_id IS NOT NULL")
+        flags = flags.union(hits.distinct() if per_vertex else hits)
     try:
-        return materialize(flags.where("check_id IS NOT NULL"))
+        return materialize(flags)
     except PySparkException as error:
         if not (error.getSqlState() or "").startswith(_DATA_EXCEPTION):
             raise

@@ -18,12 +18,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelint.checks import roadways
@@ -42,7 +43,7 @@ from routelint.session import run_together
 from routelint.sources.outputs import SnapshotTable
 from routelint.sources.small import collect_few, empty_table, literal_table
 from routelint.sources.tables import Tables
-from routelint.sources.workspace import materialize, materialize_counted
+from routelint.sources.workspace import materialize, materialize_counted, short_lived_tables
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +89,15 @@ class Validation:
                 raise SettingError(f"{name} must be one of {list(allowed)}, not {value!r}")
 
 
+class Target(NamedTuple):
+    """The data version that a job validates, and the session that takes its findings."""
+
+    version_name: str
+    version_kind: str
+    sessionid: int
+    session_name: str
+
+
 class StageCount(NamedTuple):
     """How many findings a stage has, and how many of them this run added to the review table."""
 
@@ -110,10 +120,17 @@ def validate(
     Repeating it appends nothing. Repeating it under the same ``run_id`` also reuses the stages
     that had been computed. Without a version or session it raises ``UnresolvedJobError``.
     """
-    spark = tables.spark
     target = resolve_job(tables, validation)
     run_id = run_id or uuid.uuid4().hex
     log.info("run %s validates %s into %s", run_id, target.version_name, target.session_name)
+    with short_lived_tables(tables.spark):
+        return _run_stages(tables, validation, target, output_dir, run_id)
+
+
+def _run_stages(
+    tables: Tables, validation: Validation, target: Target, output_dir: str, run_id: str
+) -> ValidationResult:
+    spark = tables.spark
     if target.version_kind == "edit":
         routes = version_routes(tables["milepoint"], tables["milepoint_edit"], target.version_name)
         tables = tables.replacing(milepoint=materialize(routes))
@@ -129,30 +146,36 @@ def validate(
 
     review = ReviewTable(spark, f"{output_dir}/review", history)
     stages = [stage for stage in STAGES if stage in validation.stages]
-    computed = run_together(spark, [partial(compute, stage) for stage in stages])
     result, counts = empty_table(spark, RESULT_SCHEMA), {}
-    for stage, findings in zip(stages, computed, strict=True):
-        counts[stage] = _record(findings, review, tables, validation)
-        log.info("stage %s: %d findings, %d appended", stage, *counts[stage])
-        result = result.union(findings.selectExpr(f"'{stage}'", *result.columns[1:]))
+    with closing(run_together(spark, [partial(compute, stage) for stage in stages])) as computed:
+        for stage, findings in zip(stages, computed, strict=True):
+            counts[stage] = _record(findings, review, tables, validation)
+            log.info("stage %s: %d findings, %d appended", stage, *counts[stage])
+            result = result.union(findings.selectExpr(f"'{stage}'", *result.columns[1:]))
     return ValidationResult(result, counts)
 
 
-def resolve_job(tables: Tables, validation: Validation) -> Row:
-    """The job's sessionid, session_name, version_name and version_kind."""
+def resolve_job(tables: Tables, validation: Validation) -> Target:
+    """Find the job's version and session, or raise ``UnresolvedJobError``."""
     job, kinds = validation.job, VERSION_CHOICES[validation.version_choice]
     wanted = literal_table(
         tables.spark,
         [{"job_id": job.job_id, "owned_by": job.owner, "version_choice": kinds[0]}],
         "job_id STRING, owned_by STRING, version_choice STRING",
     )
-    sessions = tables["reviewer_session"].where(F.col("sessionname") == job.job_id)
-    target = with_version(with_session(wanted, sessions), tables["db_version"]).first()
-    if target.version_kind not in kinds:
+    is_own = F.col("sessionname") == job.job_id
+    version, session = run_together(
+        tables.spark,
+        [
+            lambda: with_version(wanted, tables["db_version"]).first(),
+            lambda: with_session(wanted, tables["reviewer_session"].where(is_own)).first(),
+        ],
+    )
+    if version.version_kind not in kinds:
         raise UnresolvedJobError(f"job {job.job_id} has no {' or '.join(kinds)} version")
-    if target.sessionid is None:
+    if session.sessionid is None:
         raise UnresolvedJobError(f"{job.owner} has no review session for job {job.job_id}")
-    return target
+    return Target(version.version_name, version.version_kind, session.sessionid, session.session_name)
 
 
 def stage_findings(tables: Tables, validation: Validation, stage: str) -> DataFrame:
@@ -195,7 +218,7 @@ def _titled(*violations: DataFrame) -> DataFrame:
     return flags.join(titles, "rule_id")
 
 
-def _in_session(findings: DataFrame, target: Row, history: DataFrame, scope: str) -> DataFrame:
+def _in_session(findings: DataFrame, target: Target, history: DataFrame, scope: str) -> DataFrame:
     stamped = findings.withColumns(
         {
             "sessionid": F.lit(target.sessionid).cast("bigint"),
@@ -218,5 +241,4 @@ def _record(
     if not origins:
         return StageCount(total, 0)
     new = with_shapes(findings.where("is_new"), tables, validation.as_of, origins)
-    new = new.drop("session_name", "is_new")
     return StageCount(total, review.add_findings(new, validation.as_of, validation.duplicate_scope))

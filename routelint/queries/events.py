@@ -17,16 +17,14 @@ from routelint.sources.tables import read_active, read_table
 
 def event_orphans(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Events that refer to no route that is eligible for their layer."""
-    rejected = event_checks.rejected_events(*_events_and_routes(spark, data_dir), as_of)
-    return rejected.where("reason = 'orphan'").drop("reason")
+    return event_checks.orphan_events(*_events_and_routes(spark, data_dir), as_of)
 
 
 def event_invalid_measures(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Events whose measures are missing, reversed or beyond their route's ends."""
-    rejected = event_checks.rejected_events(*_events_and_routes(spark, data_dir), as_of)
-    return rejected.where("reason <> 'orphan'")
+    return event_checks.invalid_measures(*_events_and_routes(spark, data_dir), as_of)
 
 
 def event_overlaps(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:

@@ -14,11 +14,10 @@ from routelint.checks.events import HAS_EXTENT
 from routelint.config import ADMINISTRATIVE_LAYERS, MEASURE_TOLERANCE_MILES
 from routelint.functions.shapes import GREATEST_MEASURE, LEAST_MEASURE
 from routelint.functions.values import double
-from routelint.operators.joins import lookup
+from routelint.operators.joins import lookup, sized
 from routelint.operators.ordered import OrderedGroups, label_runs
 from routelint.operators.overlay import overlay
 from routelint.sources.small import literal_array
-from routelint.sources.workspace import materialize
 
 _ORDER = ("from_measure", "to_measure", "objectid")
 _PLACED = f"route_id IS NOT NULL AND {HAS_EXTENT}"
@@ -64,9 +63,9 @@ def administrative_stretches(events: DataFrame) -> DataFrame:
 
 def coverage(events: DataFrame, routes: DataFrame, layers: Sequence[str]) -> DataFrame:
     """Per county and layer: route miles, and how many lie under one event and under two."""
-    ranges = materialize(
+    ranges = sized(
         routes.where("route_id IS NOT NULL")
-        .selectExpr("route_id", "objectid", "county", f"{LEAST_MEASURE} AS low", f"{GREATEST_MEASURE} AS high")
+        .selectExpr("*", f"{LEAST_MEASURE} AS low", f"{GREATEST_MEASURE} AS high")
         .groupBy("route_id")
         .agg(
             F.expr("min_by(county, objectid) AS county"),

@@ -80,19 +80,28 @@ class ReviewTable:
             )
         return records.drop("session_bucket")
 
-    def add_findings(self, findings: DataFrame, created_at: datetime, scope: str = "session") -> int:
+    def add_findings(
+        self,
+        findings: DataFrame,
+        created_at: datetime,
+        scope: str = "session",
+        many_sessions: bool = False,
+    ) -> int:
         """Append the findings that the table lacks as open records, and return their number."""
         written = self.read()
         keys = DUPLICATE_KEYS[scope]
         unknown = lookup(findings, written.select(*keys), keys, "anti", match_nulls=True)
         used_ids = written.select("record_id").union(self._history.select("record_id"))
-        return self._append(open_records(unknown, used_ids, created_at))
+        return self._append(open_records(unknown, used_ids, created_at), many_sessions)
 
     def add_records(self, records: DataFrame) -> int:
         """Append existing records, unchanged, unless their ids are there; return their number."""
-        return self._append(records.join(self.read().select("record_id"), "record_id", "anti"))
+        missing = records.join(self.read().select("record_id"), "record_id", "anti")
+        return self._append(missing, many_sessions=True)
 
-    def _append(self, records: DataFrame) -> int:
-        complete = self._nothing.unionByName(records, allowMissingColumns=True)
-        bucket = f"int(pmod(sessionid, {SESSION_BUCKETS})) AS session_bucket"
-        return self._table.append(complete.selectExpr("*", bucket))
+    def _append(self, records: DataFrame, many_sessions: bool) -> int:
+        rows = self._nothing.unionByName(records, allowMissingColumns=True).selectExpr(
+            *self._nothing.columns, f"int(pmod(sessionid, {SESSION_BUCKETS})) AS session_bucket"
+        )
+        # Rebalancing keeps every task from writing to every folder, yet splits a large folder.
+        return self._table.append(rows.hint("rebalance", "session_bucket") if many_sessions else rows)

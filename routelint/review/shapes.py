@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from routelint.functions.values import active
-from routelint.operators.joins import lookup
+from routelint.operators.joins import lookup, sized
 from routelint.operators.measures import LOCATED_SHAPE, locate_measures
 from routelint.sources.schemas import FEATURE_TABLES
 from routelint.sources.tables import Tables
@@ -36,7 +36,10 @@ _HOME_TABLE = f"""
 def with_shapes(
     findings: DataFrame, tables: Tables, as_of: datetime, origins: Iterable[str] = ()
 ) -> DataFrame:
-    """Add ``shape`` to findings on routes and on the other tables or layers in ``origins``."""
+    """Add ``shape`` to findings on routes and on the other tables or layers in ``origins``.
+
+    Findings on events must bring their from_measure and to_measure.
+    """
     homes = {"milepoint", *(name if name in FEATURE_TABLES else "route_event" for name in origins)}
 
     def shaped(home: str) -> DataFrame:
@@ -51,11 +54,7 @@ def with_shapes(
 
 def _with_event_shapes(findings: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
     """An event's shape is its stretch of its route, or null if that cannot be located."""
-    measures = tables["route_event"].selectExpr(
-        "layer AS origin_table", "objectid AS orig_objectid", "from_measure", "to_measure"
-    )
-    events = measures.join(findings, ["orig_objectid", "origin_table"])
-    needed = findings.select("route_id").distinct()
+    needed = sized(findings.select("route_id").distinct())
     routes = lookup(tables["milepoint"].where(active(as_of)), needed, ["route_id"], "semi")
-    located = locate_measures(events, routes, "left")
+    located = locate_measures(findings, routes, "left")
     return located.selectExpr(*findings.columns, f"{LOCATED_SHAPE} AS shape")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,5 +48,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Ite
     """Submit independent Spark actions at once, and yield their results in the order given."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        for future in [pool.submit(action) for action in actions]:
+        for future in [pool.submit(copy_context().run, action) for action in actions]:
             yield future.result()

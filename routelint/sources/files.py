@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,9 +20,17 @@ class Folder:
         markers = self._system.globStatus(self._path_class(self._path, "*/_SUCCESS")) or []
         return sorted(marker.getPath().getParent().getName() for marker in markers)
 
-    def create_until_exit(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._system.exists(self._path):
-            raise FileExistsError(self._path.toString())
+
+class ScratchFolder(Folder):
+    """A new folder with a random name: the only kind of folder that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
         self._system.deleteOnExit(self._path)

@@ -77,9 +77,7 @@ class PartitionedTable(_NumberedWrites):
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number."""
         seen = Observation()
-        # Rebalancing gives few files per folder, yet splits a large folder over many tasks.
-        balanced = rows.hint("rebalance", self.column).observe(seen, F.expr("count(*) AS rows"))
-        self._write(balanced, None, [self.column])
+        self._write(rows.observe(seen, F.expr("count(*) AS rows")), None, [self.column])
         return seen.get["rows"]
 
     def read(self) -> DataFrame:

@@ -9,14 +9,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from routelint.errors import SettingError
-from routelint.sources.files import Folder
+from routelint.sources.files import ScratchFolder
 
-_scratch_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 _lock = threading.RLock()
 
 
@@ -56,11 +60,25 @@ def materialize_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame
     return table, seen.get["matches"]
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a ``with`` block materializes as soon as it ends."""
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/routelint")
+    token = _block_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
+
+
 def _scratch_folder(spark: SparkSession) -> str:
+    if path := _block_folder.get():
+        return path
     application = spark.sparkContext.applicationId
     with _lock:
-        if application not in _scratch_folders:
-            path = output_folder(spark, None, "scratch")
-            Folder(spark, path).create_until_exit()
-            _scratch_folders[application] = path
-        return _scratch_folders[application]
+        if application not in _application_folders:
+            folder = ScratchFolder(spark, f"{shared_folder(spark)}/routelint")
+            folder.remove_on_exit()
+            _application_folders[application] = folder.path
+        return _application_folders[application]

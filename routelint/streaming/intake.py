@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelint.checks.events import route_ranges, with_rejection_reason
+from routelint.operators.joins import sized
 from routelint.review.records import DUPLICATE_KEYS
 from routelint.session import run_together
-from routelint.sources.workspace import materialize
 from routelint.streaming.runner import StreamRun
 
 
 def screen_events(run: StreamRun, as_of: datetime) -> DataFrame:
     """Append arriving events to ``accepted``, or to ``quarantine`` with a reason; return those."""
-    ranges = materialize(route_ranges(run.fixed("milepoint"), as_of))
+    ranges = sized(route_ranges(run.fixed("milepoint"), as_of))
     quarantine, accepted = run.append_table("quarantine"), run.append_table("accepted")
 
     def screen(batch: DataFrame, number: int) -> None:

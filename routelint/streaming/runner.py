@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routelint.session import overridden
 from routelint.sources.outputs import AppendTable, UpsertTable
 from routelint.sources.tables import read_stream, read_table
+from routelint.sources.workspace import short_lived_tables
 
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
@@ -46,12 +47,17 @@ class StreamRun:
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Hand every batch's new or changed rows, and the batch's number, to ``handle``."""
+
+        def handle_and_tidy(batch: DataFrame, number: int) -> None:
+            with short_lived_tables(self.spark):
+                handle(batch, number)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(handle)
+            .foreachBatch(handle_and_tidy)
         )
         has_provider = self.spark.conf.get(_PROVIDER_SETTING, None) is not None
         with overridden(self.spark, {} if has_provider else _ROCKSDB):

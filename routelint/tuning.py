@@ -27,7 +27,7 @@ SLICE_ROWS = Limit("spark.routelint.sliceRows", 50_000)
 # Segments in one grid cell beyond which the cell is subdivided and salted.
 CELL_SEGMENTS = Limit("spark.routelint.cellSegments", 2_048)
 
-# Rows that a grid join may hold in one hash table, whether broadcast or built by a task.
+# Rows that a join may hold in one hash table, whether broadcast or built by a task.
 HASHED_ROWS = Limit("spark.routelint.hashedRows", 300_000)
 
 # Point-segment pairs under one key beyond which a search tree replaces the plain join.
