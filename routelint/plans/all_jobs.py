@@ -6,11 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from routelint.checks.attributes import broken_rules
+from routelint.checks.attributes import attribute_violations, broken_rules
 from routelint.editing.resolve import with_session, with_version
 from routelint.editing.selection import edited_routes_per_job, is_edited
 from routelint.editing.versions import is_live_edit, latest_edits
-from routelint.functions.values import active
 from routelint.operators.joins import lookup
 from routelint.review.records import ReviewTable
 from routelint.sources.outputs import SnapshotTable
@@ -44,11 +43,7 @@ def job_findings(jobs: DataFrame, routes: DataFrame, edits: DataFrame, as_of: da
     the faulty base rows that its version hasn't touched, plus its version's faulty edits.
     """
     route = ("objectid", "route_id", "edited_by", "edited_date")
-    faulty_routes = (
-        routes.where(active(as_of))
-        .selectExpr(*route, f"{broken_rules()} AS rule_ids")
-        .where("rule_ids IS NOT NULL")
-    )
+    faulty_routes = attribute_violations(routes, as_of).select(*route, "rule_id")
     judged_edits = edits.selectExpr(
         "version_name AS edit_version",
         "edit_id",
@@ -56,7 +51,7 @@ def job_findings(jobs: DataFrame, routes: DataFrame, edits: DataFrame, as_of: da
         f"IF({is_live_edit(as_of)}, {broken_rules()}, NULL) AS rule_ids",
     )
     touched = ["objectid", "edit_version"]
-    faulty_edits = latest_edits(judged_edits, *touched).where("rule_ids IS NOT NULL")
+    faulty_edits = latest_edits(judged_edits, *touched).selectExpr("*", "explode(rule_ids) AS rule_id")
     jobs = jobs.selectExpr("*", "IF(version_kind = 'edit', version_name, NULL) AS edit_version")
     inherited = edited_routes_per_job(faulty_routes, jobs).join(
         judged_edits.select(*touched), touched, "anti"
@@ -64,7 +59,7 @@ def job_findings(jobs: DataFrame, routes: DataFrame, edits: DataFrame, as_of: da
     own = lookup(faulty_edits, jobs, ["edit_version"]).where(is_edited("owned_by", "started_date"))
     columns = (
         "job_id",
-        "explode(rule_ids) AS rule_id",
+        "rule_id",
         "'milepoint' AS origin_table",
         "objectid AS orig_objectid",
         "route_id",

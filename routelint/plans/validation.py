@@ -203,7 +203,8 @@ def stage_findings(tables: Tables, validation: Validation, stage: str) -> DataFr
 def all_findings(tables: Tables, validation: Validation) -> DataFrame:
     """The findings of all the validation's stages, without recording them."""
     stages = [partial(stage_findings, tables, validation, stage) for stage in validation.stages]
-    return reduce(DataFrame.unionByName, run_together(tables.spark, stages))
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(union, run_together(tables.spark, stages))
 
 
 def _titled(*violations: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from routelint.checks import geometry, roadways, topology
 from routelint.checks.attributes import broken_rules
 from routelint.checks.features import flagged_features
-from routelint.functions.values import active, active_at, double, labels_where
+from routelint.functions.values import active, active_at, double, labels_where, timestamp
 from routelint.operators.segments import vertex_windows
 from routelint.sources.small import literal_table
 
@@ -44,15 +44,18 @@ def summarize(findings: DataFrame) -> DataFrame:
 def yearly_trend(routes: DataFrame, years: Sequence[int]) -> DataFrame:
     """Findings per rule as the network stood at each New Year, all years in the same passes."""
     year = ["as_of_year"]
-    dated = (
-        routes.selectExpr("*", f"{broken_rules()} AS rule_ids")
-        .selectExpr("*", f"explode(array({', '.join(map(str, years))})) AS as_of_year")
-        .where(active_at("CAST(make_date(as_of_year, 1, 1) AS TIMESTAMP_NTZ)"))
-    )
+    new_years = ", ".join(f"({number}, {timestamp(datetime(number, 1, 1))})" for number in years)
+
+    def per_active_year(rows: DataFrame) -> DataFrame:
+        repeated = rows.selectExpr("*", f"inline(array({new_years})) AS (as_of_year, moment)")
+        return repeated.where(active_at("moment"))
+
+    dated = per_active_year(routes)
+    violations = per_active_year(routes.selectExpr("*", f"explode({broken_rules()}) AS rule_id"))
     orders = roadways.county_order_faults(dated, within=year)
     directions = roadways.orders_with_repeats(dated, within=year)
     findings = (
-        dated.selectExpr(*year, "explode(rule_ids) AS rule_id", "1L AS reported")
+        violations.selectExpr(*year, "rule_id", "1L AS reported")
         .union(orders.selectExpr(*year, "rule_id", "reported"))
         .union(directions.selectExpr(*year, "'G4'", "routes"))
         .groupBy(*year, "rule_id")

@@ -13,19 +13,26 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-
-def build_session(master: str | None = None, **settings: str) -> SparkSession:
-    """Start a session with adaptive execution, on which the lookup joins rely for skew."""
-    builder = SparkSession.builder.appName("routelint")
-    if master:
-        builder = builder.master(master)
-    defaults = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-    }
-    return builder.config(map={**defaults, **settings}).getOrCreate()
+_DEFAULTS = {
+    # The lookup joins rely on adaptive execution to split hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A catalogue run has several hundred generated classes in use at once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """The running session as it is, or else a new one with settings that suit the library."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName("routelint").config(map=_DEFAULTS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
