@@ -21,8 +21,8 @@ class Rule(NamedTuple):
 
 def _for_types(subject: str, types: str, **faults: Rule) -> dict[str, Rule]:
     return {
-        rule_id: Rule(f"{subject} {fault.title}", f"roadway_type IN ({types}) AND {fault.predicate}")
-        for rule_id, fault in faults.items()
+        rule_id: Rule(f"{subject} {title}", f"roadway_type IN ({types}) AND {predicate}")
+        for rule_id, (title, predicate) in faults.items()
     }
 
 

@@ -13,6 +13,8 @@ from routelint.functions.values import active, labels_where
 from routelint.operators.segments import vertex_windows
 from routelint.sources.small import empty_table
 
+_FLAG_SCHEMA = "objectid BIGINT, rule_id STRING, route_id STRING"
+
 
 def feature_rule_ids(table: str, as_of: datetime) -> list[str]:
     """The rules that judge a table's features one by one."""
@@ -32,8 +34,9 @@ def flagged_features(
     def flag(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
         chosen = {rule_id: test for rule_id, test in rules.items() if rule_id in rule_ids}
         if not chosen:
-            return empty_table(rows.sparkSession, "objectid BIGINT, rule_id STRING, route_id STRING")
-        return rows.selectExpr("objectid", f"explode({labels_where(chosen)}) AS rule_id", "route_id")
+            return empty_table(rows.sparkSession, _FLAG_SCHEMA)
+        broken = f"explode({labels_where(chosen)}) AS rule_id"
+        return rows.selectExpr("objectid", broken, "route_id")
 
     flagged = flag(features, _row_rules(table, as_of))
     if not _vertex_rules(table):

@@ -44,17 +44,19 @@ LINE_FAULT = f"""
             THEN 'zero_length'
     END"""
 
-_CURVE_ENDS = vertex_numbers("v.seg_type <> 'line' AND i > 0 AND shape[i - 1].path_no <=> v.path_no")
+_CURVE_ENDS = vertex_numbers(
+    "v.seg_type <> 'line' AND i > 0 AND get(shape, i - 1).path_no <=> v.path_no"
+)
 _NAMES_CURVE = "array_min(shape.seg_type) <> 'line' OR array_max(shape.seg_type) <> 'line'"
 HAS_CURVE = f"IF({_NAMES_CURVE}, size({_CURVE_ENDS}) > 0, false)"
 
-HAS_CLOSED_PATH = f"""
-    exists({PATHS},
-        p -> p.first_no < p.last_no AND {_closes("shape[p.first_no - 1]", "shape[p.last_no - 1]")})"""
+_PATH_CLOSES = _closes("shape[p.first_no - 1]", "shape[p.last_no - 1]")
+HAS_CLOSED_PATH = f"exists({PATHS}, p -> p.first_no < p.last_no AND {_PATH_CLOSES})"
 
 _FINITE_MEASURES = f"filter(shape.m, m -> {finite('m')})"
 MEASURE_FALLS = f"""
-    IF(shape.m = sort_array(shape.m), false, {_FINITE_MEASURES} <> sort_array({_FINITE_MEASURES}))"""
+    IF(shape.m = sort_array(shape.m), false,
+        {_FINITE_MEASURES} <> sort_array({_FINITE_MEASURES}))"""
 
 _STEP = distance(Point.of("before"), Point.of("vertex"))
 
@@ -107,10 +109,9 @@ def duplicate_vertices(lines: DataFrame, table: str, tolerance: float = SNAP_M)
 
 def curved_routes(routes: DataFrame) -> DataFrame:
     """Rule V4: the routes with arcs or other true curves."""
-    return (
-        routes.where(HAS_CURVE)
-        .selectExpr("objectid", "route_id", f"{_CURVE_ENDS} AS ends")
-        .selectExpr("objectid", "route_id", "size(ends) AS curve_count", "ends[0] AS first_vertex_no")
+    curved = routes.where(HAS_CURVE).selectExpr("*", f"{_CURVE_ENDS} AS ends")
+    return curved.selectExpr(
+        "objectid", "route_id", "size(ends) AS curve_count", "ends[0] AS first_vertex_no"
     )
 
 

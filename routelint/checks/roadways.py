@@ -89,7 +89,7 @@ def county_order_violations(subjects: DataFrame, routes: DataFrame) -> DataFrame
 
 
 def inconsistent_groups(routes: DataFrame, keys: Sequence[str] = _CARRIAGEWAY) -> DataFrame:
-    """Rule G1: the groups whose routes disagree on the roadway attributes."""
+    """The groups whose routes disagree on the roadway attributes."""
     return (
         routes.groupBy(*keys, F.expr(f"{_SIGNATURE} AS signature"))
         .count()
@@ -124,17 +124,17 @@ def attribute_drift(routes: DataFrame) -> DataFrame:
         .where("combinations > 1")
     )
     fields = ", ".join(f"'{a}', string({a}), string(usual.{a})" for a in ROADWAY_ATTRIBUTES)
-    stacked = f"stack({len(ROADWAY_ATTRIBUTES)}, {fields}) AS (field_name, found_value, usual_value)"
+    stacked = f"stack({len(ROADWAY_ATTRIBUTES)}, {fields})"
     return (
         lookup(routes, usual, ["dot_id"])
-        .selectExpr("objectid", "dot_id", stacked)
+        .selectExpr("objectid", "dot_id", f"{stacked} AS (field_name, found_value, usual_value)")
         .where("NOT found_value <=> usual_value")
         .select("objectid", "field_name", "dot_id", "found_value", "usual_value")
     )
 
 
 def repeated_direction_groups(routes: DataFrame) -> DataFrame:
-    """Rule G3: the roadway, county order and direction values, null included, that routes share."""
+    """The roadway, county order and direction values, null included, that routes share."""
     return (
         routes.groupBy(*_CARRIAGEWAY, "direction")
         .agg(F.expr("count(*) AS route_count"), F.expr("min(objectid) AS first_objectid"))

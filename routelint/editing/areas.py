@@ -24,11 +24,15 @@ def features_near(edited: DataFrame, tables: Tables, radius: float = EDIT_BUFFER
 
     Returns a written table of origin_table, objectid and ``is_edited``.
     """
-    table_no = {name: f"{number} AS table_no" for number, name in enumerate(FEATURE_TABLES)}
+    routes, centerlines, points = (
+        tables[name].selectExpr("*", f"{number} AS table_no")
+        for number, name in enumerate(FEATURE_TABLES)
+    )
+    feature = ("table_no", "objectid")
     everything = (
-        segments(tables["milepoint"], table_no["milepoint"], "objectid")
-        .union(segments(tables["centerline"], table_no["centerline"], "objectid"))
-        .union(point_segments(tables["calibration_point"], table_no["calibration_point"], "objectid"))
+        segments(routes, *feature)
+        .union(segments(centerlines, *feature))
+        .union(point_segments(points, *feature))
     )
     features, drawn = run_together(
         tables.spark,
@@ -39,9 +43,9 @@ def features_near(edited: DataFrame, tables: Tables, radius: float = EDIT_BUFFER
     )
     return materialize(
         join_near(features, drawn, radius, how="semi")
-        .selectExpr("table_no", "objectid", "false AS is_edited")
-        .union(edited.selectExpr(table_no["milepoint"], "objectid", "true"))
-        .groupBy("table_no", "objectid")
+        .selectExpr(*feature, "false AS is_edited")
+        .union(edited.selectExpr(str(FEATURE_TABLES.index("milepoint")), "objectid", "true"))
+        .groupBy(*feature)
         .agg(F.expr("bool_or(is_edited) AS is_edited"))
         .selectExpr(f"array{FEATURE_TABLES}[table_no] AS origin_table", "objectid", "is_edited")
     )
@@ -110,7 +114,7 @@ def scope_sizes(routes: DataFrame, jobs: DataFrame, radius: float = EDIT_BUFFER_
 def _latest_edits_near(routes: DataFrame, edits: DataFrame, radius: float) -> DataFrame:
     """Per editor and stack of routes, the date of the editor's latest edit on or near it."""
     lines = LineSet.of(routes)
-    stacks = lines.copies.groupBy(F.expr("original AS objectid")).agg(F.expr("count(*) + 1 AS stack"))
+    copy_counts = lines.copies.groupBy(F.expr("original AS objectid")).count()
     on_stack = (
         edits.join(lines.copies, F.expr("objectid = copy"), "left")
         .groupBy("editor", F.expr("coalesce(original, objectid) AS objectid"))
@@ -118,14 +122,15 @@ def _latest_edits_near(routes: DataFrame, edits: DataFrame, radius: float) -> Da
     )
     neighbours = (
         join_near(lines.segments, lines.segments, radius, "a.objectid < b.objectid")
-        .selectExpr("a.objectid AS low", "a.stack AS lows", "b.objectid AS high", "b.stack AS highs")
+        .select("a.objectid", "a.stack", "b.objectid", "b.stack")
         .distinct()
-        .selectExpr("stack(2, low, high, highs, high, low, lows) AS (objectid, neighbour, stack)")
+        .selectExpr("stack(2, a.objectid, b.objectid, b.stack, b.objectid, a.objectid, a.stack)")
+        .toDF("objectid", "neighbour", "stack")
     )
     columns = ("editor", "edited_date")
     return (
-        on_stack.join(stacks, "objectid", "left")
-        .selectExpr(*columns, "objectid", "coalesce(stack, 1) AS stack")
+        on_stack.join(copy_counts, "objectid", "left")
+        .selectExpr(*columns, "objectid", "1 + coalesce(count, 0) AS stack")
         .union(on_stack.join(neighbours, "objectid").select(*columns, "neighbour", "stack"))
         .groupBy("editor", "objectid", "stack")
         .agg(F.expr("max(edited_date) AS edited_date"))

@@ -71,7 +71,7 @@ def with_version(jobs: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _base_version(versions: DataFrame) -> DataFrame:
-    """One value: the base version's usual name if it is listed, else the lowest that hints at it."""
+    """One value: the base version's usual name if listed, else the lowest that hints at it."""
     return versions.where(f"contains(lower(version_name), '{BASE_VERSION_HINT}')").selectExpr(
         f"IF(bool_or(version_name = '{BASE_VERSION}'), '{BASE_VERSION}', min(version_name))"
     )

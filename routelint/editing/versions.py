@@ -12,20 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelint.checks.attributes import broken_rules
+from routelint.config import ROADWAY_ATTRIBUTES
 from routelint.functions.values import active, struct
 from routelint.operators.graph import walk_to_roots
 from routelint.operators.joins import lookup
 
 IS_DELETE = "edit_op = 'delete'"
 
-_BOOKKEEPING = (
-    "edit_id",
-    "version_name",
-    "edit_op",
-    "objectid",
-    "edited_by",
-    "edited_date",
-    "received_at",
+# What two versions must agree on. Shapes are compared field by field, so that a null vertex
+# equals one whose fields are all null.
+_CONTENT = struct(
+    [
+        *("route_id", "dot_id", "county_order", "county", "direction", *ROADWAY_ATTRIBUTES),
+        *("from_date", "to_date"),
+        *(f"shape.{field}" for field in ("path_no", "x", "y", "m", "seg_type")),
+    ]
 )
 
 
@@ -57,19 +58,19 @@ def version_routes(routes: DataFrame, edits: DataFrame, version_name: str) -> Da
 
 def approved_edits(edits: DataFrame, versions: DataFrame) -> DataFrame:
     """The edits of the versions that are cleared for posting."""
-    return lookup(edits, versions.where("approved").select("version_name"), ["version_name"], "semi")
+    approved = versions.where("approved").select("version_name")
+    return lookup(edits, approved, ["version_name"], "semi")
 
 
 def conflicts(edits: DataFrame) -> DataFrame:
     """The features that several versions have left in different states."""
-    content = struct(column for column in edits.columns if column not in _BOOKKEEPING)
     contested = (
         edits.groupBy("objectid")
         .agg(F.expr("min(version_name) < max(version_name) AS is_contested"))
         .where("is_contested")
     )
     states = lookup(edits, contested, ["objectid"], "semi").selectExpr(
-        "objectid", "version_name", "edit_id", f"IF({IS_DELETE}, NULL, {content}) AS state"
+        "objectid", "version_name", "edit_id", f"IF({IS_DELETE}, NULL, {_CONTENT}) AS state"
     )
     return (
         latest_edits(states, "objectid", "version_name")
@@ -106,7 +107,8 @@ def violation_changes(routes: DataFrame, edits: DataFrame, as_of: datetime) -> D
     return (
         lookup(after, before.where("before IS NOT NULL"), ["objectid"], "left")
         .selectExpr("*", outcomes)
-        .selectExpr("version_name", "objectid", "explode(rule_ids) AS rule_id", "outcome", "edit_id")
+        .withColumn("rule_id", F.explode("rule_ids"))
+        .select("version_name", "objectid", "rule_id", "outcome", "edit_id")
     )
 
 

@@ -141,16 +141,18 @@ def _trace(starts: np.ndarray, ends: np.ndarray, stride: float) -> tuple[list, n
 def _ring(scanner: Scanner, spots: np.ndarray, upward: np.ndarray) -> np.ndarray:
     """The closed and thinned ring through the spots.
 
-    Where it turns back on one scan line, it goes on almost half-way to the next and crosses there.
+    Where it turns back on one scan line, it goes on half-way to the next and crosses there.
+    Corners on the sheet's edge are kept, so that neighbouring sheets' polygons meet.
     """
     line, x = np.divmod(spots, scanner.stride)
     turns = np.flatnonzero(line == np.roll(line, -1))
-    beyond = line[turns] + np.where(upward[turns], 0.49, -0.49)
+    beyond = line[turns] + np.where(upward[turns], 0.5, -0.5)
     after = np.repeat(turns + 1, 2)
     x = np.insert(x, after, np.column_stack([x[turns], np.roll(x, -1)[turns]]).ravel())
     y = (np.insert(line, after, np.repeat(beyond, 2)) + 0.5) * scanner.spacing
     ring = np.column_stack([np.append(x, x[0]), np.append(y, y[0])])
-    fixed = np.zeros(len(ring), dtype=bool)
+    on_edge = (ring == 0) | (ring == scanner.sheet_m)
+    fixed = (on_edge & ~(np.roll(on_edge, 1, axis=0) & np.roll(on_edge, -1, axis=0))).any(axis=1)
     fixed[[0, -1]] = True
     keep = kept_vertices(ring[:, 0], ring[:, 1], fixed, THINNING * scanner.spacing)
     return ring[keep] if keep.sum() > 4 else ring

@@ -31,7 +31,7 @@ TRAITS = {
     # Jitter that is nowhere sharp enough to be a cutback.
     "turning": "ln(10 + avg(180 - angle))",
     # Measures in the wrong unit, or left over from an older shape.
-    "measure_scale": "ln((1 + sum(abs(measured_m))) / (1 + sum(IF(isnull(measured_m), 0, step_m))))",
+    "measure_scale": "ln((1 + sum(abs(measured_m))) / (1 + sum(measured_step_m)))",
     # Measures that jump or stall along the way.
     "measure_jump": "ln(0.1 + max(abs(measured_m - step_m)) / (1 + sum(step_m)))",
 }
@@ -52,7 +52,7 @@ def rank_anomalies(routes: DataFrame) -> DataFrame:
     """
     traits = materialize(_traits(routes))
     norms = traits.groupBy("roadway_type").agg(
-        *(F.expr(f"approx_percentile({name}, array(0.1, 0.5, 0.9)) AS {name}_norm") for name in TRAITS)
+        *(F.expr(f"approx_percentile({t}, array(0.1, 0.5, 0.9)) AS {t}_norm") for t in TRAITS)
     )
     deviations = [
         f"coalesce(({name} - {name}_norm[1]) / greatest(({name}_norm[2] - {name}_norm[0])"
@@ -96,6 +96,7 @@ def _traits(routes: DataFrame) -> DataFrame:
             f"{corner_angle('before', 'vertex', 'after')} AS angle",
             f"IF({finite(measured)}, {measured}, NULL) AS measured_m",
         )
+        .selectExpr("*", "IF(measured_m IS NULL, NULL, step_m) AS measured_step_m")
         .groupBy("objectid", "roadway_type")
         .agg(*(F.expr(f"IF({finite(t)}, {t}, NULL) AS {name}") for name, t in TRAITS.items()))
     )

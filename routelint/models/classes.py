@@ -11,6 +11,8 @@ from routelint.functions.shapes import LENGTH, VERTEX_COUNT
 from routelint.models.crossfit import cross_predict, size_class
 from routelint.operators.joins import lookup
 
+KNOWN_TYPE = f"IF(roadway_type IN {ROADWAY_TYPES}, roadway_type, NULL)"
+
 _SPAN = distance(Point.of("get(shape, 0)"), Point.of("try_element_at(shape, -1)"))
 
 _ROUTE_INPUTS = {
@@ -22,19 +24,18 @@ _ROUTE_INPUTS = {
     "feature": "roadway_feature",
     "direction": "ascii(direction)",
     "vertices": size_class(VERTEX_COUNT),
-    "length": size_class(LENGTH),
     "span": size_class(_SPAN),
+    "bend": size_class(f"try_divide({LENGTH}, {_SPAN}) - 0.999"),
 }
 
 # The layers that say something about a road's class; a municipality's code doesn't.
-_TELLING_LAYERS = [name for name in EVENT_LAYERS if name not in ("functional_class", "municipality")]
+_TELLING_LAYERS = sorted(set(EVENT_LAYERS) - {"functional_class", "municipality"})
 
 
 def suggest_roadway_types(routes: DataFrame) -> DataFrame:
     """Each route's likeliest type, learned from other roadways only; a local road by default."""
-    label = f"IF(roadway_type IN {ROADWAY_TYPES}, roadway_type, NULL)"
     roadway = "coalesce(dot_id, string(objectid))"
-    scored = cross_predict(routes, label, roadway, _ROUTE_INPUTS, "objectid", "roadway_type")
+    scored = cross_predict(routes, KNOWN_TYPE, roadway, _ROUTE_INPUTS, "objectid", "roadway_type")
     return scored.fillna({"predicted": ROADWAY_TYPES[0], "confidence": 0.0}).selectExpr(
         "objectid",
         "roadway_type",
@@ -53,11 +54,8 @@ def suggest_functional_classes(routes: DataFrame, events: DataFrame) -> DataFram
         .groupBy("route_id")
         .agg(F.expr("min(struct(-count, event_value)).event_value AS known_class"))
     )
-    typical = (
-        events.where(F.col("layer").isin(_TELLING_LAYERS))
-        .groupBy("route_id")
-        .agg(*(F.expr(f"avg(IF(layer = '{n}', event_value, NULL)) AS {n}") for n in _TELLING_LAYERS))
-    )
+    means = [F.expr(f"avg(IF(layer = '{n}', event_value, NULL)) AS {n}") for n in _TELLING_LAYERS]
+    typical = events.where(F.col("layer").isin(_TELLING_LAYERS)).groupBy("route_id").agg(*means)
     described = lookup(routes, known.join(typical, "route_id", "full"), ["route_id"], "left")
     inputs = {
         **_ROUTE_INPUTS,

@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelint.session import run_together
-from routelint.sources.small import collect_few
 from routelint.sources.workspace import materialize
 
 FOLDS = 4
 TREE_DEPTH = 7
 
+# A tree tells this many classes apart. Rarer codes are typing errors and are never suggested.
+MAX_CLASSES = 100
+
 # Stands in for an input that is null or not a number.
 _UNKNOWN = -1000
 
 
 def size_class(value: str) -> str:
-    """A positive quantity in steps of half a doubling, so that similar rows become equal."""
-    return f"floor(2 * log2({value}))"
+    """A positive quantity in doublings, so that similar rows become equal."""
+    return f"floor(log2({value}))"
 
 
 def cross_predict(
@@ -42,20 +44,24 @@ def cross_predict(
             *keep, f"{label} AS class", f"xxhash64({group}) AS lot", f"array({numbers}) AS inputs"
         )
     )
-    labelled = "class IS NOT NULL"
-    per_class = collect_few(
-        examples.where(labelled).groupBy("class").agg(F.min("lot"), F.max("lot")), "classes"
+    per_class = (
+        examples.where("class IS NOT NULL")
+        .groupBy("class")
+        .agg(F.expr("count(*) AS examples"), F.expr("array(min(lot), max(lot)) AS lots"))
+        .orderBy(F.desc("examples"), "class")
+        .take(MAX_CLASSES)
     )
-    lots = sorted({lot for _, *extremes in per_class for lot in extremes})
+    lots = sorted({lot for row in per_class for lot in row.lots})
     unknown = (*keep, "int(NULL) AS predicted", "double(NULL) AS confidence")
     if not lots:
         return examples.selectExpr(*unknown)
     classes = f"array({', '.join(str(value) for value in sorted(row[0] for row in per_class))})"
-    # Two labelled groups are put in different folds, so that every fold has something to learn.
-    fold = f"CASE lot WHEN {lots[0]} THEN 0 WHEN {lots[-1]} THEN 1 ELSE pmod(lot, {FOLDS}) END"
+    # However few groups have labels, every group is kept apart from one that it can learn from.
+    dealt = f"pmod(lot, {FOLDS})" if len(lots) > 1 else "1"
+    fold = f"CASE lot WHEN {lots[0]} THEN 0 WHEN {lots[-1]} THEN 1 ELSE {dealt} END"
     examples = examples.selectExpr("*", f"{fold} AS fold")
     weighted = materialize(
-        examples.where(labelled)
+        examples.where(f"array_contains({classes}, class)")
         .groupBy("fold", "inputs", F.expr(f"array_position({classes}, class) - 1 AS label"))
         .count()
     ).withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": max(len(per_class), 2)}})
@@ -79,7 +85,7 @@ def agreement(predictions: DataFrame, known: str, predicted: str) -> DataFrame:
     """Per known class, the number of labelled rows and the share of them predicted as known."""
     return (
         predictions.where(f"{known} IS NOT NULL")
-        .groupBy(known)
+        .groupBy(F.expr(f"{known} AS known"))
         .agg(
             F.expr("count(*) AS routes"),
             F.expr(f"avg(int({known} <=> {predicted})) AS agreement"),

@@ -24,7 +24,9 @@ def with_traits(records: DataFrame, routes: DataFrame) -> DataFrame:
     by_object = routes.selectExpr(
         "'milepoint' AS origin_table", "objectid AS orig_objectid", "roadway_type AS own_type"
     )
-    by_route = routes.groupBy("route_id").agg(F.expr("min_by(roadway_type, objectid) AS route_type"))
+    by_route = routes.groupBy("route_id").agg(
+        F.expr("min_by(roadway_type, objectid) AS route_type")
+    )
     found = lookup(records, by_object, ["origin_table", "orig_objectid"], "left")
     return lookup(found, by_route, ["route_id"], "left").selectExpr(
         *records.columns, "coalesce(own_type, route_type) AS roadway_type"

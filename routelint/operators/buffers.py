@@ -76,5 +76,7 @@ def _thin_crowded(pieces: DataFrame, scanner: outlines.Scanner) -> DataFrame:
         return pieces
     sliced = slicing.assign(pieces, COORDINATES)
     parts = sliced.where("is_sliced").groupBy(*_SHEET, "slice")
-    visible = parts.applyInArrow(lambda part: outlines.visible_segments(scanner, part), sliced.schema)
+    visible = parts.applyInArrow(
+        lambda part: outlines.visible_segments(scanner, part), sliced.schema
+    )
     return sliced.where("NOT is_sliced").union(visible).selectExpr(*pieces.columns)

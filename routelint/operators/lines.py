@@ -11,7 +11,7 @@ from routelint.functions.planar import Segment, distance, dot, lies_along
 from routelint.functions.shapes import HAS_SEGMENT
 from routelint.functions.values import double, struct
 from routelint.operators.grid import A, B, SegmentSet, join_candidates, join_near
-from routelint.operators.joins import lookup
+from routelint.operators.joins import lookup, sized
 from routelint.operators.segments import COORDINATES, segments
 from routelint.sources.small import empty_table
 from routelint.sources.workspace import materialize
@@ -64,7 +64,7 @@ def junctions(lines: SegmentSet) -> DataFrame:
         schema = "objectid BIGINT, x DOUBLE, y DOUBLE, first_objectid BIGINT"
         return empty_table(lines.rows.sparkSession, schema)
     ends = lines.rows.selectExpr("objectid", "stack(2, x1, y1, x2, y2) AS (x, y)")
-    shared = (
+    shared = sized(
         ends.groupBy("x", "y")
         .agg(F.expr("min(objectid) AS first_objectid"), F.expr("max(objectid) AS last_objectid"))
         .where("first_objectid < last_objectid")
@@ -96,10 +96,14 @@ def shared_stretches(lines: LineSet, others: LineSet, tolerance: float, where: s
     aligned = f"({where}) AND ({a_is_longer} OR {lies_along(A, B, tolerance)})"
     described = ("objectid", "length_m", "stack")
     pair = [*described, *(f"other_{name}" for name in described)]
-    pairs = join_candidates(lines.segments, others.segments, tolerance, aligned).selectExpr(
-        *(f"a.{name}" for name in (*described, "vertex_no", *COORDINATES)),
-        *(f"b.{name} AS other_{name}" for name in (*described, "vertex_no", *COORDINATES)),
-        f"{a_is_longer} AS is_longer",
+    pairs = join_candidates(lines.segments, others.segments, tolerance, aligned)
+    segment = ("vertex_no", *COORDINATES)
+    pairs = pairs.selectExpr("*", f"{a_is_longer} AS is_longer").selectExpr(
+        "is_longer",
+        *(f"a.{name}" for name in described),
+        *(f"b.{name} AS other_{name}" for name in described),
+        *(f"IF(is_longer, a.{name}, b.{name}) AS long_{name}" for name in segment),
+        *(f"IF(is_longer, b.{name}, a.{name}) AS short_{name}" for name in segment),
     )
     # A group holds what one segment shares with one other line, so a single shape bounds it.
     reached = """
@@ -114,8 +118,8 @@ def shared_stretches(lines: LineSet, others: LineSet, tolerance: float, where: s
         .agg(
             F.expr("sum(IF(on_other, 0D, fresh)) AS shared_m"),
             F.expr("sum(IF(on_other, fresh, 0D)) AS other_shared_m"),
-            F.expr("min(x1) AS x"),
-            F.expr("min(y1) AS y"),
+            F.expr("min(short_x1) AS x"),
+            F.expr("min(short_y1) AS y"),
         )
     )
 
@@ -123,12 +127,10 @@ def shared_stretches(lines: LineSet, others: LineSet, tolerance: float, where: s
 def _shared_intervals(pairs: DataFrame, tolerance: float) -> DataFrame:
     """Two rows per overlapping pair: the metres from ``low`` to ``high`` on either segment."""
     longer, shorter = Segment.of("long_"), Segment.of("short_")
-    roles = pairs.selectExpr(
-        "*",
-        *(f"IF(is_longer, {c}, other_{c}) AS long_{c}" for c in ("vertex_no", *COORDINATES)),
-        *(f"IF(is_longer, other_{c}, {c}) AS short_{c}" for c in ("vertex_no", *COORDINATES)),
-    ).selectExpr("*", f"{distance(*longer)} AS long_m", f"{distance(*shorter)} AS short_m")
-    projected = roles.selectExpr(
+    measured = pairs.selectExpr(
+        "*", f"{distance(*longer)} AS long_m", f"{distance(*shorter)} AS short_m"
+    )
+    projected = measured.selectExpr(
         "*",
         f"try_divide({dot(longer, shorter.start)}, long_m) AS start_at",
         f"try_divide({dot(longer, shorter.end)}, long_m) AS end_at",

@@ -20,8 +20,8 @@ def count_at_most(
     for bit in reversed(range(longest.bit_length())):
         step = 1 << bit
         advanced = [
-            f"{name} + IF(get({array}, {name} + {step - 1}){member} <= {probe}, {step}, 0) AS {name}"
-            for name, probe in probes.items()
+            f"{n} + IF(get({array}, {n} + {step - 1}){member} <= {probe}, {step}, 0) AS {n}"
+            for n, probe in probes.items()
         ]
         rows = rows.selectExpr(*kept, *advanced)
     # A later filter would be pushed through the steps, doubling at each; a generator stops it.

@@ -36,7 +36,9 @@ def validate_all_jobs(tables: Tables, as_of: datetime, output_dir: str) -> DataF
     return findings
 
 
-def job_findings(jobs: DataFrame, routes: DataFrame, edits: DataFrame, as_of: datetime) -> DataFrame:
+def job_findings(
+    jobs: DataFrame, routes: DataFrame, edits: DataFrame, as_of: datetime
+) -> DataFrame:
     """One row per resolved job, edited route and broken rule.
 
     No version's network is ever built. Each base row and each edit is judged once, and a job gets
@@ -51,7 +53,8 @@ def job_findings(jobs: DataFrame, routes: DataFrame, edits: DataFrame, as_of: da
         f"IF({is_live_edit(as_of)}, {broken_rules()}, NULL) AS rule_ids",
     )
     touched = ["objectid", "edit_version"]
-    faulty_edits = latest_edits(judged_edits, *touched).selectExpr("*", "explode(rule_ids) AS rule_id")
+    deciding_edits = latest_edits(judged_edits, *touched)
+    faulty_edits = deciding_edits.selectExpr("*", "explode(rule_ids) AS rule_id")
     jobs = jobs.selectExpr("*", "IF(version_kind = 'edit', version_name, NULL) AS edit_version")
     inherited = edited_routes_per_job(faulty_routes, jobs).join(
         judged_edits.select(*touched), touched, "anti"

@@ -7,7 +7,6 @@ that can share their work form a family, and the families run side by side.
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -131,6 +130,7 @@ def _families(scope: _Scope, pairings: set[tuple[str, str]]) -> Iterator[Callabl
     for table, rule_ids, judge in families:
         if chosen := [rule_id for rule_id in rule_ids if (rule_id, table) in pairings]:
             unclaimed -= {(rule_id, table) for rule_id in chosen}
+            log.debug("checking %s on %s", ", ".join(chosen), table)
             yield partial(_flags, table, partial(judge, scope, chosen))
     for rule_id, table in sorted(unclaimed):
         log.warning("rule %s does not apply to %s and is skipped", rule_id, table)

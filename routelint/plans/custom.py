@@ -39,13 +39,20 @@ SHAPE_LIMITS = {
 }
 VERTEX_LIMITS = {"min_spacing": is_duplicate_vertex, "min_angle": is_cutback}
 
-# In a clause, column names may have any case and time literals have no zone.
-_CLAUSE_DIALECT = {"spark.sql.caseSensitive": "false", "spark.sql.timestampType": "TIMESTAMP_NTZ"}
+# Clauses are standard SQL whatever the session's settings, and their time literals have no zone.
+_CLAUSE_DIALECT = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.caseSensitive": "false",
+    "spark.sql.timestampType": "TIMESTAMP_NTZ",
+    "spark.sql.variable.substitute": "false",
+}
 
 # The SQLSTATE class of faults in values, such as a failed cast or a division by zero.
 _DATA_EXCEPTION = "22"
 
-_CHECK_SCHEMA = "check_id BIGINT, rule_id STRING, origin_table STRING, check_title STRING, severity INT"
+_CHECK_SCHEMA = """
+    check_id BIGINT, rule_id STRING, origin_table STRING, check_title STRING, severity INT"""
 
 
 class UnusableCheck(RoutelintError):

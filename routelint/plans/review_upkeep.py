@@ -22,7 +22,8 @@ SHARED_RULES = ("V1", "V3", "V4", "V5", "V6")
 def deduplicate(records: DataFrame, output_dir: str) -> DataFrame:
     """Write each finding's first record, and return those with their finding's counts."""
     kept = materialize(upkeep.first_records(records))
-    SnapshotTable(records.sparkSession, f"{output_dir}/review").replace(kept.select(records.columns))
+    review = SnapshotTable(records.sparkSession, f"{output_dir}/review")
+    review.replace(kept.select(records.columns))
     return kept
 
 

@@ -1,4 +1,4 @@
-"""Training the exception model on earlier decisions and scoring the later records."""
+"""Running the models, and recording their results along with how good they are."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routelint.functions.values import timestamp
 from routelint.models import exceptions
+from routelint.models.crossfit import MAX_CLASSES, agreement
 from routelint.sources.outputs import SnapshotTable
 from routelint.sources.small import literal_table
 from routelint.sources.tables import Tables
@@ -51,6 +52,18 @@ def load_exception_model(spark: SparkSession, output_dir: str) -> PipelineModel
     return PipelineModel.load(path) if path else None
 
 
+def save_suggestions(
+    suggestions: DataFrame, known: str, predicted: str, output_dir: str
+) -> DataFrame:
+    """Write ``suggestions``, and their ``agreement`` per known class, below ``output_dir``."""
+    spark = suggestions.sparkSession
+    saved = SnapshotTable(spark, f"{output_dir}/suggestions").replace(suggestions)
+    report = SnapshotTable(spark, f"{output_dir}/agreement")
+    for row in report.replace(agreement(saved, known, predicted)).take(MAX_CLASSES):
+        log.info("class %s: %d routes, agreement %.3f", *row)
+    return saved
+
+
 def _quality(model: PipelineModel, records: DataFrame) -> float | None:
     decided = exceptions.decisions(records)
     return None if decided is None else exceptions.area_under_roc(model, decided)

@@ -22,6 +22,7 @@ from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -43,7 +44,12 @@ from routelint.session import run_together
 from routelint.sources.outputs import SnapshotTable
 from routelint.sources.small import collect_few, empty_table, literal_table
 from routelint.sources.tables import Tables
-from routelint.sources.workspace import materialize, materialize_counted, short_lived_tables
+from routelint.sources.workspace import (
+    materialize,
+    materialize_counted,
+    shared_folder,
+    short_lived_tables,
+)
 
 log = logging.getLogger(__name__)
 
@@ -120,15 +126,18 @@ def validate(
     Repeating it appends nothing. Repeating it under the same ``run_id`` also reuses the stages
     that had been computed. Without a version or session it raises ``UnresolvedJobError``.
     """
+    log.debug("reading %s for %s", tables.data_dir, validation)
     target = resolve_job(tables, validation)
     run_id = run_id or uuid.uuid4().hex
     log.info("run %s validates %s into %s", run_id, target.version_name, target.session_name)
+    # Computed stages are kept in the shared folder, for runs with this id and these parameters.
+    run_key = sha256(repr((run_id, tables.data_dir, validation, target)).encode()).hexdigest()
     with short_lived_tables(tables.spark):
-        return _run_stages(tables, validation, target, output_dir, run_id)
+        return _run_stages(tables, validation, target, output_dir, run_key)
 
 
 def _run_stages(
-    tables: Tables, validation: Validation, target: Target, output_dir: str, run_id: str
+    tables: Tables, validation: Validation, target: Target, output_dir: str, run_key: str
 ) -> ValidationResult:
     spark = tables.spark
     if target.version_kind == "edit":
@@ -137,7 +146,7 @@ def _run_stages(
     history = tables["review_record"]
 
     def compute(stage: str) -> DataFrame:
-        saved = SnapshotTable(spark, f"{output_dir}/runs/{run_id}/{stage}")
+        saved = SnapshotTable(spark, f"{shared_folder(spark)}/routelint/run-{run_key}/{stage}")
         if saved.exists():
             log.info("stage %s: reusing the findings of an earlier attempt", stage)
             return saved.read()
@@ -175,7 +184,9 @@ def resolve_job(tables: Tables, validation: Validation) -> Target:
         raise UnresolvedJobError(f"job {job.job_id} has no {' or '.join(kinds)} version")
     if session.sessionid is None:
         raise UnresolvedJobError(f"{job.owner} has no review session for job {job.job_id}")
-    return Target(version.version_name, version.version_kind, session.sessionid, session.session_name)
+    return Target(
+        version.version_name, version.version_kind, session.sessionid, session.session_name
+    )
 
 
 def stage_findings(tables: Tables, validation: Validation, stage: str) -> DataFrame:

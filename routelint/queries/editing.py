@@ -135,8 +135,9 @@ def version_snapshot(
     """Write the route table as one edit version sees it, to a folder named after the version."""
     tables = Tables(spark, data_dir)
     routes = versions.version_routes(tables["milepoint"], tables["milepoint_edit"], version_name)
-    folder = f"{output_folder(spark, output_dir, 'snapshot')}/version-{quote(version_name, safe='')}"
-    return SnapshotTable(spark, folder).replace(routes).selectExpr(*_ROUTE_SUMMARY)
+    folder = output_folder(spark, output_dir, "snapshot")
+    snapshot = SnapshotTable(spark, f"{folder}/version-{quote(version_name, safe='')}")
+    return snapshot.replace(routes).selectExpr(*_ROUTE_SUMMARY)
 
 
 def post_approved_edits(
@@ -161,7 +162,7 @@ def version_violation_changes(
 
 
 def version_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each version traced to its root, with the edits pending on the way, or its broken ancestry."""
+    """Each version's root and the edits pending on the way there, or its broken ancestry."""
     tables = Tables(spark, data_dir)
     return versions.lineage(tables["db_version"], tables["milepoint_edit"])
 

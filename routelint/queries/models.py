@@ -6,11 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routelint.config import AS_OF, ROADWAY_TYPES
+from routelint.config import AS_OF
 from routelint.models import anomalies, classes
-from routelint.models.crossfit import agreement
-from routelint.plans.scoring import score_later_records
-from routelint.sources.outputs import SnapshotTable
+from routelint.plans.scoring import save_suggestions, score_later_records
 from routelint.sources.tables import Tables, read_active
 from routelint.sources.workspace import output_folder
 
@@ -33,13 +31,8 @@ def predict_roadway_type(
 ) -> DataFrame:
     """The roadway type that each active route's other attributes and shape suggest."""
     folder = output_folder(spark, output_dir, "roadway-types")
-    suggestions = SnapshotTable(spark, f"{folder}/suggestions").replace(
-        classes.suggest_roadway_types(read_active(spark, data_dir, "milepoint", as_of))
-    )
-    labelled = suggestions.where(f"roadway_type IN {ROADWAY_TYPES}")
-    report = agreement(labelled, "roadway_type", "predicted_type")
-    SnapshotTable(spark, f"{folder}/agreement").replace(report)
-    return suggestions
+    suggestions = classes.suggest_roadway_types(read_active(spark, data_dir, "milepoint", as_of))
+    return save_suggestions(suggestions, classes.KNOWN_TYPE, "predicted_type", folder)
 
 
 def predict_functional_class(
@@ -49,12 +42,8 @@ def predict_functional_class(
     folder = output_folder(spark, output_dir, "functional-classes")
     routes = read_active(spark, data_dir, "milepoint", as_of)
     events = read_active(spark, data_dir, "route_event", as_of)
-    suggestions = SnapshotTable(spark, f"{folder}/suggestions").replace(
-        classes.suggest_functional_classes(routes, events)
-    )
-    report = agreement(suggestions, "known_class", "predicted_class")
-    SnapshotTable(spark, f"{folder}/agreement").replace(report)
-    return suggestions
+    suggestions = classes.suggest_functional_classes(routes, events)
+    return save_suggestions(suggestions, "known_class", "predicted_class", folder)
 
 
 def route_shape_anomalies(

@@ -1,7 +1,8 @@
 -- uses: resolve_sessions, resolve_versions, version_states
 -- uses: attribute_violations, stream_edit_checks
 WITH jobs AS (
-    SELECT * FROM job_users JOIN resolve_sessions USING (job_id) JOIN resolve_versions USING (job_id)
+    SELECT *
+    FROM job_users JOIN resolve_sessions USING (job_id) JOIN resolve_versions USING (job_id)
     WHERE session_name IS NOT NULL AND version_name IS NOT NULL
 ), networks AS (
     SELECT job_id, objectid, route_id, edited_by, edited_date, NULL AS edit_id, true AS is_live

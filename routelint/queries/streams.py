@@ -1,6 +1,6 @@
 """Streaming jobs. Each takes in what has arrived since its last run and returns its table.
 
-``options`` are those of ``StreamRun``: ``output_dir``, ``files_per_batch`` and ``interval``.
+``options`` are those of ``StreamRun``, such as ``output_dir`` and ``interval``.
 """
 
 from __future__ import annotations
@@ -51,7 +51,16 @@ def stream_edit_neighbours(
 
 def stream_review_dedup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Take in findings from many runs, suppressing duplicates within each review session."""
-    return intake.deduplicate_records(_run(spark, data_dir, **options))
+    return intake.deduplicate_records(_run(spark, data_dir, **options)).select(
+        "record_id",
+        "sessionid",
+        "version_name",
+        "rule_id",
+        "origin_table",
+        "orig_objectid",
+        "first_created_at",
+        "suppressed",
+    )
 
 
 def stream_edit_bursts(spark: SparkSession, data_dir: str, **options) -> DataFrame:

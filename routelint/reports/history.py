@@ -27,7 +27,8 @@ def backlog(records: DataFrame) -> DataFrame:
         *keys, "record_id", "double(CAST(closed_at - created_at AS DECIMAL(20, 6))) / 3600 AS hours"
     )
     # The built-in median would gather all of a rule's values in one task's memory.
-    ranked = OrderedGroups.of(durations, keys, ["hours", "record_id"]).preceding(faster=("sum", "1"))
+    groups = OrderedGroups.of(durations, keys, ["hours", "record_id"])
+    ranked = groups.preceding(faster=("sum", "1"))
     medians = (
         lookup(ranked.rows, durations.groupBy(*keys).count(), keys)
         .where("2 * coalesce(faster, 0) BETWEEN count - 2 AND count")

@@ -89,15 +89,18 @@ def editor_scorecard(routes: DataFrame, editor: str) -> DataFrame:
 
 def hotspots(routes: DataFrame, cell_m: float) -> DataFrame:
     """Cutbacks, dangles and duplicate vertices per grid cell, and in the 3 by 3 cells around it."""
-    at_vertex = {"cutback": geometry.is_cutback(), "duplicate": geometry.is_duplicate_vertex()}
+    at_vertex = labels_where(
+        {"cutback": geometry.is_cutback(), "duplicate": geometry.is_duplicate_vertex()}
+    )
     loose_ends = topology.dangles(routes, topology.network_segments(routes))
     spots = (
         vertex_windows(routes, "objectid")
-        .selectExpr("objectid", "vertex.x", "vertex.y", f"explode({labels_where(at_vertex)}) AS kind")
+        .selectExpr("objectid", "vertex.x", "vertex.y", f"explode({at_vertex}) AS kind")
         .union(loose_ends.selectExpr("objectid", "x", "y", "'dangle'"))
     )
     kinds = ("cutback", "dangle", "duplicate")
-    cells = spots.groupBy(*(F.expr(f"floor({v} / {double(cell_m)}) AS cell_{v}") for v in "xy")).agg(
+    cell = [F.expr(f"floor({v} / {double(cell_m)}) AS cell_{v}") for v in "xy"]
+    cells = spots.groupBy(*cell).agg(
         *(F.expr(f"count_if(kind = '{kind}') AS {kind}_count") for kind in kinds),
         F.expr("count(DISTINCT objectid) AS routes"),
         F.expr("count(*) AS spots"),

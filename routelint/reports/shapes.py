@@ -22,12 +22,14 @@ PERCENTILE_ACCURACY = 2_000
 def segment_length_percentiles(routes: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Estimated percentiles of segment length per roadway type, from mergeable sketches."""
     fractions = ", ".join(double(percent / 100) for percent in percents)
-    lengths = f"approx_percentile({distance(*Segment.of())}, array({fractions}), {PERCENTILE_ACCURACY})"
+    length = distance(*Segment.of())
+    listed = f"array({', '.join(map(str, percents))})"
+    lengths = f"approx_percentile({length}, array({fractions}), {PERCENTILE_ACCURACY})"
     return (
         segments(routes, "roadway_type")
         .groupBy("roadway_type")
         .agg(F.expr("count(*) AS segment_count"), F.expr(f"{lengths} AS lengths"))
-        .selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (position, percent)")
+        .selectExpr("*", f"posexplode({listed}) AS (position, percent)")
         .selectExpr("roadway_type", "percent", "segment_count", "lengths[position] AS length_m")
     )
 

@@ -14,10 +14,10 @@ from routelint.sources.small import empty_table
 
 RECORD_SCHEMA = f"{SCHEMAS['review_record']}, check_title STRING, shape ARRAY<{MEASURED_VERTEX}>"
 
-FINDING_KEYS = ("version_name", "rule_id", "origin_table", "orig_objectid")
+FINDING_KEYS = ("orig_objectid", "origin_table", "rule_id", "version_name")
 
 # What makes two records duplicates: within one session, or anywhere in the review store.
-DUPLICATE_KEYS = {"session": ("sessionid", *FINDING_KEYS), "store": FINDING_KEYS}
+DUPLICATE_KEYS = {"session": (*FINDING_KEYS, "sessionid"), "store": FINDING_KEYS}
 
 # The sessionid of records that no editor's job produced.
 NO_SESSION = 0
@@ -103,5 +103,7 @@ class ReviewTable:
         rows = self._nothing.unionByName(records, allowMissingColumns=True).selectExpr(
             *self._nothing.columns, f"int(pmod(sessionid, {SESSION_BUCKETS})) AS session_bucket"
         )
-        # Rebalancing keeps every task from writing to every folder, yet splits a large folder.
-        return self._table.append(rows.hint("rebalance", "session_bucket") if many_sessions else rows)
+        if many_sessions:
+            # This keeps every task from writing to every folder, yet splits a large folder.
+            rows = rows.hint("rebalance", "session_bucket")
+        return self._table.append(rows)

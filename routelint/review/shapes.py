@@ -18,10 +18,11 @@ from routelint.sources.tables import Tables
 _SHAPES = {
     "milepoint": "shape",
     "centerline": """
-        transform(shape, v -> named_struct(
-            'path_no', v.path_no, 'x', v.x, 'y', v.y, 'm', double(NULL), 'seg_type', v.seg_type))""",
+        transform(shape, v -> named_struct('path_no', v.path_no,
+            'x', v.x, 'y', v.y, 'm', double(NULL), 'seg_type', v.seg_type))""",
     "calibration_point": """
-        array(named_struct('path_no', 0, 'x', x, 'y', y, 'm', measure, 'seg_type', string(NULL)))""",
+        array(named_struct('path_no', 0,
+            'x', x, 'y', y, 'm', measure, 'seg_type', string(NULL)))""",
 }
 
 # A gap is filed under its layer, but its orig_objectid names the route.

@@ -32,14 +32,15 @@ def as_base_findings(violations: DataFrame, *keep: str) -> DataFrame:
 
 def first_records(records: DataFrame) -> DataFrame:
     """The earliest record of each finding, with the finding's record_count and session_count."""
-    rest = [name for name in records.columns if name not in ("created_at", "record_id", *FINDING_KEYS)]
+    order = ("created_at", "record_id")
+    rest = [name for name in records.columns if name not in (*order, *FINDING_KEYS)]
     return (
-        records.groupBy("orig_objectid", *FINDING_KEYS[:-1], "sessionid")
+        records.groupBy(*FINDING_KEYS, "sessionid")
         .agg(
-            F.expr(f"min({struct(['created_at', 'record_id', *rest])}) AS earliest"),
+            F.expr(f"min({struct([*order, *rest])}) AS earliest"),
             F.expr("count(*) AS records"),
         )
-        .groupBy("orig_objectid", *FINDING_KEYS[:-1])
+        .groupBy(*FINDING_KEYS)
         .agg(
             F.expr("min(earliest) AS earliest"),
             F.expr("sum(records) AS record_count"),

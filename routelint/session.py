@@ -20,6 +20,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A catalogue run has several hundred generated classes in use at once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Loading the ICU tables takes seconds, and account names don't need them.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

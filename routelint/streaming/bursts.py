@@ -57,6 +57,7 @@ def track_bursts(run: StreamRun, pause: timedelta = BURST_PAUSE) -> DataFrame:
         changes = edit_bursts(affected, pause).join(reopened, _BURST, "full")
         bursts.upsert(changes, number, removed="edit_count IS NULL")
 
-    stamps = run.source("milepoint_edit").select("edit_id", "version_name", "objectid", "edited_date")
+    edits = run.source("milepoint_edit")
+    stamps = edits.select("edit_id", "version_name", "objectid", "edited_date")
     run.each_batch(stamps.dropDuplicates(["edit_id"]), update)
     return bursts.read()

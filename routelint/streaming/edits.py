@@ -20,13 +20,12 @@ LATE_AFTER = timedelta(hours=1)
 
 
 def check_edits(run: StreamRun, as_of: datetime) -> DataFrame:
-    """Append each edit's attribute violations to ``findings``. Only faulty edits enter the state."""
+    """Append each edit's attribute violations to ``findings``. Clean edits need no state."""
     findings = (
         run.source("milepoint_edit")
         .where(is_live_edit(as_of))
-        .selectExpr(
-            "edit_id", f"explode({broken_rules()}) AS rule_id", "version_name", "objectid", "route_id"
-        )
+        .selectExpr("*", f"explode({broken_rules()}) AS rule_id")
+        .select("edit_id", "rule_id", "version_name", "objectid", "route_id")
         .dropDuplicates(["edit_id", "rule_id"])
     )
     table = run.append_table("findings")
@@ -74,7 +73,9 @@ def queue_neighbours(run: StreamRun, as_of: datetime, radius: float = EDIT_BUFFE
     """Append the active routes within ``radius`` of each edit to ``revalidation_queue``."""
     routes = run.fixed("milepoint").where(active(as_of))
     network = SegmentSet.measure(segments(routes, "objectid"))
-    route_ids = routes.selectExpr("objectid AS neighbour_objectid", "route_id AS neighbour_route_id")
+    route_ids = routes.selectExpr(
+        "objectid AS neighbour_objectid", "route_id AS neighbour_route_id"
+    )
     queue = run.append_table("revalidation_queue")
 
     def enqueue(batch: DataFrame, number: int) -> None:

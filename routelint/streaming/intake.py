@@ -42,6 +42,5 @@ def deduplicate_records(run: StreamRun) -> DataFrame:
             F.expr("min(created_at) AS first_created_at"),
             F.expr("count(*) - 1 AS suppressed"),
         )
-        .select("record_id", *keys, "first_created_at", "suppressed")
     )
     return run.keep_current(findings, "review", keys)

@@ -25,6 +25,7 @@ class StreamRun:
 
     By default it takes in all files that have arrived and stops; started again with the same
     ``output_dir``, it goes on from there. With an ``interval`` such as '1 minute' it keeps going.
+    ``state_partitions`` is fixed by the first start, and defaults to one per core.
     """
 
     spark: SparkSession
@@ -32,6 +33,7 @@ class StreamRun:
     output_dir: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def source(self, table: str) -> DataFrame:
         return read_stream(self.spark, self.data_dir, table, self.files_per_batch)
@@ -59,8 +61,7 @@ class StreamRun:
             .trigger(**trigger)
             .foreachBatch(handle_and_tidy)
         )
-        has_provider = self.spark.conf.get(_PROVIDER_SETTING, None) is not None
-        with overridden(self.spark, {} if has_provider else _ROCKSDB):
+        with overridden(self.spark, self._state_settings()):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -72,3 +73,13 @@ class StreamRun:
         table = self.upsert_table(name, keys)
         self.each_batch(aggregate, table.upsert)
         return table.read()
+
+    def _state_settings(self) -> dict[str, object]:
+        conf = self.spark.conf
+        settings = {} if conf.get(_PROVIDER_SETTING, None) else dict(_ROCKSDB)
+        # An elastic cluster's cores say nothing yet, so there the session's own setting stands.
+        is_elastic = conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+        cores = None if is_elastic else self.spark.sparkContext.defaultParallelism
+        if partitions := self.state_partitions or cores:
+            settings["spark.sql.shuffle.partitions"] = partitions
+        return settings

@@ -40,5 +40,5 @@ def awkward_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def make_data(spark, tmp_path_factory):
-    """Writes the given tables. The others are empty, but for the default job's session and versions."""
+    """Writes the given tables, the default job's session and versions, and the rest empty."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), **job_tables() | tables)

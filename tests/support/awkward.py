@@ -73,7 +73,9 @@ class _Dice(random.Random):
     def route(self):
         return self.dates() | {
             "route_id": self.choice(ROUTE_IDS),
-            "dot_id": self.mostly(f"{self.randrange(70):06d}", "000000", "000000", None, "", odds=0.3),
+            "dot_id": self.mostly(
+                f"{self.randrange(70):06d}", "000000", "000000", None, "", odds=0.3
+            ),
             "county_order": self.mostly(
                 self.pick("01", "01", "02", "03"),
                 *(None, "00", "29", "28", "2", " 02\t", "+4", "-1", "1.5", "x", "1234567890"),
@@ -102,7 +104,9 @@ def awkward_tables(seed):
     """All input tables, as lists of rows."""
     dice = _Dice(seed)
     routes = [dice.route() | {"objectid": objectid} for objectid in dice.ids(260)]
-    lines = [dice.dates() | {"objectid": n, "shape": _centerline(dice, routes)} for n in dice.ids(200)]
+    lines = [
+        dice.dates() | {"objectid": n, "shape": _centerline(dice, routes)} for n in dice.ids(200)
+    ]
     workflow = _workflow(dice)
     versions = [version["version_name"] for version in workflow["db_version"]]
     codes = {"county": ["C01"], "direction": "0123", "roadway_type": "1235", "Signing": ["SR"]}
@@ -165,7 +169,7 @@ def _workflow(dice):
         for position, spelling in enumerate(dice.choices(spellings, k=dice.randint(0, 4))):
             session = {"username": spelling, "sessionname": dice.mostly(str(number), None)}
             tables["reviewer_session"].append(session | {"sessionid": number * 10 + position})
-        users = {name.split("\\")[1] if "\\" in name else name for name in dice.sample(spellings, 2)}
+        users = {name.split("\\")[:2][-1] for name in dice.sample(spellings, 2)}
         for user in sorted(users):
             name = f'"SVC\\{user}".HDS_GENERAL_EDITING_JOB_{number}'
             parent = tables["db_version"][-1]["version_name"]
@@ -194,7 +198,9 @@ def _edits(dice, routes, versions):
         content = {} if operation == "delete" else dice.pick(target, dice.route())
         stamp = {
             "edit_id": edit_id,
-            "version_name": dice.mostly(dice.choice(versions), DEFAULT_EDIT_VERSION, "gone", odds=0.5),
+            "version_name": dice.mostly(
+                dice.choice(versions), DEFAULT_EDIT_VERSION, "gone", odds=0.5
+            ),
             "edit_op": operation,
             "objectid": target["objectid"],
             "edited_date": moment,

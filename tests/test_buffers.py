@@ -51,7 +51,8 @@ def test_a_block_has_a_hole_and_only_separate_or_vast_areas_have_several_polygon
 
 def test_areas_polygons_and_clusters_agree(spark, small_dir):
     clusters = edit_area_clusters(spark, small_dir).select("area_id", "area_routes").distinct()
-    outlined = dict(rows_of(edit_buffer_polygons(spark, small_dir).groupBy("area_id").sum("area_sq_m")))
+    polygons = edit_buffer_polygons(spark, small_dir)
+    outlined = dict(rows_of(polygons.groupBy("area_id").sum("area_sq_m")))
     expected = [(*area, pytest.approx(outlined[area[0]], rel=0.02)) for area in rows_of(clusters)]
     assert rows_of(edit_buffer_area(spark, small_dir)) == expected
 

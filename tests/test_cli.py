@@ -32,7 +32,8 @@ def test_the_full_network_flag_is_read_as_text(locations, capsys, flag, findings
 
 def test_an_unknown_job_ends_with_an_error_in_the_log_file(locations, tmp_path):
     log_file = tmp_path / "run.txt"
-    assert validate(*locations, "--log-file", str(log_file), "--log-level", "debug", job_id="1") == 1
+    logging = ["--log-file", str(log_file), "--log-level", "debug"]
+    assert validate(*locations, *logging, job_id="1") == 1
     assert "no review session for job 1" in log_file.read_text()
 
 

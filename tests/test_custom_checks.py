@@ -29,7 +29,8 @@ def test_sql_checks_flag_what_duckdb_selects(spark, medium_dir):
         "SELECT check_id, origin_table, where_clause FROM check_rule WHERE where_clause IS NOT NULL"
     )
     for check_id, origin, clause in checks.fetchall():
-        rows = origin if origin in FEATURE_TABLES else f"(FROM route_event WHERE layer = '{origin}')"
+        layer = f"(FROM route_event WHERE layer = '{origin}')"
+        rows = origin if origin in FEATURE_TABLES else layer
         try:
             hits = connection.sql(f"SELECT {check_id}, objectid FROM {rows} WHERE {clause}")
         except (duckdb.ParserException, duckdb.BinderException):
@@ -48,7 +49,8 @@ def test_shape_checks_match_sql(spark, medium_dir):
             SELECT l.origin_table, l.objectid, max(len(shape)) AS vertices,
                 coalesce(sum(a.length_m), 0) AS length_m, min(a.length_m) AS spacing_m,
                 max(-(a.dx * b.dx + a.dy * b.dy) / nullif(a.length_m * b.length_m, 0)) AS cosine
-            FROM all_drawn_lines AS l LEFT JOIN all_line_segments AS a USING (origin_table, objectid)
+            FROM all_drawn_lines AS l
+                LEFT JOIN all_line_segments AS a USING (origin_table, objectid)
                 LEFT JOIN all_line_segments AS b ON (b.origin_table, b.objectid, b.vertex_no)
                     = (a.origin_table, a.objectid, a.vertex_no + 1)
             GROUP BY ALL HAVING vertices > 0)

@@ -70,7 +70,7 @@ def test_dense_routes_keep_the_douglas_peucker_vertices_of_each_path(spark, make
     routes = [route(1, shape=drawn), route(2, shape=[*drawn, None]), route(3, shape=drawn[:1500])]
     result = simplify_dense_routes(spark, make_data(milepoint=routes), output_dir=tmp_path)
     starts = (1, 1401, 1402)
-    kept = [start + index for start, path in zip(starts, paths) for index in douglas_peucker(path, 1)]
+    kept = [start + i for start, path in zip(starts, paths) for i in douglas_peucker(path, 1)]
     assert rows_of(result) == [(1, "000000001", len(drawn), kept)]
     proposal = SnapshotTable(spark, tmp_path / "proposals").read().first()
     assert [vertex.asDict() for vertex in proposal.shape] == [drawn[number - 1] for number in kept]

@@ -46,11 +46,12 @@ def test_roadway_types_are_mostly_recognised(spark, medium_dir, tmp_path):
     assert (~suggestions.is_suspect).mean() >= 0.9
     assert suggestions.confidence.between(0, 1).all()
     report = SnapshotTable(spark, tmp_path / "agreement").read()
-    assert rows_of(report.select("roadway_type")) == [(1,), (2,), (3,), (5,)]
+    assert rows_of(report.select("known")) == [(1,), (2,), (3,), (5,)]
 
 
 def test_functional_classes_beat_the_commonest_class(spark, medium_dir):
-    labelled = models.predict_functional_class(spark, medium_dir).toPandas().dropna(subset="known_class")
+    suggestions = models.predict_functional_class(spark, medium_dir).toPandas()
+    labelled = suggestions.dropna(subset="known_class")
     commonest = labelled.known_class.value_counts(normalize=True).max()
     assert (labelled.known_class == labelled.predicted_class).mean() >= commonest + 0.4
 

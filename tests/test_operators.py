@@ -14,13 +14,14 @@ from tests.support.plans import plan_of
 
 
 def test_a_hot_group_is_cut_into_small_slices_and_still_counted_whole(spark):
-    rows = spark.range(60_000).selectExpr("IF(id < 20000, NULL, id div 10) AS key", "0 AS tie", "id")
+    key = "IF(id < 20000, NULL, id div 10) AS key"
+    rows = spark.range(60_000).selectExpr(key, "0 AS tie", "id")
     with overridden(spark, {tuning.SLICE_ROWS.key: 500}):
         groups = OrderedGroups.of(rows, ["key"], ["tie", "id"])
     ranked = groups.preceding(before=("sum", "1"), previous=("max", "id")).rows
     assert ranked.groupBy("key", "slice").count().where("count > 5000").isEmpty()
-    expected = "nullif(id - coalesce(key * 10, 0), 0)"
-    assert ranked.where(f"before <=> {expected} AND previous <=> id - 1 + 0 * before").count() == 60_000
+    counted = ranked.where("before <=> nullif(id - coalesce(key * 10, 0), 0)")
+    assert counted.where("previous <=> IF(before IS NULL, NULL, id - 1)").count() == 60_000
 
 
 def test_a_lookup_between_two_aggregations_has_its_hot_key_split(spark):
@@ -31,7 +32,8 @@ def test_a_lookup_between_two_aggregations_has_its_hot_key_split(spark):
     }
     rows = spark.range(0, 200_000, 1, 16).selectExpr("IF(id < 100000, 0, id div 50) AS key", "id")
     with overridden(spark, settings):
-        totals = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").sum("id", "count")
+        joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+        totals = joined.groupBy("key").sum("id", "count")
         totals.collect()
     assert "skew=true" in plan_of(totals)
 

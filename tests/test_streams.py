@@ -43,8 +43,9 @@ def test_three_deliveries_with_a_stop_in_between(spark, awkward_dir, tmp_path, m
         return STREAMS[name](spark, data_dir, output_dir=tmp_path / "out", files_per_batch=1)
 
     deliver_and_run(0, rows[2 * third :])
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by"):
+    with monkeypatch.context() as patched:
         stop_after_writing(patched)
-        deliver_and_run(1, rows[:third])
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            deliver_and_run(1, rows[:third])
     result = deliver_and_run(2, rows[third : 2 * third])
     assert_same_rows(result, connect(data_dir).sql(crosscheck_sql(name)))

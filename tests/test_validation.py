@@ -87,7 +87,8 @@ def test_edit_version_job_checks_the_routes_as_that_version_sees_them(spark, awk
         """
         SELECT rule_id, origin_table, objectid, route_id, check_title, severity,
             'Session 7 : 23004', $version, NOT EXISTS (
-                FROM review_record AS r WHERE (version_name, r.rule_id, r.origin_table, orig_objectid)
+                FROM review_record AS r
+                WHERE (version_name, r.rule_id, r.origin_table, orig_objectid)
                     = ($version, found.rule_id, found.origin_table, objectid))
         FROM found WHERE catalog_name = 'temp' AND rule_id NOT LIKE 'E%'
         """,
@@ -123,11 +124,11 @@ def test_a_stopped_run_keeps_its_stages_and_ends_like_an_unbroken_one(
     restarted = validate(faulty, audit, tmp_path / "stopped", run_id="audit")
     assert restarted.counts == {"attributes": (2, 0), "batch": (1, 1), "network": (2, 2)}
     assert_same_rows(restarted.findings, unbroken.findings)
-    assert_same_rows(review_of(spark, tmp_path / "stopped"), review_of(spark, tmp_path / "unbroken"))
+    assert_same_rows(*(review_of(spark, tmp_path / run) for run in ("stopped", "unbroken")))
 
 
 @pytest.mark.parametrize(("scope", "appended"), [("session", 2), ("store", 0)])
-def test_duplicate_scope_decides_what_another_session_gets(spark, faulty, tmp_path, scope, appended):
+def test_the_scope_decides_what_another_session_gets(spark, faulty, tmp_path, scope, appended):
     validate(faulty, ATTRIBUTES_ONLY, tmp_path)
     elsewhere = faulty["reviewer_session"].withColumn("sessionid", F.lit(8))
     scoped = replace(ATTRIBUTES_ONLY, duplicate_scope=scope)
@@ -145,7 +146,7 @@ def test_without_edits_the_network_stage_still_reports(faulty, tmp_path, caplog)
 
 @pytest.mark.parametrize("table", ["reviewer_session", "db_version"])
 def test_a_job_without_session_or_base_version_is_not_run(spark, make_data, tmp_path, table):
-    remaining = [row for row in job_tables()[table] if row.get("version_name") == DEFAULT_EDIT_VERSION]
+    remaining = job_tables()[table][1:]
     folder = make_data(milepoint=[route(1, signing="SR", **EDITED)], **{table: remaining})
     with pytest.raises(UnresolvedJobError):
         validate(Tables(spark, folder), ATTRIBUTES_ONLY, tmp_path)

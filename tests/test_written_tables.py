@@ -54,7 +54,7 @@ def test_publishing_again_replaces_both_outputs(spark, make_data, tmp_path):
     assert rows_of(quarantine.select("objectid", "rule_ids")) == [(2, "A6")]
 
 
-def test_deduplicated_records_are_whole_and_stay_when_deduplicated_again(spark, small_dir, tmp_path):
+def test_kept_records_are_whole_and_survive_another_deduplication(spark, small_dir, tmp_path):
     kept = review.review_store_dedup(spark, small_dir, output_dir=tmp_path)
     original = read_table(spark, small_dir, "review_record").join(kept, "record_id", "semi")
     assert_same_rows(written(spark, tmp_path / "review"), original)
