@@ -88,6 +88,14 @@ def broken_rules(rules: Mapping[str, Rule] = ATTRIBUTE_RULES) -> str:
     return labels_where({rule_id: rule.predicate for rule_id, rule in rules.items()})
 
 
+def with_broken_rules(rows: DataFrame, applies: str, name: str) -> DataFrame:
+    """Add the array of broken rules, empty where there are none or ``applies`` is false."""
+    # As a generator the rules are compiled once, and not again into every later filter on them.
+    judged = rows.selectExpr("*", f"explode(array({broken_rules()})) AS broken")
+    counted = f"IF({applies} AND broken IS NOT NULL, broken, array())"
+    return judged.selectExpr(*rows.columns, f"{counted} AS {name}")
+
+
 def attribute_violations(
     routes: DataFrame, as_of: datetime, rules: Mapping[str, Rule] = ATTRIBUTE_RULES
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from routelint.config import MIN_ANGLE_DEGREES, MIN_LENGTH_M, SNAP_M
-from routelint.functions.planar import Point, distance
+from routelint.functions.planar import Point, Segment, distance, dot
 from routelint.functions.shapes import (
     HAS_SEVERAL_PATHS,
     LENGTH,
@@ -74,7 +74,10 @@ def is_duplicate_vertex(tolerance: float = SNAP_M) -> str:
 
 def is_cutback(min_angle: float = MIN_ANGLE_DEGREES) -> str:
     """True of a row of ``vertex_windows`` where the line turns back sharply."""
-    return f"{corner_angle('before', 'vertex', 'after')} < {double(min_angle)}"
+    is_below = f"{corner_angle('before', 'vertex', 'after')} < {double(min_angle)}"
+    is_acute = f"{dot(Segment(Point.of('vertex'), Point.of('before')), Point.of('after'))} > 0"
+    # Most corners are obtuse, which is much cheaper to see than their angle.
+    return f"{is_acute} AND {is_below}" if min_angle <= 90 else is_below
 
 
 def invalid_geometries(features: DataFrame, table: str) -> DataFrame:

@@ -6,6 +6,8 @@ themselves included, so that judging only part of the network causes no faults a
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,20 +26,29 @@ from routelint.sources.workspace import materialize
 TIE_M = 1e-6
 
 
-def network_segments(routes: DataFrame) -> SegmentSet:
-    """Routes made ready to serve as the ``network`` of the checks below."""
-    return SegmentSet.measure(segments(routes, "objectid"))
+@dataclass(frozen=True)
+class Network:
+    """Routes made ready to have some or all of them checked against the rest."""
+
+    routes: DataFrame
+    segments: SegmentSet
+    junctions: DataFrame
+
+    @classmethod
+    def of(cls, routes: DataFrame) -> Network:
+        measured = SegmentSet.measure(segments(routes, "objectid"))
+        return cls(routes, measured, junctions(measured))
 
 
-def dangles(subjects: DataFrame, network: SegmentSet, reach: float = DANGLE_M) -> DataFrame:
+def dangles(subjects: DataFrame, network: Network, reach: float = DANGLE_M) -> DataFrame:
     """Rule T6: the path ends that come within ``reach`` of another route but touch none."""
-    joined = junctions(network).select("x", "y").distinct()
+    joined = network.junctions.select("x", "y").distinct()
     loose = lookup(path_ends(subjects, "objectid", "route_id"), joined, ["x", "y"], "anti")
     end = ("objectid", "vertex_no", "route_id")
-    ends = SegmentSet.measure(point_segments(loose, *end))
+    ends = SegmentSet.measure(materialize(point_segments(loose, *end)))
     segment, point = Segment.of(), Point("x", "y")
     nearby = materialize(
-        join_candidates(ends, network, reach, "a.objectid <> b.objectid")
+        join_candidates(ends, network.segments, reach, "a.objectid <> b.objectid")
         .selectExpr(
             *(f"a.{name}" for name in end),
             "a.x1 AS x",
@@ -62,11 +73,12 @@ def dangles(subjects: DataFrame, network: SegmentSet, reach: float = DANGLE_M) -
     )
 
 
-def orphan_routes(subjects: DataFrame, network: SegmentSet) -> DataFrame:
+def orphan_routes(subjects: DataFrame, network: Network) -> DataFrame:
     """Rule T7: the routes that have a segment but touch no other route."""
-    unjoined = subjects.join(junctions(network).select("objectid"), "objectid", "anti")
-    probes = network.subset(segments(unjoined, "objectid"))
-    touching = join_near(probes, network, SNAP_M, "a.objectid <> b.objectid")
+    unjoined = subjects.join(network.junctions.select("objectid"), "objectid", "anti")
+    measure = network.segments.subset if subjects is network.routes else SegmentSet.measure
+    probes = measure(segments(unjoined, "objectid"))
+    touching = join_near(probes, network.segments, SNAP_M, "a.objectid <> b.objectid")
     return (
         unjoined.where(HAS_SEGMENT)
         .join(touching.select("a.objectid").distinct(), "objectid", "anti")
@@ -76,10 +88,18 @@ def orphan_routes(subjects: DataFrame, network: SegmentSet) -> DataFrame:
 
 def self_crossings(routes: DataFrame) -> DataFrame:
     """The routes two of whose own segments cross, with the number of such pairs."""
+    # A route that never turns back along one of the axes cannot cross itself.
+    winding = routes.where(
+        " AND ".join(
+            f"shape.{axis} <> sort_array(shape.{axis}, {rising})"
+            for axis in "xy"
+            for rising in ("true", "false")
+        )
+    )
     # Ends are put in a fixed order, so that rounding cannot depend on the drawing direction.
     forward = "x1 < x2 OR x1 = x2 AND y1 < y2"
     swapped = dict(zip(COORDINATES, ("x2", "y2", "x1", "y1")))
-    drawn = segments(routes, "objectid", "vertex_no").withColumns(
+    drawn = segments(winding, "objectid", "vertex_no").withColumns(
         {name: F.expr(f"IF({forward}, {name}, {other})") for name, other in swapped.items()}
     )
     own = SegmentSet.measure(drawn, keys=["objectid"])

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelint.checks.attributes import broken_rules
+from routelint.checks.attributes import with_broken_rules
 from routelint.config import ROADWAY_ATTRIBUTES
 from routelint.functions.values import active, struct
 from routelint.operators.graph import walk_to_roots
@@ -92,20 +92,16 @@ def violation_changes(routes: DataFrame, edits: DataFrame, as_of: datetime) -> D
 
     Rows are reduced to their broken rules before they are shuffled.
     """
-    before = routes.where(active(as_of)).selectExpr("objectid", f"{broken_rules()} AS before")
-    judged = edits.selectExpr(
-        "version_name",
-        "objectid",
-        "edit_id",
-        f"IF({is_live_edit(as_of)}, {broken_rules()}, NULL) AS after",
-    )
+    before = with_broken_rules(routes, active(as_of), "before").select("objectid", "before")
+    judged = with_broken_rules(edits, is_live_edit(as_of), "after")
+    keys = ("objectid", "version_name")
+    after = latest_edits(judged.select(*keys, "edit_id", "after"), *keys)
     outcomes = """
         stack(2,
             'introduced', array_except(after, coalesce(before, array())),
-            'resolved', array_except(before, coalesce(after, array()))) AS (outcome, rule_ids)"""
-    after = latest_edits(judged, "objectid", "version_name")
+            'resolved', array_except(before, after)) AS (outcome, rule_ids)"""
     return (
-        lookup(after, before.where("before IS NOT NULL"), ["objectid"], "left")
+        lookup(after, before.where("size(before) > 0"), ["objectid"], "left")
         .selectExpr("*", outcomes)
         .withColumn("rule_id", F.explode("rule_ids"))
         .select("version_name", "objectid", "rule_id", "outcome", "edit_id")

@@ -61,7 +61,7 @@ def rank_anomalies(routes: DataFrame) -> DataFrame:
     ]
     strongest = ", ".join(f"(abs({name}), '{name}', {name} + 0)" for name in TRAITS)
     scores = (
-        lookup(traits, norms, ["roadway_type"], match_nulls=True)
+        lookup(traits, norms, ["roadway_type"], "left", match_nulls=True)
         .selectExpr("objectid", *deviations)
         .selectExpr(
             "objectid",

@@ -16,6 +16,7 @@ from routelint.operators.joins import lookup
 from routelint.operators.ordered import find_slicing
 from routelint.operators.segments import COORDINATES
 from routelint.sources.workspace import materialize
+from routelint.tuning import shuffle_partitions
 
 SHEET_M = 8192.0
 
@@ -53,7 +54,7 @@ def _sheets(segments: DataFrame, scanner: outlines.Scanner) -> GroupedData:
     corners = segments.groupBy("area_id").agg(
         *(F.expr(f"min(least({v}1, {v}2)) - {margin} AS corner_{v}") for v in "xy")
     )
-    shifted = lookup(segments, corners, ["area_id"]).withColumns(
+    shifted = lookup(segments, corners, ["area_id"], "left").withColumns(
         {name: F.expr(f"{name} - corner_{name[0]}") for name in COORDINATES}
     )
     width = double(scanner.sheet_m)
@@ -63,9 +64,8 @@ def _sheets(segments: DataFrame, scanner: outlines.Scanner) -> GroupedData:
         *(f"corner_{v} + cell_{v} * {width} AS corner_{v}" for v in "xy"),
         *(f"{name} - cell_{name[0]} * {width} AS {name}" for name in COORDINATES),
     )
-    spark = segments.sparkSession
     # The rows are small but costly, so their partitions must not be coalesced by size.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(segments.sparkSession)
     return _thin_crowded(pieces, scanner).repartition(partitions, *_SHEET).groupBy(*_SHEET)
 
 

@@ -67,7 +67,7 @@ def with_component_sizes(labels: DataFrame) -> DataFrame:
     """Add ``component_size``: counted and joined back, as one component may hold most nodes."""
     labels = materialize(labels)
     sizes = labels.groupBy("component").agg(F.expr("count(*) AS component_size"))
-    return lookup(labels, sizes, ["component"])
+    return lookup(labels, sizes, ["component"], "left")
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from routelint.functions.values import double
 from routelint.operators.joins import lookup
 from routelint.operators.segments import COORDINATES
 from routelint.sources.workspace import materialize
-from routelint.tuning import CELL_SEGMENTS, HASHED_ROWS
+from routelint.tuning import CELL_SEGMENTS, HASHED_ROWS, shuffle_partitions
 
 # The two sides of a join.
 A = Segment.of("a.")
@@ -41,6 +41,11 @@ CENSUS_DRAWS = 32
 TOLERATED_PAIRS_PER_ROW = 32
 TOLERATED_EXCESS = 4
 
+# A side this many times smaller than the other is worth broadcasting. If it is too large for
+# that, its cell keys alone, so many of which take the room of a row, can thin out the other.
+LOPSIDED = 4
+CELLS_PER_ROW = 10
+
 # Beyond this many partitions a join sorts, and may spill, instead of building hash tables.
 MAX_HASH_PARTITIONS = 20_000
 
@@ -98,7 +103,7 @@ class SegmentSet:
         return cls(rows, keys, census.cell_rows, census.fullest, frozenset(census.tiers), crowded)
 
     def subset(self, rows: DataFrame) -> SegmentSet:
-        """Reuse the census for some of these segments, or for points on them."""
+        """Reuse the census for some of these segments."""
         return replace(self, rows=rows)
 
 
@@ -201,16 +206,20 @@ def _plan_by_size(
     spark = left.sparkSession
     limit = HASHED_ROWS.get(spark)
     build_left = how == "inner" and a.cell_rows < b.cell_rows
-    built, probing = (a, b) if build_left else (b, a)
-    if built.cell_rows <= min(limit, probing.cell_rows / 4):
-        strategy = "broadcast"
+    built, probing = (left, right) if build_left else (right, left)
+    built_rows, probing_rows = (side.cell_rows for side in ((a, b) if build_left else (b, a)))
+    if built_rows <= min(limit, probing_rows / LOPSIDED):
+        built = F.broadcast(built)
     else:
-        wanted = math.ceil(max(built.cell_rows, probing.cell_rows / 4) / limit)
-        most = max(MAX_HASH_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        strategy = "shuffle_hash" if wanted <= most else "merge"
+        if built_rows <= min(limit * CELLS_PER_ROW, probing_rows / LOPSIDED**2):
+            probing = probing.join(F.broadcast(built.select("cell")), "cell", "semi")
+        wanted = math.ceil(max(built_rows, probing_rows / LOPSIDED) / limit)
+        most = max(MAX_HASH_PARTITIONS, shuffle_partitions(spark))
         partitions = max(min(wanted, most), spark.sparkContext.defaultParallelism)
-        left, right = (rows.repartition(partitions, "cell", *a.keys) for rows in (left, right))
-    return (left.hint(strategy), right) if build_left else (left, right.hint(strategy))
+        strategy = "shuffle_hash" if wanted <= most else "merge"
+        built = built.repartition(partitions, "cell", *a.keys).hint(strategy)
+        probing = probing.repartition(partitions, "cell", *a.keys)
+    return (built, probing) if build_left else (probing, built)
 
 
 def _in_tiers(side: SegmentSet, tiers: Sequence[int], pad: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelint.sources.workspace import materialize_counted
-from routelint.tuning import HASHED_ROWS
+from routelint.tuning import HASHED_ROWS, shuffle_partitions
 
 
 def lookup(
@@ -35,15 +35,19 @@ def lookup(
 
 
 def sized(table: DataFrame) -> DataFrame:
-    """Write and count a narrow table with unique keys, to spare the far larger side of a lookup.
+    """Write and count a narrow table, and mark it with the join strategy that suits its size."""
+    return with_strategy(*materialize_counted(table))
 
-    The table is broadcast if it is small, hashed per partition if those are small, and otherwise
+
+def with_strategy(table: DataFrame, most_rows: int) -> DataFrame:
+    """Spare the large side of a join, given a bound on the rows of a side without hot keys.
+
+    That side is broadcast if it is small, hashed per partition if those are small, and otherwise
     left to a sort-merge join.
     """
-    table, count = materialize_counted(table)
-    spark = table.sparkSession
-    if count <= HASHED_ROWS.get(spark):
+    limit = HASHED_ROWS.get(table.sparkSession)
+    if most_rows <= limit:
         return F.broadcast(table)
-    if count <= HASHED_ROWS.get(spark) * int(spark.conf.get("spark.sql.shuffle.partitions")):
+    if most_rows <= limit * shuffle_partitions(table.sparkSession):
         return table.hint("shuffle_hash")
     return table

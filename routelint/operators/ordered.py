@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from routelint.functions.values import struct
 from routelint.operators.joins import lookup
 from routelint.operators.search import count_at_most
-from routelint.sources.workspace import materialize_counted
-from routelint.tuning import SLICE_ROWS
+from routelint.sources.workspace import materialize, materialize_counted
+from routelint.tuning import SLICE_ROWS, shuffle_partitions
 
 # The sample is thinned to about this many rows, which bounds both broadcasts below.
 MAX_SLICES = 20_000
 
-# A group that the sample hits less often is small enough to stay whole.
+# A group stays whole if it would give fewer slices, or fill less of an average partition.
 MIN_SLICES = 4
+MIN_PARTITION_SHARE = 0.25
 
 # How a total over earlier slices combines with a running value; either may be null.
 _COMBINE = {
@@ -60,11 +61,13 @@ def find_slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     sample, sampled = materialize_counted(bounds.sample(rate, seed=1))
     if sampled < MIN_SLICES:
         return None
+    kept = min(sampled, MAX_SLICES)
+    fewest = max(MIN_SLICES, MIN_PARTITION_SHARE * kept / shuffle_partitions(rows.sparkSession))
     groups, oversized = materialize_counted(
-        sample.sample(min(1.0, MAX_SLICES / sampled), seed=2)
+        sample.sample(kept / sampled, seed=2)
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(bound)) AS bounds"))
-        .where(f"size(bounds) >= {MIN_SLICES}")
+        .where(f"size(bounds) >= {fewest}")
     )
     return Slicing(groups, keys, sampled) if oversized else None
 
@@ -114,7 +117,9 @@ class OrderedGroups:
             .agg(*(F.expr(f"{f}({value}) AS {name}") for name, (f, value) in aggregates.items()))
         )
         earlier = {f"earlier_{name}": (f, name) for name, (f, _) in aggregates.items()}
-        carried = totals.selectExpr(*self.keys, "slice", *_running(earlier, self.keys, ["slice"]))
+        carried = materialize(
+            totals.selectExpr(*self.keys, "slice", *_running(earlier, self.keys, ["slice"]))
+        )
         combined = {
             name: F.expr(_COMBINE[f].format(total, name)) for total, (f, name) in earlier.items()
         }

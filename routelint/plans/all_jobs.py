@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from routelint.checks.attributes import attribute_violations, broken_rules
+from routelint.checks.attributes import attribute_violations, with_broken_rules
 from routelint.editing.resolve import with_session, with_version
 from routelint.editing.selection import edited_routes_per_job, is_edited
 from routelint.editing.versions import is_live_edit, latest_edits
@@ -46,11 +46,8 @@ def job_findings(
     """
     route = ("objectid", "route_id", "edited_by", "edited_date")
     faulty_routes = attribute_violations(routes, as_of).select(*route, "rule_id")
-    judged_edits = edits.selectExpr(
-        "version_name AS edit_version",
-        "edit_id",
-        *route,
-        f"IF({is_live_edit(as_of)}, {broken_rules()}, NULL) AS rule_ids",
+    judged_edits = with_broken_rules(edits, is_live_edit(as_of), "rule_ids").selectExpr(
+        "version_name AS edit_version", "edit_id", *route, "rule_ids"
     )
     touched = ["objectid", "edit_version"]
     deciding_edits = latest_edits(judged_edits, *touched)

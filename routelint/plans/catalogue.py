@@ -25,7 +25,7 @@ from routelint.checks.overlaps import (
     related_lines,
     routes_without_centerline,
 )
-from routelint.checks.topology import dangles, network_segments, orphan_routes
+from routelint.checks.topology import Network, dangles, orphan_routes
 from routelint.editing.areas import features_near
 from routelint.functions.shapes import FINITE_VERTICES
 from routelint.functions.values import active, double, finite
@@ -178,7 +178,7 @@ def _points_off_route(scope: _Scope, _: Sequence[str]) -> DataFrame:
 
 def _connections(scope: _Scope, rule_ids: Sequence[str]) -> DataFrame:
     subjects, routes = scope.sides("milepoint", active(scope.as_of))
-    network = network_segments(routes)
+    network = Network.of(routes)
 
     def flagged(rule_id: str) -> DataFrame:
         check = dangles if rule_id == "T6" else orphan_routes

@@ -42,7 +42,7 @@ from routelint.review.records import DUPLICATE_KEYS, ReviewTable, mark_new
 from routelint.review.shapes import with_shapes
 from routelint.session import run_together
 from routelint.sources.outputs import SnapshotTable
-from routelint.sources.small import collect_few, empty_table, literal_table
+from routelint.sources.small import empty_table, literal_table
 from routelint.sources.tables import Tables
 from routelint.sources.workspace import (
     materialize,
@@ -247,10 +247,8 @@ def _in_session(findings: DataFrame, target: Target, history: DataFrame, scope:
 def _record(
     findings: DataFrame, review: ReviewTable, tables: Tables, validation: Validation
 ) -> StageCount:
-    per_origin = collect_few(findings.groupBy("origin_table", "is_new").count(), "checked tables")
-    total = sum(row["count"] for row in per_origin)
-    origins = [row.origin_table for row in per_origin if row.is_new]
-    if not origins:
+    total, unknown = findings.selectExpr("count(*)", "count_if(is_new)").first()
+    if not unknown:
         return StageCount(total, 0)
-    new = with_shapes(findings.where("is_new"), tables, validation.as_of, origins)
+    new = with_shapes(findings.where("is_new"), tables, validation.as_of)
     return StageCount(total, review.add_findings(new, validation.as_of, validation.duplicate_scope))

@@ -15,8 +15,8 @@ from routelint.functions.values import active, active_at, double, labels_where,
 from routelint.operators.segments import vertex_windows
 from routelint.sources.small import literal_table
 
-# With this many routes the standard error of any share is at most 0.001.
-ESTIMATE_SAMPLE_ROUTES = 250_000
+# With this many routes, an error of 0.005 is at least four standard errors for any share.
+ESTIMATE_SAMPLE_ROUTES = 160_000
 
 ESTIMATED_RULES = ("V3", "V6", "V8", "T6", "T7")
 
@@ -92,7 +92,7 @@ def hotspots(routes: DataFrame, cell_m: float) -> DataFrame:
     at_vertex = labels_where(
         {"cutback": geometry.is_cutback(), "duplicate": geometry.is_duplicate_vertex()}
     )
-    loose_ends = topology.dangles(routes, topology.network_segments(routes))
+    loose_ends = topology.dangles(routes, topology.Network.of(routes))
     spots = (
         vertex_windows(routes, "objectid")
         .selectExpr("objectid", "vertex.x", "vertex.y", f"explode({at_vertex}) AS kind")
@@ -132,7 +132,7 @@ def estimate_rates(
         cut = (2**64 * sample_routes) // total - 2**63
         sample = routes.where(f"xxhash64(objectid) < {cut}")
         sampled = sample.count()
-    network = topology.network_segments(routes)
+    network = topology.Network.of(routes)
     counts = (
         flagged_features(sample, "milepoint", ESTIMATED_RULES, as_of)
         .select("objectid", "rule_id")

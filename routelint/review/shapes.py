@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from routelint.functions.values import active
-from routelint.operators.joins import lookup, sized
+from routelint.operators.joins import lookup, sized, with_strategy
 from routelint.operators.measures import LOCATED_SHAPE, locate_measures
 from routelint.sources.schemas import FEATURE_TABLES
 from routelint.sources.tables import Tables
@@ -34,23 +34,19 @@ _HOME_TABLE = f"""
     END"""
 
 
-def with_shapes(
-    findings: DataFrame, tables: Tables, as_of: datetime, origins: Iterable[str] = ()
-) -> DataFrame:
-    """Add ``shape`` to findings on routes and on the other tables or layers in ``origins``.
-
-    Findings on events must bring their from_measure and to_measure.
-    """
-    homes = {"milepoint", *(name if name in FEATURE_TABLES else "route_event" for name in origins)}
+def with_shapes(findings: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
+    """Add ``shape`` to findings. Those on events must bring their from_measure and to_measure."""
+    counts = dict(findings.groupBy(F.expr(_HOME_TABLE)).count().collect())
 
     def shaped(home: str) -> DataFrame:
         own = findings.where(f"{_HOME_TABLE} = '{home}'")
         if home == "route_event":
             return _with_event_shapes(own, tables, as_of)
-        shapes = tables[home].selectExpr("objectid AS orig_objectid", f"{_SHAPES[home]} AS shape")
-        return shapes.join(own, "orig_objectid")
+        features = tables[home].drop("route_id").withColumnRenamed("objectid", "orig_objectid")
+        flagged = features.join(with_strategy(own, counts.get(home, 0)), "orig_objectid")
+        return flagged.selectExpr(*findings.columns, f"{_SHAPES[home]} AS shape")
 
-    return reduce(DataFrame.unionByName, map(shaped, sorted(homes)))
+    return reduce(DataFrame.union, map(shaped, sorted(counts or ["milepoint"])))
 
 
 def _with_event_shapes(findings: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:

@@ -35,3 +35,7 @@ KEY_PAIRS = Limit("spark.routelint.keyPairs", 30_000_000)
 
 # Links that one task holds in memory while it contracts or searches its part of a graph.
 TASK_LINKS = Limit("spark.routelint.taskLinks", 500_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
