@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from routelint import queries
+from tests.support.parallel import started_cases
 from tests.support.plans import plan_of
 from tests.support.rows import write_tables
 
@@ -43,20 +44,30 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "shape:array<struct<path_no:int,m:double>>" in plan
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def assert_joins_on_keys(rows):
+    assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(rows))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_every_query_takes_empty_tables_and_joins_only_on_keys(spark, empty_dir, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture(scope="module")
+def rows_from_nothing(request, spark, tmp_path_factory):
+    """Runs queries on empty tables, inspecting the plan of every table that they write."""
+    empty_dir, write = write_tables(tmp_path_factory.mktemp("empty")), DataFrameWriter.parquet
 
-    def explain_and_write(writer, path):
-        plans.append(plan_of(writer._df))
+    def inspect_and_write(writer, path):
+        assert_joins_on_keys(writer._df)
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    result = QUERIES[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin", "".join([*plans, plan_of(result)]))
-    assert len(result.collect()) == FIXED_ROWS.get(name, 0)
+    def run(name):
+        result = QUERIES[name](spark, empty_dir)
+        assert_joins_on_keys(result)
+        return result.collect()
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        with started_cases(request, run) as results:
+            yield results
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_every_query_takes_empty_tables_and_joins_only_on_keys(rows_from_nothing, name):
+    assert len(rows_from_nothing(name=name)) == FIXED_ROWS.get(name, 0)

@@ -1,51 +1,69 @@
 """Streams give the batch answer however their input is cut, and whenever they are stopped."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from routelint import queries
+from routelint.config import AS_OF
 from routelint.queries.crosscheck import crosscheck_sql
+from routelint.streaming import bursts, directions, edits, intake
 from routelint.streaming.runner import StreamRun
 from tests.support.compare import assert_same_rows, connect
+from tests.support.parallel import started_cases
 
-STREAMS = {name: query for name, query in queries.by_name().items() if name.startswith("stream_")}
+STREAMS = {
+    "stream_edit_neighbours": partial(edits.queue_neighbours, as_of=AS_OF),
+    "stream_edit_bursts": bursts.track_bursts,
+    "stream_repeated_directions": partial(directions.track_repeated_directions, as_of=AS_OF),
+    "stream_edit_checks": partial(edits.check_edits, as_of=AS_OF),
+    "stream_version_state": edits.track_version_state,
+    "stream_daily_edit_quality": partial(edits.count_daily, as_of=AS_OF),
+    "stream_event_checks": partial(intake.screen_events, as_of=AS_OF),
+    "stream_review_dedup": intake.deduplicate_records,
+}
 SOURCES = {"stream_event_checks": "route_event", "stream_review_dedup": "review_record"}
 
 
-def stop_after_writing(patched):
-    """Make a stream fail once it has written a batch, before Spark notes the batch as done."""
-    each_batch = StreamRun.each_batch
+class InterruptedRun(StreamRun):
+    """Fails once it has written a batch, before Spark notes the batch as done."""
 
-    def interrupted(run, stream, handle):
+    def each_batch(self, stream, handle):
         def handle_then_fail(batch, number):
             handle(batch, number)
             raise ConnectionError("stopped by the test")
 
-        each_batch(run, stream, handle_then_fail)
+        super().each_batch(stream, handle_then_fail)
 
-    patched.setattr(StreamRun, "each_batch", interrupted)
 
+@pytest.fixture(scope="module")
+def after_three_deliveries(request, spark, awkward_dir, tmp_path_factory):
+    def run(name):
+        folder, source = tmp_path_factory.mktemp(name), SOURCES.get(name, "milepoint_edit")
+        feed = folder / "data" / f"{source}.parquet"
+        shutil.copytree(awkward_dir, feed.parent, ignore=lambda *_: [feed.name])
+        feed.mkdir()
+        rows = pq.read_table(Path(awkward_dir, feed.name))
+        third = len(rows) // 3
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_three_deliveries_with_a_stop_in_between(spark, awkward_dir, tmp_path, monkeypatch, name):
-    source = f"{SOURCES.get(name, 'milepoint_edit')}.parquet"
-    data_dir = shutil.copytree(awkward_dir, tmp_path / "data", ignore=lambda *_: [source])
-    (data_dir / source).mkdir()
-    rows = pq.read_table(Path(awkward_dir, source))
-    third = len(rows) // 3
-
-    def deliver_and_run(number, part):
-        pq.write_table(part, data_dir / source / f"delivery-{number}.parquet")
-        return STREAMS[name](spark, data_dir, output_dir=tmp_path / "out", files_per_batch=1)
-
-    deliver_and_run(0, rows[2 * third :])
-    with monkeypatch.context() as patched:
-        stop_after_writing(patched)
+        def deliver(number, part, kind=StreamRun):
+            pq.write_table(part, feed / f"delivery-{number}.parquet")
+            pace = {"files_per_batch": 1, "state_partitions": 2}
+            return STREAMS[name](kind(spark.newSession(), feed.parent, folder / "out", **pace))
+
+        deliver(0, rows[2 * third :])
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            deliver_and_run(1, rows[:third])
-    result = deliver_and_run(2, rows[third : 2 * third])
-    assert_same_rows(result, connect(data_dir).sql(crosscheck_sql(name)))
+            deliver(1, rows[:third], InterruptedRun)
+        return deliver(2, rows[third : 2 * third])
+
+    with started_cases(request, run) as results:
+        yield results
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stop_neither_loses_nor_doubles_rows(after_three_deliveries, awkward_dir, name):
+    expected = connect(awkward_dir).sql(crosscheck_sql(name))
+    assert_same_rows(after_three_deliveries(name=name).select(expected.columns), expected)
