@@ -26,7 +26,7 @@ ROADWAY_RULE_TITLES = {
 
 _ORDER_NO = r"try_cast(regexp_extract(county_order, r'\A\s*([+-]?[0-9]{1,9})\s*\z') AS INT)"
 
-# Attributes are compared as one text, so null equals empty, and '12' + 'A' equals '12A'.
+# Compared as one text, null equals empty, and '12' + 'A' equals '12A'.
 _SIGNATURE = f"concat_ws('', {', '.join(f'string({name})' for name in ROADWAY_ATTRIBUTES)})"
 
 _CARRIAGEWAY = ("dot_id", "county_order")
@@ -88,10 +88,13 @@ def county_order_violations(subjects: DataFrame, routes: DataFrame) -> DataFrame
     )
 
 
-def inconsistent_groups(routes: DataFrame, keys: Sequence[str] = _CARRIAGEWAY) -> DataFrame:
-    """The groups whose routes disagree on the roadway attributes."""
+def inconsistent_groups(
+    routes: DataFrame, keys: Sequence[str] = _CARRIAGEWAY, by_column: bool = False
+) -> DataFrame:
+    """The groups whose routes disagree on the roadway attributes, as one text or ``by_column``."""
+    signature = struct(ROADWAY_ATTRIBUTES) if by_column else _SIGNATURE
     return (
-        routes.groupBy(*keys, F.expr(f"{_SIGNATURE} AS signature"))
+        routes.groupBy(*keys, F.expr(f"{signature} AS signature"))
         .count()
         .groupBy(*keys)
         .agg(F.expr("count(*) AS signature_count"), F.expr("sum(count) AS route_count"))
@@ -99,12 +102,15 @@ def inconsistent_groups(routes: DataFrame, keys: Sequence[str] = _CARRIAGEWAY) -
     )
 
 
-def odd_attribute_routes(routes: DataFrame) -> DataFrame:
-    """Rule G2: the routes whose attributes no other route of any inconsistent roadway has."""
+def odd_attribute_routes(routes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Rule G2: the routes whose attributes no other route of any inconsistent roadway has.
+
+    With ``within=["dot_id"]`` a route is compared with its own roadway only.
+    """
     suspects = lookup(routes, inconsistent_groups(routes).select("dot_id"), ["dot_id"], "semi")
     shown = ("objectid", "route_id", *_CARRIAGEWAY)
     return (
-        suspects.groupBy(*ROADWAY_ATTRIBUTES)
+        suspects.groupBy(*within, *ROADWAY_ATTRIBUTES)
         .agg(F.expr("count(*) AS routes"), F.expr(f"min({struct(shown)}) AS route"))
         .where("routes = 1")
         .select("route.*")

@@ -43,12 +43,12 @@ MIN_SPREAD = 0.1
 _DECILE_SPAN = 2.563
 
 
-def rank_anomalies(routes: DataFrame) -> DataFrame:
+def rank_anomalies(routes: DataFrame, flagged: DataFrame) -> DataFrame:
     """Every route with its ``anomaly_score``, ``rank_in_type`` and the ``top_trait`` behind them.
 
     Each trait is measured in robust standard deviations from the median of the route's type, and
-    the score is the length of that vector. Routes without segments, which the catalogue already
-    reports, score 0.
+    the score is the length of that vector; routes without segments score 0. ``is_flagged`` marks
+    the objectids in ``flagged``, so that the faults which no rule reports can be picked out.
     """
     traits = materialize(_traits(routes))
     norms = traits.groupBy("roadway_type").agg(
@@ -59,7 +59,9 @@ def rank_anomalies(routes: DataFrame) -> DataFrame:
         f" / {double(_DECILE_SPAN)}, {double(MIN_SPREAD)}), 0D) AS {name}"
         for name in TRAITS
     ]
-    strongest = ", ".join(f"(abs({name}), '{name}', {name} + 0)" for name in TRAITS)
+    strongest = ", ".join(
+        f"named_struct('size', abs({name}), 'trait', '{name}', 'signed', {name})" for name in TRAITS
+    )
     scores = (
         lookup(traits, norms, ["roadway_type"], "left", match_nulls=True)
         .selectExpr("objectid", *deviations)
@@ -71,17 +73,18 @@ def rank_anomalies(routes: DataFrame) -> DataFrame:
     )
     described = ("objectid", "route_id", "roadway_type")
     scored = materialize(
-        routes.join(scores, "objectid", "left").selectExpr(
-            *described, "-coalesce(score, 0D) AS normality", "top"
-        )
+        routes.join(scores, "objectid", "left")
+        .join(flagged.groupBy("objectid").count(), "objectid", "left")
+        .selectExpr(*described, "-coalesce(score, 0D) AS normality", "top", "count AS flags")
     )
     groups = OrderedGroups.of(scored, ["roadway_type"], ["normality", "objectid"])
     return groups.preceding(odder=("sum", "1")).rows.selectExpr(
         *described,
         "-normality AS anomaly_score",
         "coalesce(odder, 0) + 1 AS rank_in_type",
-        "top.col2 AS top_trait",
-        "top.col3 AS top_deviation",
+        "top.trait AS top_trait",
+        "top.signed AS top_deviation",
+        "flags IS NOT NULL AS is_flagged",
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from routelint.functions.shapes import PATHS, is_segment
@@ -15,26 +17,17 @@ def vertex_windows(lines: DataFrame, *keep: str) -> DataFrame:
 
     The vertices are the structs ``before``, ``vertex`` and ``after``, the last null at the end.
     """
-    shifted = ", ".join(f"slice(shape, {start}, size(shape) - 1)" for start in (1, 2, 3))
-    windows = lines.where("array_size(shape) > 1").selectExpr(
-        "*", f"posexplode(arrays_zip({shifted})) AS (index, triple)"
-    )
-    return windows.selectExpr(
-        *keep,
-        "index + 2 AS vertex_no",
-        "triple.`0` AS before",
-        "triple.`1` AS vertex",
-        "triple.`2` AS after",
-    )
+    return _windows(lines, keep, ["before", "vertex", "after"])
 
 
 def segments(lines: DataFrame, *keep: str) -> DataFrame:
     """One row per segment: x1, y1, x2, y2 and the ``keep`` expressions.
 
-    Those may use the line's columns and the segment's row of ``vertex_windows``.
+    Those may use the line's columns, the segment's ends ``before`` and ``vertex``, and the
+    latter's ``vertex_no``.
     """
     others = [column for column in lines.columns if column != "shape"]
-    pairs = vertex_windows(lines, *others).where(is_segment("before", "vertex"))
+    pairs = _windows(lines, others, ["before", "vertex"]).where(is_segment("before", "vertex"))
     ends = zip(("before.x", "before.y", "vertex.x", "vertex.y"), COORDINATES)
     return pairs.selectExpr(*keep, *(f"{value} AS {name}" for value, name in ends))
 
@@ -62,3 +55,13 @@ def path_ends(lines: DataFrame, *keep: str) -> DataFrame:
     )
     drawn = paths(lines, *keep).where("first_no < last_no")
     return drawn.selectExpr(*keep, f"inline(array({ends}))")
+
+
+def _windows(lines: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Slide a window of as many vertices as there are ``names`` along each shape."""
+    shifted = ", ".join(f"slice(shape, {n + 1}, size(shape) - 1)" for n in range(len(names)))
+    windows = lines.where("array_size(shape) > 1").selectExpr(
+        "*", f"posexplode(arrays_zip({shifted})) AS (index, vertices)"
+    )
+    named = (f"vertices.`{position}` AS {name}" for position, name in enumerate(names))
+    return windows.selectExpr(*keep, "index + 2 AS vertex_no", *named)

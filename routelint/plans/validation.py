@@ -181,7 +181,11 @@ def resolve_job(tables: Tables, validation: Validation) -> Target:
         ],
     )
     if version.version_kind not in kinds:
-        raise UnresolvedJobError(f"job {job.job_id} has no {' or '.join(kinds)} version")
+        similar = tables["db_version"].where(F.col("version_name").endswith(job.job_id))
+        raise UnresolvedJobError(
+            f"{job.owner} has no {' or '.join(kinds)} version for job {job.job_id};"
+            f" versions named after that job: {[row.version_name for row in similar.take(10)]}"
+        )
     if session.sessionid is None:
         raise UnresolvedJobError(f"{job.owner} has no review session for job {job.job_id}")
     return Target(

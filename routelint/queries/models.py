@@ -6,6 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routelint.checks.features import feature_rule_ids, flagged_features
+from routelint.checks.ranges import DATE_RULE_IDS
 from routelint.config import AS_OF
 from routelint.models import anomalies, classes
 from routelint.plans.scoring import save_suggestions, score_later_records
@@ -50,4 +52,7 @@ def route_shape_anomalies(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Active routes ranked by how unusual their shape and measures are for their roadway type."""
-    return anomalies.rank_anomalies(read_active(spark, data_dir, "milepoint", as_of))
+    routes = read_active(spark, data_dir, "milepoint", as_of)
+    shape_rules = set(feature_rule_ids("milepoint", as_of)) - set(DATE_RULE_IDS["milepoint"])
+    flagged = flagged_features(routes, "milepoint", shape_rules, as_of)
+    return anomalies.rank_anomalies(routes, flagged)

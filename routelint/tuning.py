@@ -34,7 +34,7 @@ HASHED_ROWS = Limit("spark.routelint.hashedRows", 300_000)
 KEY_PAIRS = Limit("spark.routelint.keyPairs", 30_000_000)
 
 # Links that one task holds in memory while it contracts or searches its part of a graph.
-TASK_LINKS = Limit("spark.routelint.taskLinks", 500_000)
+TASK_LINKS = Limit("spark.routelint.taskLinks", 200_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from routelint import queries
+from routelint.config import DEFAULT_JOB
+from routelint.editing.selection import edited_routes
+from routelint.sources.tables import read_table
 from tests.support.parallel import started_cases
 from tests.support.plans import plan_of
 from tests.support.rows import write_tables
@@ -40,6 +43,8 @@ def test_checks_of_single_features_neither_shuffle_nor_leave_the_jvm(spark, smal
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     plan = plan_of(QUERIES["identifier_violations"](spark, small_dir))
     assert "LessThanOrEqual(from_date" in plan and "shape" not in plan
+    edited = edited_routes(read_table(spark, small_dir, "milepoint"), DEFAULT_JOB)
+    assert "In(edited_by, [EDITOR4,editor4@SVC])" in plan_of(edited)
     plan = plan_of(QUERIES["route_measure_violations"](spark, small_dir))
     assert "shape:array<struct<path_no:int,m:double>>" in plan
 

@@ -1,16 +1,18 @@
 """Reading input strictly, and writing output that survives a stop."""
 
+from contextlib import nullcontext
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from routelint.errors import InputError
-from routelint.session import overridden, run_together
+from routelint.errors import InputError, SettingError
+from routelint.session import run_together
 from routelint.sources.outputs import AppendTable, SnapshotTable, UpsertTable
 from routelint.sources.small import MAX_COLLECTED_ROWS, collect_few
 from routelint.sources.tables import read_table
-from routelint.sources.workspace import materialize, short_lived_tables
+from routelint.sources.workspace import materialize, shared_folder, short_lived_tables
 from tests.support.compare import rows_of
 
 
@@ -61,10 +63,21 @@ def test_upserts_and_removals_hold_across_compactions(spark, tmp_path):
     assert dict(rows_of(table.read(through=1))) == {1: 3, None: 2}
 
 
-def test_intermediate_tables_live_in_the_shared_folder_until_their_block_ends(spark, tmp_path):
-    with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with overridden(spark, {"spark.checkpoint.dir": tmp_path}), short_lived_tables(spark):
-            [table] = run_together(spark, [lambda: materialize(spark.range(3))])
-            stored = Path(urlparse(table.inputFiles()[0]).path)
-            assert stored.is_relative_to(tmp_path) and stored.exists()
-    assert tmp_path.exists() and not stored.exists()
+def test_intermediate_tables_live_in_the_shared_folder_until_their_block_ends(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    with short_lived_tables(spark):
+        [table] = run_together(spark, [lambda: materialize(spark.range(3))])
+        stored = Path(urlparse(table.inputFiles()[0]).path)
+        assert stored.is_relative_to(shared) and stored.exists()
+    assert shared.exists() and not stored.exists()
+
+
+@pytest.mark.parametrize("setting", ["hdfs:///checkpoints", None])
+def test_a_cluster_must_name_its_shared_folder(setting):
+    # A made-up stand-in for a session on a cluster.
+    cluster = SimpleNamespace(
+        conf={"spark.checkpoint.dir": setting},
+        sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None),
+    )
+    with nullcontext() if setting else pytest.raises(SettingError):
+        assert shared_folder(cluster) == setting
