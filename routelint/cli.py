@@ -61,6 +61,11 @@ def _run(args: argparse.Namespace) -> None:
     options = {"as_of": args.as_of, "output_dir": args.output}
     if "options" not in accepted:
         options = {name: value for name, value in options.items() if name in accepted}
+    options |= _chosen_options(args)
+    try:
+        inspect.signature(query).bind_partial(**options)
+    except TypeError as error:
+        raise SettingError(f"{args.query} {error}") from error
     spark = build_session()
     result = query(spark, args.input, **options)
     if args.output:
@@ -68,6 +73,14 @@ def _run(args: argparse.Namespace) -> None:
     result.show()
 
 
+def _chosen_options(args: argparse.Namespace) -> dict[str, object]:
+    options = {"version_name": args.version_name, "catalogue": args.catalogue}
+    if args.job:
+        job_id, owner, started = args.job
+        options["job"] = EditJob(job_id, owner, datetime.fromisoformat(started))
+    return {name: value for name, value in options.items() if value is not None}
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in queries.by_name().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -121,6 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[data], help="run one query and show its first rows")
     run.add_argument("query", choices=queries.by_name(), metavar="QUERY")
     run.add_argument("--output", help="folder for the query's tables and its whole result")
+    run.add_argument("--job", nargs=3, metavar=("ID", "OWNER", "STARTED"), help="whose edits")
+    run.add_argument("--version-name", help="the version, for a query that takes one")
+    run.add_argument("--catalogue", help="the catalogue, for a query that takes one")
     run.set_defaults(command=_run)
 
     commands.add_parser("list", parents=[logs], help="list the queries").set_defaults(command=_list)

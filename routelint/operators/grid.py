@@ -74,8 +74,7 @@ class SegmentSet:
 
         Every segment is counted; a random few also name a cell that they pass through.
         """
-        limit = CELL_SEGMENTS.get(rows.sparkSession)
-        rate = min(1.0, CENSUS_DRAWS / limit)
+        limit, rate = _limit_and_rate(rows)
         width = f"IF(tier = 0, {CELL_M}, pow({CELL_M}, tier + 1))"
         spot = [f"floor(({v}1 * (1 - along) + {v}2 * along) / width)" for v in "xy"]
         drawn = f"IF(draw < cells * {double(rate)}, xxhash64({', '.join([*keys, *spot])}), NULL)"
@@ -187,6 +186,12 @@ def cover(segments: DataFrame, width: str, pad: float, within: str | None = None
     )
 
 
+def _limit_and_rate(rows: DataFrame) -> tuple[int, float]:
+    """How many segments crowd a cell, and what share of them must be drawn to notice that."""
+    limit = CELL_SEGMENTS.get(rows.sparkSession)
+    return limit, min(1.0, CENSUS_DRAWS / limit)
+
+
 def _in_cells(side: SegmentSet, rows: DataFrame, width: str, pad: float) -> DataFrame:
     # Cells that share a hash merely add candidates, which the join's condition rejects.
     cell = f"xxhash64({', '.join([*side.keys, width, 'cell_x', 'cell_y'])})"
@@ -227,18 +232,25 @@ def _in_tiers(side: SegmentSet, tiers: Sequence[int], pad: float) -> DataFrame:
     visits = (
         side.rows.selectExpr("*", f"explode(array({', '.join(map(str, tiers))})) AS tier")
         .where(f"tier >= {_TIER}")
-        .selectExpr("*", f"tier > {_TIER} AS is_guest", f"pow({CELL_M}, tier + 1) AS width")
+        .selectExpr(
+            "*",
+            f"IF(tier = 0, NULL, tier > {_TIER}) AS is_guest",
+            f"pow({CELL_M}, tier + 1) AS width",
+        )
     )
     return _in_cells(side, visits, "width", pad)
 
 
 def _keep_guests_apart(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rekey the cells so that all pairs still meet, except a guest and another guest."""
+    """Rekey the cells so that all pairs still meet, except a guest and another guest.
+
+    ``is_guest`` is null in the cells that can have none, whose rows need not be repeated.
+    """
     right = right.selectExpr(
-        "*", "explode(IF(is_guest, array(false), array(false, true))) AS for_guests"
+        "*", "explode(IF(NOT is_guest, array(false, true), array(false))) AS for_guests"
     )
     return (
-        left.withColumn("cell", F.expr("xxhash64(cell, is_guest)")),
+        left.withColumn("cell", F.expr("xxhash64(cell, is_guest IS TRUE)")),
         right.withColumn("cell", F.expr("xxhash64(cell, for_guests)")).drop("for_guests"),
     )
 
@@ -253,7 +265,7 @@ def _mark_hubs(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]
         .groupBy("cell")
         .agg(F.expr("max(struct(count, x, y)) AS hub"))
     )
-    ends_at_hub = F.expr("x1 <=> hub.x AND y1 <=> hub.y OR x2 <=> hub.x AND y2 <=> hub.y")
+    ends_at_hub = F.expr("x1 = hub.x AND y1 = hub.y OR x2 = hub.x AND y2 = hub.y")
     left, right = (
         lookup(rows, hubs, ["cell"], "left").withColumn("is_guest", ends_at_hub).drop("hub")
         for rows in (left, right)
@@ -267,13 +279,14 @@ def _crowded_cells(left: DataFrame, right: DataFrame, *remedy: str) -> DataFrame
     sides = left.selectExpr("cell", "width", share, "true AS is_left").union(
         right.selectExpr("cell", "width", share, "false")
     )
-    cells = sides.groupBy("cell").agg(
-        F.expr("count_if(is_left) AS left_rows"),
-        F.expr("count_if(NOT is_left) AS right_rows"),
+    limit, rate = _limit_and_rate(left)
+    drawn = sides.sample(rate, seed=3)
+    cells = drawn.groupBy("cell").agg(
+        F.expr(f"greatest(count_if(is_left) / {double(rate)}, 1) AS left_rows"),
+        F.expr(f"greatest(count_if(NOT is_left) / {double(rate)}, 1) AS right_rows"),
         F.expr("avg(share) AS share"),
         F.expr("min(width) AS width"),
     )
-    limit = CELL_SEGMENTS.get(left.sparkSession)
     crowded = cells.where(f"greatest(left_rows, right_rows) > {limit}")
     return materialize(crowded.selectExpr("cell", *remedy))
 
@@ -302,7 +315,7 @@ def _salt(
 
     def salted(rows: DataFrame, side: SegmentSet, own: str, other: str) -> DataFrame:
         rows = lookup(rows, crowded, ["cell"], "left").fillna(1, ["left_blocks", "right_blocks"])
-        rows = rows.where(f"{other}_blocks > 0").selectExpr(
+        rows = rows.selectExpr(
             "*",
             f"pmod(xxhash64({', '.join(side.rows.columns)}), {own}_blocks) AS {own}_block",
             f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",

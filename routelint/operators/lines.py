@@ -15,6 +15,9 @@ from routelint.operators.joins import lookup, sized
 from routelint.operators.segments import COORDINATES, segments
 from routelint.sources.small import empty_table
 from routelint.sources.workspace import materialize
+from routelint.tuning import shuffle_partitions
+
+COPIES_PER_SALT = 256
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class LineSet:
 
     segments: SegmentSet
     copies: DataFrame
+    may_have_copies: bool
 
     @classmethod
     def of(cls, lines: DataFrame, **traits: str) -> LineSet:
@@ -36,7 +40,8 @@ class LineSet:
         columns = ("objectid", "vertex_no", *traits)
         measured = SegmentSet.measure(segments(lines, *columns, "1L AS stack"))
         if not measured.crowded:
-            return cls(measured, empty_table(lines.sparkSession, "copy BIGINT, original BIGINT"))
+            nothing = empty_table(lines.sparkSession, "copy BIGINT, original BIGINT")
+            return cls(measured, nothing, may_have_copies=False)
         stacked = _stacked_lines(lines, list(traits))
         distinct = materialize(
             lines.join(stacked, "objectid", "left")
@@ -44,11 +49,26 @@ class LineSet:
             .selectExpr(*lines.columns, "coalesce(stack, 1) AS stack")
         )
         copies = stacked.where("original <> objectid").selectExpr("objectid AS copy", "original")
-        return cls(SegmentSet.measure(segments(distinct, *columns, "stack")), copies)
+        measured = SegmentSet.measure(segments(distinct, *columns, "stack"))
+        return cls(measured, copies, may_have_copies=True)
 
     def with_copies(self, rows: DataFrame, column: str = "objectid") -> DataFrame:
-        """Repeat each row for the copies of the line that ``column`` names."""
-        repeated = self.copies.join(rows, F.expr(f"original = {column}")).selectExpr(
+        """Repeat each row for the copies of the line in ``column``; tall stacks are salted."""
+        if not self.may_have_copies:
+            return rows
+        rows, tasks = materialize(rows), shuffle_partitions(rows.sparkSession)
+        salts = self.copies.groupBy("original").agg(
+            F.expr(f"least(ceil(count(*) / {COPIES_PER_SALT}), {tasks}) AS salts")
+        )
+        copies = lookup(self.copies, salts, ["original"], "left").selectExpr(
+            "copy", "original", "pmod(xxhash64(copy), salts) AS salt"
+        )
+        salted = (
+            lookup(rows.withColumn("original", F.col(column)), salts, ["original"])
+            .selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt")
+            .repartition(tasks, "original", "salt")
+        )
+        repeated = salted.join(copies.hint("merge"), ["original", "salt"]).selectExpr(
             *(f"copy AS {name}" if name == column else name for name in rows.columns)
         )
         return rows.union(repeated)

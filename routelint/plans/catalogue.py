@@ -13,6 +13,7 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from routelint.checks.calibration import points_off_route
 from routelint.checks.domains import domain_violations
@@ -109,7 +110,7 @@ def _findings(scope: _Scope, checks: Sequence[Row]) -> DataFrame:
     for found in run_together(spark, _families(scope, set(pairings))):
         flags = flags.unionByName(found, allowMissingColumns=True)
     described = literal_table(spark, map(Row.asDict, pairings.values()), _CHECK_SCHEMA)
-    return flags.join(described, ["rule_id", "origin_table"])
+    return flags.join(F.broadcast(described), ["rule_id", "origin_table"])
 
 
 def _families(scope: _Scope, pairings: set[tuple[str, str]]) -> Iterator[Callable[[], DataFrame]]:

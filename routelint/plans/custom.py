@@ -110,7 +110,8 @@ def run_custom_checks(
             reasons.update(_failures(tables, predicates))
             flags = _flag(tables, {c: test for c, test in predicates.items() if c not in reasons})
     _report(tables, reasons, output_dir)
-    findings = flags.join(literal_table(spark, map(Row.asDict, checks), _CHECK_SCHEMA), "check_id")
+    described = literal_table(spark, map(Row.asDict, checks), _CHECK_SCHEMA)
+    findings = flags.join(F.broadcast(described), "check_id")
     ReviewTable(spark, f"{output_dir}/review").add_findings(_once_per_rule(findings), as_of)
     return findings
 

@@ -231,7 +231,7 @@ def _titled(*violations: DataFrame) -> DataFrame:
         ({"rule_id": rule_id, "check_title": title} for rule_id, title in _TITLES.items()),
         "rule_id STRING, check_title STRING, severity INT",
     )
-    return flags.join(titles, "rule_id")
+    return flags.join(F.broadcast(titles), "rule_id")
 
 
 def _in_session(findings: DataFrame, target: Target, history: DataFrame, scope: str) -> DataFrame:

@@ -23,7 +23,7 @@ def violation_summary(
 
 def violation_trend(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Attribute findings per rule as the network stood at each New Year."""
-    years = range(EARLIEST_DATE.year + 1, as_of.year + 1)
+    years = range(min(EARLIEST_DATE.year + 1, as_of.year), as_of.year + 1)
     return quality.yearly_trend(read_table(spark, data_dir, "milepoint"), years)
 
 

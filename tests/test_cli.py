@@ -45,3 +45,10 @@ def test_a_query_runs_as_of_any_time_and_saves_its_result(spark, locations, tmp_
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(queries.by_name())
+
+
+def test_options_reach_the_queries_that_take_them(spark, locations, tmp_path):
+    job = ["--job", "1", "bulkload", "2009-01-01"]
+    assert main(["run", "cutbacks", *locations, *job]) == 1
+    assert main(["run", "edit_impact_hops", *locations, *job]) == 0
+    assert SnapshotTable(spark, tmp_path / "out" / "result").read().first().objectid == 2

@@ -48,6 +48,8 @@ def test_stacked_copies_and_a_hub_are_not_paired_off(spark):
     indexed = LineSet.of(lines)
     assert indexed.copies.count() == 19_999
     assert near_links(indexed, 0.001).count() == 0
+    restored = indexed.with_copies(indexed.segments.rows.select("objectid"))
+    assert restored.count() == restored.distinct().count() == 40_000
 
 
 def test_segments_of_any_length_and_position_meet(spark):
