@@ -46,8 +46,8 @@ def related_lines(subjects: DataFrame, network: DataFrame, **relations: str) ->
 def routes_without_centerline(routes: DataFrame, centerlines: DataFrame) -> DataFrame:
     """Rule T8: the routes that contain no centerline."""
     indexed = _measured(routes)
-    covering = shared_stretches(indexed, _measured(centerlines), SNAP_M, "true").where(CONTAINS)
-    cleared = indexed.with_copies(covering.select("objectid").distinct())
+    pairs = shared_stretches(indexed, _measured(centerlines), SNAP_M, both_ways=False)
+    cleared = indexed.with_copies(pairs.where(CONTAINS).select("objectid").distinct())
     return routes.join(cleared, "objectid", "anti").select("objectid", "route_id")
 
 

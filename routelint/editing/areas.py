@@ -107,8 +107,8 @@ def scope_sizes(routes: DataFrame, jobs: DataFrame, radius: float = EDIT_BUFFER_
         )
     )
     counts = ["edited_routes", "area_routes"]
-    sized = lookup(starts, sizes, ["editor", "started_date"]).select("job_id", *counts)
-    return jobs.select("job_id").join(sized, "job_id", "left").fillna(0, counts)
+    found = lookup(starts, sizes, ["editor", "started_date"]).select("job_id", *counts)
+    return jobs.select("job_id").join(found, "job_id", "left").fillna(0, counts)
 
 
 def _latest_edits_near(routes: DataFrame, edits: DataFrame, radius: float) -> DataFrame:

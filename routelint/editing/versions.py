@@ -15,7 +15,9 @@ from routelint.checks.attributes import with_broken_rules
 from routelint.config import ROADWAY_ATTRIBUTES
 from routelint.functions.values import active, struct
 from routelint.operators.graph import walk_to_roots
-from routelint.operators.joins import lookup
+from routelint.operators.joins import lookup, sized
+from routelint.sources.workspace import materialize, materialize_counted
+from routelint.tuning import HASHED_ROWS
 
 IS_DELETE = "edit_op = 'delete'"
 
@@ -46,14 +48,21 @@ def apply_edits(routes: DataFrame, deciding: DataFrame) -> DataFrame:
     """Lay one edit per feature over the routes. ``edit_id`` names the last edit of each row."""
     if "edit_id" not in routes.columns:
         routes = routes.selectExpr("*", "bigint(NULL) AS edit_id")
-    untouched = routes.join(deciding.select("objectid"), "objectid", "anti")
+    untouched = routes.join(sized(deciding.select("objectid")), "objectid", "anti")
     return untouched.unionByName(deciding.where(f"NOT {IS_DELETE}").select(*routes.columns))
 
 
-def version_routes(routes: DataFrame, edits: DataFrame, version_name: str) -> DataFrame:
-    """The routes as one version sees them."""
+def version_routes(
+    routes: DataFrame, edits: DataFrame, version_name: str, read_often: bool = False
+) -> DataFrame:
+    """The routes as one version sees them.
+
+    The base is copied only if the result is ``read_often`` and each reading would shuffle it.
+    """
     own = edits.where(F.col("version_name") == version_name)
-    return apply_edits(routes, latest_edits(own, "objectid"))
+    deciding, count = materialize_counted(latest_edits(own, "objectid"))
+    seen = apply_edits(routes, deciding)
+    return materialize(seen) if read_often and count > HASHED_ROWS.get(own.sparkSession) else seen
 
 
 def approved_edits(edits: DataFrame, versions: DataFrame) -> DataFrame:

@@ -105,12 +105,15 @@ def near_links(lines: LineSet, reach: float) -> DataFrame:
     )
 
 
-def shared_stretches(lines: LineSet, others: LineSet, tolerance: float, where: str) -> DataFrame:
+def shared_stretches(
+    lines: LineSet, others: LineSet, tolerance: float, where: str = "true", both_ways: bool = True
+) -> DataFrame:
     """How much of each of two lines runs along the other, for the pairs that meet ``where``.
 
     Two segments share their overlap if both ends of the shorter lie within ``tolerance`` of the
     longer's line and the overlap exceeds it. Both sets must carry the trait ``length_m``. Returns
     objectid, length_m, stack and shared_m, the same with ``other_``, and a location ``x``, ``y``.
+    Without ``both_ways`` only the other line is measured, and shared_m is null.
     """
     a_is_longer = lies_along(B, A, tolerance)
     aligned = f"({where}) AND ({a_is_longer} OR {lies_along(A, B, tolerance)})"
@@ -132,12 +135,13 @@ def shared_stretches(lines: LineSet, others: LineSet, tolerance: float, where: s
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     return (
         _shared_intervals(pairs, tolerance)
+        .where("true" if both_ways else "on_other")
         .repartition("objectid", "other_objectid")
         .selectExpr("*", f"greatest(high - greatest(low, {reached}), 0D) AS fresh")
         .groupBy(*pair)
         .agg(
-            F.expr("sum(IF(on_other, 0D, fresh)) AS shared_m"),
-            F.expr("sum(IF(on_other, fresh, 0D)) AS other_shared_m"),
+            F.expr("sum(fresh) FILTER (WHERE NOT on_other) AS shared_m"),
+            F.expr("sum(fresh) FILTER (WHERE on_other) AS other_shared_m"),
             F.expr("min(short_x1) AS x"),
             F.expr("min(short_y1) AS y"),
         )

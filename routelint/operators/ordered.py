@@ -20,8 +20,9 @@ from routelint.operators.search import count_at_most
 from routelint.sources.workspace import materialize, materialize_counted
 from routelint.tuning import SLICE_ROWS, shuffle_partitions
 
-# The sample is thinned to about this many rows, which bounds both broadcasts below.
+# The sample is thinned to about the greater of these numbers, which bounds both broadcasts below.
 MAX_SLICES = 20_000
+MAX_SLICES_PER_PARTITION = 4
 
 # A group stays whole if it would give fewer slices, or fill less of an average partition.
 MIN_SLICES = 4
@@ -61,8 +62,9 @@ def find_slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     sample, sampled = materialize_counted(bounds.sample(rate, seed=1))
     if sampled < MIN_SLICES:
         return None
-    kept = min(sampled, MAX_SLICES)
-    fewest = max(MIN_SLICES, MIN_PARTITION_SHARE * kept / shuffle_partitions(rows.sparkSession))
+    partitions = shuffle_partitions(rows.sparkSession)
+    kept = min(sampled, max(MAX_SLICES, MAX_SLICES_PER_PARTITION * partitions))
+    fewest = max(MIN_SLICES, MIN_PARTITION_SHARE * kept / partitions)
     groups, oversized = materialize_counted(
         sample.sample(kept / sampled, seed=2)
         .groupBy(*keys)

@@ -81,7 +81,7 @@ def check_near_edits(
 
 @dataclass(frozen=True)
 class _Scope:
-    """The features to judge, and the whole network that they are compared with."""
+    """The features to check, and the whole network that they are compared with."""
 
     subjects: Tables
     network: Tables
@@ -128,18 +128,18 @@ def _families(scope: _Scope, pairings: set[tuple[str, str]]) -> Iterator[Callabl
         ("milepoint", ["V9"], _unknown_codes),
         *((t, feature_rule_ids(t, scope.as_of), partial(_one_by_one, t)) for t in FEATURE_TABLES),
     ]
-    for table, rule_ids, judge in families:
+    for table, rule_ids, family in families:
         if chosen := [rule_id for rule_id in rule_ids if (rule_id, table) in pairings]:
             unclaimed -= {(rule_id, table) for rule_id in chosen}
             log.debug("checking %s on %s", ", ".join(chosen), table)
-            yield partial(_flags, table, partial(judge, scope, chosen))
+            yield partial(_flags, table, partial(family, scope, chosen))
     for rule_id, table in sorted(unclaimed):
         log.warning("rule %s does not apply to %s and is skipped", rule_id, table)
 
 
-def _flags(table: str, judge: Callable[[], DataFrame]) -> DataFrame:
+def _flags(table: str, family: Callable[[], DataFrame]) -> DataFrame:
     columns = ("rule_id", f"'{table}' AS origin_table", "objectid AS orig_objectid", "route_id")
-    return materialize(judge().selectExpr(*columns))
+    return materialize(family().selectExpr(*columns))
 
 
 def _breaking(rule_id: str, flagged: DataFrame) -> DataFrame:

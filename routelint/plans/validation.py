@@ -44,12 +44,7 @@ from routelint.session import run_together
 from routelint.sources.outputs import SnapshotTable
 from routelint.sources.small import empty_table, literal_table
 from routelint.sources.tables import Tables
-from routelint.sources.workspace import (
-    materialize,
-    materialize_counted,
-    shared_folder,
-    short_lived_tables,
-)
+from routelint.sources.workspace import materialize_counted, shared_folder, short_lived_tables
 
 log = logging.getLogger(__name__)
 
@@ -141,8 +136,10 @@ def _run_stages(
 ) -> ValidationResult:
     spark = tables.spark
     if target.version_kind == "edit":
-        routes = version_routes(tables["milepoint"], tables["milepoint_edit"], target.version_name)
-        tables = tables.replacing(milepoint=materialize(routes))
+        routes = version_routes(
+            tables["milepoint"], tables["milepoint_edit"], target.version_name, read_often=True
+        )
+        tables = tables.replacing(milepoint=routes)
     history = tables["review_record"]
 
     def compute(stage: str) -> DataFrame:

@@ -12,6 +12,7 @@ from routelint.functions.values import active
 from routelint.operators.joins import lookup, sized, with_strategy
 from routelint.operators.measures import LOCATED_SHAPE, locate_measures
 from routelint.sources.schemas import FEATURE_TABLES
+from routelint.sources.small import collect_few
 from routelint.sources.tables import Tables
 
 # Each table's geometry in the form of a route's shape.
@@ -36,7 +37,7 @@ _HOME_TABLE = f"""
 
 def with_shapes(findings: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
     """Add ``shape`` to findings. Those on events must bring their from_measure and to_measure."""
-    counts = dict(findings.groupBy(F.expr(_HOME_TABLE)).count().collect())
+    counts = dict(collect_few(findings.groupBy(F.expr(_HOME_TABLE)).count(), "tables"))
 
     def shaped(home: str) -> DataFrame:
         own = findings.where(f"{_HOME_TABLE} = '{home}'")
