@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ from routelint.tuning import shuffle_partitions
 
 COPIES_PER_SALT = 256
 
+# How many directions are told apart when overlaps are sought among crowded segments.
+HEADINGS = 256
+
 
 @dataclass(frozen=True)
 class LineSet:
@@ -119,7 +123,10 @@ def shared_stretches(
     aligned = f"({where}) AND ({a_is_longer} OR {lies_along(A, B, tolerance)})"
     described = ("objectid", "length_m", "stack")
     pair = [*described, *(f"other_{name}" for name in described)]
-    pairs = join_candidates(lines.segments, others.segments, tolerance, aligned)
+    sides = [lines.segments, others.segments]
+    if all(side.crowded for side in sides):
+        sides = [_keyed_by_heading(side, tolerance) for side in sides]
+    pairs = join_candidates(*sides, tolerance, aligned)
     segment = ("vertex_no", *COORDINATES)
     pairs = pairs.selectExpr("*", f"{a_is_longer} AS is_longer").selectExpr(
         "is_longer",
@@ -148,6 +155,26 @@ def shared_stretches(
     )
 
 
+def _keyed_by_heading(drawn: SegmentSet, tolerance: float) -> SegmentSet:
+    """List each segment under the headings of all lines that it could lie along.
+
+    Segments that merely cross or fan out from one point are then no longer compared.
+    """
+    length, step = distance(*Segment.of()), double(math.pi / HEADINGS)
+    steps = f"sequence(floor((angle - play) / {step}), floor((angle + play) / {step}))"
+    headed = (
+        drawn.rows.where(f"{length} > {double(tolerance)}")
+        .selectExpr(
+            "*",
+            "atan2(y2 - y1, x2 - x1) AS angle",
+            f"asin(least({double(2 * tolerance)} / {length}, 1D)) + 1e-9D AS play",
+        )
+        .selectExpr("*", f"explode({steps}) AS steps")
+        .selectExpr(*drawn.rows.columns, f"pmod(steps, {HEADINGS}) AS heading")
+    )
+    return SegmentSet.measure(headed, keys=["heading"])
+
+
 def _shared_intervals(pairs: DataFrame, tolerance: float) -> DataFrame:
     """Two rows per overlapping pair: the metres from ``low`` to ``high`` on either segment."""
     longer, shorter = Segment.of("long_"), Segment.of("short_")
