@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from routelint.config import EDIT_BUFFER_M
 from routelint.editing.selection import by_spelling
 from routelint.operators.grid import SegmentSet, join_near
-from routelint.operators.joins import lookup, sized
-from routelint.operators.lines import LineSet
+from routelint.operators.joins import lookup, salted_join, sized
+from routelint.operators.lines import LineSet, junctions, near_links
 from routelint.operators.networks import line_components
 from routelint.operators.ordered import OrderedGroups
 from routelint.operators.segments import point_segments, segments
@@ -115,23 +115,22 @@ def _latest_edits_near(routes: DataFrame, edits: DataFrame, radius: float) -> Da
     """Per editor and stack of routes, the date of the editor's latest edit on or near it."""
     lines = LineSet.of(routes)
     copy_counts = lines.copies.groupBy(F.expr("original AS objectid")).count()
+    latest = F.expr("max(edited_date) AS edited_date")
     on_stack = (
         edits.join(lines.copies, F.expr("objectid = copy"), "left")
         .groupBy("editor", F.expr("coalesce(original, objectid) AS objectid"))
-        .agg(F.expr("max(edited_date) AS edited_date"))
+        .agg(latest)
     )
-    neighbours = (
-        join_near(lines.segments, lines.segments, radius, "a.objectid < b.objectid")
-        .select("a.objectid", "a.stack", "b.objectid", "b.stack")
-        .distinct()
-        .selectExpr("stack(2, a.objectid, b.objectid, b.stack, b.objectid, a.objectid, a.stack)")
-        .toDF("objectid", "neighbour", "stack")
-    )
-    columns = ("editor", "edited_date")
+    links = near_links(lines, radius).selectExpr("stack(2, src, dst, dst, src) AS (objectid, near)")
+    next_door = on_stack.join(links, "objectid").select("editor", "near", "edited_date")
+    reached = on_stack.union(next_door)
+    if lines.segments.crowded:
+        ends = junctions(lines.segments).selectExpr("objectid", "struct(x, y) AS spot").distinct()
+        at_junction = on_stack.join(ends, "objectid").groupBy("editor", "spot").agg(latest)
+        reached = reached.union(salted_join(ends, at_junction, "spot").select(on_stack.columns))
     return (
-        on_stack.join(copy_counts, "objectid", "left")
-        .selectExpr(*columns, "objectid", "1 + coalesce(count, 0) AS stack")
-        .union(on_stack.join(neighbours, "objectid").select(*columns, "neighbour", "stack"))
-        .groupBy("editor", "objectid", "stack")
-        .agg(F.expr("max(edited_date) AS edited_date"))
+        reached.groupBy("editor", "objectid")
+        .agg(latest)
+        .join(copy_counts, "objectid", "left")
+        .selectExpr("editor", "edited_date", "1 + coalesce(count, 0) AS stack")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routelint.config import EditJob
 from routelint.functions.accounts import editor_spellings
 from routelint.functions.values import timestamp
+from routelint.operators.joins import salted_join
 
 
 def edited_routes(routes: DataFrame, job: EditJob) -> DataFrame:
@@ -32,5 +33,6 @@ def by_spelling(jobs: DataFrame) -> DataFrame:
 
 
 def edited_routes_per_job(routes: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Every job joined to its routes, by an equi-join on the editor's spellings."""
-    return routes.join(by_spelling(jobs), "edited_by").where("edited_date >= started_date")
+    """Every job joined to its routes, by an equi-join on the spellings of its editor."""
+    paired = salted_join(routes, by_spelling(jobs), "edited_by")
+    return paired.where("edited_date >= started_date")

@@ -1,4 +1,4 @@
-"""Many-to-one joins whose hot keys adaptive execution can split."""
+"""Equi-joins that stand up to hot keys."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from routelint.sources.workspace import materialize_counted
 from routelint.tuning import HASHED_ROWS, shuffle_partitions
 
+ROWS_PER_SALT = 256
+
 
 def lookup(
     rows: DataFrame,
@@ -34,6 +36,28 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def salted_join(many: DataFrame, fewer: DataFrame, key: str) -> DataFrame:
+    """Inner join on a key that may be frequent on both sides.
+
+    Adaptive execution splits by the bytes that a task reads, but here the burden is what it emits.
+    A key's rows in ``many`` are dealt over the partitions, and ``fewer`` is repeated to match.
+    """
+    tasks = shuffle_partitions(many.sparkSession)
+    salts = (
+        many.groupBy(key)
+        .agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {tasks}) AS salts"))
+        .where("salts > 1")
+    )
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        counted = lookup(rows, salts, [key], "left").fillna({"salts": 1})
+        return counted.selectExpr(*rows.columns, f"{salt} AS salt").repartition(tasks, key, "salt")
+
+    dealt = salted(many, f"pmod(xxhash64({', '.join(many.columns)}), salts)")
+    repeated = salted(fewer, "explode(sequence(0L, salts - 1))")
+    return dealt.join(repeated.hint("merge"), [key, "salt"]).drop("salt")
+
+
 def sized(table: DataFrame) -> DataFrame:
     """Write and count a narrow table, and mark it with the join strategy that suits its size."""
     return with_strategy(*materialize_counted(table))

@@ -12,13 +12,10 @@ from routelint.functions.planar import Segment, distance, dot, lies_along
 from routelint.functions.shapes import HAS_SEGMENT
 from routelint.functions.values import double, struct
 from routelint.operators.grid import A, B, SegmentSet, join_candidates, join_near
-from routelint.operators.joins import lookup, sized
+from routelint.operators.joins import lookup, salted_join, sized
 from routelint.operators.segments import COORDINATES, segments
 from routelint.sources.small import empty_table
 from routelint.sources.workspace import materialize
-from routelint.tuning import shuffle_partitions
-
-COPIES_PER_SALT = 256
 
 # How many directions are told apart when overlaps are sought among crowded segments.
 HEADINGS = 256
@@ -57,24 +54,12 @@ class LineSet:
         return cls(measured, copies, may_have_copies=True)
 
     def with_copies(self, rows: DataFrame, column: str = "objectid") -> DataFrame:
-        """Repeat each row for the copies of the line in ``column``; tall stacks are salted."""
+        """Repeat each row for the copies of the line that ``column`` names."""
         if not self.may_have_copies:
             return rows
-        rows, tasks = materialize(rows), shuffle_partitions(rows.sparkSession)
-        salts = self.copies.groupBy("original").agg(
-            F.expr(f"least(ceil(count(*) / {COPIES_PER_SALT}), {tasks}) AS salts")
-        )
-        copies = lookup(self.copies, salts, ["original"], "left").selectExpr(
-            "copy", "original", "pmod(xxhash64(copy), salts) AS salt"
-        )
-        salted = (
-            lookup(rows.withColumn("original", F.col(column)), salts, ["original"])
-            .selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt")
-            .repartition(tasks, "original", "salt")
-        )
-        repeated = salted.join(copies.hint("merge"), ["original", "salt"]).selectExpr(
-            *(f"copy AS {name}" if name == column else name for name in rows.columns)
-        )
+        rows = materialize(rows)
+        paired = salted_join(self.copies, rows.selectExpr("*", f"{column} AS original"), "original")
+        repeated = paired.selectExpr(*("copy" if name == column else name for name in rows.columns))
         return rows.union(repeated)
 
 

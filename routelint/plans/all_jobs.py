@@ -45,7 +45,7 @@ def job_findings(
     the faulty base rows that its version hasn't touched, plus its version's faulty edits.
     """
     route = ("objectid", "route_id", "edited_by", "edited_date")
-    faulty_routes = attribute_violations(routes, as_of).select(*route, "rule_id")
+    faulty_routes = materialize(attribute_violations(routes, as_of).select(*route, "rule_id"))
     judged_edits = with_broken_rules(edits, is_live_edit(as_of), "rule_ids").selectExpr(
         "version_name AS edit_version", "edit_id", *route, "rule_ids"
     )
@@ -54,7 +54,7 @@ def job_findings(
     faulty_edits = deciding_edits.selectExpr("*", "explode(rule_ids) AS rule_id")
     jobs = jobs.selectExpr("*", "IF(version_kind = 'edit', version_name, NULL) AS edit_version")
     inherited = edited_routes_per_job(faulty_routes, jobs).join(
-        judged_edits.select(*touched), touched, "anti"
+        edits.select("objectid", "version_name").toDF(*touched), touched, "anti"
     )
     own = lookup(faulty_edits, jobs, ["edit_version"]).where(is_edited("owned_by", "started_date"))
     columns = (

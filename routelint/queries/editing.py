@@ -60,9 +60,10 @@ def edited_routes_per_job(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """For every workflow job, the active routes that its owner has edited since it began."""
-    routes = read_active(spark, data_dir, "milepoint", as_of)
+    shown = ("objectid", "route_id", "edited_date")
+    routes = read_active(spark, data_dir, "milepoint", as_of).select("edited_by", *shown)
     edited = selection.edited_routes_per_job(routes, read_table(spark, data_dir, "edit_job"))
-    return edited.select("job_id", "objectid", "route_id", "edited_date")
+    return edited.select("job_id", *shown)
 
 
 def area_routes_per_job(

@@ -5,7 +5,7 @@ import random
 from routelint import tuning
 from routelint.operators.graph import connected_components, nearest_sources, walk_to_roots
 from routelint.operators.grid import SegmentSet, join_near
-from routelint.operators.joins import lookup
+from routelint.operators.joins import lookup, salted_join
 from routelint.operators.lines import LineSet, near_links
 from routelint.operators.ordered import OrderedGroups
 from routelint.session import overridden
@@ -38,6 +38,16 @@ def test_a_lookup_between_two_aggregations_has_its_hot_key_split(spark):
     assert "skew=true" in plan_of(totals)
 
 
+def test_a_key_that_is_hot_on_both_sides_is_paired_by_many_tasks(spark):
+    key = "IF(id < 0, 0, id) AS key"
+    many = spark.range(-9999, 100).selectExpr(key, "id AS left_id")
+    fewer = spark.range(-49, 10).selectExpr(key, "id AS right_id")
+    pairs = salted_join(many, fewer, "key").selectExpr("spark_partition_id() AS task")
+    loads = [count for _, count in rows_of(pairs.groupBy("task").count())]
+    assert sum(loads) == 10_000 * 50 + 9
+    assert max(loads) < sum(loads) / 2
+
+
 def test_stacked_copies_and_a_hub_are_not_paired_off(spark):
     lines = spark.range(40_000).selectExpr(
         "id AS objectid",
