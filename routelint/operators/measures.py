@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from routelint.functions.shapes import VERTEX_COUNT
 from routelint.kernels.intervals import index_measures
-from routelint.operators.joins import lookup
+from routelint.operators.joins import lookup, with_strategy
 from routelint.operators.search import count_at_most
 
 _ENDS = ("from", "to")
@@ -36,7 +36,8 @@ def locate_measures(events: DataFrame, routes: DataFrame, how: str = "inner") ->
     Each route is indexed once, so an event costs two binary searches however long its route is.
     """
     routes = routes.selectExpr("route_id", "objectid AS route_objectid", "shape")
-    most_stretches = 2 * (routes.selectExpr(f"max({VERTEX_COUNT})").first()[0] or 0)
+    sizes = routes.selectExpr(f"max({VERTEX_COUNT}) AS most", f"sum({VERTEX_COUNT}) AS total")
+    vertices = sizes.fillna(0).first()
     # Spark applies this limit before the shuffle too, so a frequent route_id does no harm.
     first_of_id = "row_number() OVER (PARTITION BY route_id ORDER BY route_objectid) AS rank"
     index = F.arrow_udf(index_measures, "ARRAY<STRUCT<low: DOUBLE, start: INT>>")
@@ -46,9 +47,9 @@ def locate_measures(events: DataFrame, routes: DataFrame, how: str = "inner") ->
         .select(*routes.columns, index("shape").alias("stretches"))
     )
     found = count_at_most(
-        lookup(events, indexed, ["route_id"], how),
+        lookup(events, with_strategy(indexed, vertices.total), ["route_id"], how),
         "stretches",
-        most_stretches,
+        2 * vertices.most,
         field="low",
         **{f"{end}_stretch": f"{end}_measure" for end in _ENDS},
     ).selectExpr("*", *(f"get(stretches, {e}_stretch - 1).start AS {e}_start" for e in _ENDS))
