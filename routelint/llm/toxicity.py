@@ -40,6 +40,8 @@ class ToxicitySettings:
     ``max_examples``: distinct labelled texts that are learned from, chosen by a hash of the text.
     ``max_terms`` and ``max_postings``: the most telling terms are taken until the vocabulary or the
     index has this size. ``false_discovery_rate``: the share of the terms that may be so by chance.
+    ``min_lift``: how many times likelier a term must be in a toxic example than in a clean one; a
+    word that clean texts use freely would outweigh a lone insult in a long text.
     """
 
     neighbours: int = 9
@@ -47,6 +49,7 @@ class ToxicitySettings:
     max_terms: int = 4_096
     max_postings: int = 4_000_000
     false_discovery_rate: float = 0.05
+    min_lift: float = 8.0
 
 
 def score_toxicity(
@@ -124,8 +127,9 @@ def _telling_terms(texts: DataFrame, examples: DataFrame, settings: ToxicitySett
         f"if({seen} > 0, ({seen}) * ln(({seen}) * {total} / ({expected})), 0)"
         for seen, expected in cells.items()
     )
+    in_toxic, in_clean = F.col("hits") / toxic, F.expr("holders - hits") / (total - toxic)
     ranked = (
-        counts.where(f"hits * {total} > holders * {toxic}")
+        counts.where(in_toxic >= settings.min_lift * in_clean)
         .selectExpr("term", "holders", f"greatest({half_g}, 0) AS half_g")
         .orderBy(F.desc("half_g"), "term")
         .take(settings.max_terms)
