@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelint.errors import SettingError
+from routelint.errors import InputError
 from routelint.kernels.arrays import numbers
 from routelint.llm.corpus import unicode_texts_of
 from routelint.llm.kernels import bayes
@@ -21,6 +21,9 @@ from routelint.llm.kernels import bayes
 # The most that a broadcast model holds: 128 MB, or 256 languages with the default hash size.
 MAX_MODEL_CELLS = 1 << 25
 
+# More labels than this, four times the world's languages, mean that a column holds something else.
+MAX_LABELS = 1 << 15
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -37,15 +40,16 @@ def fit_languages(
     """Learn from the whole ``text`` of every row whose ``lang`` isn't null.
 
     Repeated rows count as often as they occur, and null or empty texts only towards the priors.
-    Without labelled rows the model has no labels. A model that would exceed ``MAX_MODEL_CELLS``
-    is refused before anything is counted; fewer ``hash_bits`` then make it fit.
+    Without labelled rows the model has no labels. With so many languages that the model would
+    exceed ``MAX_MODEL_CELLS``, all are kept and ``hash_bits`` is lowered until it fits.
     """
     labelled = unicode_texts_of(documents, F.col("lang").cast("string")).where("lang IS NOT NULL")
-    most_labels = MAX_MODEL_CELLS >> hash_bits
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(most_labels + 1))
-    if len(sizes) > most_labels:
-        raise SettingError(f"hash_bits={hash_bits} allows {most_labels} languages; lower it")
+    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LABELS + 1))
+    if len(sizes) > MAX_LABELS:
+        raise InputError(f"lang has more than {MAX_LABELS} values, which cannot be languages")
     labels = tuple(sizes)
+    while len(labels) << hash_bits > MAX_MODEL_CELLS:
+        hash_bits -= 1
     count_grams = partial(bayes.count_grams, labels=labels, hash_bits=hash_bits)
     totals = (
         labelled.select("text", "lang")

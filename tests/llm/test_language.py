@@ -6,8 +6,7 @@ from collections import Counter
 
 import pytest
 
-from routelint.errors import SettingError
-from routelint.llm import queries
+from routelint.llm import language, queries
 from routelint.llm.language import fit_languages, identify_languages
 from tests.llm.support import documents, odd_rows, run_sql
 from tests.support.compare import assert_same_rows, rows_of
@@ -83,9 +82,11 @@ def test_empty_tables(spark, model):
     assert rows_of(predicted) == [(1, "und", 0.0)]
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(SettingError, match="hash_bits"):
-        fit_languages(documents(spark, TRAINING, "lang"), hash_bits=24)
+def test_a_model_too_large_to_broadcast_keeps_its_languages_in_fewer_buckets(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_MODEL_CELLS", 4000)
+    narrow = fit_languages(documents(spark, TRAINING, "lang"))
+    assert narrow.log_likelihoods.shape == (3, 1024)
+    assert identify_languages(documents(spark, [(1, "ночь")]), narrow).first().lang_pred == "ru"
 
 
 def test_held_out_accuracy(spark, medium_dir):
