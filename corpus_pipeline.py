@@ -15,7 +15,7 @@ from routelint.llm.jaccard import drop_near_duplicates
 from routelint.llm.mixing import mix_documents
 from routelint.llm.quality import keep_accepted
 from routelint.llm.queries import SOURCE_WEIGHTS, write_and_check_tokens
-from routelint.llm.staging import stage
+from routelint.llm.staging import scratch_space, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,6 +77,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     *filters, (_, encode) = STAGES
     docs = read_documents(spark, sf_dir)
-    for _, apply in filters:
-        docs = stage(apply(spark, docs, sf_dir))
-    return stage(encode(spark, docs, sf_dir, output_dir))
+    with scratch_space(spark) as keep:
+        for _, apply in filters:
+            docs = stage(apply(spark, docs, sf_dir))
+        return keep(encode(spark, docs, sf_dir, output_dir))
