@@ -3,6 +3,9 @@
 A segment's buffer is convex, so it meets a scan line in one interval, and dissolving is merging
 intervals into runs. Unlike polygon clipping, this has no trouble with coincident edges. Spots on
 all scan lines lie on a single axis, ``line * stride + x``, so that one sort serves the sheet.
+
+Spots are whole numbers on a grid that all sheets share, and a sheet's line 0 repeats the last line
+of the sheet below. Neighbouring sheets therefore agree exactly on where outlines pass between them.
 """
 
 from __future__ import annotations
@@ -25,25 +28,49 @@ CHUNKS_PER_MERGE = 128
 # Outlines are thinned by this share of the distance between scan lines.
 THINNING = 0.2
 
+# Along a scan line, so many steps make up the distance between two lines.
+STEPS_PER_SPACING = 1 << 16
+
+# A row with ``wkt`` is a piece of outline from the spot ``first`` to the spot ``last``. A row
+# without is a seam: ``first`` names a place where its fragment continues on another sheet.
+OUTLINE_SCHEMA = pa.schema(
+    {
+        **dict.fromkeys(("area_id", "sheet_x", "sheet_y", "fragment"), pa.int64()),
+        **dict.fromkeys(("first", "last", "lowest"), pa.list_(pa.int64())),
+        "swept_sq_m": pa.float64(),
+        "wkt": pa.string(),
+    }
+)
+
 
 class Scanner(NamedTuple):
-    """The buffer's radius, the distance between scan lines and the sheet's width, in metres."""
+    """The buffer's radius and the distance between scan lines, in metres, and a sheet's lines."""
 
     radius: float
     spacing: float
-    sheet_m: float
+    lines: int
 
     @property
-    def stride(self) -> float:
-        return 2 * self.sheet_m
+    def width(self) -> int:
+        return self.lines * STEPS_PER_SPACING
+
+    @property
+    def stride(self) -> int:
+        return 2 * self.width
+
+    def origin(self, sheet: pa.Table) -> tuple[int, int]:
+        """The sheet's step 0 and line 0 on the shared grid."""
+        column, row = (sheet[f"sheet_{axis}"][0].as_py() for axis in "xy")
+        return column * self.width, row * self.lines - 1
 
     def intervals(self, sheet: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Chunks of intervals: the segment that each comes from, its start and its end."""
         x1, y1, x2, y2 = (numbers(sheet[name]) for name in ("x1", "y1", "x2", "y2"))
+        west, south = self.origin(sheet)
         dx, dy = x2 - x1, np.where(y1 == y2, 1e-100, y2 - y1)
         lean = self.radius * np.sign(dy) * dx / np.hypot(dx, dy)
         first, stop = (
-            np.ceil(np.clip(y, 0, self.sheet_m) / self.spacing - 0.5).astype(np.int64)
+            np.clip(np.ceil(y / self.spacing - 0.5), south, south + self.lines + 1).astype(np.int64)
             for y in (np.minimum(y1, y2) - self.radius, np.maximum(y1, y2) + self.radius)
         )
         chunk_no = np.cumsum(stop - first) // CHUNK_INTERVALS
@@ -51,20 +78,22 @@ class Scanner(NamedTuple):
             owner, line = ranges(first[chunk], stop[chunk] - first[chunk])
             segment = chunk[owner]
             start, run, rise, offset = x1[segment], dx[segment], dy[segment], lean[segment]
-            height, origin = (line + 0.5) * self.spacing - y1[segment], line * self.stride
+            height, origin = (line + 0.5) * self.spacing - y1[segment], (line - south) * self.stride
             ends = []
-            for toward in (np.subtract, np.add):
+            # Starts and ends fall on different odd steps, so none meets another or a sheet's edge.
+            for toward, odd_step in ((np.subtract, 1), (np.add, 3)):
                 # Of the circles along the segment, the one at this fraction reaches farthest.
                 along = np.clip(toward(height, offset) / rise, 0, 1)
                 half_chord = np.sqrt(np.maximum(self.radius**2 - (height - along * rise) ** 2, 0))
-                x = toward(start + along * run, half_chord)
-                ends.append(origin + np.clip(x, 0, self.sheet_m))
+                x = toward(start + along * run, half_chord) * (STEPS_PER_SPACING / self.spacing)
+                steps = np.floor(x).astype(np.int64) & -4 | odd_step
+                ends.append(origin + np.clip(steps - west, 0, self.width))
             solid = ends[0] < ends[1]
             yield segment[solid], ends[0][solid], ends[1][solid]
 
     def runs(self, sheet: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The sorted starts and ends of the merged intervals."""
-        starts = ends = np.empty(0)
+        starts = ends = np.empty(0, dtype=np.int64)
         chunks = self.intervals(sheet)
         while portion := list(islice(chunks, CHUNKS_PER_MERGE)):
             _, more_starts, more_ends = zip(*portion)
@@ -81,7 +110,7 @@ def visible_segments(scanner: Scanner, sheet: pa.Table) -> pa.Table:
     visible = np.zeros(len(sheet), dtype=bool)
     for segment, starts, ends in scanner.intervals(sheet):
         order = np.lexsort((-ends, starts))
-        reached = np.maximum.accumulate(np.append(-np.inf, ends[order]))[:-1]
+        reached = np.maximum.accumulate(np.append(-1, ends[order]))[:-1]
         visible[segment[order][ends[order] > reached]] = True
     return sheet.filter(visible)
 
@@ -89,80 +118,104 @@ def visible_segments(scanner: Scanner, sheet: pa.Table) -> pa.Table:
 def measure_sheet(scanner: Scanner, sheet: pa.Table) -> pa.Table:
     """One row: the ground that the buffer covers on this sheet."""
     starts, ends = scanner.runs(sheet)
-    size = (ends - starts).sum() * scanner.spacing
+    size = (ends - starts)[starts >= scanner.stride].sum() * scanner.spacing**2 / STEPS_PER_SPACING
     return pa.table({"area_id": sheet["area_id"][:1], "area_sq_m": [size]})
 
 
 def outline_sheet(scanner: Scanner, sheet: pa.Table) -> pa.Table:
-    """One row per polygon: a counter-clockwise shell followed by its clockwise holes."""
-    starts, ends = scanner.runs(sheet)
-    walks, ring_no = _trace(starts, ends, scanner.stride)
-    # A run joins the rings of its two ends, and the shell is the first of them to be traced.
-    shell_no = lowest_reachable(len(walks), *np.split(ring_no, 2))
-    spots = np.concatenate([starts, ends])
-    polygons = {}
-    for shell, walk in zip(shell_no, walks):
-        polygons.setdefault(shell, []).append(_ring(scanner, spots[walk], walk >= len(starts)))
-    corner = np.array([sheet[f"corner_{axis}"][0].as_py() for axis in "xy"])
-    rings = list(polygons.values())
-    keys = {key: pa.repeat(sheet[key][0], len(rings)) for key in ("area_id", "sheet_x", "sheet_y")}
-    return pa.table(
-        {
-            **keys,
-            "polygon_no": pa.array(range(1, len(rings) + 1), pa.int32()),
-            "hole_count": pa.array([len(own) - 1 for own in rings], pa.int32()),
-            "area_sq_m": pa.array([sum(map(_signed_area, own)) for own in rings], pa.float64()),
-            "wkt": pa.array([_wkt([ring + corner for ring in own]) for own in rings], pa.string()),
-        }
-    )
+    """The pieces of outline and the seams of each connected fragment; see ``OUTLINE_SCHEMA``."""
+    outline = _Outline(scanner, sheet)
+    keys = sheet.select(["area_id", "sheet_x", "sheet_y"])[:1].to_pylist()[0]
+    rows = [keys | row for row in (*outline.pieces(), *outline.seams())]
+    return pa.Table.from_pylist(rows, OUTLINE_SCHEMA)
 
 
-def _trace(starts: np.ndarray, ends: np.ndarray, stride: float) -> tuple[list, np.ndarray]:
-    """Chain the runs' starts and then ends into rings: each ring's walk, and each one's ring.
+class _Outline:
+    """The starts and then the ends of a sheet's runs, chained with the covered ground on the left.
 
     The outline passes down through starts and up through ends. Between two scan lines, the k-th
     spot at which it enters therefore leads to the k-th at which it leaves.
     """
-    following = np.empty(2 * len(starts), dtype=np.int64)
-    entering = np.argsort(np.concatenate([starts, ends + stride]), kind="stable")
-    following[entering] = np.argsort(np.concatenate([starts + stride, ends]), kind="stable")
-    following, ring_no, walks = following.tolist(), [-1] * len(following), []
-    for spot in range(len(starts)):
-        walk = []
-        while ring_no[spot] < 0:
-            ring_no[spot] = len(walks)
-            walk.append(spot)
-            spot = following[spot]
-        if walk:
-            walks.append(np.array(walk))
-    return walks, np.array(ring_no, dtype=np.int64)
-
-
-def _ring(scanner: Scanner, spots: np.ndarray, upward: np.ndarray) -> np.ndarray:
-    """The closed and thinned ring through the spots.
-
-    Where it turns back on one scan line, it goes on half-way to the next and crosses there.
-    Corners on the sheet's edge are kept, so that neighbouring sheets' polygons meet.
-    """
-    line, x = np.divmod(spots, scanner.stride)
-    turns = np.flatnonzero(line == np.roll(line, -1))
-    beyond = line[turns] + np.where(upward[turns], 0.5, -0.5)
-    after = np.repeat(turns + 1, 2)
-    x = np.insert(x, after, np.column_stack([x[turns], np.roll(x, -1)[turns]]).ravel())
-    y = (np.insert(line, after, np.repeat(beyond, 2)) + 0.5) * scanner.spacing
-    ring = np.column_stack([np.append(x, x[0]), np.append(y, y[0])])
-    on_edge = (ring == 0) | (ring == scanner.sheet_m)
-    fixed = (on_edge & ~(np.roll(on_edge, 1, axis=0) & np.roll(on_edge, -1, axis=0))).any(axis=1)
-    fixed[[0, -1]] = True
-    keep = kept_vertices(ring[:, 0], ring[:, 1], fixed, THINNING * scanner.spacing)
-    return ring[keep] if keep.sum() > 4 else ring
-
-
-def _signed_area(ring: np.ndarray) -> float:
-    x, y = ring.T
-    return float(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1]) / 2)
-
-
-def _wkt(rings: list[np.ndarray]) -> str:
-    texts = (", ".join(f"{x:.4f} {y:.4f}" for x, y in ring.tolist()) for ring in rings)
-    return f"POLYGON ({', '.join(f'({text})' for text in texts)})"
+
+    def __init__(self, scanner: Scanner, sheet: pa.Table):
+        starts, ends = scanner.runs(sheet)
+        line, x = np.divmod(np.concatenate([starts, ends]), scanner.stride)
+        entering, leaving = (
+            np.argsort(np.concatenate(spots), kind="stable")
+            for spots in ([starts, ends + scanner.stride], [starts + scanner.stride, ends])
+        )
+        self.following = np.empty_like(entering)
+        self.following[entering] = leaving
+        self.walks, walk_no = _cycles(self.following.tolist())
+        # A run joins the walks of its two ends.
+        self.fragment = lowest_reachable(len(self.walks), *np.split(walk_no, 2))[walk_no]
+
+        gap = line + np.repeat([-0.5, 0.5], len(starts))
+        self.is_clipped = (x == 0) | (x == scanner.width)
+        along_edge = self.is_clipped & (x[self.following] == x)
+        self.leads_on = (gap > 0) & (gap < scanner.lines) & ~along_edge
+        self.is_shared_start = (gap < line) & (line % scanner.lines == 0)
+        west, south = scanner.origin(sheet)
+        self.x, self.line, self.gap = x + west, line + south, gap + south
+        self.spacing = scanner.spacing
+
+    def pieces(self) -> Iterator[dict]:
+        """The walks, without the stretches that only follow the sheet's edge."""
+        for walk in self.walks:
+            leads_on = self.leads_on[walk]
+            opens = np.flatnonzero(leads_on & (self.is_clipped[walk] | ~np.roll(leads_on, 1)))
+            if len(opens):
+                for part in np.split(np.roll(walk, -opens[0]), opens[1:] - opens[0]):
+                    yield self._piece(part[self.leads_on[part]])
+            elif leads_on.all():
+                yield self._piece(walk)
+
+    def seams(self) -> Iterator[dict]:
+        """Each run on a line that two sheets scan, and each covered stretch of a side edge."""
+        clipped = np.flatnonzero(self.is_clipped)
+        opens = np.ones(len(clipped), dtype=bool)
+        opens[1:] = (np.diff(self.line[clipped]) != 1) | (np.diff(self.x[clipped]) != 0)
+        for kind, spots in enumerate([np.flatnonzero(self.is_shared_start), clipped[opens]]):
+            for spot in spots:
+                place = [kind, self.line[spot], self.x[spot]]
+                yield {"fragment": self.fragment[spot], "first": place}
+
+    def _piece(self, left: np.ndarray) -> dict:
+        """The thinned line from the given spots on to the next.
+
+        Where it turns back on one scan line, or leaves the sheet sideways, it does so half-way to
+        the next line.
+        """
+        spots, gap = np.append(left, self.following[left[-1]]), self.gap[left]
+        x, line, is_clipped = self.x[spots], self.line[spots], self.is_clipped[spots]
+        y = np.where(is_clipped, np.append(gap, gap[-1]), line)
+        turns = np.flatnonzero((line[:-1] == line[1:]) | is_clipped[:-1] | is_clipped[1:])
+        after = np.repeat(turns + 1, 2)
+        steps = np.insert(x, after, np.column_stack([x[turns], x[turns + 1]]).ravel())
+        lines = np.insert(y, after, np.repeat(gap[turns], 2))
+        points = np.column_stack([steps / STEPS_PER_SPACING, lines + 0.5]) * self.spacing
+        is_end = np.isin(np.arange(len(points)), [0, len(points) - 1])
+        keep = kept_vertices(*points.T, is_end, THINNING * self.spacing)
+        drawn = points if keep.sum() <= 4 and spots[0] == spots[-1] else points[keep]
+        return {
+            "fragment": self.fragment[left[0]],
+            "first": [int(2 * y[0]), x[0]],
+            "last": [int(2 * y[-1]), x[-1]],
+            "lowest": min(np.column_stack([line, x])[~is_clipped].tolist(), default=None),
+            "swept_sq_m": (points[:-1, 0] + points[1:, 0]) @ np.diff(points[:, 1]) / 2,
+            "wkt": f"LINESTRING ({', '.join(f'{a:.4f} {b:.4f}' for a, b in drawn.tolist())})",
+        }
+
+
+def _cycles(following: list[int]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The cycles of a permutation, and the number of each element's cycle."""
+    cycle_no, cycles = [-1] * len(following), []
+    for element in range(len(following)):
+        cycle = []
+        while cycle_no[element] < 0:
+            cycle_no[element] = len(cycles)
+            cycle.append(element)
+            element = following[element]
+        if cycle:
+            cycles.append(np.array(cycle))
+    return cycles, np.array(cycle_no, dtype=np.int64)

@@ -1,16 +1,18 @@
 """Dissolved buffers around groups of segments, measured and outlined along scan lines.
 
-Each area is cut into square sheets, counted from its own south-west corner, and a task handles
-one sheet. An area smaller than a sheet is never cut, and none is too large for a task.
+The plane is cut into square sheets, and a task handles one area's part of one sheet. Sheets are
+only units of work: outlines are linked across their edges, and no task holds a whole area.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from routelint.functions.values import double
 from routelint.kernels import outlines
+from routelint.operators.graph import connected_components
 from routelint.operators.grid import cover
 from routelint.operators.joins import lookup
 from routelint.operators.ordered import find_slicing
@@ -20,6 +22,10 @@ from routelint.tuning import shuffle_partitions
 
 SHEET_M = 8192.0
 
+# No map of the Earth reaches this far. A segment to a vertex beyond it is a digitizing error that
+# would cross billions of sheets, so its buffer is worked out as a plain strip.
+MAP_EDGE_M = 1e8
+
 # A buffer is at least twice this many scan lines thick, so its size is off by under 1 in 64.
 MEASURING_LINES_PER_RADIUS = 32
 
@@ -27,42 +33,139 @@ MEASURING_LINES_PER_RADIUS = 32
 OUTLINING_LINES_PER_RADIUS = 20
 
 _SHEET = ("area_id", "sheet_x", "sheet_y")
+_LENGTH = "hypot(x2 - x1, y2 - y1)"
 
 
 def buffer_sizes(segments: DataFrame, radius: float, sheet_m: float = SHEET_M) -> DataFrame:
     """The ground ``area_sq_m`` within ``radius`` of the segments of each ``area_id``."""
-    scanner = outlines.Scanner(radius, radius / MEASURING_LINES_PER_RADIUS, sheet_m)
-    sheets = _sheets(segments, scanner).applyInArrow(
+    scanner = _scanner(radius, MEASURING_LINES_PER_RADIUS, sheet_m)
+    on_map, strays = _split_off_strays(segments)
+    sheets = _sheets(on_map, scanner).applyInArrow(
         lambda sheet: outlines.measure_sheet(scanner, sheet), "area_id BIGINT, area_sq_m DOUBLE"
     )
-    return sheets.groupBy("area_id").agg(F.expr("sum(area_sq_m) AS area_sq_m"))
+    parts = sheets.union(_strip_sizes(strays, radius))
+    return parts.groupBy("area_id").agg(F.expr("sum(area_sq_m) AS area_sq_m"))
 
 
 def buffer_polygons(segments: DataFrame, radius: float, sheet_m: float = SHEET_M) -> DataFrame:
-    """The ground within ``radius`` of the segments of each ``area_id``, as WKT polygons."""
-    scanner = outlines.Scanner(radius, radius / OUTLINING_LINES_PER_RADIUS, sheet_m)
-    schema = """
-        area_id BIGINT, sheet_x BIGINT, sheet_y BIGINT, polygon_no INT, hole_count INT,
-        area_sq_m DOUBLE, wkt STRING"""
-    sheets = _sheets(segments, scanner)
-    return sheets.applyInArrow(lambda sheet: outlines.outline_sheet(scanner, sheet), schema)
+    """The ground within ``radius`` of the segments of each ``area_id``, as polygons with holes.
+
+    A polygon has one counter-clockwise shell and ``hole_count`` clockwise rings with ``is_hole``.
+    So that no row grows with an area, a ring comes in pieces: WKT lines, each of which ends where
+    its ``next_piece_id`` begins. Most rings are one closed piece. Polygons, rings and their ids
+    don't depend on ``sheet_m``. The strip to a vertex beyond ``MAP_EDGE_M`` is a polygon of its own.
+    """
+    scanner = _scanner(radius, OUTLINING_LINES_PER_RADIUS, sheet_m)
+    on_map, strays = _split_off_strays(segments)
+    traced = _sheets(on_map, scanner).applyInArrow(
+        lambda sheet: outlines.outline_sheet(scanner, sheet),
+        from_arrow_schema(outlines.OUTLINE_SCHEMA),
+    )
+    return _link_pieces(traced, sheet_m).unionByName(_strip_outlines(strays, radius))
+
+
+def _link_pieces(traced: DataFrame, sheet_m: float) -> DataFrame:
+    """Join pieces into rings by their ends, and the sheets' fragments into polygons by seams."""
+    traced = materialize(
+        traced.selectExpr(
+            *("area_id", "lowest", "swept_sq_m", "wkt"),
+            *(f"sheet_{v} * {double(sheet_m)} AS {v}" for v in "xy"),
+            f"xxhash64('fragment', {', '.join(_SHEET)}, fragment) AS fragment",
+            "xxhash64(area_id, first) AS piece_id",
+            "xxhash64(area_id, last) AS next_piece_id",
+        )
+    )
+    links = traced.selectExpr(
+        "piece_id AS src", "IF(wkt IS NULL, fragment, next_piece_id) AS dst", "x", "y"
+    )
+    labels = materialize(connected_components(links.where("src <> dst")))
+    pieces = traced.where("wkt IS NOT NULL")
+    for part, whole in (("piece_id", "ring"), ("fragment", "polygon")):
+        pieces = pieces.join(labels.toDF(part, whole), part, "left")
+        pieces = pieces.withColumn(whole, F.coalesce(whole, part))
+    rings = materialize(
+        pieces.groupBy("polygon", "ring").agg(
+            F.expr("min(lowest) AS ring_lowest"), F.expr("abs(sum(swept_sq_m)) AS ring_sq_m")
+        )
+    )
+    polygons = rings.groupBy("polygon").agg(
+        F.expr("min(ring_lowest) AS polygon_lowest"), F.expr("count(*) - 1 AS hole_count")
+    )
+    return lookup(pieces, lookup(rings, polygons, ["polygon"]), ["polygon", "ring"]).selectExpr(
+        "area_id",
+        "xxhash64(area_id, polygon_lowest) AS polygon_id",
+        "hole_count",
+        "xxhash64(area_id, ring_lowest) AS ring_id",
+        "ring_lowest <> polygon_lowest AS is_hole",
+        "ring_sq_m",
+        "piece_id",
+        "next_piece_id",
+        "wkt",
+    )
 
 
-def _sheets(segments: DataFrame, scanner: outlines.Scanner) -> GroupedData:
+def _scanner(radius: float, lines_per_radius: int, sheet_m: float) -> outlines.Scanner:
+    spacing = radius / lines_per_radius
+    return outlines.Scanner(radius, spacing, max(round(sheet_m / spacing), 1))
+
+
+def _split_off_strays(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     segments = materialize(segments.selectExpr("area_id", *COORDINATES).distinct())
-    margin = double(scanner.radius + 1)
-    corners = segments.groupBy("area_id").agg(
-        *(F.expr(f"min(least({v}1, {v}2)) - {margin} AS corner_{v}") for v in "xy")
+    on_map = F.greatest(*map(F.abs, COORDINATES)) <= MAP_EDGE_M
+    return segments.where(on_map), segments.where(~on_map)
+
+
+def _strip_sizes(strays: DataFrame, radius: float) -> DataFrame:
+    """Each strip's ground, less the wedge that it shares with the last one from the same vertex."""
+    is_first_farther, width = "hypot(x1, y1) > hypot(x2, y2)", double(2 * radius)
+    fan = "OVER (PARTITION BY area_id, far_x, far_y ORDER BY angle)"
+    return (
+        strays.selectExpr(
+            "area_id",
+            f"{_LENGTH} AS length",
+            *(f"IF({is_first_farther}, {v}1, {v}2) AS far_{v}" for v in "xy"),
+            *(f"IF({is_first_farther}, {v}2, {v}1) AS {v}" for v in "xy"),
+        )
+        .selectExpr("*", "hypot(far_x, far_y) AS away", "far_x / away AS u", "far_y / away AS v")
+        .selectExpr("*", "atan2(v * x - u * y, away - u * x - v * y) AS angle")
+        .selectExpr("*", f"angle - lag(angle) {fan} AS apart", f"lag(length) {fan} AS other")
+        .selectExpr("*", f"least(length, other, try_divide({width}, apart)) AS shared")
+        .selectExpr(
+            "area_id",
+            f"{width} * length + coalesce("
+            f"shared * (shared * apart / 2 - {width}), pi() * {double(radius**2)})",
+        )
     )
-    shifted = lookup(segments, corners, ["area_id"], "left").withColumns(
-        {name: F.expr(f"{name} - corner_{name[0]}") for name in COORDINATES}
+
+
+def _strip_outlines(strays: DataFrame, radius: float) -> DataFrame:
+    corners = (
+        f"concat(x{end} {side} dx, ' ', y{end} {side} dy)"
+        for end, side in ("1-", "2-", "2+", "1+", "1-")
     )
-    width = double(scanner.sheet_m)
-    pieces = cover(shifted, width, scanner.radius).selectExpr(
-        "area_id",
-        *(f"cell_{v} AS sheet_{v}" for v in "xy"),
-        *(f"corner_{v} + cell_{v} * {width} AS corner_{v}" for v in "xy"),
-        *(f"{name} - cell_{name[0]} * {width} AS {name}" for name in COORDINATES),
+    ids = ("polygon_id", "ring_id", "piece_id", "next_piece_id")
+    return (
+        strays.where(f"{_LENGTH} > 0")
+        .selectExpr(
+            "*",
+            f"(y1 - y2) / {_LENGTH} * {double(radius)} AS dx",
+            f"(x2 - x1) / {_LENGTH} * {double(radius)} AS dy",
+        )
+        .selectExpr(
+            "area_id",
+            *(f"xxhash64(area_id, {', '.join(COORDINATES)}) AS {name}" for name in ids),
+            "0L AS hole_count",
+            "false AS is_hole",
+            f"{double(2 * radius)} * {_LENGTH} AS ring_sq_m",
+            f"concat('LINESTRING (', concat_ws(', ', {', '.join(corners)}), ')') AS wkt",
+        )
+    )
+
+
+def _sheets(segments: DataFrame, scanner: outlines.Scanner) -> GroupedData:
+    width = double(scanner.lines * scanner.spacing)
+    pieces = cover(segments, width, scanner.radius + scanner.spacing).selectExpr(
+        "area_id", *(f"cell_{v} AS sheet_{v}" for v in "xy"), *COORDINATES
     )
     # The rows are small but costly, so their partitions must not be coalesced by size.
     partitions = shuffle_partitions(segments.sparkSession)

@@ -108,10 +108,10 @@ def edit_buffer_polygons(
     as_of: datetime = AS_OF,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the dissolved buffer around one editor's changed routes as WKT polygons with holes.
+    """Write the dissolved buffer around one editor's changed routes as polygons with holes.
 
-    A work area has one polygon unless its routes have separate paths or it spans several sheets
-    of 8 km, at whose edges it is cut.
+    A work area has one polygon unless its routes have separate paths. Each row is a ring, or a
+    piece of a long one; ``operators.buffers.buffer_polygons`` describes the columns.
     """
     drawn, _ = _work_area_segments(spark, data_dir, job, as_of)
     polygons = SnapshotTable(spark, f"{output_folder(spark, output_dir, 'buffer')}/polygons")

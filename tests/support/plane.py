@@ -22,12 +22,18 @@ def douglas_peucker(points, tolerance):
     return douglas_peucker(points[: split + 1], tolerance) + after[1:]
 
 
-def rings_of(wkt):
-    """The rings of a WKT polygon, as arrays of points."""
-    return [
-        np.array([point.split() for point in ring.split(", ")], float)
-        for ring in re.findall(r"\(([^()]+)\)", wkt)
-    ]
+def rings_of(pieces):
+    """Each ring's first piece, and the points of all its pieces in order."""
+    remaining = {piece.piece_id: piece for piece in pieces}
+    while remaining:
+        first = next(iter(remaining.values()))
+        next_id, points = first.piece_id, []
+        while piece := remaining.pop(next_id, None):
+            line = [point.split() for point in re.search(r"\((.*)\)", piece.wkt)[1].split(", ")]
+            assert piece.ring_id == first.ring_id and points[-1:] in ([], line[:1])
+            next_id, points = piece.next_piece_id, points[:-1] + line
+        assert points[0] == points[-1]
+        yield first, np.array(points, float)
 
 
 def winding_numbers(points, ring):

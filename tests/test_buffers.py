@@ -44,27 +44,60 @@ def test_sizes_match_the_formulas(spark, figures):
     ]
 
 
-def test_a_block_has_a_hole_and_only_separate_or_vast_areas_have_several_polygons(spark, figures):
-    polygons = edit_buffer_polygons(spark, figures).select("area_id", "hole_count")
-    assert rows_of(polygons) == [(1, 1), (3, 0), *[(4, 0)] * 3, *[(6, 0)] * 2]
+def test_a_block_has_a_hole_and_only_separate_paths_give_several_polygons(spark, figures):
+    polygons = edit_buffer_polygons(spark, figures).dropDuplicates(["polygon_id"])
+    assert rows_of(polygons.select("area_id", "hole_count")) == [(1, 1), (3, 0), (4, 0), *[(6, 0)] * 2]
+
+
+def segments_along(spark, *walks):
+    rows = [
+        (area_id, *map(float, (*start, *end)))
+        for area_id, walk in enumerate(walks, 1)
+        for start, end in pairwise(walk)
+    ]
+    return spark.createDataFrame(rows, ["area_id", "x1", "y1", "x2", "y2"])
+
+
+def test_a_vast_ring_road_is_the_same_polygon_with_one_hole_at_any_sheet_width(spark):
+    ring_road = segments_along(spark, [(0, 0), (8300, 0), (8300, 8300), (0, 8300), (0, 0)])
+    ids = set()
+    for sheet_m in (1000, 8192):
+        pieces = buffer_polygons(ring_road, 10.0, sheet_m).collect()
+        shell, hole = sorted((ring for ring, _ in rings_of(pieces)), key=lambda ring: ring.is_hole)
+        assert (shell.is_hole, hole.is_hole, shell.hole_count) == (False, True, 1)
+        assert hole.ring_sq_m == pytest.approx(8280**2, rel=1e-5)
+        ids.add((shell.polygon_id, hole.polygon_id, hole.ring_id))
+    [(polygon_id, polygon_of_hole, _)] = ids
+    assert polygon_id == polygon_of_hole
+
+
+def test_a_vertex_far_off_the_map_spoils_no_area(spark):
+    # The spike's two sides start 10 m apart, so together they are 25 m wide on average.
+    segments = segments_along(spark, [(0, 0), (100, 0)], [(0, 900), (1e15, 900), (0, 910)])
+    assert rows_of(buffer_sizes(segments, 10.0)) == [
+        (1, pytest.approx(2000 + DISC, rel=0.02)),
+        (2, pytest.approx(25e15, rel=0.02)),
+    ]
+    rings = rings_of(buffer_polygons(segments, 10.0).collect())
+    assert sorted(ring.area_id for ring, _ in rings) == [1, 2, 2]
 
 
 def test_areas_polygons_and_clusters_agree(spark, small_dir):
     clusters = edit_area_clusters(spark, small_dir).select("area_id", "area_routes").distinct()
-    polygons = edit_buffer_polygons(spark, small_dir)
-    outlined = dict(rows_of(polygons.groupBy("area_id").sum("area_sq_m")))
+    rings = edit_buffer_polygons(spark, small_dir).dropDuplicates(["ring_id"])
+    signed = rings.selectExpr("area_id", "IF(is_hole, -1, 1) * ring_sq_m AS ground")
+    outlined = dict(rows_of(signed.groupBy("area_id").sum("ground")))
     expected = [(*area, pytest.approx(outlined[area[0]], rel=0.02)) for area in rows_of(clusters)]
     assert rows_of(edit_buffer_area(spark, small_dir)) == expected
 
 
-@pytest.mark.parametrize(("sheet_m", "slice_rows"), [(8192, 50_000), (128, 50_000), (8192, 8)])
+@pytest.mark.parametrize(("sheet_m", "slice_rows"), [(8192, 50_000), (16, 50_000), (8192, 8)])
 def test_a_tangle_covers_the_spots_within_reach(spark, sheet_m, slice_rows):
     generator = np.random.default_rng(5)
     walk = (generator.integers(-4, 5, size=(120, 2)) * 15.0).cumsum(axis=0)
-    pieces = [(1, *start, *end) for start, end in pairwise(walk.tolist())]
-    segments = spark.createDataFrame(pieces, ["area_id", "x1", "y1", "x2", "y2"])
+    segments = segments_along(spark, walk)
     with overridden(spark, {tuning.SLICE_ROWS.key: slice_rows}):
-        polygons = buffer_polygons(segments, 10.0, sheet_m).collect()
+        rings = list(rings_of(buffer_polygons(segments, 10.0, sheet_m).collect()))
         size = buffer_sizes(segments, 10.0, sheet_m).first().area_sq_m
 
     low, high = walk.min(axis=0) - 11, walk.max(axis=0) + 11
@@ -73,8 +106,8 @@ def test_a_tangle_covers_the_spots_within_reach(spark, sheet_m, slice_rows):
     assert size == pytest.approx(np.mean(away <= 10) * np.prod(high - low), rel=0.02)
 
     clear = np.flatnonzero(abs(away - 10) > 0.6)[:20_000]
-    rings = [ring for polygon in polygons for ring in rings_of(polygon.wkt)]
-    assert all((ring[0] == ring[-1]).all() for ring in rings)
-    assert (sum(winding_numbers(spots[clear], ring) for ring in rings) == (away[clear] < 10)).all()
-    for shell, *holes in (rings_of(polygon.wkt) for polygon in polygons):
-        assert all(winding_numbers(hole, shell).any() for hole in holes)
+    windings = sum(winding_numbers(spots[clear], points) for _, points in rings)
+    assert (windings == (away[clear] < 10)).all()
+    [shell] = [points for ring, points in rings if not ring.is_hole]
+    assert {ring.hole_count for ring, _ in rings} == {len(rings) - 1}
+    assert all(winding_numbers(points, shell).any() for ring, points in rings if ring.is_hole)
