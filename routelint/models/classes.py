@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from routelint.config import EVENT_LAYERS, ROADWAY_TYPES
 from routelint.functions.planar import Point, distance
 from routelint.functions.shapes import LENGTH, VERTEX_COUNT
-from routelint.models.crossfit import cross_predict, size_class
+from routelint.models.crossfit import DEFAULT_MAX_CLASSES, cross_predict, size_class
 from routelint.operators.joins import lookup
 
 KNOWN_TYPE = f"IF(roadway_type IN {ROADWAY_TYPES}, roadway_type, NULL)"
@@ -45,7 +45,9 @@ def suggest_roadway_types(routes: DataFrame) -> DataFrame:
     )
 
 
-def suggest_functional_classes(routes: DataFrame, events: DataFrame) -> DataFrame:
+def suggest_functional_classes(
+    routes: DataFrame, events: DataFrame, max_classes: int = DEFAULT_MAX_CLASSES
+) -> DataFrame:
     """Each route's commonest recorded class, and the class that other routes suggest for it."""
     known = (
         events.where("layer = 'functional_class' AND event_value IS NOT NULL")
@@ -62,5 +64,8 @@ def suggest_functional_classes(routes: DataFrame, events: DataFrame) -> DataFram
         "roadway_type": "roadway_type",
         **{layer: f"rint({layer})" for layer in _TELLING_LAYERS},
     }
-    scored = cross_predict(described, "known_class", "route_id", inputs, "objectid", "known_class")
-    return scored.selectExpr("objectid", "known_class", "predicted AS predicted_class")
+    keep = "objectid", "known_class"
+    scored = cross_predict(
+        described, "known_class", "route_id", inputs, *keep, max_classes=max_classes
+    )
+    return scored.selectExpr(*keep, "predicted AS predicted_class")

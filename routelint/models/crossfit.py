@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from routelint.session import run_together
 from routelint.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 FOLDS = 4
 TREE_DEPTH = 7
 
-# A tree tells this many classes apart. Rarer codes are typing errors and are never suggested.
-MAX_CLASSES = 100
+# A tree's size grows with its classes, so a column of free numbers must not pass for labels.
+DEFAULT_MAX_CLASSES = 1_000
 
 # Stands in for an input that is null or not a number.
 _UNKNOWN = -1000
@@ -29,14 +32,20 @@ def size_class(value: str) -> str:
 
 
 def cross_predict(
-    rows: DataFrame, label: str, group: str, inputs: Mapping[str, str], *keep: str
+    rows: DataFrame,
+    label: str,
+    group: str,
+    inputs: Mapping[str, str],
+    *keep: str,
+    max_classes: int = DEFAULT_MAX_CLASSES,
 ) -> DataFrame:
     """Return the ``keep`` columns with ``predicted`` and ``confidence``.
 
     ``label`` is a whole number or null, and ``inputs`` are numeric expressions with few values.
     Groups are dealt into folds, and each fold is scored by a decision tree fitted on the others.
     Equal examples are merged into one with a weight, so the trees' passes read a small table.
-    Where there is nothing to learn from, both results are null.
+    Where there is nothing to learn from, both results are null. Only the ``max_classes``
+    commonest labels are learned; rows with others are still scored, and counted in a warning.
     """
     numbers = ", ".join(f"coalesce(double({value}), {_UNKNOWN})" for value in inputs.values())
     examples = materialize(
@@ -49,8 +58,12 @@ def cross_predict(
         .groupBy("class")
         .agg(F.expr("count(*) AS examples"), F.expr("array(min(lot), max(lot)) AS lots"))
         .orderBy(F.desc("examples"), "class")
-        .take(MAX_CLASSES)
+        .take(max_classes)
     )
+    if len(per_class) == max_classes:
+        learned = sum(row.examples for row in per_class)
+        if rare := examples.where("class IS NOT NULL").count() - learned:
+            log.warning("%d rows have labels beyond max_classes=%d", rare, max_classes)
     lots = sorted({lot for row in per_class for lot in row.lots})
     unknown = (*keep, "int(NULL) AS predicted", "double(NULL) AS confidence")
     if not lots:

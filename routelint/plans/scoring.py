@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routelint.functions.values import timestamp
 from routelint.models import exceptions
-from routelint.models.crossfit import MAX_CLASSES, agreement
+from routelint.models.crossfit import agreement
 from routelint.sources.outputs import SnapshotTable
 from routelint.sources.small import literal_table
 from routelint.sources.tables import Tables
@@ -59,8 +59,9 @@ def save_suggestions(
     spark = suggestions.sparkSession
     saved = SnapshotTable(spark, f"{output_dir}/suggestions").replace(suggestions)
     report = SnapshotTable(spark, f"{output_dir}/agreement")
-    for row in report.replace(agreement(saved, known, predicted)).take(MAX_CLASSES):
-        log.info("class %s: %d routes, agreement %.3f", *row)
+    per_class = report.replace(agreement(saved, known, predicted))
+    overall = per_class.selectExpr("count(*)", "sum(routes * agreement) / sum(routes)").first()
+    log.info("%d known classes, agreement %s", *overall)
     return saved
 
 

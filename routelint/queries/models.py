@@ -10,6 +10,7 @@ from routelint.checks.features import feature_rule_ids, flagged_features
 from routelint.checks.ranges import DATE_RULE_IDS
 from routelint.config import AS_OF
 from routelint.models import anomalies, classes
+from routelint.models.crossfit import DEFAULT_MAX_CLASSES
 from routelint.plans.scoring import save_suggestions, score_later_records
 from routelint.sources.tables import Tables, read_active
 from routelint.sources.workspace import output_folder
@@ -38,13 +39,21 @@ def predict_roadway_type(
 
 
 def predict_functional_class(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    max_classes: int = DEFAULT_MAX_CLASSES,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """A functional class for every active route, to fill gaps and question doubtful classes."""
+    """A functional class for every active route, to fill gaps and question doubtful classes.
+
+    The ``max_classes`` commonest codes can be suggested. A warning counts the routes with others.
+    """
     folder = output_folder(spark, output_dir, "functional-classes")
     routes = read_active(spark, data_dir, "milepoint", as_of)
     events = read_active(spark, data_dir, "route_event", as_of)
-    suggestions = classes.suggest_functional_classes(routes, events)
+    suggestions = classes.suggest_functional_classes(routes, events, max_classes)
     return save_suggestions(suggestions, "known_class", "predicted_class", folder)
 
 

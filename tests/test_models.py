@@ -104,3 +104,13 @@ def test_planted_faults_rank_first(spark, make_data):
     ranked = models.route_shape_anomalies(spark, make_data(milepoint=routes))
     top = dict(rows_of(ranked.where("rank_in_type <= 3").select("objectid", "top_trait")))
     assert set(top) == {1, 2, 3} and top[1].startswith("measure_")
+
+
+@pytest.mark.parametrize(("options", "is_learned"), [({}, True), ({"max_classes": 100}, False)])
+def test_a_rare_class_is_left_out_only_on_request(spark, make_data, caplog, options, is_learned):
+    routes = [route(n, roadway_type=3 if n >= 1000 else 1) for n in range(1008)]
+    labels = [event(n, n, 0.0, 1.0, event_value=n // 10) for n in range(1008)]
+    folder = make_data(milepoint=routes, route_event=labels)
+    suggestions = models.predict_functional_class(spark, folder, **options)
+    assert suggestions.where("predicted_class = 100").count() == 8 * is_learned
+    assert ("8 rows have labels beyond" in caplog.text) != is_learned
