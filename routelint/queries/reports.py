@@ -41,10 +41,13 @@ def violation_hotspots(
 
 
 def estimate_violation_rates(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, max_error: float = 0.005
 ) -> DataFrame:
-    """The share of routes that a full run would flag for each costly shape and topology rule."""
-    return quality.estimate_rates(read_table(spark, data_dir, "milepoint"), as_of)
+    """The share of routes that a full run would flag for each costly shape and topology rule.
+
+    It is estimated from a sample that is large enough for an absolute error of ``max_error``.
+    """
+    return quality.estimate_rates(read_table(spark, data_dir, "milepoint"), as_of, max_error)
 
 
 def approx_segment_lengths(

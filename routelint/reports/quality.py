@@ -15,8 +15,8 @@ from routelint.functions.values import active, active_at, double, labels_where,
 from routelint.operators.segments import vertex_windows
 from routelint.sources.small import literal_table
 
-# With this many routes, an error of 0.005 is at least four standard errors for any share.
-ESTIMATE_SAMPLE_ROUTES = 160_000
+# A sample is so large that the allowed error is this many standard errors, whatever the share.
+STANDARD_ERRORS = 4
 
 ESTIMATED_RULES = ("V3", "V6", "V8", "T6", "T7")
 
@@ -118,20 +118,22 @@ def hotspots(routes: DataFrame, cell_m: float) -> DataFrame:
     )
 
 
-def estimate_rates(
-    routes: DataFrame, as_of: datetime, sample_routes: int = ESTIMATE_SAMPLE_ROUTES
-) -> DataFrame:
+def sampling_rate(total: int, max_error: float) -> float:
+    """The share of a finite population to draw for an absolute error of at most ``max_error``."""
+    unlimited = (STANDARD_ERRORS * 0.5 / max_error) ** 2
+    return unlimited / (unlimited + total)
+
+
+def estimate_rates(routes: DataFrame, as_of: datetime, max_error: float) -> DataFrame:
     """The share of active routes that each costly rule flags, from a repeatable random sample.
 
-    The sample is judged against the whole network. A network smaller than it is counted exactly.
+    The sample is judged against the whole network.
     """
     routes = routes.where(active(as_of))
-    total = sampled = routes.count()
-    sample = routes
-    if total > sample_routes:
-        cut = (2**64 * sample_routes) // total - 2**63
-        sample = routes.where(f"xxhash64(objectid) < {cut}")
-        sampled = sample.count()
+    total = routes.count()
+    draw = F.pmod(F.xxhash64("objectid"), 2**40) / 2**40
+    sample = routes.where(draw < sampling_rate(total, max_error))
+    sampled = sample.count()
     network = topology.Network.of(routes)
     counts = (
         flagged_features(sample, "milepoint", ESTIMATED_RULES, as_of)

@@ -10,9 +10,9 @@ from routelint.config import AS_OF
 from routelint.queries import reports, review
 from routelint.queries.crosscheck import crosscheck_sql
 from routelint.queries.geometry import simplify_dense_routes
-from routelint.reports.quality import estimate_rates
+from routelint.reports.quality import estimate_rates, sampling_rate
 from routelint.sources.outputs import SnapshotTable
-from routelint.sources.tables import read_table
+from routelint.sources.workspace import materialize
 from tests.support.compare import connect, rows_of
 from tests.support.plane import douglas_peucker
 from tests.support.rows import route, shape
@@ -54,12 +54,24 @@ def test_violation_rates(spark, medium_dir):
         WHERE catalog_name = 'main' AND origin_table = 'milepoint' GROUP BY rule_id""")
     shares = {rule_id: count / total for rule_id, count in flagged.fetchall()}
     for rule_id, routes, share in rows_of(reports.estimate_violation_rates(spark, medium_dir)):
-        assert (routes, share) == (total, pytest.approx(shares[rule_id]))
+        assert (routes, share) == (total, pytest.approx(shares[rule_id], abs=0.005))
 
-    size = total // 2
-    sampled = estimate_rates(read_table(spark, medium_dir, "milepoint"), AS_OF, sample_routes=size)
-    for rule_id, _, share in rows_of(sampled):
-        assert share == pytest.approx(shares[rule_id], abs=4 * math.sqrt(shares[rule_id] / size))
+
+def test_a_real_sample_stays_within_the_allowed_error(spark):
+    # Of every four routes two touch, and so half are isolated: the hardest share to estimate.
+    total = 120_000
+    vertex = "named_struct('path_no', 0, 'x', double(x), 'y', 0D, 'm', 0D, 'seg_type', 'line')"
+    ends = "array(100 * id, 100 * id + IF(id % 4 = 0, 100, 50))"
+    routes = spark.range(total).selectExpr(
+        "id AS objectid",
+        "string(id) AS route_id",
+        "1 AS roadway_type",
+        *(f"CAST(NULL AS TIMESTAMP_NTZ) AS {end}_date" for end in ("from", "to")),
+        f"transform({ends}, x -> {vertex}) AS shape",
+    )
+    assert sampling_rate(total, 0.005) < 0.6
+    isolated = estimate_rates(materialize(routes), AS_OF, 0.005).where("rule_id = 'T7'").first()
+    assert 0 < abs(isolated.estimated_share - 0.5) <= 0.005
 
 
 def test_dense_routes_keep_the_douglas_peucker_vertices_of_each_path(spark, make_data, tmp_path):
