@@ -58,6 +58,18 @@ def salted_join(many: DataFrame, fewer: DataFrame, key: str) -> DataFrame:
     return dealt.join(repeated.hint("merge"), [key, "salt"]).drop("salt")
 
 
+def report_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """The cells of a report that has a line for every combination of two lists of headings.
+
+    The second list is dealt into blocks of bounded size, so neither has to fit into one task.
+    """
+    columns, count = materialize_counted(columns)
+    blocks = count // ROWS_PER_SALT + 1
+    repeated = rows.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
+    dealt = columns.selectExpr("*", f"pmod(xxhash64(*), {blocks}) AS block")
+    return repeated.join(dealt, "block").drop("block")
+
+
 def sized(table: DataFrame) -> DataFrame:
     """Write and count a narrow table, and mark it with the join strategy that suits its size."""
     return with_strategy(*materialize_counted(table))

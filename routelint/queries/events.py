@@ -11,7 +11,6 @@ from routelint.config import AS_OF
 from routelint.functions.values import active
 from routelint.operators.measures import locate_measures
 from routelint.reports import events as event_reports
-from routelint.sources.small import collect_few
 from routelint.sources.tables import read_active, read_table
 
 
@@ -40,7 +39,7 @@ def event_gaps(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -
 def event_coverage(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Per county and layer, the route miles covered by events and those covered more than once."""
     events, routes = _events_and_routes(spark, data_dir)
-    layers = [row.layer for row in collect_few(events.select("layer").distinct(), "event layers")]
+    layers = events.select("layer").distinct()
     return event_reports.coverage(events.where(active(as_of)), routes.where(active(as_of)), layers)
 
 

@@ -5,8 +5,6 @@ Callers pass the rows that count, usually the active ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +12,9 @@ from routelint.checks.events import HAS_EXTENT
 from routelint.config import ADMINISTRATIVE_LAYERS, MEASURE_TOLERANCE_MILES
 from routelint.functions.shapes import GREATEST_MEASURE, LEAST_MEASURE
 from routelint.functions.values import double
-from routelint.operators.joins import lookup, sized
+from routelint.operators.joins import lookup, report_grid, sized
 from routelint.operators.ordered import OrderedGroups, label_runs
 from routelint.operators.overlay import overlay
-from routelint.sources.small import literal_array
 
 _ORDER = ("from_measure", "to_measure", "objectid")
 _PLACED = f"route_id IS NOT NULL AND {HAS_EXTENT}"
@@ -61,7 +58,7 @@ def administrative_stretches(events: DataFrame) -> DataFrame:
     return stretches.toDF("route_id", "from_measure", "to_measure", *ADMINISTRATIVE_LAYERS)
 
 
-def coverage(events: DataFrame, routes: DataFrame, layers: Sequence[str]) -> DataFrame:
+def coverage(events: DataFrame, routes: DataFrame, layers: DataFrame) -> DataFrame:
     """Per county and layer: route miles, and how many lie under one event and under two."""
     ranges = sized(
         routes.where("route_id IS NOT NULL")
@@ -94,11 +91,8 @@ def coverage(events: DataFrame, routes: DataFrame, layers: Sequence[str]) -> Dat
             F.expr(f"{added('twice', doubles_to)} AS doubled"),
         )
     )
-    counties = (
-        ranges.groupBy("county")
-        .agg(F.expr("sum(max_m - min_m) AS route_miles"))
-        .withColumn("layer", F.explode(literal_array(layers, "STRING")))
-    )
+    miles = ranges.groupBy("county").agg(F.expr("sum(max_m - min_m) AS route_miles"))
+    counties = report_grid(miles, layers)
     # The sums are rounded differently, so each is held below the one that it cannot exceed.
     return lookup(counties, covered, ["county", "layer"], "left", match_nulls=True).selectExpr(
         "county",

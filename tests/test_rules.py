@@ -127,3 +127,9 @@ def test_versions_that_differ_only_in_bookkeeping_do_not_conflict(spark, make_da
     ]
     conflicts = editing.version_conflicts(spark, make_data(milepoint_edit=edits))
     assert rows_of(conflicts) == [(2, 2, 2, "update", "b")]
+
+
+def test_coverage_reports_any_number_of_layers(spark, make_data):
+    layers = [event(1, 1, 0.0, 0.5, layer=f"layer {number}") for number in range(10_001)]
+    folder = make_data(milepoint=[route(1, (0, 0), (METRES_PER_MILE, 0))], route_event=layers)
+    assert events.event_coverage(spark, folder).where("covered_miles = 0.5").count() == 10_001
