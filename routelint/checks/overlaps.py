@@ -9,7 +9,7 @@ from routelint.config import SNAP_M, UNSHARED_M
 from routelint.functions.shapes import LENGTH
 from routelint.functions.values import double, labels_where
 from routelint.operators.graph import connected_components, with_component_sizes
-from routelint.operators.lines import LineSet, shared_stretches
+from routelint.operators.lines import LineSet, mutual_stretches, shared_stretches
 from routelint.sources.workspace import materialize
 
 LOCAL_ROAD = "roadway_type = 1"
@@ -25,7 +25,7 @@ _DIFFERENT_LINES = "a.objectid <> b.objectid OR b.stack > 1"
 def related_pairs(lines: DataFrame, relation: str) -> DataFrame:
     """The ordered pairs of different lines that meet ``CONTAINS`` or ``OVERLAPS``."""
     indexed = _measured(lines)
-    pairs = shared_stretches(indexed, indexed, SNAP_M, _DIFFERENT_LINES).where(relation)
+    pairs = mutual_stretches(indexed, SNAP_M).where(relation)
     pairs = indexed.with_copies(indexed.with_copies(pairs), "other_objectid")
     return pairs.where("objectid <> other_objectid")
 
@@ -36,10 +36,12 @@ def related_lines(subjects: DataFrame, network: DataFrame, **relations: str) ->
     Relations are named by their rule. Stacks of copies are never spelled out pair by pair.
     """
     others = _measured(network)
-    own = others if subjects is network else _measured(subjects)
-    flagged = shared_stretches(own, others, SNAP_M, _DIFFERENT_LINES).selectExpr(
-        "objectid", f"explode({labels_where(relations)}) AS rule_id"
-    )
+    if subjects is network:
+        own, pairs = others, mutual_stretches(others, SNAP_M)
+    else:
+        own = _measured(subjects)
+        pairs = shared_stretches(own, others, SNAP_M, _DIFFERENT_LINES)
+    flagged = pairs.selectExpr("objectid", f"explode({labels_where(relations)}) AS rule_id")
     return own.with_copies(flagged.distinct())
 
 
@@ -55,7 +57,7 @@ def overlap_clusters(lines: DataFrame) -> DataFrame:
     """The lines that share a stretch with another, bundled through any number of such links."""
     indexed = _measured(lines)
     pairs = materialize(
-        shared_stretches(indexed, indexed, SNAP_M, _DIFFERENT_LINES).selectExpr(
+        mutual_stretches(indexed, SNAP_M).selectExpr(
             "objectid AS src", "other_objectid AS dst", "other_stack", "x", "y"
         )
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from routelint.config import DANGLE_M, SNAP_M
 from routelint.functions.planar import Point, Segment, crosses, distance_at, nearest_fraction
-from routelint.functions.shapes import HAS_SEGMENT
+from routelint.functions.shapes import HAS_SEGMENT, is_segment
 from routelint.functions.values import digits, double, finite
 from routelint.operators.grid import A, B, SegmentSet, join_candidates, join_near
 from routelint.operators.joins import lookup
@@ -42,10 +42,8 @@ class Network:
 
 def dangles(subjects: DataFrame, network: Network, reach: float = DANGLE_M) -> DataFrame:
     """Rule T6: the path ends that come within ``reach`` of another route but touch none."""
-    joined = network.junctions.select("x", "y").distinct()
-    loose = lookup(path_ends(subjects, "objectid", "route_id"), joined, ["x", "y"], "anti")
     end = ("objectid", "vertex_no", "route_id")
-    ends = SegmentSet.measure(materialize(point_segments(loose, *end)))
+    ends = SegmentSet.measure(materialize(point_segments(_loose_ends(subjects, network), *end)))
     segment, point = Segment.of(), Point("x", "y")
     nearby = materialize(
         join_candidates(ends, network.segments, reach, "a.objectid <> b.objectid")
@@ -73,15 +71,30 @@ def dangles(subjects: DataFrame, network: Network, reach: float = DANGLE_M) -> D
     )
 
 
+def _loose_ends(subjects: DataFrame, network: Network) -> DataFrame:
+    """The path ends but those, the great majority, at which another route's segment ends too."""
+    before, own, after = (f"get(shape, vertex_no - {back})" for back in (2, 1, 0))
+    ends = path_ends(subjects, "objectid", "route_id", "shape")
+    shared = (
+        ends.where(f"{is_segment(before, own)} OR {is_segment(own, after)}")
+        .select("x", "y", "objectid")
+        .union(network.junctions.select("x", "y", "objectid"))
+        .groupBy("x", "y")
+        .agg(F.expr("min(objectid) < max(objectid) AS is_shared"))
+        .where("is_shared")
+    )
+    return lookup(ends, shared, ["x", "y"], "anti")
+
+
 def orphan_routes(subjects: DataFrame, network: Network) -> DataFrame:
     """Rule T7: the routes that have a segment but touch no other route."""
     unjoined = subjects.join(network.junctions.select("objectid"), "objectid", "anti")
     measure = network.segments.subset if subjects is network.routes else SegmentSet.measure
     probes = measure(segments(unjoined, "objectid"))
-    touching = join_near(probes, network.segments, SNAP_M, "a.objectid <> b.objectid")
+    touching = join_near(probes, network.segments, SNAP_M, "a.objectid <> b.objectid", "semi")
     return (
         unjoined.where(HAS_SEGMENT)
-        .join(touching.select("a.objectid").distinct(), "objectid", "anti")
+        .join(touching.select("objectid").distinct(), "objectid", "anti")
         .select("objectid", "route_id", "roadway_type")
     )
 

@@ -2,24 +2,28 @@
 
 Each segment is listed in the cells that lie within half the search distance of it, so two
 segments that are close enough meet in at least one cell. A census of both sides comes first. It
-sizes the join, and tells whether one of two remedies is needed:
+sizes the join, and tells whether some of its pairs need a plan of their own:
 
 * Segments too long for the grid go to coarser tiers, where shorter ones visit as guests.
 * Crowded cells are subdivided, and what is still crowded then is salted over many tasks.
+
+All other pairs stay on the plain plan.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelint.functions.planar import Segment, boxes_within, segments_within
 from routelint.functions.values import double
-from routelint.operators.joins import lookup
+from routelint.operators.joins import lookup, sized
 from routelint.operators.segments import COORDINATES
 from routelint.sources.workspace import materialize
 from routelint.tuning import CELL_SEGMENTS, HASHED_ROWS, shuffle_partitions
@@ -51,8 +55,9 @@ MAX_HASH_PARTITIONS = 20_000
 
 _EXTENT = "greatest(abs(x2 - x1), abs(y2 - y1))"
 
-# Remote coordinates count towards the tier too, so that cell numbers stay exact.
-_SCALE = f"greatest({_EXTENT}, abs(x1) / 1e6D, abs(y1) / 1e6D)"
+# Remote coordinates call for tier 2 or more, so that cell numbers stay exact.
+_REMOTENESS = "greatest(abs(x1), abs(y1))"
+_SCALE = f"greatest({_EXTENT}, IF({_REMOTENESS} > 1e10D, {_REMOTENESS} / {CELL_M}, 0D))"
 _TIER = f"""
     IF({_SCALE} <= {CELL_M**2}, 0, int(least(log({CELL_M}, {_SCALE}) - 1, {MAX_TIER})))"""
 
@@ -66,6 +71,7 @@ class SegmentSet:
     cell_rows: int
     fullest_cell: int
     tiers: frozenset[int]
+    long_segments: int
     crowded: bool
 
     @classmethod
@@ -89,7 +95,9 @@ class SegmentSet:
             .selectExpr("*", f"IF(cell IS NULL, 0, draws / {double(rate)}) AS load")
             .selectExpr(
                 "ceil(coalesce(sum(cells), 0)) AS cell_rows",
-                "collect_set(tier) AS tiers",
+                "collect_set(nullif(tier, 0)) AS tiers",
+                "coalesce(sum(IF(tier > 0, draws, 0)), 0) AS long_segments",
+                f"ceil(coalesce(sum(IF(tier = 1, cells, 0)), 0)) * {CELL_M} AS tier_one_rows",
                 "ceil(coalesce(max(load), 0)) AS fullest",
                 f"coalesce(sum(IF(load > {limit}, load * load, 0)), 0) AS crowded_pairs",
             )
@@ -99,13 +107,31 @@ class SegmentSet:
             census.crowded_pairs > TOLERATED_PAIRS_PER_ROW * census.cell_rows
             or census.fullest > TOLERATED_EXCESS * limit
         )
-        return cls(rows, keys, census.cell_rows, census.fullest, frozenset(census.tiers), crowded)
+        tiers, cell_rows = frozenset(census.tiers), census.cell_rows
+        # A few segments of the next tier cost less in the finest cells than in a join of their own.
+        if census.tier_one_rows <= max(cell_rows / LOPSIDED, limit):
+            tiers, cell_rows = tiers - {1}, cell_rows + census.tier_one_rows
+        return cls(rows, keys, cell_rows, census.fullest, tiers, census.long_segments, crowded)
+
+    @property
+    def tier(self) -> str:
+        """SQL for a segment's tier: one of the set's coarse ``tiers``, or else 0."""
+        coarse = ", ".join(map(str, sorted(self.tiers)))
+        return f"IF({_TIER} IN ({coarse}), {_TIER}, 0)" if coarse else "0"
 
     def subset(self, rows: DataFrame) -> SegmentSet:
         """Reuse the census for some of these segments."""
         return replace(self, rows=rows)
 
 
+class _Part(NamedTuple):
+    """Some of a join's pairs: two sides keyed by ``cell``, and the kind of join that suits them."""
+
+    left: DataFrame
+    right: DataFrame
+    how: str
+
+
 def join_near(
     a: SegmentSet,
     b: SegmentSet,
@@ -129,25 +155,19 @@ def join_candidates(
 ) -> DataFrame:
     """Inner or semi join on a condition that only segments within ``reach`` can meet.
 
-    The sides are aliased ``a`` and ``b``. A pair appears once for every cell in which it meets.
-    With ``skip_joined``, crowded cells may leave out pairs that share an end point.
+    An inner join's columns are ``a.<name>`` and ``b.<name>``. A pair appears once for every cell
+    in which it meets, and a semi join may repeat rows too. With ``skip_joined``, crowded cells may
+    leave out pairs that share an end point.
     """
-    tiers = sorted(a.tiers | b.tiers | {0})
     pad = reach / 2
-    # A cell crowded on one side only takes linear work, and matters once it outgrows a task.
-    oversized = max(a.fullest_cell, b.fullest_cell) > HASHED_ROWS.get(a.rows.sparkSession)
-    if len(tiers) == 1 and not (oversized or (a.crowded and b.crowded)):
-        left, right = (_in_cells(side, side.rows, double(CELL_M), pad) for side in (a, b))
-        left, right = _plan_by_size(_trim(left, a), _trim(right, b), a, b, how)
-    else:
-        left, right = _keep_guests_apart(*(_in_tiers(side, tiers, pad) for side in (a, b)))
-        if skip_joined and a.crowded:
-            left, right = _keep_guests_apart(*_mark_hubs(left, right))
-        left, right = _salt(*_subdivide(left, right, pad), a, b)
-        left, right = _trim(left, a), _trim(right, b).hint("merge")
     same_cell = " AND ".join(f"a.{key} = b.{key}" for key in ("cell", *a.keys))
-    condition = f"{same_cell} AND {boxes_within(A, B, reach)} AND ({condition})"
-    return left.alias("a").join(right.alias("b"), F.expr(condition), how)
+    matches = F.expr(f"{same_cell} AND {boxes_within(A, B, reach)} AND ({condition})")
+    parts = [
+        part.left.alias("a").join(part.right.alias("b"), matches, part.how)
+        for part in (*_fine_parts(a, b, pad, how, skip_joined), *_coarse_parts(a, b, pad, how))
+    ]
+    columns = ["a.*"] if how == "semi" else ["struct(a.*) AS a", "struct(b.*) AS b"]
+    return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
 
 
 def cover(segments: DataFrame, width: str, pad: float, within: str | None = None) -> DataFrame:
@@ -204,12 +224,63 @@ def _trim(rows: DataFrame, side: SegmentSet) -> DataFrame:
     return rows.selectExpr("cell", *columns)
 
 
+def _fine_parts(
+    a: SegmentSet, b: SegmentSet, pad: float, how: str, skip_joined: bool
+) -> Iterator[_Part]:
+    """The pairs of the finest tier: those in crowded cells, if any, and all others."""
+    width = double(CELL_M)
+    sides = [_in_cells(side, side.rows.where(f"{side.tier} = 0"), width, pad) for side in (a, b)]
+    spark = a.rows.sparkSession
+    if (
+        (a.crowded and b.crowded)
+        or a.fullest_cell * b.fullest_cell > (TOLERATED_EXCESS * CELL_SEGMENTS.get(spark)) ** 2
+        or max(a.fullest_cell, b.fullest_cell) > HASHED_ROWS.get(spark)
+    ):
+        sides = [rows.withColumn("width", F.expr(width)) for rows in sides]
+        crowded = sized(_crowded_cells(*sides))
+        left, right = (materialize(lookup(rows, crowded, ["cell"], "semi")) for rows in sides)
+        if skip_joined and a.crowded:
+            left, right = _keep_guests_apart(*_mark_hubs(left, right))
+        yield _spread_out(left, right, a, b, pad, how)
+        sides = [lookup(rows, crowded, ["cell"], "anti") for rows in sides]
+    yield _plan_by_size(*map(_trim, sides, (a, b)), a, b, how)
+
+
+def _coarse_parts(a: SegmentSet, b: SegmentSet, pad: float, how: str) -> Iterator[_Part]:
+    """The pairs with a long segment, in the cells of the longer one's tier.
+
+    A few long segments are broadcast, so that their many guests need not be shuffled.
+    """
+    few = min(CELL_SEGMENTS.get(a.rows.sparkSession), CELL_M)
+    if a.tiers:
+        hosts, guests = _in_tiers(a, a.tiers, "=", pad), _in_tiers(b, a.tiers, "<=", pad)
+        if a.long_segments <= few:
+            yield _Part(F.broadcast(_trim(hosts, a)), _trim(guests, b), "inner")
+        else:
+            yield _spread_out(hosts, guests, a, b, pad, how)
+    if b.tiers:
+        guests, hosts = _in_tiers(a, b.tiers, "<", pad), _in_tiers(b, b.tiers, "=", pad)
+        if b.long_segments <= few:
+            yield _Part(_trim(guests, a), F.broadcast(_trim(hosts, b)), how)
+        else:
+            yield _spread_out(guests, hosts, a, b, pad, how)
+
+
+def _spread_out(
+    left: DataFrame, right: DataFrame, a: SegmentSet, b: SegmentSet, pad: float, how: str
+) -> _Part:
+    left, right = _salt(*_subdivide(left, right, pad), a, b)
+    return _Part(_trim(left, a), _trim(right, b).hint("merge"), how)
+
+
 def _plan_by_size(
     left: DataFrame, right: DataFrame, a: SegmentSet, b: SegmentSet, how: str
-) -> tuple[DataFrame, DataFrame]:
+) -> _Part:
     """Pick the join strategy from the census; Spark's own estimates ignore exploded rows."""
     spark = left.sparkSession
     limit = HASHED_ROWS.get(spark)
+    # Only an inner join can build its table from the left side.
+    how = "inner" if a.cell_rows <= b.cell_rows / LOPSIDED else how
     build_left = how == "inner" and a.cell_rows < b.cell_rows
     built, probing = (left, right) if build_left else (right, left)
     built_rows, probing_rows = (side.cell_rows for side in ((a, b) if build_left else (b, a)))
@@ -224,19 +295,15 @@ def _plan_by_size(
         strategy = "shuffle_hash" if wanted <= most else "merge"
         built = built.repartition(partitions, "cell", *a.keys).hint(strategy)
         probing = probing.repartition(partitions, "cell", *a.keys)
-    return (built, probing) if build_left else (probing, built)
+    return _Part(built, probing, how) if build_left else _Part(probing, built, how)
 
 
-def _in_tiers(side: SegmentSet, tiers: Sequence[int], pad: float) -> DataFrame:
-    """List each segment in the cells of its own tier and, as a guest, of all coarser ones."""
+def _in_tiers(side: SegmentSet, tiers: frozenset[int], relation: str, pad: float) -> DataFrame:
+    """List each segment in the cells of those tiers to which its own bears a relation."""
     visits = (
-        side.rows.selectExpr("*", f"explode(array({', '.join(map(str, tiers))})) AS tier")
-        .where(f"tier >= {_TIER}")
-        .selectExpr(
-            "*",
-            f"IF(tier = 0, NULL, tier > {_TIER}) AS is_guest",
-            f"pow({CELL_M}, tier + 1) AS width",
-        )
+        side.rows.selectExpr("*", f"explode(array({', '.join(map(str, sorted(tiers)))})) AS tier")
+        .where(f"{side.tier} {relation} tier")
+        .selectExpr("*", f"pow({CELL_M}, tier + 1) AS width")
     )
     return _in_cells(side, visits, "width", pad)
 
@@ -274,7 +341,7 @@ def _mark_hubs(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def _crowded_cells(left: DataFrame, right: DataFrame, *remedy: str) -> DataFrame:
-    """The cells with too many segments on either side, and the ``remedy`` columns for them."""
+    """The cells with too many pairs or too many segments, and the ``remedy`` columns for them."""
     share = f"least({_EXTENT} / width, 1D) AS share"
     sides = left.selectExpr("cell", "width", share, "true AS is_left").union(
         right.selectExpr("cell", "width", share, "false")
@@ -287,15 +354,16 @@ def _crowded_cells(left: DataFrame, right: DataFrame, *remedy: str) -> DataFrame
         F.expr("avg(share) AS share"),
         F.expr("min(width) AS width"),
     )
-    crowded = cells.where(f"greatest(left_rows, right_rows) > {limit}")
-    return materialize(crowded.selectExpr("cell", *remedy))
+    oversized = f"greatest(left_rows, right_rows) > {HASHED_ROWS.get(left.sparkSession)}"
+    crowded = cells.where(f"left_rows * right_rows > {limit**2} OR {oversized}")
+    return crowded.selectExpr("cell", *remedy)
 
 
 def _subdivide(left: DataFrame, right: DataFrame, pad: float) -> tuple[DataFrame, DataFrame]:
     """Cut crowded cells into squares of about the size of their padded segments."""
     ideal = f"1 / greatest(share + {double(2 * pad)} / width, {double(1 / MAX_SUBDIVISION)})"
     parts = f"shiftleft(1L, int(log2(greatest({ideal}, 1D)))) AS parts"
-    crowded = _crowded_cells(left, right, parts)
+    crowded = materialize(_crowded_cells(left, right, parts))
 
     def subdivided(rows: DataFrame) -> DataFrame:
         rows = lookup(rows, crowded, ["cell"], "left").fillna({"parts": 1})
@@ -311,7 +379,7 @@ def _salt(
     """Cut both sides of each crowded cell into blocks, and give every two blocks their own key."""
     limit = CELL_SEGMENTS.get(left.sparkSession)
     blocks = [f"ceil({side}_rows / {limit}) AS {side}_blocks" for side in ("left", "right")]
-    crowded = _crowded_cells(left, right, *blocks)
+    crowded = materialize(_crowded_cells(left, right, *blocks))
 
     def salted(rows: DataFrame, side: SegmentSet, own: str, other: str) -> DataFrame:
         rows = lookup(rows, crowded, ["cell"], "left").fillna(1, ["left_blocks", "right_blocks"])

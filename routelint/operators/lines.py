@@ -20,6 +20,8 @@ from routelint.sources.workspace import materialize
 # How many directions are told apart when overlaps are sought among crowded segments.
 HEADINGS = 256
 
+_DESCRIBED = ("objectid", "length_m", "stack")
+
 
 @dataclass(frozen=True)
 class LineSet:
@@ -106,8 +108,7 @@ def shared_stretches(
     """
     a_is_longer = lies_along(B, A, tolerance)
     aligned = f"({where}) AND ({a_is_longer} OR {lies_along(A, B, tolerance)})"
-    described = ("objectid", "length_m", "stack")
-    pair = [*described, *(f"other_{name}" for name in described)]
+    pair = [*_DESCRIBED, *(f"other_{name}" for name in _DESCRIBED)]
     sides = [lines.segments, others.segments]
     if all(side.crowded for side in sides):
         sides = [_keyed_by_heading(side, tolerance) for side in sides]
@@ -115,8 +116,8 @@ def shared_stretches(
     segment = ("vertex_no", *COORDINATES)
     pairs = pairs.selectExpr("*", f"{a_is_longer} AS is_longer").selectExpr(
         "is_longer",
-        *(f"a.{name}" for name in described),
-        *(f"b.{name} AS other_{name}" for name in described),
+        *(f"a.{name}" for name in _DESCRIBED),
+        *(f"b.{name} AS other_{name}" for name in _DESCRIBED),
         *(f"IF(is_longer, a.{name}, b.{name}) AS long_{name}" for name in segment),
         *(f"IF(is_longer, b.{name}, a.{name}) AS short_{name}" for name in segment),
     )
@@ -140,6 +141,22 @@ def shared_stretches(
     )
 
 
+def mutual_stretches(lines: LineSet, tolerance: float) -> DataFrame:
+    """The ``shared_stretches`` of every two lines of one set, measured once and then mirrored.
+
+    A line paired with itself stands for the pairs within its stack of copies.
+    """
+    ordered = "a.objectid < b.objectid OR a.objectid = b.objectid AND b.stack > 1"
+    own = [*_DESCRIBED, "shared_m"]
+    other = [f"other_{name}" for name in own]
+    pair, mirrored = (
+        f"struct({', '.join(f'{value} AS {name}' for value, name in zip(values, own + other))})"
+        for values in (own + other, other + own)
+    )
+    both = f"inline(IF(objectid = other_objectid, array({pair}), array({pair}, {mirrored})))"
+    return shared_stretches(lines, lines, tolerance, ordered).selectExpr(both, "x", "y")
+
+
 def _keyed_by_heading(drawn: SegmentSet, tolerance: float) -> SegmentSet:
     """List each segment under the headings of all lines that it could lie along.
 

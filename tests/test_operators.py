@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from routelint import tuning
 from routelint.operators.graph import connected_components, nearest_sources, walk_to_roots
 from routelint.operators.grid import SegmentSet, join_near
@@ -76,6 +78,26 @@ def test_segments_of_any_length_and_position_meet(spark):
     assert set(map(tuple, pairs.collect())) == {(1, 2), (3, 4)}
 
 
+@pytest.mark.parametrize(
+    ("oddities", "x2", "salted"), [(1, "7e4D", False), (1, "1e12D", False), (300, "-2000D", True)]
+)
+def test_long_segments_and_crowded_cells_leave_the_rest_on_the_plain_plan(
+    spark, oddities, x2, salted
+):
+    streets = spark.range(20_000).selectExpr(
+        "id", "id * 300D AS x1", "9D AS y1", "id * 300D + 20 AS x2", "9D AS y2"
+    )
+    odd = spark.range(-oddities, 0).selectExpr("id", "-2020D", "-900D", x2, "-900D")
+    with overridden(spark, {tuning.CELL_SEGMENTS.key: 32, "spark.sql.adaptive.enabled": "false"}):
+        network = SegmentSet.measure(streets.union(odd))
+        edits = SegmentSet.measure(network.rows.where("id < 5"))
+        near = join_near(network, edits, 10.0, how="semi").select("id")
+        plan = plan_of(near)
+        assert set(rows_of(near)) == {(number,) for number in range(-oddities, 5)}
+    assert "BroadcastHashJoin LeftSemi" in plan
+    assert ("SortMergeJoin" in plan) == ("hashpartitioning" in plan) == salted
+
+
 def test_long_chains_across_many_regions_become_components(spark):
     nodes = random.Random(2).sample(range(10**6), 3000)
     links = [(nodes[i], nodes[i + 1], i * 3000.0, 0.0) for i in range(2999) if i != 999]
