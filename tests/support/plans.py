@@ -1,11 +1,31 @@
 """Reading physical plans."""
 
-from contextlib import redirect_stdout
-from io import StringIO
+import re
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 
 def plan_of(rows):
     """The formatted physical plan; the final one, if the frame has been collected."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
+def assert_joins_on_keys(rows):
+    assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(rows))
+
+
+@contextmanager
+def inspected_writes():
+    """Make every Parquet write fail if its plan has a join without keys."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer, path):
+        assert_joins_on_keys(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield

@@ -3,14 +3,15 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from routelint import queries
 from routelint.config import DEFAULT_JOB
 from routelint.editing.selection import edited_routes
+from routelint.session import run_together
 from routelint.sources.tables import read_table
+from routelint.sources.workspace import materialize
 from tests.support.parallel import started_cases
-from tests.support.plans import plan_of
+from tests.support.plans import assert_joins_on_keys, inspected_writes, plan_of
 from tests.support.rows import write_tables
 
 QUERIES = queries.by_name()
@@ -49,28 +50,27 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "shape:array<struct<path_no:int,m:double>>" in plan
 
 
-def assert_joins_on_keys(rows):
-    assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(rows))
+def test_a_planted_cross_join_is_caught_in_every_thread(spark):
+    def write_cross_join():
+        with pytest.raises(AssertionError):
+            materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+    with inspected_writes():
+        assert len(list(run_together(spark, [write_cross_join] * 20))) == 20
 
 
 @pytest.fixture(scope="module")
 def rows_from_nothing(request, spark, tmp_path_factory):
     """Runs queries on empty tables, inspecting the plan of every table that they write."""
-    empty_dir, write = write_tables(tmp_path_factory.mktemp("empty")), DataFrameWriter.parquet
-
-    def inspect_and_write(writer, path):
-        assert_joins_on_keys(writer._df)
-        write(writer, path)
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
 
     def run(name):
         result = QUERIES[name](spark, empty_dir)
         assert_joins_on_keys(result)
         return result.collect()
 
-    with pytest.MonkeyPatch.context() as patched:
-        patched.setattr(DataFrameWriter, "parquet", inspect_and_write)
-        with started_cases(request, run) as results:
-            yield results
+    with inspected_writes(), started_cases(request, run) as results:
+        yield results
 
 
 @pytest.mark.parametrize("name", QUERIES)
