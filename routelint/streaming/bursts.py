@@ -53,7 +53,10 @@ def track_bursts(run: StreamRun, pause: timedelta = BURST_PAUSE) -> DataFrame:
             .select(*_BURST)
         )
         starts = earliest.union(reopened).groupBy(*_VERSION).agg(F.expr("min(since) AS since"))
-        affected = materialize(lookup(log.read(), starts, _VERSION).where("edited_date >= since"))
+        # As a constant, the earliest start reaches the scan, which then skips the older batches.
+        horizon = starts.agg(F.min("since").cast("string")).first()[0]
+        recent = log.read().where(F.col("edited_date") >= F.lit(horizon).cast("timestamp_ntz"))
+        affected = materialize(lookup(recent, starts, _VERSION).where("edited_date >= since"))
         changes = edit_bursts(affected, pause).join(reopened, _BURST, "full")
         bursts.upsert(changes, number, removed="edit_count IS NULL")
 

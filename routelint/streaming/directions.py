@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from routelint.checks.roadways import repeated_direction_groups
 from routelint.editing.versions import approved_edits, is_live_edit, latest_edits
 from routelint.functions.values import active
-from routelint.operators.joins import lookup
+from routelint.operators.joins import lookup, sized
 from routelint.sources.workspace import materialize
 from routelint.streaming.runner import StreamRun
 
@@ -28,21 +30,22 @@ def track_repeated_directions(run: StreamRun, as_of: datetime) -> DataFrame:
     edited = run.upsert_table("edited_routes", ["objectid"])
     groups = run.upsert_table("repeated_directions", _GROUP)
 
-    def members_after(number: int) -> DataFrame:
+    def members_after(number: int, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         latest = edited.read(through=number)
-        untouched = base.join(latest.select("objectid"), "objectid", "anti")
-        return untouched.union(latest.where("is_live").select(*_MEMBER))
+        untouched = choose(base).join(latest.select("objectid"), "objectid", "anti")
+        return untouched.union(choose(latest.where("is_live").select(*_MEMBER)))
 
     def update(batch: DataFrame, number: int) -> None:
         changed = edited.upsert(batch, number)
-        members = members_after(number)
         if number == 0:
-            groups.upsert(repeated_direction_groups(members), number)
+            everyone = members_after(number, lambda members: members)
+            groups.upsert(repeated_direction_groups(everyone), number)
             return
-        moves = members.union(members_after(number - 1)).join(changed, "objectid", "semi")
+        places = (edited.read(through).select(*_MEMBER) for through in (number - 1, number))
+        moves = reduce(DataFrame.union, places, base).join(sized(changed), "objectid", "semi")
         touched = materialize(moves.select(*_GROUP).distinct())
-        affected = lookup(members, touched, _GROUP, "semi", match_nulls=True)
-        offending = repeated_direction_groups(affected)
+        within_touched = partial(lookup, table=touched, keys=_GROUP, how="semi", match_nulls=True)
+        offending = repeated_direction_groups(members_after(number, within_touched))
         changes = lookup(touched, offending, _GROUP, "left", match_nulls=True)
         groups.upsert(changes, number, removed="route_count IS NULL")
 

@@ -25,7 +25,8 @@ class StreamRun:
 
     By default it takes in all files that have arrived and stops; started again with the same
     ``output_dir``, it goes on from there. With an ``interval`` such as '1 minute' it keeps going.
-    ``state_partitions`` is fixed by the first start, and defaults to one per core.
+    ``state_partitions`` is fixed by the first start. It defaults to the session's number of
+    shuffle partitions or, where that isn't set, to one per core.
     """
 
     spark: SparkSession
@@ -79,7 +80,8 @@ class StreamRun:
         settings = {} if conf.get(_PROVIDER_SETTING, None) else dict(_ROCKSDB)
         # An elastic cluster's cores say nothing yet, so there the session's own setting stands.
         is_elastic = conf.get("spark.dynamicAllocation.enabled", "false") == "true"
-        cores = None if is_elastic else self.spark.sparkContext.defaultParallelism
+        is_set = conf.get("spark.sql.shuffle.partitions", None) is not None
+        cores = None if is_elastic or is_set else self.spark.sparkContext.defaultParallelism
         if partitions := self.state_partitions or cores:
             settings["spark.sql.shuffle.partitions"] = partitions
         return settings
