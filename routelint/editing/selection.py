@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from routelint.config import EditJob
 from routelint.functions.accounts import editor_spellings
 from routelint.functions.values import timestamp
-from routelint.operators.joins import salted_join
+from routelint.operators.joins import lookup, salted_join
 
 
 def edited_routes(routes: DataFrame, job: EditJob) -> DataFrame:
@@ -34,5 +34,8 @@ def by_spelling(jobs: DataFrame) -> DataFrame:
 
 def edited_routes_per_job(routes: DataFrame, jobs: DataFrame) -> DataFrame:
     """Every job joined to its routes, by an equi-join on the spellings of its editor."""
-    paired = salted_join(routes, by_spelling(jobs), "edited_by")
+    jobs = by_spelling(jobs)
+    earliest = jobs.groupBy("edited_by").agg(F.expr("min(started_date) AS earliest_start"))
+    recent = lookup(routes, earliest, ["edited_by"]).where("edited_date >= earliest_start")
+    paired = salted_join(recent.drop("earliest_start"), jobs, "edited_by")
     return paired.where("edited_date >= started_date")

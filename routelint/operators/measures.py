@@ -36,7 +36,7 @@ def locate_measures(events: DataFrame, routes: DataFrame, how: str = "inner") ->
     Each route is indexed once, so an event costs two binary searches however long its route is.
     """
     routes = routes.selectExpr("route_id", "objectid AS route_objectid", "shape")
-    sizes = routes.selectExpr(f"max({VERTEX_COUNT}) AS most", f"sum({VERTEX_COUNT}) AS total")
+    sizes = routes.selectExpr(f"max({VERTEX_COUNT}) AS most", f"sum({VERTEX_COUNT} + 1) AS total")
     vertices = sizes.fillna(0).first()
     # Spark applies this limit before the shuffle too, so a frequent route_id does no harm.
     first_of_id = "row_number() OVER (PARTITION BY route_id ORDER BY route_objectid) AS rank"
