@@ -10,8 +10,9 @@ from contextlib import contextmanager
 from datetime import datetime
 
 from routelint import queries
-from routelint.config import AS_OF, EditJob
+from routelint.config import EditJob
 from routelint.errors import RoutelintError, SettingError
+from routelint.plans.catalogue import load_catalogue
 from routelint.plans.validation import STAGES, VERSION_CHOICES, Validation, validate
 from routelint.review.records import DUPLICATE_KEYS
 from routelint.session import build_session
@@ -48,9 +49,15 @@ def _validate(args: argparse.Namespace) -> None:
         catalogue=args.catalogue,
         check_events=args.check_events,
         version_choice=args.version_choice,
+        version_name=args.version_name,
         duplicate_scope=args.duplicate_scope,
+        strict=args.strict,
     )
-    result = validate(Tables(build_session(), args.input), validation, args.output, args.run_id)
+    tables = Tables(build_session(), args.input)
+    if "batch" in args.stages:
+        _require_catalogue(tables, args.catalogue)
+    log.info("judging the network as of %s", args.as_of.isoformat())
+    result = validate(tables, validation, args.output, args.run_id)
     for stage, count in result.counts.items():
         print(f"{stage}: {count.findings} findings, {count.appended} appended")
 
@@ -67,12 +74,20 @@ def _run(args: argparse.Namespace) -> None:
     except TypeError as error:
         raise SettingError(f"{args.query} {error}") from error
     spark = build_session()
+    if args.catalogue is not None:
+        _require_catalogue(Tables(spark, args.input), args.catalogue)
     result = query(spark, args.input, **options)
     if args.output:
         result = SnapshotTable(spark, f"{args.output}/result").replace(result)
     result.show()
 
 
+def _require_catalogue(tables: Tables, name: str) -> None:
+    """A mistyped name must not pass for a network without faults."""
+    if not load_catalogue(tables, name):
+        raise SettingError(f"check_rule has no catalogue {name}")
+
+
 def _chosen_options(args: argparse.Namespace) -> dict[str, object]:
     options = {"version_name": args.version_name, "catalogue": args.catalogue}
     if args.job:
@@ -103,8 +118,8 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
-        default=AS_OF,
-        help="time at which rows count as active (default: %(default)s)",
+        default=datetime.now(),
+        help="time at which rows count as active (default: now)",
     )
 
     parser = argparse.ArgumentParser(prog="routelint")
@@ -127,8 +142,10 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--catalogue", default="main", help="a catalog_name in check_rule")
     job.add_argument("--check-events", type=_flag, default=True, help="false skips event rules")
     job.add_argument("--version-choice", choices=VERSION_CHOICES, default="base")
+    job.add_argument("--version-name", help="validate this version instead of choosing one")
+    job.add_argument("--strict", action="store_true", help="stop at an unknown roadway type")
     job.add_argument("--duplicate-scope", choices=DUPLICATE_KEYS, default="session")
-    job.add_argument("--run-id", help="give a stopped run's id to reuse its finished stages")
+    job.add_argument("--run-id", help="a stopped run's id; with its --as-of, it is resumed")
     job.set_defaults(command=_validate)
 
     run = commands.add_parser("run", parents=[data], help="run one query and show its first rows")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,41 +21,75 @@ from routelint.sources.tables import Tables
 from routelint.sources.workspace import materialize
 
 
-def features_near(edited: DataFrame, tables: Tables, radius: float = EDIT_BUFFER_M) -> DataFrame:
-    """The edited routes, and all routes, centerlines and points within ``radius`` of them.
+class FeatureMap:
+    """The routes, centerlines and calibration points, ready to be searched by place."""
+
+    _FEATURE = ("table_no", "objectid")
+
+    def __init__(self, tables: Tables):
+        routes, centerlines, points = (
+            tables[name].selectExpr("*", f"{number} AS table_no")
+            for number, name in enumerate(FEATURE_TABLES)
+        )
+        self.segments = SegmentSet.measure(
+            segments(routes, *self._FEATURE)
+            .union(segments(centerlines, *self._FEATURE))
+            .union(point_segments(points, *self._FEATURE))
+        )
+
+    def near_edits(self, edited: DataFrame, radius: float = EDIT_BUFFER_M) -> DataFrame:
+        """The edited routes, and all features within ``radius`` of them.
+
+        Returns a written table of origin_table, objectid and ``is_edited``.
+        """
+        own = edited.selectExpr("'milepoint'", "objectid", "true")
+        found = self.near(edited, radius).withColumn("is_edited", F.lit(False)).union(own)
+        return materialize(
+            found.groupBy("origin_table", "objectid").agg(F.expr("bool_or(is_edited) AS is_edited"))
+        )
 
-    Returns a written table of origin_table, objectid and ``is_edited``.
+    def near(self, lines: DataFrame, radius: float) -> DataFrame:
+        """origin_table and objectid of the features within ``radius`` of lines, with repeats."""
+        drawn = SegmentSet.measure(materialize(segments(lines).distinct()))
+        return join_near(self.segments, drawn, radius, how="semi").selectExpr(
+            f"array{FEATURE_TABLES}[table_no] AS origin_table", "objectid"
+        )
+
+
+def cut_to_edits(tables: Tables, edited: DataFrame, reach: float) -> tuple[Tables, Tables]:
+    """The features around the edited routes, and all that those have to be compared with.
+
+    The latter are the lines within ``reach`` of any part of the former, and the routes that share
+    a route_id with them. Checks on these two cuts give what they would on the whole tables.
     """
-    routes, centerlines, points = (
-        tables[name].selectExpr("*", f"{number} AS table_no")
-        for number, name in enumerate(FEATURE_TABLES)
-    )
-    feature = ("table_no", "objectid")
-    everything = (
-        segments(routes, *feature)
-        .union(segments(centerlines, *feature))
-        .union(point_segments(points, *feature))
-    )
-    features, drawn = run_together(
-        tables.spark,
-        [
-            lambda: SegmentSet.measure(everything),
-            lambda: SegmentSet.measure(materialize(segments(edited).distinct())),
-        ],
-    )
-    return materialize(
-        join_near(features, drawn, radius, how="semi")
-        .selectExpr(*feature, "false AS is_edited")
-        .union(edited.selectExpr(str(FEATURE_TABLES.index("milepoint")), "objectid", "true"))
-        .groupBy(*feature)
-        .agg(F.expr("bool_or(is_edited) AS is_edited"))
-        .selectExpr(f"array{FEATURE_TABLES}[table_no] AS origin_table", "objectid", "is_edited")
+    features = FeatureMap(tables)
+
+    def ids_in(table: str, found: DataFrame) -> DataFrame:
+        return found.where(f"origin_table = '{table}'").select("objectid")
+
+    def cut(ids: dict[str, DataFrame]) -> Tables:
+        rows = (tables[name].join(own, "objectid", "semi") for name, own in ids.items())
+        written = run_together(tables.spark, [partial(materialize, part) for part in rows])
+        return tables.replacing(**dict(zip(ids, written, strict=True)))
+
+    near = features.near_edits(edited)
+    subjects = cut({table: ids_in(table, near) for table in FEATURE_TABLES})
+    routes, centerlines, points = (subjects[table] for table in FEATURE_TABLES)
+    route_ids = routes.select("route_id").union(points.select("route_id")).distinct()
+    namesakes = lookup(tables["milepoint"], sized(route_ids), ["route_id"], "semi")
+    around = materialize(
+        features.near(routes.unionByName(centerlines, True).select("shape"), reach)
+        .where("origin_table <> 'calibration_point'")
+        .union(namesakes.selectExpr("'milepoint'", "objectid"))
+        .union(near.drop("is_edited"))
+        .distinct()
     )
+    return subjects, cut({table: ids_in(table, around) for table in ("milepoint", "centerline")})
 
 
 def area_of_interest(edited: DataFrame, tables: Tables, radius: float = EDIT_BUFFER_M) -> DataFrame:
     """The features near the edited routes and the events of those routes, with their route_id."""
-    near = features_near(edited, tables, radius)
+    near = FeatureMap(tables).near_edits(edited, radius)
 
     def with_route_id(table: str) -> DataFrame:
         listed = near.where(f"origin_table = '{table}'")

@@ -32,7 +32,7 @@ def validate_all_jobs(tables: Tables, as_of: datetime, output_dir: str) -> DataF
         job_findings(jobs.where(_RESOLVED), tables["milepoint"], tables["milepoint_edit"], as_of)
     )
     review = ReviewTable(tables.spark, f"{output_dir}/review")
-    review.add_findings(findings, as_of, many_sessions=True)
+    review.add_findings(findings, as_of)
     return findings
 
 

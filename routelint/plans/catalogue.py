@@ -1,7 +1,8 @@
-"""Running a catalogue of built-in checks, over the network's extent or around some edits.
+"""Running a catalogue of checks, over the network's extent or around some edits.
 
 A catalogue is a set of check_rule rows, each pairing a rule with a table or event layer. Rules
-that can share their work form a family, and the families run side by side.
+that can share their work form a family, and the families run side by side. The checks that users
+define are one more family.
 """
 
 from __future__ import annotations
@@ -27,18 +28,23 @@ from routelint.checks.overlaps import (
     routes_without_centerline,
 )
 from routelint.checks.topology import Network, dangles, orphan_routes
-from routelint.editing.areas import features_near
+from routelint.config import DANGLE_M
+from routelint.editing.areas import cut_to_edits
 from routelint.functions.shapes import FINITE_VERTICES
 from routelint.functions.values import active, double, finite
 from routelint.operators.joins import lookup, sized
+from routelint.plans import custom
 from routelint.session import run_together
 from routelint.sources.schemas import FEATURE_TABLES
-from routelint.sources.small import collect_few, empty_table, literal_table
+from routelint.sources.small import empty_table, literal_table
 from routelint.sources.tables import Tables
 from routelint.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# No rule looks farther from a feature than this.
+_LONGEST_REACH_M = DANGLE_M + 1
+
 _FLAG_SCHEMA = "rule_id STRING, origin_table STRING, orig_objectid BIGINT, route_id STRING"
 _CHECK_SCHEMA = "rule_id STRING, origin_table STRING, check_title STRING, severity INT"
 
@@ -46,7 +52,7 @@ _CHECK_SCHEMA = "rule_id STRING, origin_table STRING, check_title STRING, severi
 def load_catalogue(tables: Tables, name: str) -> list[Row]:
     """The checks of one catalogue, by rising check_id."""
     rules = tables["check_rule"]
-    checks = collect_few(rules.where(rules.catalog_name == name), f"checks in catalogue {name}")
+    checks = rules.where(rules.catalog_name == name).collect()
     if not checks:
         log.warning("catalogue %s has no checks", name)
     return sorted(checks, key=lambda check: check.check_id)
@@ -68,20 +74,13 @@ def check_near_edits(
     tables: Tables, checks: Sequence[Row], as_of: datetime, edited: DataFrame
 ) -> DataFrame:
     """Run checks on the features around the edited routes, and on the events of those routes."""
-    near = features_near(edited, tables)
-
-    def listed(table: str) -> DataFrame:
-        own = near.where(f"origin_table = '{table}'").select("objectid")
-        return materialize(tables[table].join(own, "objectid", "semi"))
-
-    rows = run_together(tables.spark, [partial(listed, table) for table in FEATURE_TABLES])
-    subjects = tables.replacing(**dict(zip(FEATURE_TABLES, rows, strict=True)))
-    return _findings(_Scope(subjects, tables, as_of), checks)
+    subjects, surroundings = cut_to_edits(tables, edited, _LONGEST_REACH_M)
+    return _findings(_Scope(subjects, surroundings, as_of), checks)
 
 
 @dataclass(frozen=True)
 class _Scope:
-    """The features to check, and the whole network that they are compared with."""
+    """The features to check, and all of the network that they are compared with."""
 
     subjects: Tables
     network: Tables
@@ -106,8 +105,12 @@ def _findings(scope: _Scope, checks: Sequence[Row]) -> DataFrame:
     """One row per check and flagged feature. Of repeated pairings the first counts."""
     spark = scope.network.spark
     pairings = {(check.rule_id, check.origin_table): check for check in reversed(checks)}
+    built_in = {key for key, check in pairings.items() if not custom.is_user_defined(check)}
+    families = list(_families(scope, built_in))
+    if user_defined := list(filter(custom.is_user_defined, checks)):
+        families.append(partial(_user_rules, scope, user_defined))
     flags = empty_table(spark, _FLAG_SCHEMA)
-    for found in run_together(spark, _families(scope, set(pairings))):
+    for found in run_together(spark, families):
         flags = flags.unionByName(found, allowMissingColumns=True)
     described = literal_table(spark, map(Row.asDict, pairings.values()), _CHECK_SCHEMA)
     return flags.join(F.broadcast(described), ["rule_id", "origin_table"])
@@ -151,6 +154,12 @@ def _events(scope: _Scope, layers: Sequence[str]) -> DataFrame:
     return event_findings(*tables, scope.as_of, layers)
 
 
+def _user_rules(scope: _Scope, checks: Sequence[Row]) -> DataFrame:
+    [events] = scope.sharing_route_id(scope.subjects["milepoint"], "route_event")
+    findings, _ = custom.evaluate(scope.subjects.replacing(route_event=events), checks)
+    return findings.drop("check_id", "check_title", "severity").distinct()
+
+
 def _one_by_one(table: str, scope: _Scope, rule_ids: Sequence[str]) -> DataFrame:
     return flagged_features(scope.subjects[table], table, rule_ids, scope.as_of)
 

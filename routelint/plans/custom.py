@@ -1,17 +1,22 @@
 """Running checks that users define in the catalogue: SQL predicates and shape limits.
 
-All checks on one table share one scan. A check that cannot be used is reported with the reason,
-in the log and in ``<output_dir>/unusable_checks``, and doesn't stop the others.
+Checks on one table share their scans. A value that a predicate cannot convert, or a division by
+zero, only makes that row unknown. A check that cannot be used at all is reported with the reason,
+and doesn't stop the others.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from functools import partial, reduce
+from itertools import batched, chain
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -23,7 +28,7 @@ from routelint.functions.shapes import VERTEX_COUNT
 from routelint.functions.values import double
 from routelint.operators.segments import vertex_windows
 from routelint.review.records import NO_SESSION, ReviewTable
-from routelint.session import overridden
+from routelint.session import moved_to, run_together, sibling_session
 from routelint.sources.outputs import SnapshotTable
 from routelint.sources.schemas import FEATURE_TABLES
 from routelint.sources.small import empty_table, literal_table
@@ -39,44 +44,154 @@ SHAPE_LIMITS = {
 }
 VERTEX_LIMITS = {"min_spacing": is_duplicate_vertex, "min_angle": is_cutback}
 
-# Clauses are standard SQL whatever the session's settings, and their time literals have no zone.
+# Whatever the session's settings: bad values become null, and time literals have no zone.
 _CLAUSE_DIALECT = {
-    "spark.sql.ansi.enabled": "true",
-    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.legacy.sizeOfNull": "false",
+    "spark.sql.legacy.timeParserPolicy": "CORRECTED",
     "spark.sql.caseSensitive": "false",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.variable.substitute": "false",
 }
 
-# The SQLSTATE class of faults in values, such as a failed cast or a division by zero.
-_DATA_EXCEPTION = "22"
+# More predicates in one scan would make its generated code too large.
+CHECKS_PER_SCAN = 200
+
+_BUILT_IN_RULE = re.compile("[BV][1-9]|T[1-8]|E[1-4]")
+_TEXT_OR_QUOTED_NAME = re.compile(r"""'(?:[^'\\]|\\.)*'|--.*|"([^"`]*)["]""")
+
+# What shows, anywhere among an error's causes, that an expression is at fault and not the cluster
+# or a file: the SQLSTATE classes of bad values, bad syntax and raised errors, or their Java kin.
+_EXPRESSION_FAULT = re.compile(
+    r"SQLSTATE: (22|42|0A|P0)|(IllegalArgument|PatternSyntax|NumberFormat|DateTime\w*|Arithmetic"
+    r"|Format\w+)Exception"
+)
+_OUTSIDE_FAULT = re.compile("IOException|FileNotFoundException|FAILED_READ_FILE|FetchFailed")
 
 _CHECK_SCHEMA = """
     check_id BIGINT, rule_id STRING, origin_table STRING, check_title STRING, severity INT"""
+_FLAG_SCHEMA = """
+    check_id BIGINT, objectid BIGINT, route_id STRING, from_measure DOUBLE, to_measure DOUBLE"""
 
 
 class UnusableCheck(RoutelintError):
     """A check cannot be run; the message says why."""
 
 
-def sql_predicate(check: Row, tables: Tables) -> Column:
-    """The check's where_clause, once Spark has accepted it as a predicate on the check's table."""
+def is_user_defined(check: Row) -> bool:
+    """True of a check that brings its own clause or limit instead of naming a built-in rule."""
+    is_defined = check.where_clause is not None or check.check_kind in SHAPE_LIMITS | VERTEX_LIMITS
+    return is_defined and not _BUILT_IN_RULE.fullmatch(check.rule_id)
+
+
+def evaluate(tables: Tables, checks: Sequence[Row]) -> tuple[DataFrame, dict[Row, str]]:
+    """One row per check and flagged feature, and why each unusable check is so."""
+    spark, reasons, scans = tables.spark, {}, defaultdict(list)
+    lenient = sibling_session(spark, _CLAUSE_DIALECT)
+    for check in checks:
+        table = check.origin_table if check.origin_table in FEATURE_TABLES else "route_event"
+        scans[table, check.check_kind in VERTEX_LIMITS].append(check)
+
+    def scan(table: str, per_vertex: bool) -> list[DataFrame]:
+        rows = moved_to(lenient, tables[table])
+        if per_vertex and "shape" in rows.columns:
+            rows = vertex_windows(rows, *_identifying(rows))
+        flags, trial = [], rows.limit(1)
+        for group in batched(scans[table, per_vertex], CHECKS_PER_SCAN):
+            # Most faults show on any one row, where looking for their check is cheap.
+            list(_isolating_faults(lambda some: _flag(trial, some).collect(), group, reasons))
+            usable = [check for check in group if check not in reasons]
+            flags += _isolating_faults(
+                lambda some: materialize(_flag(rows, some), spark), usable, reasons
+            )
+        return flags
+
+    found = chain.from_iterable(run_together(spark, [partial(scan, *key) for key in scans]))
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    flags = reduce(union, found, empty_table(spark, _FLAG_SCHEMA))
+    for check, reason in reasons.items():
+        log.warning("check %d (%s) is unusable: %s", check.check_id, check.rule_id, reason)
+    described = literal_table(spark, map(Row.asDict, checks), _CHECK_SCHEMA)
+    return flags.withColumnRenamed("objectid", "orig_objectid").join(described, "check_id"), reasons
+
+
+def run_custom_checks(
+    tables: Tables, checks: Sequence[Row], as_of: datetime, output_dir: str
+) -> DataFrame:
+    """Evaluate checks on whole tables, and write ``review`` and ``unusable_checks``."""
+    findings, reasons = evaluate(tables, checks)
+    _report(tables, reasons, output_dir)
+    review = ReviewTable(tables.spark, f"{output_dir}/review")
+    review.add_findings(_once_per_rule(findings), as_of, sessionid=NO_SESSION)
+    return findings
+
+
+def _isolating_faults[T](
+    run: Callable[[Sequence[Row]], T], checks: Sequence[Row], reasons: dict[Row, str]
+) -> Iterator[T]:
+    """Run checks together; if one is at fault, run their halves until it stands alone."""
+    if not checks:
+        return
+    try:
+        result = run(checks)
+    except (UnusableCheck, PySparkException, Py4JJavaError) as error:
+        if not (reason := _fault_of(error)):
+            raise
+        if len(checks) == 1:
+            reasons[checks[0]] = reason
+            return
+        for half in (checks[: len(checks) // 2], checks[len(checks) // 2 :]):
+            yield from _isolating_faults(run, half, reasons)
+    else:
+        yield result
+
+
+def _fault_of(error: Exception) -> str | None:
+    """What is wrong with a check, if an error is a check's fault."""
+    if isinstance(error, UnusableCheck):
+        return str(error)
+    story = f"{type(error).__name__}: {str(error).strip()}"
+    if _OUTSIDE_FAULT.search(story):
+        return None
+    return next((line for line in story.splitlines() if _EXPRESSION_FAULT.search(line)), None)
+
+
+def _flag(rows: DataFrame, checks: Sequence[Row]) -> DataFrame:
+    outcomes = [F.when(_predicate(check, rows), check.check_id) for check in checks]
+    hits = rows.select(F.explode(F.array(*outcomes)).alias("check_id"), *_identifying(rows))
+    hits = hits.where("check_id IS NOT NULL")
+    return hits.distinct() if "vertex_no" in rows.columns else hits
+
+
+def _identifying(rows: DataFrame) -> list[str]:
+    wanted = ("objectid", "route_id", "from_measure", "to_measure")
+    return [column for column in wanted if column in rows.columns]
+
+
+def _predicate(check: Row, rows: DataFrame) -> Column:
+    return _sql_predicate(check, rows) if check.check_kind == "sql" else _shape_predicate(check)
+
+
+def _sql_predicate(check: Row, rows: DataFrame) -> Column:
+    """The check's where_clause, once Spark has accepted it as a predicate on the rows."""
     if check.where_clause is None:
         raise UnusableCheck("it has no where_clause")
-    features = tables[_table_of(check)]
+    # Standard SQL puts names in double quotes, which Spark would take for text.
+    clause = _TEXT_OR_QUOTED_NAME.sub(
+        lambda found: f"`{found[1]}`" if found[1] else found[0], check.where_clause
+    )
     try:
         # Bare, a stray last word would pass as an alias; in brackets, so would unbalanced ones.
-        for clause in (check.where_clause, f"({check.where_clause}\n)"):
-            features.where(clause)
+        for spelling in (clause, f"({clause}\n)"):
+            rows.where(spelling)
     except PySparkException as error:
-        raise UnusableCheck(_first_line(error)) from error
-    predicate = F.expr(check.where_clause)
+        raise UnusableCheck(str(error).strip().splitlines()[0]) from error
     if check.origin_table in FEATURE_TABLES:
-        return predicate
-    return F.when(F.col("layer") == check.origin_table, predicate)
+        return F.expr(clause)
+    return F.when(F.col("layer") == check.origin_table, F.expr(clause))
 
 
-def shape_predicate(check: Row, _: Tables) -> Column:
+def _shape_predicate(check: Row) -> Column:
     """The predicate for the check's kind and threshold."""
     limits = SHAPE_LIMITS | VERTEX_LIMITS
     if check.check_kind not in limits:
@@ -88,80 +203,7 @@ def shape_predicate(check: Row, _: Tables) -> Column:
     return F.expr(limits[check.check_kind](check.threshold))
 
 
-def run_custom_checks(
-    tables: Tables,
-    checks: Sequence[Row],
-    predicate_of: Callable[[Row, Tables], Column],
-    as_of: datetime,
-    output_dir: str,
-) -> DataFrame:
-    """Return one row per check and flagged feature, and record them in ``<output_dir>/review``."""
-    spark = tables.spark
-    predicates, reasons = {}, {}
-    with overridden(spark, _CLAUSE_DIALECT):
-        for check in checks:
-            try:
-                predicates[check] = predicate_of(check, tables)
-            except UnusableCheck as error:
-                reasons[check] = str(error)
-        try:
-            flags = _flag(tables, predicates)
-        except UnusableCheck:
-            reasons.update(_failures(tables, predicates))
-            flags = _flag(tables, {c: test for c, test in predicates.items() if c not in reasons})
-    _report(tables, reasons, output_dir)
-    described = literal_table(spark, map(Row.asDict, checks), _CHECK_SCHEMA)
-    findings = flags.join(F.broadcast(described), "check_id")
-    ReviewTable(spark, f"{output_dir}/review").add_findings(_once_per_rule(findings), as_of)
-    return findings
-
-
-def _table_of(check: Row) -> str:
-    return check.origin_table if check.origin_table in FEATURE_TABLES else "route_event"
-
-
-def _first_line(error: Exception) -> str:
-    return str(error).strip().splitlines()[0]
-
-
-def _flag(tables: Tables, predicates: dict[Row, Column]) -> DataFrame:
-    """Evaluate the predicates; raise ``UnusableCheck`` if one fails on some value."""
-    scans = defaultdict(list)
-    for check, predicate in predicates.items():
-        outcome = F.when(predicate, check.check_id)
-        scans[_table_of(check), check.check_kind in VERTEX_LIMITS].append(outcome)
-    flags = empty_table(tables.spark, "check_id BIGINT, orig_objectid BIGINT, route_id STRING")
-    for (table, per_vertex), outcomes in scans.items():
-        rows = tables[table]
-        if "route_id" not in rows.columns:
-            rows = rows.selectExpr("*", "string(NULL) AS route_id")
-        if per_vertex:
-            rows = vertex_windows(rows, "objectid", "route_id")
-        hits = rows.select(F.explode(F.array(*outcomes)).alias("check_id"), "objectid", "route_id")
-        hits = hits.where("check_id IS NOT NULL")
-        flags = flags.union(hits.distinct() if per_vertex else hits)
-    try:
-        return materialize(flags)
-    except PySparkException as error:
-        if not (error.getSqlState() or "").startswith(_DATA_EXCEPTION):
-            raise
-        raise UnusableCheck(_first_line(error)) from error
-
-
-def _failures(tables: Tables, predicates: dict[Row, Column]) -> dict[Row, str]:
-    """Run the checks one at a time, to find those that broke the shared scan."""
-    reasons = {}
-    for check, predicate in predicates.items():
-        try:
-            _flag(tables, {check: predicate})
-        except UnusableCheck as error:
-            reasons[check] = str(error)
-    return reasons
-
-
 def _report(tables: Tables, reasons: dict[Row, str], output_dir: str) -> None:
-    for check, reason in reasons.items():
-        log.warning("check %d (%s) is unusable: %s", check.check_id, check.rule_id, reason)
     rows = ({**check.asDict(), "reason": reason} for check, reason in reasons.items())
     report = literal_table(tables.spark, rows, f"{_CHECK_SCHEMA}, reason STRING")
     SnapshotTable(tables.spark, f"{output_dir}/unusable_checks").replace(report)

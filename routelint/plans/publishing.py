@@ -12,10 +12,9 @@ from routelint.checks import roadways
 from routelint.checks.attributes import attribute_violations
 from routelint.editing.versions import IS_DELETE, apply_edits, approved_edits, latest_edits
 from routelint.functions.values import active
-from routelint.session import run_together
-from routelint.sources.outputs import SnapshotTable
+from routelint.sources.outputs import AppendTable, SnapshotTable, replace_together
 from routelint.sources.tables import Tables
-from routelint.sources.workspace import materialize
+from routelint.sources.workspace import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +22,13 @@ log = logging.getLogger(__name__)
 def post_edits(tables: Tables, output_dir: str) -> DataFrame:
     """Merge the approved versions' edits into the copy of the routes in ``<output_dir>/milepoint``.
 
-    The copy starts as the base table and remembers the last edit of each row, so that posting the
-    same edits again writes nothing.
+    The copy starts as the base table and remembers the last edit of each row, and
+    ``<output_dir>/deletions`` that of each deleted one. So posting the same edits again writes
+    nothing, and an edit that arrives late never undoes a later one.
     """
     copy = SnapshotTable(tables.spark, f"{output_dir}/milepoint")
     edits = latest_edits(approved_edits(tables["milepoint_edit"], tables["db_version"]), "objectid")
+    edits = _with_deletions(edits, AppendTable(tables.spark, f"{output_dir}/deletions"))
     if not copy.exists():
         return copy.replace(apply_edits(tables["milepoint"], edits))
     routes = copy.read()
@@ -43,10 +44,28 @@ def post_edits(tables: Tables, output_dir: str) -> DataFrame:
     return copy.replace(apply_edits(routes, pending))
 
 
+def _with_deletions(edits: DataFrame, deletions: AppendTable) -> DataFrame:
+    """The deciding edits, with earlier deletions taking part; new deletions are put on record.
+
+    They are recorded before the copy is replaced, so that a run after a stop still applies them.
+    """
+    edits = edits.withColumn("is_recorded", F.lit(False))
+    if deletions.exists():
+        recorded = deletions.read().withColumn("is_recorded", F.lit(True))
+        unrecorded = edits.join(recorded, ["objectid", "edit_id"], "anti")
+        edits = latest_edits(unrecorded.unionByName(recorded, allowMissingColumns=True), "objectid")
+    is_new_deletion = f"{IS_DELETE} AND NOT is_recorded"
+    edits, new_deletions = materialize_counted(edits, is_new_deletion)
+    if new_deletions:
+        deletions.append(edits.where(is_new_deletion).select("objectid", "edit_id", "edit_op"))
+    return edits.drop("is_recorded")
+
+
 def publish_routes(routes: DataFrame, as_of: datetime, output_dir: str) -> DataFrame:
-    """Split the active routes into ``<output_dir>/published`` and ``<output_dir>/quarantine``.
+    """Split the active routes into ``published`` and ``quarantine`` in ``<output_dir>/current``.
 
-    Returns both, with each route's ``destination`` and the ``rule_ids`` that it breaks.
+    Both are replaced at once. Returns their routes, each with its ``destination`` and the
+    ``rule_ids`` that it breaks.
     """
     spark = routes.sparkSession
     routes = routes.where(active(as_of))
@@ -60,13 +79,7 @@ def publish_routes(routes: DataFrame, as_of: datetime, output_dir: str) -> DataF
         .agg(F.expr("array_join(sort_array(collect_list(rule_id)), ',') AS rule_ids"))
     )
     clean, faulty = routes.join(broken, "objectid", "anti"), routes.join(broken, "objectid")
-    published, quarantined = run_together(
-        spark,
-        [
-            lambda: SnapshotTable(spark, f"{output_dir}/published").replace(clean),
-            lambda: SnapshotTable(spark, f"{output_dir}/quarantine").replace(faulty),
-        ],
-    )
+    published, quarantined = replace_together(spark, output_dir, published=clean, quarantine=faulty)
     return published.selectExpr("*", "'' AS rule_ids", "'published' AS destination").union(
         quarantined.selectExpr("*", "'quarantine'")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from routelint.checks.attributes import attribute_violations
 from routelint.checks.features import flagged_features
 from routelint.review import upkeep
-from routelint.review.records import ReviewTable
+from routelint.review.records import NO_SESSION, ReviewTable
 from routelint.review.shapes import with_shapes
 from routelint.sources.outputs import SnapshotTable
 from routelint.sources.tables import Tables
@@ -47,5 +47,5 @@ def share_exceptions(tables: Tables, as_of: datetime, output_dir: str) -> DataFr
     review = ReviewTable(tables.spark, f"{output_dir}/review", history=records)
     review.add_records(records.where("review_status = 'exception'"))
     presented = upkeep.as_base_findings(findings.where("presented"))
-    review.add_findings(with_shapes(presented, tables, as_of), as_of, scope="store")
+    review.add_findings(with_shapes(presented, tables, as_of), as_of, "store", NO_SESSION)
     return findings

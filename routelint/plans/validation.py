@@ -35,16 +35,22 @@ from routelint.config import AS_OF, DEFAULT_JOB, EditJob
 from routelint.editing.resolve import with_session, with_version
 from routelint.editing.selection import edited_routes
 from routelint.editing.versions import version_routes
-from routelint.errors import SettingError, UnresolvedJobError
+from routelint.errors import InputError, SettingError, UnresolvedJobError
 from routelint.functions.values import active
 from routelint.plans.catalogue import check_full_extent, check_near_edits, load_catalogue
 from routelint.review.records import DUPLICATE_KEYS, ReviewTable, mark_new
 from routelint.review.shapes import with_shapes
 from routelint.session import run_together
+from routelint.sources.files import Folder, ScratchFolder
 from routelint.sources.outputs import SnapshotTable
 from routelint.sources.small import empty_table, literal_table
 from routelint.sources.tables import Tables
-from routelint.sources.workspace import materialize_counted, shared_folder, short_lived_tables
+from routelint.sources.workspace import (
+    materialize,
+    materialize_counted,
+    shared_folder,
+    short_lived_tables,
+)
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +73,11 @@ _TITLES = {
 
 @dataclass(frozen=True)
 class Validation:
-    """What to validate, and how."""
+    """What to validate, and how.
+
+    A ``version_name`` takes the place of ``version_choice``. With ``strict``, a selected route of
+    unknown roadway type ends the run with ``InputError`` instead of being reported as A0.
+    """
 
     job: EditJob = DEFAULT_JOB
     as_of: datetime = AS_OF
@@ -76,7 +86,9 @@ class Validation:
     catalogue: str = "main"
     check_events: bool = True
     version_choice: str = "base"
+    version_name: str | None = None
     duplicate_scope: str = "session"
+    strict: bool = False
 
     def __post_init__(self) -> None:
         choices = [
@@ -118,8 +130,8 @@ def validate(
 ) -> ValidationResult:
     """Run a validation and append its new findings, with shapes, to ``<output_dir>/review``.
 
-    Repeating it appends nothing. Repeating it under the same ``run_id`` also reuses the stages
-    that had been computed. Without a version or session it raises ``UnresolvedJobError``.
+    Repeating it appends nothing. Repeating a stopped run under its ``run_id`` also reuses the
+    stages that had been computed. Without a version or session it raises ``UnresolvedJobError``.
     """
     log.debug("reading %s for %s", tables.data_dir, validation)
     target = resolve_job(tables, validation)
@@ -127,12 +139,19 @@ def validate(
     log.info("run %s validates %s into %s", run_id, target.version_name, target.session_name)
     # Computed stages are kept in the shared folder, for runs with this id and these parameters.
     run_key = sha256(repr((run_id, tables.data_dir, validation, target)).encode()).hexdigest()
+    parent, name = f"{shared_folder(tables.spark)}/routelint", f"run-{run_key}"
+    is_resumed = Folder(tables.spark, parent).has(name)
+    own_folder = None if is_resumed else ScratchFolder(tables.spark, parent, name)
     with short_lived_tables(tables.spark):
-        return _run_stages(tables, validation, target, output_dir, run_key)
+        findings, counts = _run_stages(tables, validation, target, output_dir, f"{parent}/{name}")
+    if own_folder:
+        findings = materialize(findings)
+        own_folder.remove()
+    return ValidationResult(findings, counts)
 
 
 def _run_stages(
-    tables: Tables, validation: Validation, target: Target, output_dir: str, run_key: str
+    tables: Tables, validation: Validation, target: Target, output_dir: str, run_dir: str
 ) -> ValidationResult:
     spark = tables.spark
     if target.version_kind == "edit":
@@ -143,7 +162,7 @@ def _run_stages(
     history = tables["review_record"]
 
     def compute(stage: str) -> DataFrame:
-        saved = SnapshotTable(spark, f"{shared_folder(spark)}/routelint/run-{run_key}/{stage}")
+        saved = SnapshotTable(spark, f"{run_dir}/{stage}")
         if saved.exists():
             log.info("stage %s: reusing the findings of an earlier attempt", stage)
             return saved.read()
@@ -155,7 +174,7 @@ def _run_stages(
     result, counts = empty_table(spark, RESULT_SCHEMA), {}
     with closing(run_together(spark, [partial(compute, stage) for stage in stages])) as computed:
         for stage, findings in zip(stages, computed, strict=True):
-            counts[stage] = _record(findings, review, tables, validation)
+            counts[stage] = _record(findings, review, tables, validation, target.sessionid)
             log.info("stage %s: %d findings, %d appended", stage, *counts[stage])
             result = result.union(findings.selectExpr(f"'{stage}'", *result.columns[1:]))
     return ValidationResult(result, counts)
@@ -163,7 +182,8 @@ def _run_stages(
 
 def resolve_job(tables: Tables, validation: Validation) -> Target:
     """Find the job's version and session, or raise ``UnresolvedJobError``."""
-    job, kinds = validation.job, VERSION_CHOICES[validation.version_choice]
+    job, named = validation.job, validation.version_name
+    kinds = VERSION_CHOICES[validation.version_choice if named is None else "base"]
     wanted = literal_table(
         tables.spark,
         [{"job_id": job.job_id, "owned_by": job.owner, "version_choice": kinds[0]}],
@@ -177,7 +197,12 @@ def resolve_job(tables: Tables, validation: Validation) -> Target:
             lambda: with_session(wanted, tables["reviewer_session"].where(is_own)).first(),
         ],
     )
-    if version.version_kind not in kinds:
+    version_name, kind = version.version_name, version.version_kind
+    if named is not None:
+        if tables["db_version"].where(F.col("version_name") == named).isEmpty():
+            raise UnresolvedJobError(f"there is no version {named}")
+        version_name, kind = named, kind if named == version_name else "edit"
+    elif kind not in kinds:
         similar = tables["db_version"].where(F.col("version_name").endswith(job.job_id))
         raise UnresolvedJobError(
             f"{job.owner} has no {' or '.join(kinds)} version for job {job.job_id};"
@@ -185,9 +210,7 @@ def resolve_job(tables: Tables, validation: Validation) -> Target:
         )
     if session.sessionid is None:
         raise UnresolvedJobError(f"{job.owner} has no review session for job {job.job_id}")
-    return Target(
-        version.version_name, version.version_kind, session.sessionid, session.session_name
-    )
+    return Target(version_name, kind, session.sessionid, session.session_name)
 
 
 def stage_findings(tables: Tables, validation: Validation, stage: str) -> DataFrame:
@@ -198,6 +221,8 @@ def stage_findings(tables: Tables, validation: Validation, stage: str) -> DataFr
         return _titled(roadways.consistency_violations(routes))
     if stage == "attributes":
         own = attribute_violations(selected, validation.as_of)
+        if validation.strict and (unknown := own.where("rule_id = 'A0'").first()):
+            raise InputError(f"route {unknown.objectid} has an unknown roadway type")
         return _titled(own, roadways.county_order_violations(selected, routes))
     checks = load_catalogue(tables, validation.catalogue)
     if not validation.check_events:
@@ -246,10 +271,11 @@ def _in_session(findings: DataFrame, target: Target, history: DataFrame, scope:
 
 
 def _record(
-    findings: DataFrame, review: ReviewTable, tables: Tables, validation: Validation
+    findings: DataFrame, review: ReviewTable, tables: Tables, validation: Validation, sessionid: int
 ) -> StageCount:
     total, unknown = findings.selectExpr("count(*)", "count_if(is_new)").first()
     if not unknown:
         return StageCount(total, 0)
     new = with_shapes(findings.where("is_new"), tables, validation.as_of)
-    return StageCount(total, review.add_findings(new, validation.as_of, validation.duplicate_scope))
+    appended = review.add_findings(new, validation.as_of, validation.duplicate_scope, sessionid)
+    return StageCount(total, appended)

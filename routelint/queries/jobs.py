@@ -119,7 +119,7 @@ def custom_sql_checks_job(
     """Run a catalogue's user-written SQL predicates on all rows of their tables or layers."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "custom-sql")
     checks = [check for check in load_catalogue(tables, catalogue) if check.check_kind == "sql"]
-    return custom.run_custom_checks(tables, checks, custom.sql_predicate, as_of, folder).select(
+    return custom.run_custom_checks(tables, checks, as_of, folder).select(
         "check_id", "rule_id", "origin_table", "orig_objectid", "route_id", "severity"
     )
 
@@ -135,7 +135,7 @@ def custom_geometry_checks_job(
     """Run a catalogue's user-set limits on vertices, length, spacing and angles of all lines."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "custom-geometry")
     checks = [check for check in load_catalogue(tables, catalogue) if check.check_kind != "sql"]
-    return custom.run_custom_checks(tables, checks, custom.shape_predicate, as_of, folder).select(
+    return custom.run_custom_checks(tables, checks, as_of, folder).select(
         "check_id", "rule_id", "origin_table", "orig_objectid", "severity"
     )
 

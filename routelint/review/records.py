@@ -36,8 +36,12 @@ def mark_new(findings: DataFrame, records: DataFrame, scope: str = "session") ->
     return lookup(findings, known, keys, "left", match_nulls=True).fillna({"is_new": True})
 
 
-def open_records(findings: DataFrame, existing: DataFrame, created_at: datetime) -> DataFrame:
-    """Turn distinct findings into open records, with ids above those of the existing records.
+def last_record_id(records: DataFrame) -> int:
+    return records.selectExpr("coalesce(max(record_id), 0)").first()[0]
+
+
+def open_records(findings: DataFrame, last_id: int, created_at: datetime) -> DataFrame:
+    """Turn distinct findings into open records, with ids above ``last_id``.
 
     The ids depend only on the findings, so a repeated task or run gives the same ones.
     """
@@ -46,9 +50,8 @@ def open_records(findings: DataFrame, existing: DataFrame, created_at: datetime)
     return (
         findings.selectExpr("*", f"pmod(xxhash64({keys}), {_ID_SERIES}) AS series")
         .selectExpr("*", f"({position} - 1L) * {_ID_SERIES} + series + 1 AS serial")
-        .withColumn("last_id", existing.selectExpr("coalesce(max(record_id), 0)").scalar())
         .selectExpr(
-            "last_id + serial AS record_id",
+            f"{last_id}L + serial AS record_id",
             *findings.columns,
             "'open' AS review_status",
             f"{timestamp(created_at)} AS created_at",
@@ -68,6 +71,7 @@ class ReviewTable:
         )
         self._nothing = empty_table(spark, RECORD_SCHEMA)
         self._history = self._nothing if history is None else history
+        self._last_id: int | None = None
 
     def read(self, sessionid: int | None = None) -> DataFrame:
         """All records, or those of one session, for which only its folders are opened."""
@@ -85,14 +89,20 @@ class ReviewTable:
         findings: DataFrame,
         created_at: datetime,
         scope: str = "session",
-        many_sessions: bool = False,
+        sessionid: int | None = None,
     ) -> int:
-        """Append the findings that the table lacks as open records, and return their number."""
-        written = self.read()
+        """Append the findings that the table lacks as open records, and return their number.
+
+        If all belong to one ``sessionid``, a check within the session opens only that session.
+        """
+        written = self.read(sessionid if scope == "session" else None)
         keys = DUPLICATE_KEYS[scope]
         unknown = lookup(findings, written.select(*keys), keys, "anti", match_nulls=True)
-        used_ids = written.select("record_id").union(self._history.select("record_id"))
-        return self._append(open_records(unknown, used_ids, created_at), many_sessions)
+        if self._last_id is None:
+            used_ids = self.read().select("record_id").union(self._history.select("record_id"))
+            self._last_id = last_record_id(used_ids)
+        records = open_records(unknown, self._last_id, created_at)
+        return self._append(records, many_sessions=sessionid is None)
 
     def add_records(self, records: DataFrame) -> int:
         """Append existing records, unchanged, unless their ids are there; return their number."""
@@ -105,5 +115,10 @@ class ReviewTable:
         )
         if many_sessions:
             # This keeps every task from writing to every folder, yet splits a large folder.
+            # The order lets a reader of one session skip the row groups of the others.
             rows = rows.hint("rebalance", "session_bucket")
-        return self._table.append(rows)
+            rows = rows.sortWithinPartitions("session_bucket", "sessionid")
+        added = self._table.append(rows, count="count(*)", last_id="coalesce(max(record_id), 0)")
+        if self._last_id is not None:
+            self._last_id = max(self._last_id, added["last_id"])
+        return added["count"]

@@ -12,8 +12,8 @@ from routelint.functions.values import active
 from routelint.operators.joins import lookup, sized, with_strategy
 from routelint.operators.measures import LOCATED_SHAPE, locate_measures
 from routelint.sources.schemas import FEATURE_TABLES
-from routelint.sources.small import collect_few
 from routelint.sources.tables import Tables
+from routelint.sources.workspace import materialize
 
 # Each table's geometry in the form of a route's shape.
 _SHAPES = {
@@ -37,7 +37,7 @@ _HOME_TABLE = f"""
 
 def with_shapes(findings: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
     """Add ``shape`` to findings. Those on events must bring their from_measure and to_measure."""
-    counts = dict(collect_few(findings.groupBy(F.expr(_HOME_TABLE)).count(), "tables"))
+    counts = dict(findings.groupBy(F.expr(_HOME_TABLE)).count().collect())
 
     def shaped(home: str) -> DataFrame:
         own = findings.where(f"{_HOME_TABLE} = '{home}'")
@@ -51,8 +51,8 @@ def with_shapes(findings: DataFrame, tables: Tables, as_of: datetime) -> DataFra
 
 
 def _with_event_shapes(findings: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
-    """An event's shape is its stretch of its route, or null if that cannot be located."""
+    """An event's shape is its stretch of its route, or the whole route if its measures miss it."""
     needed = sized(findings.select("route_id").distinct())
     routes = lookup(tables["milepoint"].where(active(as_of)), needed, ["route_id"], "semi")
-    located = locate_measures(findings, routes, "left")
-    return located.selectExpr(*findings.columns, f"{LOCATED_SHAPE} AS shape")
+    located = locate_measures(findings, materialize(routes), "left")
+    return located.selectExpr(*findings.columns, f"coalesce({LOCATED_SHAPE}, shape) AS shape")

@@ -11,7 +11,7 @@ from routelint.checks.attributes import ATTRIBUTE_RULES
 from routelint.config import BASE_VERSION
 from routelint.functions.values import struct, timestamp
 from routelint.operators.joins import lookup
-from routelint.review.records import FINDING_KEYS, NO_SESSION, open_records
+from routelint.review.records import FINDING_KEYS, NO_SESSION, last_record_id, open_records
 
 _PAIR = ("rule_id", "orig_objectid")
 _ON_BASE_ROUTE = f"origin_table = 'milepoint' AND version_name = '{BASE_VERSION}'"
@@ -88,7 +88,8 @@ def apply_merge(
         }
     )
     missing = actions.where("merge_action = 'insert'").select(*_PAIR)
-    inserted = open_records(as_base_findings(violations).join(missing, list(_PAIR)), records, as_of)
+    unrecorded = as_base_findings(violations).join(missing, list(_PAIR))
+    inserted = open_records(unrecorded, last_record_id(records), as_of)
     return updated.drop("is_closing").unionByName(inserted, allowMissingColumns=True)
 
 

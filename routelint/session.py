@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -53,6 +54,25 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, which no other work is exposed to."""
+    sibling = spark.newSession()
+    changed = spark.conf.getAll.items() - sibling.conf.getAll.items()
+    for key, value in (dict(changed) | dict(settings)).items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a frame of another session."""
+    view = f"routelint_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[T]:
     """Submit independent Spark actions at once, and yield their results in the order given."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]

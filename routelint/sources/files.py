@@ -20,13 +20,24 @@ class Folder:
         markers = self._system.globStatus(self._path_class(self._path, "*/_SUCCESS")) or []
         return sorted(marker.getPath().getParent().getName() for marker in markers)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._path_class(self._path, name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a subfolder a name that is still free."""
+        paths = (self._path_class(self._path, child) for child in (name, new_name))
+        if self.has(new_name) or not self._system.rename(*paths):
+            raise OSError(f"cannot rename {name} to {new_name} in {self._path}")
+
 
 class ScratchFolder(Folder):
-    """A new folder with a random name: the only kind of folder that the library ever removes."""
+    """A folder that this object has made: the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, name: str | None = None):
+        self.path = f"{parent}/{name or f'scratch-{uuid.uuid4().hex}'}"
         super().__init__(spark, self.path)
+        if self._system.exists(self._path):
+            raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
 
     def remove(self) -> None:

@@ -1,23 +1,31 @@
 """Output tables that survive a stop.
 
 Every write goes to a new numbered subfolder and counts only once Spark has marked it with
-``_SUCCESS``. Nothing is overwritten, renamed or deleted, so a reader sees a write whole or not at
-all, on object stores too. A table has one writer at a time.
+``_SUCCESS``. Nothing is overwritten or deleted, so a reader sees a write whole or not at all. A
+table has one writer at a time.
+
+Tables that are replaced keep all but their current content in folders whose names begin with an
+underscore, which Parquet readers skip. They need a file system that renames folders atomically.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from routelint.errors import InputError
 from routelint.functions.values import struct
+from routelint.session import run_together
 from routelint.sources.files import Folder
 
-_PREFIX = "commit="
+_VISIBLE = "commit="
+_HIDDEN = "_commit-"
+_CURRENT = "current"
 
 
 class _NumberedWrites:
@@ -31,12 +39,18 @@ class _NumberedWrites:
 
     def _commits(self) -> dict[int, str]:
         return {
-            int(name.removeprefix(_PREFIX).partition("-")[0]): f"{self.path}/{name}"
+            int(numbered[1]): f"{self.path}/{name}"
             for name in Folder(self.spark, self.path).finished_writes()
-            if name.startswith(_PREFIX)
+            if (numbered := re.match(rf"(?:{_VISIBLE}|{_HIDDEN})(\d+)", name))
         }
 
-    def _write(self, rows: DataFrame, number: int | None, partition_by: Sequence[str] = ()) -> str:
+    def _write(
+        self,
+        rows: DataFrame,
+        number: int | None,
+        partition_by: Sequence[str] = (),
+        prefix: str = _VISIBLE,
+    ) -> str:
         commits = self._commits()
         if number is None:
             number = max(commits, default=-1) + 1
@@ -44,7 +58,7 @@ class _NumberedWrites:
             # A replayed batch must still be read to its end, or its stream's state isn't saved.
             rows.write.format("noop").mode("append").save()
             return commits[number]
-        path = f"{self.path}/{_PREFIX}{number:010d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.path}/{prefix}{number:010d}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(path)
         return path
@@ -74,11 +88,12 @@ class PartitionedTable(_NumberedWrites):
         self.schema = schema
         self.column = column
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows and return their number."""
+    def append(self, rows: DataFrame, **aggregates: str) -> dict[str, object]:
+        """Add rows and return some aggregates of them, taken while they are written."""
         seen = Observation()
-        self._write(rows.observe(seen, F.expr("count(*) AS rows")), None, [self.column])
-        return seen.get["rows"]
+        metrics = (F.expr(sql).alias(name) for name, sql in aggregates.items())
+        self._write(rows.observe(seen, *metrics), None, [self.column])
+        return seen.get
 
     def read(self) -> DataFrame:
         paths = self._commits().values()
@@ -87,14 +102,38 @@ class PartitionedTable(_NumberedWrites):
 
 
 class SnapshotTable(_NumberedWrites):
-    """A table that every write replaces. Earlier snapshots stay until someone expires them."""
+    """A table that every write replaces, and that any Parquet reader can read.
+
+    Earlier snapshots stay, hidden, until someone expires them.
+    """
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return them as written."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(rows, None))
+        written = self._write(rows, None, prefix=_HIDDEN).rpartition("/")[2]
+        folder, shown = Folder(self.spark, self.path), written.replace(_HIDDEN, _VISIBLE)
+        for name in folder.finished_writes():
+            if name.startswith(_VISIBLE):
+                folder.rename(name, name.replace(_VISIBLE, _HIDDEN))
+        folder.rename(written, shown)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{shown}")
 
     def read(self) -> DataFrame:
-        return self._read(list(self._commits().values())[-1:])
+        return self._read([path for _, path in sorted(self._commits().items())[-1:]])
+
+
+def replace_together(spark: SparkSession, path: str, **tables: DataFrame) -> list[DataFrame]:
+    """Replace the plain Parquet tables ``<path>/current/<name>`` at once; return them as written."""
+    release = f"_release-{uuid.uuid4().hex}"
+    writes = [partial(rows.write.parquet, f"{path}/{release}/{n}") for n, rows in tables.items()]
+    list(run_together(spark, writes))
+    folder = Folder(spark, path)
+    if folder.has(_CURRENT):
+        folder.rename(_CURRENT, f"_before{release}")
+    folder.rename(release, _CURRENT)
+    return [
+        spark.read.schema(rows.schema).parquet(f"{path}/{_CURRENT}/{name}")
+        for name, rows in tables.items()
+    ]
 
 
 class UpsertTable(_NumberedWrites):

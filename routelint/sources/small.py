@@ -1,25 +1,13 @@
-"""Moving a handful of rows, such as parameters and catalogue entries, in and out of Spark."""
+"""Moving a handful of rows, such as parameters and catalogue entries, into Spark."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routelint.errors import InputError
-
-MAX_COLLECTED_ROWS = 10_000
-
-
-def collect_few(rows: DataFrame, description: str) -> list[Row]:
-    """Fetch rows that describe the work to do, refusing a number that only data could reach."""
-    fetched = rows.take(MAX_COLLECTED_ROWS + 1)
-    if len(fetched) > MAX_COLLECTED_ROWS:
-        raise InputError(f"more than {MAX_COLLECTED_ROWS} {description}")
-    return fetched
-
 
 def literal_array(values: Iterable[object], element_type: str) -> Column:
     """A constant array of any type, built with a single call into the JVM."""

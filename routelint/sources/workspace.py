@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +26,17 @@ _lock = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may leave it unset."""
+    """The session's checkpoint folder.
+
+    Only a local session may leave it unset. It then gets a folder that lasts until Python exits.
+    """
     context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        raise SettingError("set spark.checkpoint.dir to a folder that all executors share")
     with _lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if folder:
-            return folder.rstrip("/")
-        if context.master.partition("[")[0] not in ("local", "local-cluster"):
-            raise SettingError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="routelint-"))
-        return context.getCheckpointDir()
+        return _local_folder().name
 
 
 def output_folder(spark: SparkSession, given: str | None, job_name: str) -> str:
@@ -72,6 +74,11 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="routelint-", ignore_cleanup_errors=True)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     if path := _block_folder.get():
         return path

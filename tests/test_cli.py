@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import datetime
+
 import pytest
 
 from routelint import queries
@@ -37,6 +39,18 @@ def test_an_unknown_job_ends_with_an_error_in_the_log_file(locations, tmp_path):
     assert "no review session for job 1" in log_file.read_text()
 
 
+@pytest.mark.parametrize("option", [["--stages", "batch", "--catalogue"], ["--version-name"]])
+def test_a_mistyped_name_ends_with_an_error(locations, capsys, option):
+    assert validate(*locations, *option, "mian") == 1
+    assert "mian" in capsys.readouterr().err
+
+
+def test_routes_are_judged_as_of_now_by_default(make_data, tmp_path, capsys):
+    folder = make_data(milepoint=[route(1, signing="SR", from_date=datetime(2020, 1, 1), **EDITED)])
+    assert validate("--input", folder, "--output", str(tmp_path)) == 0
+    assert "attributes: 1 findings" in capsys.readouterr().out
+
+
 def test_a_query_runs_as_of_any_time_and_saves_its_result(spark, locations, tmp_path):
     assert main(["run", "roadway_type_violations", *locations, "--as-of", "2010-01-01"]) == 0
     assert SnapshotTable(spark, tmp_path / "out" / "result").read().count() == 3

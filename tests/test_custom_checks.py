@@ -2,14 +2,19 @@
 
 import math
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
+import pytest
 
+from routelint.plans.catalogue import load_catalogue
+from routelint.plans.custom import CHECKS_PER_SCAN, evaluate
 from routelint.queries.crosscheck import crosscheck_sql
 from routelint.queries.jobs import custom_geometry_checks_job, custom_sql_checks_job
 from routelint.review.records import ReviewTable
 from routelint.sources.outputs import SnapshotTable
 from routelint.sources.schemas import FEATURE_TABLES
+from routelint.sources.tables import Tables
 from tests.support.compare import assert_same_rows, connect, rows_of
 from tests.support.rows import check, event, route, shape
 
@@ -74,14 +79,16 @@ def test_unusable_clauses_are_reported_and_do_not_stop_the_others(spark, make_da
         "objectid = 1 oops",
         "count(*) > 0",
         "objectid + 1",
-        "CAST(signing AS INT) = 1",
-        "1 / (objectid - 1) > 0",
+        "signing RLIKE '('",
+        r"edited_by LIKE 'SVC\\Editor%'",
+        "date_format(from_date, 'YYYY') = '2010'",
+        "IF(objectid = 2, raise_error('made up'), true)",
     ]
     usable = [
         custom(100, where_clause="SIGNING = 'SR' -- not 'sr'"),
         custom(101, where_clause="to_date = TIMESTAMP '2014-03-09 02:30:00'"),
         custom(102, "lanes_p", where_clause="event_value > 0"),
-        custom(103, where_clause="signing = 'SR'", rule_id="U100"),
+        custom(103, where_clause="\"signing\" IN ('SR', '\"')", rule_id="U100"),
     ]
     folder = make_data(
         milepoint=[
@@ -98,6 +105,38 @@ def test_unusable_clauses_are_reported_and_do_not_stop_the_others(spark, make_da
     assert ReviewTable(spark, tmp_path / "review").read().count() == 3
 
 
+def test_a_dirty_value_makes_only_its_own_row_unknown(spark, make_data):
+    folder = make_data(
+        milepoint=[route(1, county_order="x"), route(2, county_order="30")],
+        check_rule=[
+            custom(1, where_clause="CAST(county_order AS INT) > 28"),
+            custom(2, where_clause="1 / (objectid - 1) > 0"),
+        ],
+    )
+    findings = custom_sql_checks_job(spark, folder)
+    assert rows_of(findings.select("check_id", "orig_objectid")) == [(1, 2), (2, 2)]
+
+
+def test_an_unreadable_file_is_not_blamed_on_a_check(spark, make_data):
+    folder = make_data(milepoint=[route(1)], check_rule=[custom(1, where_clause="objectid = 1")])
+    tables = Tables(spark, folder)
+    assert tables["milepoint"].count() == 1
+    # The file is deliberately corrupted.
+    Path(folder, "milepoint.parquet").write_bytes(b"\0" * 10_000)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        evaluate(tables, load_catalogue(tables, "custom"))
+
+
+def test_a_large_catalogue_is_loaded_and_run_in_groups(spark, make_data):
+    checks = [custom(number, where_clause=f"objectid = {number}") for number in range(10_001)]
+    routes = [route(1), route(CHECKS_PER_SCAN)]
+    tables = Tables(spark, make_data(milepoint=routes, check_rule=checks))
+    catalogue = load_catalogue(tables, "custom")
+    findings, _ = evaluate(tables, catalogue[: CHECKS_PER_SCAN + 1])
+    assert len(catalogue) == len(checks)
+    assert rows_of(findings.select("check_id")) == [(1,), (CHECKS_PER_SCAN,)]
+
+
 def test_shape_limits_hold_at_their_bounds(spark, make_data, tmp_path):
     corner = shape((0, 0), (3, 0), (3, 4))
     folder = make_data(

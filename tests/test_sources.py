@@ -5,12 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from routelint.errors import InputError, SettingError
 from routelint.session import run_together
 from routelint.sources.outputs import AppendTable, SnapshotTable, UpsertTable
-from routelint.sources.small import MAX_COLLECTED_ROWS, collect_few
 from routelint.sources.tables import read_table
 from routelint.sources.workspace import materialize, shared_folder, short_lived_tables
 from tests.support.compare import rows_of
@@ -35,9 +35,11 @@ def test_a_missing_column_is_an_error(spark, small_dir, tmp_path, columns, missi
         read_table(spark, tmp_path, "milepoint")
 
 
-def test_data_cannot_be_collected_as_if_it_were_parameters(spark):
-    with pytest.raises(InputError):
-        collect_few(spark.range(MAX_COLLECTED_ROWS + 1), "rows")
+def test_any_parquet_reader_sees_only_the_latest_snapshot(spark, tmp_path):
+    for size in (3, 2):
+        SnapshotTable(spark, tmp_path).replace(spark.range(size))
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("id")) == [(0,), (1,)]
+    assert pq.read_table(tmp_path).num_rows == 2
 
 
 def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -72,6 +74,12 @@ def test_intermediate_tables_live_in_the_shared_folder_until_their_block_ends(sp
     assert shared.exists() and not stored.exists()
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_and_is_left_unchanged():
+    # A made-up stand-in for a local session, which has no way to be given a setting.
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
+
+
 @pytest.mark.parametrize("setting", ["hdfs:///checkpoints", None])
 def test_a_cluster_must_name_its_shared_folder(setting):
     # A made-up stand-in for a session on a cluster.

@@ -2,12 +2,14 @@
 
 import logging
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from routelint.config import BASE_VERSION, DEFAULT_EDIT_VERSION, DEFAULT_JOB, METRES_PER_MILE
-from routelint.errors import SettingError, UnresolvedJobError
+from routelint.errors import InputError, SettingError, UnresolvedJobError
 from routelint.plans import validation
 from routelint.plans.validation import Validation, validate
 from routelint.queries import jobs
@@ -15,8 +17,19 @@ from routelint.queries.crosscheck import crosscheck_sql
 from routelint.review.records import ReviewTable
 from routelint.sources.outputs import SnapshotTable
 from routelint.sources.tables import Tables
+from routelint.sources.workspace import shared_folder
 from tests.support.compare import assert_same_rows, connect, rows_of
-from tests.support.rows import EDITED, LONG_AGO, check, event, job_tables, record, route, shape
+from tests.support.rows import (
+    EDITED,
+    LONG_AGO,
+    check,
+    edit,
+    event,
+    job_tables,
+    record,
+    route,
+    shape,
+)
 
 ATTRIBUTES_ONLY = Validation(stages=["attributes"])
 
@@ -162,17 +175,88 @@ def test_the_edit_version_can_stand_in_for_a_missing_base(spark, make_data):
     assert validation.resolve_job(tables, either).version_name == DEFAULT_EDIT_VERSION
 
 
+def test_any_listed_version_can_be_named(spark, make_data, tmp_path):
+    folder = make_data(
+        milepoint_edit=[edit(1, 5, signing="SR", version_name="trial")],
+        db_version=[{"version_name": "trial"}],
+    )
+    result = validate(Tables(spark, folder), replace(ATTRIBUTES_ONLY, version_name="trial"), tmp_path)
+    assert rows_of(result.findings.select("version_name", "orig_objectid")) == [("trial", 5)]
+    with pytest.raises(UnresolvedJobError, match="trail"):
+        validate(Tables(spark, folder), replace(ATTRIBUTES_ONLY, version_name="trail"), tmp_path)
+
+
+def test_a_strict_run_stops_at_an_unknown_roadway_type(spark, make_data, tmp_path):
+    tables = Tables(spark, make_data(milepoint=[route(3, roadway_type=4, **EDITED)]))
+    with pytest.raises(InputError, match="route 3"):
+        validate(tables, replace(ATTRIBUTES_ONLY, strict=True), tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_finished_run_removes_its_saved_stages(spark, faulty, tmp_path):
+    runs = Path(urlparse(shared_folder(spark)).path, "routelint")
+    before = set(runs.glob("run-*"))
+    assert validate(faulty, ATTRIBUTES_ONLY, tmp_path).findings.count() == 2
+    assert set(runs.glob("run-*")) == before
+
+
+def test_user_rules_run_beside_built_in_ones_around_the_edits(spark, make_data, tmp_path):
+    folder = make_data(
+        milepoint=[
+            route(1, (0, 0), (1, 0), **EDITED),
+            route(2, (0, 5), (45, 5), (90, 5)),
+            route(3, (0, 500), (45, 500), (90, 500)),
+        ],
+        route_event=[event(8, 2, 0.0, 0.01), event(9, 3, 0.0, 0.01)],
+        check_rule=[
+            check(1, "V7"),
+            check(2, "U1", where_clause="objectid > 1"),
+            check(3, "U2", check_kind="max_vertices", threshold=2.0),
+            check(4, "U3", "functional_class", where_clause="event_value = 1"),
+            check(5, "U4", where_clause="no_such_column"),
+        ],
+    )
+    jobs.batch_checks_on_edits_job(spark, folder, output_dir=tmp_path)
+    columns = "rule_id", "orig_objectid", "sessionid", "size(shape)"
+    written = rows_of(review_of(spark, tmp_path).selectExpr(*columns))
+    assert written == [("U1", 2, 7, 3), ("U2", 2, 7, 3), ("U3", 8, 7, 2), ("V7", 1, 7, 2)]
+
+
+def test_more_rules_around_the_edits_mean_no_more_scans_of_the_routes(spark, make_data):
+    routes = [route(1, (0, 0), (50, 0), **EDITED), route(2, (9000, 0), (9050, 0))]
+    checks = [check(number, rule_id) for number, rule_id in enumerate(["V7", "T3", "T6", "T7"])]
+    checks += [check(8, "T5", "calibration_point"), check(9, "E4", "lanes_p")]
+    tables = Tables(spark, make_data(milepoint=routes, check_rule=checks))
+    scans = spark.sparkContext.accumulator(0)
+    watch = F.udf(lambda objectid: scans.add(int(objectid == 2)) or True, "boolean")
+    watched = tables["milepoint"].where(watch.asNondeterministic()("objectid"))
+
+    def scans_for(check_count):
+        scans.value = 0
+        chosen = tables["check_rule"].orderBy("check_id").limit(check_count)
+        observed = tables.replacing(milepoint=watched, check_rule=chosen)
+        validation.stage_findings(observed, Validation(), "batch").collect()
+        return scans.value
+
+    assert scans_for(1) == scans_for(len(checks)) <= 7
+
+
 def test_records_carry_the_shape_of_every_kind_of_feature(spark, make_data, tmp_path):
     mile = METRES_PER_MILE
     folder = make_data(
         milepoint=[route(1, (0, 0), (mile, 0), (mile, mile))],
         centerline=[{"objectid": 1, "shape": shape((5, 5))}],
         calibration_point=[{"objectid": 1, "x": 3.0, "y": 4.0}],
-        route_event=[event(5, 1, 0.0, 1.0), event(6, 1, 0.5, 1.5), event(7, 99, 0.0, 1.0)],
+        route_event=[
+            event(5, 1, 0.0, 1.0),
+            event(6, 1, 0.5, 1.5),
+            event(7, 99, 0.0, 1.0),
+            event(8, 1, None, 9.0),
+        ],
         check_rule=[
             check(1, "V1", "centerline"),
             check(2, "B3", "calibration_point"),
-            *(check(number + 2, f"E{number}", "functional_class") for number in (1, 3, 4)),
+            *(check(number + 2, f"E{number}", "functional_class") for number in (1, 2, 3, 4)),
         ],
     )
     jobs.batch_checks_full_job(spark, folder, output_dir=tmp_path)
@@ -184,6 +268,7 @@ def test_records_carry_the_shape_of_every_kind_of_feature(spark, make_data, tmp_
         "V1": [(5, 5)],
         "B3": [(3, 4)],
         "E1": None,
+        "E2": [(0, 0), (mile, 0), (mile, mile)],
         "E3": [(mile / 2, 0), (mile, 0), (mile, mile / 2)],
         "E4": [(0, 0), (mile, 0), (mile, mile)],
     }

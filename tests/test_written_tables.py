@@ -2,6 +2,9 @@
 
 from datetime import datetime
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from routelint.config import AS_OF
 from routelint.queries import attributes, editing, geometry, review
 from routelint.review.records import ReviewTable
@@ -41,16 +44,30 @@ def test_posting_again_changes_nothing_until_there_are_new_edits(spark, make_dat
         return rows_of(posted.select("objectid", "edit_id"))
 
     assert post(edits) == post(edits) == [(1, 5), (3, None)]
-    assert len(list(tmp_path.glob("milepoint/commit=*"))) == 1
-    assert post([edit(4, 1), edit(7, 3)]) == [(1, 5), (3, 7)]
+    assert len(list(tmp_path.glob("milepoint/*commit*"))) == 1
+    assert post([edit(4, 1), edit(3, 2), edit(7, 3)]) == [(1, 5), (3, 7)]
+    assert post([edit(8, 2)]) == post(edits) == [(1, 5), (2, 8), (3, 7)]
 
 
-def test_publishing_again_replaces_both_outputs(spark, make_data, tmp_path):
-    for faulty in (1, 2):
+def test_publishing_replaces_both_outputs_or_neither(spark, make_data, tmp_path, monkeypatch):
+    def publish(faulty):
         routes = [route(n, signing="SR" if n == faulty else None) for n in (1, 2)]
         attributes.publish_clean_routes(spark, make_data(milepoint=routes), output_dir=tmp_path)
-    assert rows_of(written(spark, tmp_path / "published").select("objectid")) == [(1,)]
-    quarantine = written(spark, tmp_path / "quarantine")
+
+    def fail_on_quarantine(writer, path, write=DataFrameWriter.parquet):
+        if path.endswith("quarantine"):
+            raise ConnectionError
+        write(writer, path)
+
+    publish(faulty=1)
+    publish(faulty=2)
+    monkeypatch.setattr(DataFrameWriter, "parquet", fail_on_quarantine)
+    with pytest.raises(ConnectionError):
+        publish(faulty=1)
+    published, quarantine = (
+        spark.read.parquet(f"{tmp_path}/current/{name}") for name in ("published", "quarantine")
+    )
+    assert rows_of(published.select("objectid")) == [(1,)]
     assert rows_of(quarantine.select("objectid", "rule_ids")) == [(2, "A6")]
 
 
@@ -88,7 +105,7 @@ def test_merging_closes_inserts_and_then_rests(spark, make_data, tmp_path):
     ]
     again = review.review_status_merge(spark, folder, output_dir=tmp_path)
     assert rows_of(again.select("merge_action")) == [("keep",), ("keep",)]
-    assert len(list(tmp_path.glob("review/commit=*"))) == 1
+    assert len(list(tmp_path.glob("review/*commit*"))) == 1
 
 
 def test_only_exceptions_and_presented_findings_are_kept(spark, make_data, tmp_path):
