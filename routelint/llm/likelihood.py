@@ -19,7 +19,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +57,7 @@ def train_ppm(documents: DataFrame, order: int = 4) -> PpmModel:
 
 
 def score_ppm(documents: DataFrame, model: PpmModel) -> DataFrame:
-    """Per document: ``score``, the log10 probability of its bytes and end, and ``bits_per_byte``."""
+    """Per document: ``score``, the log10 probability of the whole text, and ``bits_per_byte``."""
 
     def price_rest(tokens: DataFrame) -> DataFrame:
         unseen = tokens.distinct().join(model.grams, "token", "anti").withColumn("uses", F.lit(0))

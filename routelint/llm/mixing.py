@@ -155,7 +155,8 @@ def _with_totals_before(rows: DataFrame, order: list[Column], **amounts: Column)
     The ranges are written first, since a second range shuffle would draw other bounds.
     """
     parts = shuffle_partitions(rows.sparkSession)
-    ranged = stage(rows.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(parts, *order)
+    ranged = stage(ranged.withColumn("part", F.spark_partition_id()))
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     totals = {row.part: row for row in ranged.groupBy("part").agg(*sums).collect()}
     so_far = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -10,8 +10,8 @@ import pyarrow as pa
 
 # Columns that the operators use inside or in their results, and must not confuse with these.
 CLASHING = (
-    "anchor body content count document end epoch failures held_out ids kept n_words part row score "
-    "shingles size spans start target toxic value words"
+    "anchor body content count document end epoch failures held_out ids kept n_words part row "
+    "score shingles size spans start target toxic value words"
 ).split()
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -26,7 +26,7 @@ def mix(corpus):
 
 
 def test_the_excess_of_small_sources_is_reshared_until_none_is_above(mix):
-    # b is held at 60 words. That lifts the null source to 320, above its 300, and leaves 160 a unit.
+    # b stops at 60 words. That lifts the null source above its 300, which leaves 160 a unit.
     targets = {"Z": 160.0, "a": 320.0, "b": 60.0, "é": 160.0, None: 300.0}
     assert_same_rows(mix.sources.select("source", "target"), targets.items())
     assert_same_rows(mix.usage().groupBy("source").sum("taken"), targets.items())
