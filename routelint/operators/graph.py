@@ -84,22 +84,21 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
         .selectExpr("src", "dst", "weight", "spark_partition_id() AS block")
     )
     members = materialize(links.selectExpr("block", "explode(array(src, dst)) AS node").distinct())
-    known = improved = materialize(
-        sources.selectExpr("node", "0L AS distance", "source", "-1 AS found_in")
-    )
+    sources = materialize(sources.selectExpr("node", "0L AS distance", "source"))
+    shared = members.groupBy("node").count().where("count > 1")
+    borders = materialize(lookup(members, shared, ["node"], "semi"))
+    labels = offered = materialize(members.join(sources, "node"))
     schema = "node STRING, distance BIGINT, source BIGINT, found_in INT"
-    while True:
-        stale, stale_count = materialize_counted(
-            members.join(improved, "node").where("block <> found_in").select("block").distinct()
-        )
-        if not stale_count:
-            break
-        labels = members.join(stale, "block", "semi").join(known, "node")
-        grouped = links.join(stale, "block", "semi").groupBy("block")
-        improved = materialize(
-            grouped.cogroup(labels.groupBy("block")).applyInArrow(graphs.relax, schema)
+    while stale := [row.block for row in offered.select("block").distinct().collect()]:
+        # Each block's links are a file of their own, so this filter skips all the others.
+        own_links, own_labels = (
+            rows.where(F.col("block").isin(stale)).groupBy("block") for rows in (links, labels)
         )
-        known = known.union(improved)
+        improved = materialize(own_links.cogroup(own_labels).applyInArrow(graphs.relax, schema))
+        crossing = borders.join(improved, "node").where("block <> found_in")
+        offered = materialize(crossing.drop("found_in"))
+        labels = labels.union(offered).unionByName(improved.withColumnRenamed("found_in", "block"))
+    known = sources.unionByName(labels.drop("block"))
     best = known.groupBy("node").agg(F.expr("min(struct(distance, source)) AS best"))
     return best.selectExpr("node", "best.*")
 

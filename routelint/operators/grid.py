@@ -37,6 +37,9 @@ CELL_M = 256
 MAX_TIER = 126
 MAX_SUBDIVISION = 4096
 
+# Stored segments are divided by squares of this width.
+DISTRICT_M = 4096
+
 # How many segments of a cell at the crowding limit the census expects to draw.
 CENSUS_DRAWS = 32
 
@@ -206,6 +209,12 @@ def cover(segments: DataFrame, width: str, pad: float, within: str | None = None
     )
 
 
+def districts(side: SegmentSet, pad: float) -> DataFrame:
+    """Each segment under the wide squares within ``pad`` of it; a long one under a null square."""
+    short = cover(side.rows.where(f"{side.tier} = 0"), double(DISTRICT_M), pad)
+    return short.unionByName(side.rows.where(f"{side.tier} > 0"), allowMissingColumns=True)
+
+
 def _limit_and_rate(rows: DataFrame) -> tuple[int, float]:
     """How many segments crowd a cell, and what share of them must be drawn to notice that."""
     limit = CELL_SEGMENTS.get(rows.sparkSession)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from routelint.checks.roadways import repeated_direction_groups
 from routelint.editing.versions import approved_edits, is_live_edit, latest_edits
 from routelint.functions.values import active
-from routelint.operators.joins import lookup, sized
+from routelint.operators.joins import lookup
 from routelint.sources.workspace import materialize
 from routelint.streaming.runner import StreamRun
 
@@ -29,23 +28,24 @@ def track_repeated_directions(run: StreamRun, as_of: datetime) -> DataFrame:
     base = run.fixed("milepoint").where(active(as_of)).select(*_MEMBER)
     edited = run.upsert_table("edited_routes", ["objectid"])
     groups = run.upsert_table("repeated_directions", _GROUP)
+    base_by_id, base_by_group = run.divided(base, ["objectid"]), run.divided(base, _GROUP)
 
-    def members_after(number: int, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def members_after(number: int, base_routes: DataFrame) -> DataFrame:
         latest = edited.read(through=number)
-        untouched = choose(base).join(latest.select("objectid"), "objectid", "anti")
-        return untouched.union(choose(latest.where("is_live").select(*_MEMBER)))
+        untouched = base_routes.join(latest.select("objectid"), "objectid", "anti")
+        return untouched.union(latest.where("is_live").select(*_MEMBER))
 
     def update(batch: DataFrame, number: int) -> None:
         changed = edited.upsert(batch, number)
         if number == 0:
-            everyone = members_after(number, lambda members: members)
-            groups.upsert(repeated_direction_groups(everyone), number)
+            groups.upsert(repeated_direction_groups(members_after(number, base)), number)
             return
         places = (edited.read(through).select(*_MEMBER) for through in (number - 1, number))
-        moves = reduce(DataFrame.union, places, base).join(sized(changed), "objectid", "semi")
-        touched = materialize(moves.select(*_GROUP).distinct())
-        within_touched = partial(lookup, table=touched, keys=_GROUP, how="semi", match_nulls=True)
-        offending = repeated_direction_groups(members_after(number, within_touched))
+        moves = reduce(DataFrame.union, places, base_by_id(changed))
+        touched = materialize(moves.join(changed, "objectid", "semi").select(*_GROUP).distinct())
+        members = members_after(number, base_by_group(touched))
+        affected = lookup(members, touched, _GROUP, "semi", match_nulls=True)
+        offending = repeated_direction_groups(affected)
         changes = lookup(touched, offending, _GROUP, "left", match_nulls=True)
         groups.upsert(changes, number, removed="route_count IS NULL")
 

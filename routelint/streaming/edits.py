@@ -11,7 +11,7 @@ from routelint.checks.attributes import broken_rules
 from routelint.config import EDIT_BUFFER_M
 from routelint.editing.versions import IS_DELETE, is_live_edit
 from routelint.functions.values import active, interval
-from routelint.operators.grid import SegmentSet, join_near
+from routelint.operators.grid import SegmentSet, districts, join_near
 from routelint.operators.segments import segments
 from routelint.sources.workspace import materialize
 from routelint.streaming.runner import StreamRun
@@ -72,24 +72,25 @@ def count_daily(run: StreamRun, as_of: datetime, late_after: timedelta = LATE_AF
 def queue_neighbours(run: StreamRun, as_of: datetime, radius: float = EDIT_BUFFER_M) -> DataFrame:
     """Append the active routes within ``radius`` of each edit to ``revalidation_queue``."""
     routes = run.fixed("milepoint").where(active(as_of))
-    network = SegmentSet.measure(segments(routes, "objectid"))
-    route_ids = routes.selectExpr(
-        "objectid AS neighbour_objectid", "route_id AS neighbour_route_id"
-    )
+    network = SegmentSet.measure(segments(routes, "objectid", "route_id"))
+    network_in = run.divided(districts(network, radius), ["cell_x", "cell_y"])
     queue = run.append_table("revalidation_queue")
 
     def enqueue(batch: DataFrame, number: int) -> None:
         edits = materialize(batch, run.spark)
-        drawn = SegmentSet.measure(segments(edits, "edit_id", "objectid"))
-        pairs = (
-            join_near(drawn, network, radius, "a.objectid <> b.objectid")
-            .selectExpr("a.edit_id", "b.objectid AS neighbour_objectid")
-            .distinct()
-            .join(edits.select("edit_id", "version_name"), "edit_id")
-            .join(route_ids, "neighbour_objectid")
+        drawn = SegmentSet.measure(segments(edits, "edit_id", "version_name", "objectid"))
+        nearby = network
+        if run.is_paced and not drawn.tiers:
+            everywhere = run.spark.sql("SELECT bigint(NULL), bigint(NULL)")
+            visited = districts(drawn, 0.0).select("cell_x", "cell_y").union(everywhere)
+            nearby = network.subset(network_in(visited).select(network.rows.columns))
+        pairs = join_near(drawn, nearby, radius, "a.objectid <> b.objectid").selectExpr(
+            "a.edit_id",
+            "b.objectid AS neighbour_objectid",
+            "a.version_name",
+            "b.route_id AS neighbour_route_id",
         )
-        columns = ("edit_id", "neighbour_objectid", "version_name", "neighbour_route_id")
-        queue.append(pairs.select(*columns), number)
+        queue.append(pairs.distinct(), number)
 
     drawings = run.source("milepoint_edit").where(f"NOT {IS_DELETE}")
     drawings = drawings.select("edit_id", "version_name", "objectid", "shape")

@@ -6,11 +6,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routelint.session import overridden
 from routelint.sources.outputs import AppendTable, UpsertTable
 from routelint.sources.tables import read_stream, read_table
-from routelint.sources.workspace import short_lived_tables
+from routelint.sources.workspace import materialize, short_lived_tables
+
+FIXED_BUCKETS = 1024
 
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
@@ -36,12 +39,35 @@ class StreamRun:
     interval: str | None = None
     state_partitions: int | None = None
 
+    @property
+    def is_paced(self) -> bool:
+        """True if the run may have many batches."""
+        return bool(self.interval or self.files_per_batch)
+
     def source(self, table: str) -> DataFrame:
         return read_stream(self.spark, self.data_dir, table, self.files_per_batch)
 
     def fixed(self, table: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, table)
 
+    def divided(self, rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        """Prepare fixed rows so that a batch reads little more than those with its own keys.
+
+        The rows are written once, ordered by a hash bucket of their keys. That doesn't pay in a
+        run of a single batch, where the function returned gives all of them.
+        """
+        if not self.is_paced:
+            return lambda _: rows
+        bucket = F.pmod(F.xxhash64(*keys), FIXED_BUCKETS).alias("bucket")
+        ordered = rows.select("*", bucket).repartitionByRange("bucket", F.xxhash64(*rows.columns))
+        stored = materialize(ordered.sortWithinPartitions("bucket"))
+
+        def touched_by(batch: DataFrame) -> DataFrame:
+            wanted = [row.bucket for row in batch.select(bucket).distinct().collect()]
+            return stored.where(F.col("bucket").isin(wanted)).drop("bucket")
+
+        return touched_by
+
     def append_table(self, name: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.output_dir}/{name}")
 

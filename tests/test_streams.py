@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from routelint.config import AS_OF
 from routelint.queries.crosscheck import crosscheck_sql
+from routelint.session import overridden
 from routelint.streaming import bursts, directions, edits, intake
 from routelint.streaming.runner import StreamRun
-from tests.support.compare import assert_same_rows, connect
+from tests.support.compare import assert_same_rows, connect, rows_of
 from tests.support.parallel import started_cases
+from tests.support.plans import plan_of
 
 STREAMS = {
     "stream_edit_neighbours": partial(edits.queue_neighbours, as_of=AS_OF),
@@ -67,3 +69,16 @@ def after_three_deliveries(request, spark, awkward_dir, tmp_path_factory):
 def test_a_stop_neither_loses_nor_doubles_rows(after_three_deliveries, awkward_dir, name):
     expected = connect(awkward_dir).sql(crosscheck_sql(name))
     assert_same_rows(after_three_deliveries(name=name).select(expected.columns), expected)
+
+
+def test_a_small_batch_reads_only_its_part_of_a_fixed_table(spark, tmp_path):
+    run = StreamRun(spark, tmp_path, tmp_path, interval="1 minute")
+    part = run.divided(spark.range(100_000), ["id"])(spark.range(7, 8))
+    assert "EqualTo(bucket" in plan_of(part)
+    assert (7,) in rows_of(part) and part.count() < 200
+
+
+def test_state_is_divided_as_the_session_says(spark, make_data, tmp_path):
+    with overridden(spark, {"spark.sql.shuffle.partitions": 3}):
+        edits.check_edits(StreamRun(spark, make_data(), tmp_path), AS_OF)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
