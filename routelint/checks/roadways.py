@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from routelint.config import ROADWAY_ATTRIBUTES
 from routelint.functions.values import labels_where, struct
 from routelint.operators.joins import lookup
+from routelint.sources.workspace import materialize
 
 ROADWAY_RULE_TITLES = {
     "C3": "County order holds more than two routes",
@@ -171,6 +172,7 @@ def repeated_direction_routes(routes: DataFrame) -> DataFrame:
 
 def consistency_violations(routes: DataFrame) -> DataFrame:
     """Rules G2 and G4 together, as objectid, rule_id and route_id."""
+    routes = _doubtful_roadways(routes)
     repeated = lookup(routes, orders_with_repeats(routes), _CARRIAGEWAY, "semi")
     return (
         odd_attribute_routes(routes)
@@ -204,6 +206,23 @@ def invalid_direction_pairs(routes: DataFrame) -> DataFrame:
     )
 
 
+def roadways_of(subjects: DataFrame, routes: DataFrame) -> DataFrame:
+    """The routes that share a dot_id with a subject, written with the columns that rules read."""
+    columns = ("objectid", "route_id", *_CARRIAGEWAY, "direction", *ROADWAY_ATTRIBUTES)
+    dot_ids = subjects.select("dot_id").distinct()
+    related = lookup(routes, dot_ids, ["dot_id"], "semi", match_nulls=True)
+    return materialize(related.select(*columns))
+
+
+def _doubtful_roadways(routes: DataFrame) -> DataFrame:
+    """The few roadways that may break G2 or G4, found by one aggregation of hashes."""
+    directions = "bit_count(bit_or(shiftleft(1L, hash(direction))))"
+    signature = f"xxhash64({_SIGNATURE})"
+    doubt = F.expr(f"count(*) > {directions} OR min({signature}) < max({signature}) AS is_doubtful")
+    groups = routes.where("dot_id IS NOT NULL").groupBy(*_CARRIAGEWAY).agg(doubt)
+    return roadways_of(groups.where("is_doubtful"), routes)
+
+
 def _with_order_no(routes: DataFrame) -> DataFrame:
     return routes.selectExpr("*", f"{_ORDER_NO} AS order_no").where("order_no IS NOT NULL")
 

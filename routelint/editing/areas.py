@@ -62,29 +62,32 @@ def cut_to_edits(tables: Tables, edited: DataFrame, reach: float) -> tuple[Table
     The latter are the lines within ``reach`` of any part of the former, and the routes that share
     a route_id with them. Checks on these two cuts give what they would on the whole tables.
     """
-    features = FeatureMap(tables)
 
-    def ids_in(table: str, found: DataFrame) -> DataFrame:
-        return found.where(f"origin_table = '{table}'").select("objectid")
+    def written(**cuts: DataFrame) -> Tables:
+        rows = run_together(tables.spark, [partial(materialize, cut) for cut in cuts.values()])
+        return tables.replacing(**dict(zip(cuts, rows, strict=True)))
 
-    def cut(ids: dict[str, DataFrame]) -> Tables:
-        rows = (tables[name].join(own, "objectid", "semi") for name, own in ids.items())
-        written = run_together(tables.spark, [partial(materialize, part) for part in rows])
-        return tables.replacing(**dict(zip(ids, written, strict=True)))
+    def listed(table: str, found: DataFrame, how: str = "semi") -> DataFrame:
+        return tables[table].join(found.where(f"origin_table = '{table}'"), "objectid", how)
 
-    near = features.near_edits(edited)
-    subjects = cut({table: ids_in(table, near) for table in FEATURE_TABLES})
+    features = FeatureMap(tables)
+    near = features.near_edits(edited).drop("is_edited")
+    subjects = written(**{table: listed(table, near) for table in FEATURE_TABLES})
     routes, centerlines, points = (subjects[table] for table in FEATURE_TABLES)
+    lines = routes.unionByName(centerlines, allowMissingColumns=True).select("shape")
     route_ids = routes.select("route_id").union(points.select("route_id")).distinct()
-    namesakes = lookup(tables["milepoint"], sized(route_ids), ["route_id"], "semi")
-    around = materialize(
-        features.near(routes.unionByName(centerlines, True).select("shape"), reach)
-        .where("origin_table <> 'calibration_point'")
-        .union(namesakes.selectExpr("'milepoint'", "objectid"))
-        .union(near.drop("is_edited"))
-        .distinct()
+    around, route_ids = run_together(
+        tables.spark,
+        [
+            lambda: materialize(features.near(lines, reach).union(near).distinct()),
+            lambda: sized(route_ids.withColumn("is_namesake", F.lit(True))),
+        ],
+    )
+    compared = lookup(listed("milepoint", around, "left"), route_ids, ["route_id"], "left")
+    return subjects, written(
+        milepoint=compared.where("origin_table IS NOT NULL OR is_namesake").select(routes.columns),
+        centerline=listed("centerline", around),
     )
-    return subjects, cut({table: ids_in(table, around) for table in ("milepoint", "centerline")})
 
 
 def area_of_interest(edited: DataFrame, tables: Tables, radius: float = EDIT_BUFFER_M) -> DataFrame:

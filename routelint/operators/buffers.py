@@ -53,7 +53,7 @@ def buffer_polygons(segments: DataFrame, radius: float, sheet_m: float = SHEET_M
     A polygon has one counter-clockwise shell and ``hole_count`` clockwise rings with ``is_hole``.
     So that no row grows with an area, a ring comes in pieces: WKT lines, each of which ends where
     its ``next_piece_id`` begins. Most rings are one closed piece. Polygons, rings and their ids
-    don't depend on ``sheet_m``. The strip to a vertex beyond ``MAP_EDGE_M`` is a polygon of its own.
+    don't depend on ``sheet_m``. The strip to a vertex beyond ``MAP_EDGE_M`` is a separate polygon.
     """
     scanner = _scanner(radius, OUTLINING_LINES_PER_RADIUS, sheet_m)
     on_map, strays = _split_off_strays(segments)

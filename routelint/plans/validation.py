@@ -220,6 +220,9 @@ def stage_findings(tables: Tables, validation: Validation, stage: str) -> DataFr
     if stage == "network":
         return _titled(roadways.consistency_violations(routes))
     if stage == "attributes":
+        if not validation.full_network:
+            selected = materialize(selected.drop("shape"))
+            routes = roadways.roadways_of(selected, routes)
         own = attribute_violations(selected, validation.as_of)
         if validation.strict and (unknown := own.where("rule_id = 'A0'").first()):
             raise InputError(f"route {unknown.objectid} has an unknown roadway type")

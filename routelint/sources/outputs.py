@@ -122,7 +122,7 @@ class SnapshotTable(_NumberedWrites):
 
 
 def replace_together(spark: SparkSession, path: str, **tables: DataFrame) -> list[DataFrame]:
-    """Replace the plain Parquet tables ``<path>/current/<name>`` at once; return them as written."""
+    """Replace the plain Parquet tables ``<path>/current/<name>`` at once, and return them."""
     release = f"_release-{uuid.uuid4().hex}"
     writes = [partial(rows.write.parquet, f"{path}/{release}/{n}") for n, rows in tables.items()]
     list(run_together(spark, writes))

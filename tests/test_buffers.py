@@ -46,7 +46,8 @@ def test_sizes_match_the_formulas(spark, figures):
 
 def test_a_block_has_a_hole_and_only_separate_paths_give_several_polygons(spark, figures):
     polygons = edit_buffer_polygons(spark, figures).dropDuplicates(["polygon_id"])
-    assert rows_of(polygons.select("area_id", "hole_count")) == [(1, 1), (3, 0), (4, 0), *[(6, 0)] * 2]
+    holes = rows_of(polygons.select("area_id", "hole_count"))
+    assert holes == [(1, 1), (3, 0), (4, 0), (6, 0), (6, 0)]
 
 
 def segments_along(spark, *walks):

@@ -180,10 +180,11 @@ def test_any_listed_version_can_be_named(spark, make_data, tmp_path):
         milepoint_edit=[edit(1, 5, signing="SR", version_name="trial")],
         db_version=[{"version_name": "trial"}],
     )
-    result = validate(Tables(spark, folder), replace(ATTRIBUTES_ONLY, version_name="trial"), tmp_path)
+    tables = Tables(spark, folder)
+    result = validate(tables, replace(ATTRIBUTES_ONLY, version_name="trial"), tmp_path)
     assert rows_of(result.findings.select("version_name", "orig_objectid")) == [("trial", 5)]
     with pytest.raises(UnresolvedJobError, match="trail"):
-        validate(Tables(spark, folder), replace(ATTRIBUTES_ONLY, version_name="trail"), tmp_path)
+        validate(tables, replace(ATTRIBUTES_ONLY, version_name="trail"), tmp_path)
 
 
 def test_a_strict_run_stops_at_an_unknown_roadway_type(spark, make_data, tmp_path):
@@ -238,7 +239,7 @@ def test_more_rules_around_the_edits_mean_no_more_scans_of_the_routes(spark, mak
         validation.stage_findings(observed, Validation(), "batch").collect()
         return scans.value
 
-    assert scans_for(1) == scans_for(len(checks)) <= 7
+    assert scans_for(1) == scans_for(len(checks)) <= 6
 
 
 def test_records_carry_the_shape_of_every_kind_of_feature(spark, make_data, tmp_path):
