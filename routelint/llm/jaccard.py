@@ -8,9 +8,9 @@ so each set picks the cheapest, and avoids the segments that boilerplate makes p
 
 1. Screen: most sets have H + 1 segments that no other has. They have no link, and are left out.
 2. Of the others, equal sets are merged, and one of each is indexed with its deletions.
-3. Lookups are allocated by the lengths of their posting lists.
-4. Candidates are verified on their whole sets. Similar sets are stored together in tiles, and a
-   lookup leads to tiles, so a large group of near copies never turns into a list of pairs.
+3. Similar sets are stored together in tiles, and posting lists name tiles, so a large group of
+   near copies never turns into a list of pairs. Lookups are allocated by the lengths of the lists.
+4. Each set is verified, whole, against the tiles that its lookups lead to.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -109,8 +109,10 @@ def _links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """(doc_id, leader, links): a spanning subset of the links, and partial counts of them all."""
     postings = stage(_shared_postings(sets, threshold))
     tiles = stage(_tiles(postings, sets))
-    index = postings.join(tiles, "doc_id").select("signature", "is_whole", "tile").distinct()
-    visits = lookup(_cheapest_lookups(postings), index, ["signature", "is_whole"])
+    index = stage(
+        postings.join(sized(tiles), "doc_id").select("signature", "is_whole", "tile").distinct()
+    )
+    visits = lookup(_cheapest_lookups(postings, index), index, ["signature", "is_whole"])
     visits = stage(visits.select("doc_id", "tile").distinct())
 
     lanes = visits.groupBy("tile").agg(
@@ -134,29 +136,33 @@ def _links(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _shared_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The index entries that meet another, with the lengths of their signature's two lists."""
+    """The index entries that meet another, with the number of ``wholes`` of their signature."""
     entries = sets.select("doc_id", "shingles").mapInArrow(
         partial(pigeonhole.index_entries, threshold=threshold),
         "signature BIGINT, is_whole BOOLEAN, is_empty BOOLEAN, doc_id BIGINT, segment INT, "
         "spare INT",
     )
-    lengths = stage(
+    shared = stage(
         entries.groupBy("signature")
         .agg(F.expr("count_if(is_whole) AS wholes"), F.expr("count_if(NOT is_whole) AS deletions"))
         .where("wholes > 0 AND wholes + deletions > 1")
+        .drop("deletions")
     )
-    return lookup(entries, lengths, ["signature"])
+    return lookup(entries, shared, ["signature"])
 
 
-def _cheapest_lookups(postings: DataFrame) -> DataFrame:
+def _cheapest_lookups(postings: DataFrame, index: DataFrame) -> DataFrame:
     """(doc_id, signature, is_whole): the lists that each set reads, its costliest ones skipped.
 
     Level 1 of a segment reads the equal segments. Level 2 reads those with one shingle more or
     less; it is of use only with level 1, and so is priced together with it.
     """
-    equal = "struct(1 AS level, true AS is_whole, wholes - 1 AS length)"
-    longer = "struct(2 AS level, false AS is_whole, deletions AS length)"
-    shorter = "struct(2 AS level, true AS is_whole, wholes AS length)"
+    lengths = index.groupBy("signature").agg(
+        F.expr("count_if(is_whole) AS as_whole"), F.expr("count_if(NOT is_whole) AS as_deletion")
+    )
+    equal = "struct(1 AS level, true AS is_whole, if(wholes > 1, as_whole, 0) AS length)"
+    longer = "struct(2 AS level, false AS is_whole, as_deletion AS length)"
+    shorter = "struct(2 AS level, true AS is_whole, as_whole AS length)"
     reads = f"inline(if(is_whole, array({equal}, {longer}), array({shorter})))"
     price = """if(
         level = 1,
@@ -164,7 +170,7 @@ def _cheapest_lookups(postings: DataFrame) -> DataFrame:
         sum(length) OVER (PARTITION BY doc_id, segment))"""
     rank = "dense_rank() OVER (PARTITION BY doc_id ORDER BY price DESC, level DESC, segment)"
     return (
-        postings.where("spare IS NOT NULL")
+        lookup(postings.where("spare IS NOT NULL"), lengths, ["signature"])
         .repartition("doc_id")
         .selectExpr("doc_id", "segment", "spare", "signature", reads)
         .withColumn("price", F.expr(price))
