@@ -37,12 +37,16 @@ def count_terms_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def vectorize(batches: Iterator[pa.RecordBatch], terms: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, terms, uses): which of the given terms each text has, and how often."""
+    """(doc_id, terms, uses): which of the given terms each text has, and how often.
+
+    If a text has any, all its other words count as one further term.
+    """
     known = pa.array(terms, pa.string())
     for batch in portions(batches):
         vocabulary, text, entry = terms_of(batch["text"])
-        term = numbers(pc.index_in(vocabulary, known).fill_null(-1))[entry]
-        text, term, uses = _tally(text[term >= 0], term[term >= 0])
+        term = numbers(pc.index_in(vocabulary, known).fill_null(len(known)))[entry]
+        has_known = np.bincount(text[term < len(known)], minlength=batch.num_rows)[text] > 0
+        text, term, uses = _tally(text[has_known], term[has_known])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -62,10 +66,10 @@ class BlockMaxIndex:
     def __init__(self, examples: pa.Table, idf: np.ndarray):
         """``examples`` has doc_id, toxic, and non-empty terms and uses."""
         self.idf = idf
-        # Examples with the same heaviest term share blocks, which keeps the bounds tight.
+        # Examples with the same most distinctive term share blocks, which keeps the bounds tight.
         offsets, term, weight = self._unit_vectors(examples)
-        heaviest = np.lexsort((-weight, owners_of(offsets)))[offsets[:-1]]
-        keys = numbers(examples["doc_id"]), -weight[heaviest], term[heaviest]
+        leading = np.lexsort((weight * (1 - idf[term]), owners_of(offsets)))[offsets[:-1]]
+        keys = numbers(examples["doc_id"]), -weight[leading], term[leading]
         examples = examples.take(np.lexsort(keys))
         self.doc_ids, self.toxic = numbers(examples["doc_id"]), numbers(examples["toxic"])
 

@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 An insult is a few words in a long text, so over all words a document's neighbours would share its
-topic, not its tone. The vectors therefore hold only the terms that occur significantly more often
-in toxic examples. Document frequencies are counted over the whole corpus.
+topic, not its tone. The vectors therefore tell apart only the terms that occur significantly more
+often in toxic examples. All other words count as one term, so that a stray word in a long text
+differs from a text full of them. Document frequencies are counted over the whole corpus.
 
 The examples go into a block-max inverted index, which is broadcast. Each document's neighbours vote
 with weights that fall with their distance, and isotonic regression on the examples' own
@@ -26,7 +27,7 @@ from routelint.llm.kernels import neighbours
 from routelint.llm.staging import stage
 from routelint.sources.small import literal_array
 
-# A neighbour at cosine distance d weighs 1 / (d + SOFTENING), and a missing one is far and clean.
+# A neighbour at cosine distance d weighs 1 / (d + SOFTENING).
 SOFTENING = 0.1
 VOTE_LEVELS = 50
 
@@ -44,11 +45,11 @@ class ToxicitySettings:
     word that clean texts use freely would outweigh a lone insult in a long text.
     """
 
-    neighbours: int = 9
+    neighbours: int = 21
     max_examples: int = 50_000
     max_terms: int = 4_096
     max_postings: int = 4_000_000
-    false_discovery_rate: float = 0.05
+    false_discovery_rate: float = 0.01
     min_lift: float = 8.0
 
 
@@ -84,8 +85,8 @@ def score_toxicity(
     k = settings.neighbours
     others = F.expr(f"slice(filter(neighbours, other -> other.doc_id <> doc_id), 1, {k})")
     left_out = _search(labelled, index, k + 1).withColumn("neighbours", others)
-    probabilities = _calibrate(left_out.join(examples, "doc_id"), k)
-    score = literal_array(probabilities, "DOUBLE")[F.expr(_vote_level(k))]
+    probabilities = _calibrate(left_out.join(examples, "doc_id"))
+    score = literal_array(probabilities, "DOUBLE")[F.expr(_vote_level())]
     return _search(vectors, index, k).select("doc_id", score.alias("score"), "neighbours")
 
 
@@ -142,34 +143,39 @@ def _telling_terms(texts: DataFrame, examples: DataFrame, settings: ToxicitySett
 
 
 def _inverse_frequencies(vectors: DataFrame, term_count: int) -> np.ndarray:
-    holders = np.zeros(term_count)
+    """For the telling terms, and last for all other words, which count as being everywhere."""
+    holders = np.zeros(term_count + 1)
     for term, count in vectors.select(F.explode("terms")).groupBy("col").count().collect():
         holders[term] = count
-    return 1 + np.log((1 + vectors.count()) / (1 + holders))
+    holders[-1] = vectors.count()
+    return 1 + np.log((1 + holders[-1]) / (1 + holders))
 
 
 def _search(vectors: DataFrame, index: Broadcast, k: int) -> DataFrame:
     return vectors.mapInArrow(partial(neighbours.find_neighbours, index=index, k=k), _NEIGHBOURS)
 
 
-def _vote_level(k: int) -> str:
-    """SQL for the toxic neighbours' share of the weight, from 0 to ``VOTE_LEVELS``."""
+def _vote_level() -> str:
+    """SQL for the toxic neighbours' share of the weight, from 0 to ``VOTE_LEVELS``.
+
+    One clean vote from the greatest distance is always cast, and decides if there is no other.
+    """
 
     def weight_of(voters: str) -> str:
         return f"aggregate({voters}, 0D, (sum, one) -> sum + 1 / (1 - one.cosine + {SOFTENING}D))"
 
     toxic = weight_of("filter(neighbours, one -> one.toxic)")
-    everyone = f"{weight_of('neighbours')} + ({k} - size(neighbours)) / (1 + {SOFTENING}D)"
+    everyone = f"{weight_of('neighbours')} + 1 / (1 + {SOFTENING}D)"
     return f"int(round({VOTE_LEVELS} * {toxic} / ({everyone})))"
 
 
-def _calibrate(examples: DataFrame, k: int) -> list[float]:
+def _calibrate(examples: DataFrame) -> list[float]:
     """P(toxic) for each vote level, by pooling adjacent levels until it never falls.
 
     Each level starts with a fraction of an example that behaves as the vote says, so that levels
     which no example reaches have a value too.
     """
-    seen = examples.groupBy(F.expr(_vote_level(k))).agg(F.count("*"), F.count_if("toxic"))
+    seen = examples.groupBy(F.expr(_vote_level())).agg(F.count("*"), F.count_if("toxic"))
     sizes = np.full(VOTE_LEVELS + 1, 0.25)
     hits = sizes * np.linspace(0, 1, VOTE_LEVELS + 1)
     for level, count, toxic in seen.collect():

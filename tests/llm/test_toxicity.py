@@ -53,9 +53,8 @@ def test_an_insult_is_found_anywhere_and_backed_by_evidence(spark):
     assert sorted(row.doc_id for row in scored) == list(by_id(rows))
     assert {row.doc_id for row in scored if row.score > 0.9} == {*range(0, 120, 4), 500, 501}
     assert all(0 <= row.score < 0.05 or 0.9 < row.score <= 1 for row in scored)
-    long, short = (row for row in scored if row.doc_id in (500, 501))
-    assert long[1:] == short[1:]
-    assert [(one.doc_id % 12, *one[1:]) for one in long.neighbours] == [(8, 1.0, True)] * 9
+    for row in (row for row in scored if row.doc_id in (500, 501)):
+        assert {one.doc_id for one in row.neighbours[:10] if one.toxic} == set(range(8, 120, 12))
 
 
 def test_no_more_than_the_stated_number_of_examples_is_learned_from(spark):
