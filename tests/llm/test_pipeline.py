@@ -41,6 +41,21 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, folder):
     assert kept[3] == kept[4] and mixed - Counter([9007]) <= kept[3] <= mixed
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("jaccard_join", [-7, *range(9001, 9008), 2**40]),
+        ("benchmark_decontamination", [-7, *range(9001, 9009), 2**40]),
+        ("source_mixing", [*range(9003, 9009), 2**40]),
+        ("token_output", [doc_id for doc_id, _ in odd_rows()]),
+    ],
+)
+def test_later_stages_take_odd_rows_that_no_filter_has_seen(spark, folder, name, expected):
+    docs = documents(spark, [(*row, None) for row in odd_rows()], "source")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert Counter(row.doc_id for row in result.select("doc_id").collect()) == Counter(expected)
+
+
 def test_an_empty_corpus_gives_empty_token_files(spark, folder):
     documents(spark, [], "source").write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
