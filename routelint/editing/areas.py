@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelint.config import EDIT_BUFFER_M
 from routelint.editing.selection import by_spelling
-from routelint.operators.grid import SegmentSet, join_near
+from routelint.operators.grid import CELL_M, SegmentSet, districts, join_near
 from routelint.operators.joins import lookup, salted_join, sized
 from routelint.operators.lines import LineSet, junctions, near_links
 from routelint.operators.networks import line_components
@@ -25,35 +25,56 @@ class FeatureMap:
     """The routes, centerlines and calibration points, ready to be searched by place."""
 
     _FEATURE = ("table_no", "objectid")
+    _NAMED = (f"array{FEATURE_TABLES}[table_no] AS origin_table", "objectid")
 
     def __init__(self, tables: Tables):
         routes, centerlines, points = (
             tables[name].selectExpr("*", f"{number} AS table_no")
             for number, name in enumerate(FEATURE_TABLES)
         )
-        self.segments = SegmentSet.measure(
+        self._drawings = (
             segments(routes, *self._FEATURE)
             .union(segments(centerlines, *self._FEATURE))
             .union(point_segments(points, *self._FEATURE))
         )
 
+    @cached_property
+    def _segments(self) -> SegmentSet:
+        return SegmentSet.measure(self._drawings)
+
     def near_edits(self, edited: DataFrame, radius: float = EDIT_BUFFER_M) -> DataFrame:
         """The edited routes, and all features within ``radius`` of them.
 
         Returns a written table of origin_table, objectid and ``is_edited``.
         """
-        own = edited.selectExpr("'milepoint'", "objectid", "true")
-        found = self.near(edited, radius).withColumn("is_edited", F.lit(False)).union(own)
+        features, drawn = run_together(
+            edited.sparkSession,
+            [
+                lambda: self._segments,
+                lambda: SegmentSet.measure(materialize(segments(edited).distinct())),
+            ],
+        )
         return materialize(
-            found.groupBy("origin_table", "objectid").agg(F.expr("bool_or(is_edited) AS is_edited"))
+            join_near(features, drawn, radius, how="semi")
+            .selectExpr(*self._NAMED, "false AS is_edited")
+            .union(edited.selectExpr("'milepoint'", "objectid", "true"))
+            .groupBy("origin_table", "objectid")
+            .agg(F.expr("bool_or(is_edited) AS is_edited"))
         )
 
-    def near(self, lines: DataFrame, radius: float) -> DataFrame:
-        """origin_table and objectid of the features within ``radius`` of lines, with repeats."""
-        drawn = SegmentSet.measure(materialize(segments(lines).distinct()))
-        return join_near(self.segments, drawn, radius, how="semi").selectExpr(
-            f"array{FEATURE_TABLES}[table_no] AS origin_table", "objectid"
-        )
+    def around(self, lines: DataFrame, reach: float) -> DataFrame:
+        """origin_table and objectid of all features within ``reach`` of some of the map's lines.
+
+        Sharing a grid cell is enough, so there are others among them, and repeats.
+        """
+        listed = districts(self._segments, CELL_M)
+        own = districts(self._segments.subset(segments(lines)), CELL_M, reach)
+        found = [listed.join(sized(own.select("district").distinct()), "district", "semi")]
+        if self._segments.tiers:
+            own_long = SegmentSet.measure(own.where("district IS NULL").drop("district"))
+            found.append(join_near(self._segments, own_long, reach, how="semi"))
+            found.append(listed.where("district IS NULL"))
+        return reduce(DataFrame.union, (rows.selectExpr(*self._NAMED) for rows in found))
 
 
 def cut_to_edits(tables: Tables, edited: DataFrame, reach: float) -> tuple[Tables, Tables]:
@@ -79,7 +100,7 @@ def cut_to_edits(tables: Tables, edited: DataFrame, reach: float) -> tuple[Table
     around, route_ids = run_together(
         tables.spark,
         [
-            lambda: materialize(features.near(lines, reach).union(near).distinct()),
+            lambda: materialize(features.around(lines, reach).union(near).distinct()),
             lambda: sized(route_ids.withColumn("is_namesake", F.lit(True))),
         ],
     )

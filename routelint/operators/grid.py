@@ -37,9 +37,6 @@ CELL_M = 256
 MAX_TIER = 126
 MAX_SUBDIVISION = 4096
 
-# Stored segments are divided by squares of this width.
-DISTRICT_M = 4096
-
 # How many segments of a cell at the crowding limit the census expects to draw.
 CENSUS_DRAWS = 32
 
@@ -169,6 +166,8 @@ def join_candidates(
         part.left.alias("a").join(part.right.alias("b"), matches, part.how)
         for part in (*_fine_parts(a, b, pad, how, skip_joined), *_coarse_parts(a, b, pad, how))
     ]
+    if len(parts) == 1 and how == "inner":
+        return parts[0]
     columns = ["a.*"] if how == "semi" else ["struct(a.*) AS a", "struct(b.*) AS b"]
     return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
 
@@ -209,10 +208,14 @@ def cover(segments: DataFrame, width: str, pad: float, within: str | None = None
     )
 
 
-def districts(side: SegmentSet, pad: float) -> DataFrame:
-    """Each segment under the wide squares within ``pad`` of it; a long one under a null square."""
-    short = cover(side.rows.where(f"{side.tier} = 0"), double(DISTRICT_M), pad)
-    return short.unionByName(side.rows.where(f"{side.tier} > 0"), allowMissingColumns=True)
+def districts(side: SegmentSet, width_m: float, pad: float = 0.0) -> DataFrame:
+    """Each segment under the key of every ``district``, a square, that is within ``pad`` of it.
+
+    A segment too long for the grid is listed once, under null.
+    """
+    short = cover(side.rows.where(f"{side.tier} = 0"), double(width_m), pad)
+    listed = short.selectExpr(*side.rows.columns, "xxhash64(cell_x, cell_y) AS district")
+    return listed.unionByName(side.rows.where(f"{side.tier} > 0"), allowMissingColumns=True)
 
 
 def _limit_and_rate(rows: DataFrame) -> tuple[int, float]:

@@ -18,6 +18,9 @@ from routelint.streaming.runner import StreamRun
 
 LATE_AFTER = timedelta(hours=1)
 
+# The network is stored by squares of this width, of which a batch reads those that it touches.
+DISTRICT_M = 4096
+
 
 def check_edits(run: StreamRun, as_of: datetime) -> DataFrame:
     """Append each edit's attribute violations to ``findings``. Clean edits need no state."""
@@ -73,7 +76,7 @@ def queue_neighbours(run: StreamRun, as_of: datetime, radius: float = EDIT_BUFFE
     """Append the active routes within ``radius`` of each edit to ``revalidation_queue``."""
     routes = run.fixed("milepoint").where(active(as_of))
     network = SegmentSet.measure(segments(routes, "objectid", "route_id"))
-    network_in = run.divided(districts(network, radius), ["cell_x", "cell_y"])
+    network_in = run.divided(districts(network, DISTRICT_M, radius), ["district"])
     queue = run.append_table("revalidation_queue")
 
     def enqueue(batch: DataFrame, number: int) -> None:
@@ -81,8 +84,8 @@ def queue_neighbours(run: StreamRun, as_of: datetime, radius: float = EDIT_BUFFE
         drawn = SegmentSet.measure(segments(edits, "edit_id", "version_name", "objectid"))
         nearby = network
         if run.is_paced and not drawn.tiers:
-            everywhere = run.spark.sql("SELECT bigint(NULL), bigint(NULL)")
-            visited = districts(drawn, 0.0).select("cell_x", "cell_y").union(everywhere)
+            everywhere = run.spark.sql("SELECT bigint(NULL)")
+            visited = districts(drawn, DISTRICT_M).select("district").union(everywhere)
             nearby = network.subset(network_in(visited).select(network.rows.columns))
         pairs = join_near(drawn, nearby, radius, "a.objectid <> b.objectid").selectExpr(
             "a.edit_id",

@@ -223,6 +223,20 @@ def test_user_rules_run_beside_built_in_ones_around_the_edits(spark, make_data,
     assert written == [("U1", 2, 7, 3), ("U2", 2, 7, 3), ("U3", 8, 7, 2), ("V7", 1, 7, 2)]
 
 
+def test_neighbours_of_neighbours_count_however_long_their_segments(spark, make_data):
+    # 2 and 4 pass the edit without touching it. Only far away do they meet 3 and 5.
+    routes = [
+        route(1, (0, 0), (50, 0), **EDITED),
+        route(2, (0, 5), (1e9, 5)),
+        route(3, (9e8, 5), (9e8, 60)),
+        route(4, (0, -5), (0, -9000)),
+        route(5, (-1e9, -9000), (1e9, -9000)),
+    ]
+    tables = Tables(spark, make_data(milepoint=routes, check_rule=[check(1, "T7")]))
+    findings = validation.stage_findings(tables, Validation(), "batch")
+    assert rows_of(findings.select("orig_objectid")) == [(1,)]
+
+
 def test_more_rules_around_the_edits_mean_no_more_scans_of_the_routes(spark, make_data):
     routes = [route(1, (0, 0), (50, 0), **EDITED), route(2, (9000, 0), (9050, 0))]
     checks = [check(number, rule_id) for number, rule_id in enumerate(["V7", "T3", "T6", "T7"])]
