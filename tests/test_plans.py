@@ -1,18 +1,21 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from routelint import queries
 from routelint.config import DEFAULT_JOB
-from routelint.editing.selection import edited_routes
-from routelint.session import run_together
-from routelint.sources.tables import read_table
+from routelint.editing import selection
+from routelint.operators.measures import locate_measures
+from routelint.session import overridden, run_together
+from routelint.sources.tables import Tables, read_table
 from routelint.sources.workspace import materialize
+from routelint.tuning import HASHED_ROWS
 from tests.support.parallel import started_cases
 from tests.support.plans import assert_joins_on_keys, inspected_writes, plan_of
-from tests.support.rows import write_tables
+from tests.support.rows import EDITED, route, write_tables
 
 QUERIES = queries.by_name()
 
@@ -44,12 +47,28 @@ def test_checks_of_single_features_neither_shuffle_nor_leave_the_jvm(spark, smal
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     plan = plan_of(QUERIES["identifier_violations"](spark, small_dir))
     assert "LessThanOrEqual(from_date" in plan and "shape" not in plan
-    edited = edited_routes(read_table(spark, small_dir, "milepoint"), DEFAULT_JOB)
+    edited = selection.edited_routes(read_table(spark, small_dir, "milepoint"), DEFAULT_JOB)
     assert "In(edited_by, [EDITOR4,editor4@SVC])" in plan_of(edited)
     plan = plan_of(QUERIES["route_measure_violations"](spark, small_dir))
     assert "shape:array<struct<path_no:int,m:double>>" in plan
 
 
+def test_many_shapeless_routes_are_not_broadcast(spark, make_data):
+    tables = Tables(spark, make_data(milepoint=[route(n, shape=None) for n in range(11)]))
+    with overridden(spark, {HASHED_ROWS.key: 10, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(locate_measures(tables["route_event"], tables["milepoint"]))
+    assert "Broadcast" not in plan
+
+
+def test_routes_older_than_all_their_editors_jobs_are_never_paired(spark, make_data, monkeypatch):
+    job = {"job_id": "1", "owned_by": DEFAULT_JOB.owner, "started_date": DEFAULT_JOB.started}
+    routes = [route(1, **EDITED), route(2, edited_by=EDITED["edited_by"])]
+    tables = Tables(spark, make_data(milepoint=routes, edit_job=[job]))
+    monkeypatch.setattr(selection, "salted_join", pairing := Mock())
+    selection.edited_routes_per_job(tables["milepoint"], tables["edit_job"])
+    assert [row.objectid for row in pairing.call_args.args[0].collect()] == [1]
+
+
 def test_a_planted_cross_join_is_caught_in_every_thread(spark):
     def write_cross_join():
         with pytest.raises(AssertionError):
