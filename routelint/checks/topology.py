@@ -74,9 +74,13 @@ def dangles(subjects: DataFrame, network: Network, reach: float = DANGLE_M) -> D
 def _loose_ends(subjects: DataFrame, network: Network) -> DataFrame:
     """The path ends but those, the great majority, at which another route's segment ends too."""
     before, own, after = (f"get(shape, vertex_no - {back})" for back in (2, 1, 0))
-    ends = path_ends(subjects, "objectid", "route_id", "shape")
+    ends = materialize(
+        path_ends(subjects, "objectid", "route_id", "shape")
+        .withColumn("is_drawn", F.expr(f"{is_segment(before, own)} OR {is_segment(own, after)}"))
+        .drop("shape")
+    )
     shared = (
-        ends.where(f"{is_segment(before, own)} OR {is_segment(own, after)}")
+        ends.where("is_drawn")
         .select("x", "y", "objectid")
         .union(network.junctions.select("x", "y", "objectid"))
         .groupBy("x", "y")
