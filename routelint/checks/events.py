@@ -28,6 +28,12 @@ SIDE_DIRECTIONS = {"primary": ("0", "1"), "reverse": ("0", "2")}
 # catalogues define them.
 SIDE_LAYERS = {"primary": ("lanes_r", "width_p"), "reverse": ("lanes_p", "width_r")}
 
+# What puts a route on each side, and the side that an event is checked against.
+ROUTE_SIDES = {"any": "true", **{s: f"direction IN {d}" for s, d in SIDE_DIRECTIONS.items()}}
+EVENT_SIDE = f"""
+    CASE {" ".join(f"WHEN layer IN {own} THEN '{side}'" for side, own in SIDE_LAYERS.items())}
+    ELSE 'any' END"""
+
 # The layers whose events count as long as they have no end date, whatever their start.
 OPEN_ENDED_LAYERS = ("width_p", "width_r")
 
@@ -64,10 +70,9 @@ def is_checked(as_of: datetime) -> str:
 
 def route_ranges(routes: DataFrame, as_of: datetime) -> DataFrame:
     """Per active route_id, the lowest objectid and measure range of all rows and of each side."""
-    sides = {"any": "true", **{s: f"direction IN {codes}" for s, codes in SIDE_DIRECTIONS.items()}}
     summaries = [
         F.expr(f"{function}(IF({is_on_side}, {value}, NULL)) AS {side}_{value}")
-        for side, is_on_side in sides.items()
+        for side, is_on_side in ROUTE_SIDES.items()
         for function, value in (("min", "route_objectid"), ("min", "min_m"), ("max", "max_m"))
     ]
     return (
@@ -111,6 +116,15 @@ def with_rejection_reason(events: DataFrame, ranges: DataFrame, as_of: datetime)
     )
 
 
+def sound_events(events: DataFrame, ranges: DataFrame, as_of: datetime) -> DataFrame:
+    """The checked events that pass rules E1 and E2 on one of the given ``route_ranges``."""
+    return (
+        _with_range(events.where(is_checked(as_of)), ranges, "inner")
+        .where(f"route_objectid IS NOT NULL AND {_MEASURE_FAULT} IS NULL")
+        .select(*events.columns)
+    )
+
+
 def overlapping_events(events: DataFrame, routes: DataFrame, as_of: datetime) -> DataFrame:
     """Rule E3: the events that start before the earlier ones of their route and layer end."""
     usable = events.where(f"{is_checked(as_of)} AND {HAS_EXTENT} AND route_id IS NOT NULL")
@@ -171,8 +185,8 @@ def _route_ids(routes: DataFrame, as_of: datetime) -> DataFrame:
     return sized(ranges.withColumns(unknown))
 
 
-def _with_range(events: DataFrame, ranges: DataFrame) -> DataFrame:
-    joined = lookup(events, ranges, ["route_id"], "left")
+def _with_range(events: DataFrame, ranges: DataFrame, how: str = "left") -> DataFrame:
+    joined = lookup(events, ranges, ["route_id"], how)
     return joined.selectExpr(*events.columns, *_range_for_layer())
 
 

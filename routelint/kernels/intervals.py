@@ -87,15 +87,41 @@ def index_measures(shapes: pa.Array) -> pa.Array:
 
     A stretch runs from ``low`` to the next one's; ``start`` is its segment's first vertex.
     """
-    owner, fields, continues = flat_vertices(shapes)
-    x, y, m = (numbers(fields[name]) for name in "xym")
-    usable = np.isfinite(x) & np.isfinite(y) & np.isfinite(m)
-    rises = continues[:-1] & usable[:-1] & usable[1:] & (m[:-1] < m[1:])
+    owner, (_, _, m), start = _measured_segments(shapes)
     # Reversed, so that the first segment lies on top; widened, so that it includes its end.
-    start = np.flatnonzero(rises)[::-1]
+    start = start[m[start] < m[start + 1]][::-1]
     shape_no, cuts, first, stop = cut_points(
         owner[start], m[start], np.nextafter(m[start + 1], np.inf)
     )
     top = topmost(len(cuts), first, stop)
     index = pa.array(start[top] - np.searchsorted(owner, shape_no), pa.int32(), mask=top < 0)
     return lists(shape_no, pa.StructArray.from_arrays([cuts, index], ["low", "start"]), len(shapes))
+
+
+def index_segments(shapes: pa.Array) -> pa.Array:
+    """List each shape's measured segments in drawing order, with two bounds that never fall.
+
+    ``reached`` is the greatest measure up to a segment's end, and ``ahead`` lies just above the
+    least measure from its start on. ``start`` is the position of its first vertex.
+    """
+    owner, (x, y, m), start = _measured_segments(shapes)
+    low, high = np.minimum(m[start], m[start + 1]), np.maximum(m[start], m[start + 1])
+    # Positions among the cuts rise from shape to shape, so running extremes stay within one.
+    _, cuts, first, stop = cut_points(owner[start], low, high)
+    fields = {
+        "reached": cuts[np.maximum.accumulate(stop)],
+        "ahead": np.nextafter(cuts[np.minimum.accumulate(first[::-1])[::-1]], np.inf),
+        "start": (start - np.searchsorted(owner, owner[start])).astype(np.int32),
+    }
+    for end, at in enumerate([start, start + 1], 1):
+        fields |= {f"x{end}": x[at], f"y{end}": y[at], f"m{end}": m[at]}
+    segments = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return lists(owner[start], segments, len(shapes))
+
+
+def _measured_segments(shapes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vertex's row, the vertices' x, y and m, and where segments with finite ends start."""
+    owner, fields, continues = flat_vertices(shapes)
+    coordinates = np.array([numbers(fields[name]) for name in "xym"])
+    usable = np.isfinite(coordinates).all(axis=0)
+    return owner, coordinates, np.flatnonzero(continues[:-1] & usable[:-1] & usable[1:])

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routelint.functions.shapes import VERTEX_COUNT
-from routelint.kernels.intervals import index_measures
+from routelint.functions.values import finite
+from routelint.kernels.intervals import index_measures, index_segments
 from routelint.operators.joins import lookup, with_strategy
 from routelint.operators.search import count_at_most
 
 _ENDS = ("from", "to")
 
+_SEGMENTS = """
+    ARRAY<STRUCT<reached: DOUBLE, ahead: DOUBLE, start: INT,
+        x1: DOUBLE, y1: DOUBLE, m1: DOUBLE, x2: DOUBLE, y2: DOUBLE, m2: DOUBLE>>"""
+
 
 def _located_vertex(end: str) -> str:
     return f"""
@@ -35,21 +40,12 @@ def locate_measures(events: DataFrame, routes: DataFrame, how: str = "inner") ->
     and the index ``<end>_start`` of the segment's first vertex, all null without such a segment.
     Each route is indexed once, so an event costs two binary searches however long its route is.
     """
-    routes = routes.selectExpr("route_id", "objectid AS route_objectid", "shape")
-    sizes = routes.selectExpr(f"max({VERTEX_COUNT}) AS most", f"sum({VERTEX_COUNT} + 1) AS total")
-    vertices = sizes.fillna(0).first()
-    # Spark applies this limit before the shuffle too, so a frequent route_id does no harm.
-    first_of_id = "row_number() OVER (PARTITION BY route_id ORDER BY route_objectid) AS rank"
     index = F.arrow_udf(index_measures, "ARRAY<STRUCT<low: DOUBLE, start: INT>>")
-    indexed = (
-        routes.selectExpr("*", first_of_id)
-        .where("rank = 1")
-        .select(*routes.columns, index("shape").alias("stretches"))
-    )
+    joined, longest = _with_route(events, routes, how, "shape", index("shape").alias("stretches"))
     found = count_at_most(
-        lookup(events, with_strategy(indexed, vertices.total), ["route_id"], how),
+        joined,
         "stretches",
-        2 * vertices.most,
+        2 * longest,
         field="low",
         **{f"{end}_stretch": f"{end}_measure" for end in _ENDS},
     ).selectExpr("*", *(f"get(stretches, {e}_stretch - 1).start AS {e}_start" for e in _ENDS))
@@ -57,6 +53,68 @@ def locate_measures(events: DataFrame, routes: DataFrame, how: str = "inner") ->
     return located.drop("stretches", "from_stretch", "to_stretch")
 
 
+def cut_stretches(events: DataFrame, routes: DataFrame, how: str = "inner") -> DataFrame:
+    """Cut each event's stretch out of the route with its route_id and the lowest objectid.
+
+    Adds route_objectid and ``shape``: whatever of the route lies between the event's two measures,
+    in drawing order, with a new path wherever the route breaks or leaves that span. It is null if
+    nothing does, or if the measures are equal or not finite. Two binary searches find the first
+    and the last segment concerned, so a short event on a long route stays cheap.
+    """
+    is_span = f"{finite('from_measure', 'to_measure')} AND from_measure <> to_measure"
+    spans = events.selectExpr(
+        "*",
+        f"IF({is_span}, least(from_measure, to_measure), NULL) AS low",
+        f"IF({is_span}, greatest(from_measure, to_measure), NULL) AS high",
+    )
+    index = F.arrow_udf(index_segments, _SEGMENTS)
+    found, longest = _with_route(spans, routes, how, index("shape").alias("segments"))
+    found = count_at_most(found, "segments", longest, field="reached", passed="low")
+    found = count_at_most(found, "segments", longest, field="ahead", begun="high")
+    kept = (*events.columns, "route_objectid")
+    between = "slice(segments, passed + 1, greatest(begun - passed, 0))"
+    pieces = "filter(near, s -> least(s.m1, s.m2) < high AND greatest(s.m1, s.m2) > low)"
+    continues = "get(pieces, i - 1).start + 1 = s.start AND s.m1 >= low AND s.m1 <= high"
+    path_starts = f"array_compact(transform(pieces, (s, i) -> IF({continues}, NULL, i)))"
+    own_pieces = "slice(pieces, i + 1, coalesce(get(path_starts, path_no + 1), size(pieces)) - i)"
+    paths = f"""
+        transform(path_starts, (i, path_no) -> concat(
+            array({_cut_end("pieces[i]", 1)}), transform({own_pieces}, s -> {_cut_end("s", 2)})))"""
+    # Lambdas end the generated loop, so the few segments that they need are sliced off first.
+    return (
+        found.selectExpr(*kept, "low", "high", f"explode(array({between})) AS near")
+        .selectExpr("* EXCEPT (near)", f"{pieces} AS pieces")
+        .selectExpr("*", f"{path_starts} AS path_starts")
+        .selectExpr(*kept, f"IF(array_size(pieces) > 0, flatten({paths}), NULL) AS shape")
+    )
+
+
+def _with_route(
+    events: DataFrame, routes: DataFrame, how: str, *columns: Column | str
+) -> tuple[DataFrame, int]:
+    """The events with columns of their route, and the most vertices that any route has."""
+    routes = routes.selectExpr("route_id", "objectid AS route_objectid", "shape")
+    sizes = routes.selectExpr(f"max({VERTEX_COUNT}) AS most", f"sum({VERTEX_COUNT} + 1) AS total")
+    vertices = sizes.fillna(0).first()
+    # Spark applies this limit before the shuffle too, so a frequent route_id does no harm.
+    first_of_id = "row_number() OVER (PARTITION BY route_id ORDER BY route_objectid) AS rank"
+    chosen = routes.selectExpr("*", first_of_id).where("rank = 1")
+    described = with_strategy(chosen.select("route_id", "route_objectid", *columns), vertices.total)
+    return lookup(events, described, ["route_id"], how), vertices.most
+
+
+def _cut_end(segment: str, end: int) -> str:
+    """A segment's first or second vertex, moved along it into the span if it lies outside."""
+    own = f"{segment}.m{end}"
+    measure = f"least(greatest({own}, low), high)"
+    fraction = f"({measure} - {segment}.m1) / ({segment}.m2 - {segment}.m1)"
+    x, y = (
+        f"IF({own} < low OR {own} > high, {v}1 + {fraction} * ({v}2 - {v}1), {v}{end})"
+        for v in (f"{segment}.x", f"{segment}.y")
+    )
+    return f"named_struct('path_no', path_no, 'x', {x}, 'y', {y}, 'm', {measure})"
+
+
 def _interpolated(end: str, axis: str) -> str:
     p, q = f"shape[{end}_start]", f"shape[{end}_start + 1]"
     fraction = f"({end}_measure - {p}.m) / ({q}.m - {p}.m)"

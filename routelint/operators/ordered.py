@@ -139,6 +139,36 @@ def label_runs(groups: OrderedGroups, start: str, end: str, tolerance: str) -> D
     return runs.rows.selectExpr("*", f"coalesce({opens_run}, opened) AS run_start")
 
 
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``rank``: each row's position in its group, from 0."""
+    counted = OrderedGroups.of(rows, keys, order).preceding(rank=("sum", "1"))
+    return counted.rows.selectExpr(*rows.columns, "coalesce(rank, 0) AS rank")
+
+
+def join_exceeded(
+    rows: DataFrame,
+    row_order: tuple[str, str],
+    limits: DataFrame,
+    limit_order: tuple[str, str],
+    keys: Sequence[str],
+) -> DataFrame:
+    """Pair each row with those limits of its group that its value exceeds, trying no others.
+
+    Each order names the side's value and a column that breaks ties, an integer for the rows. The
+    limits below a value are the first few by rank, and one pass over both sides counts them.
+    """
+    (value, row_id), (limit, _) = row_order, limit_order
+    limits = materialize(ranked(limits, keys, limit_order))
+    markers = limits.selectExpr(*keys, f"{limit} AS {value}", f"rank AS {row_id}", "rank")
+    wanted = (
+        OrderedGroups.of(rows.unionByName(markers, allowMissingColumns=True), keys, row_order)
+        .preceding(last_rank=("max", "rank"))
+        .rows.where("rank IS NULL")
+        .selectExpr(*rows.columns, "explode(sequence(0L, last_rank)) AS rank")
+    )
+    return lookup(wanted, limits, [*keys, "rank"]).where(f"{value} > {limit}").drop("rank")
+
+
 def _running(aggregates: dict, partition: Sequence[str], order: Sequence[str]) -> list[str]:
     window = (
         f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routelint.checks import domains, ranges, roadways
+from routelint.checks import domains, ranges, roadways, time_slices
 from routelint.checks.attributes import IDENTIFIER_RULES, ROADWAY_TYPE_RULES, attribute_violations
 from routelint.config import AS_OF
 from routelint.plans.publishing import publish_routes
@@ -105,6 +105,11 @@ def date_violations(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_
     return points.union(routes)
 
 
+def route_history_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a route's time slices overlap or leave a gap, so it shows twice or never."""
+    return time_slices.history_breaks(read_table(spark, data_dir, "milepoint"))
+
+
 def publish_clean_routes(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from routelint.config import (
     SNAP_M,
     EditJob,
 )
-from routelint.editing import areas, resolve, selection, versions
+from routelint.editing import areas, resolve, selection, stranding, versions
 from routelint.functions.shapes import VERTEX_COUNT
 from routelint.functions.values import active, timestamp
 from routelint.operators import buffers
@@ -162,6 +162,16 @@ def version_violation_changes(
     return versions.violation_changes(tables["milepoint"], tables["milepoint_edit"], as_of)
 
 
+def events_stranded_by_edits(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The events that each edit version would leave without a route or beyond its ends."""
+    tables = Tables(spark, data_dir)
+    return stranding.stranded_events(
+        tables["route_event"], tables["milepoint"], tables["milepoint_edit"], as_of
+    )
+
+
 def version_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's root and the edits pending on the way there, or its broken ancestry."""
     tables = Tables(spark, data_dir)

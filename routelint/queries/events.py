@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routelint.checks import events as event_checks
 from routelint.config import AS_OF
 from routelint.functions.values import active
-from routelint.operators.measures import locate_measures
+from routelint.operators.measures import cut_stretches, locate_measures
 from routelint.reports import events as event_reports
 from routelint.sources.tables import read_active, read_table
 
@@ -62,6 +62,15 @@ def event_locations(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_
     )
 
 
+def event_shapes(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Each active event's stretch of its active route, as a measured polyline to draw on a map."""
+    events, routes = (rows.where(active(as_of)) for rows in _events_and_routes(spark, data_dir))
+    vertex_count = "coalesce(array_size(shape), 0) AS vertex_count"
+    return cut_stretches(events, routes).selectExpr(
+        "layer", "objectid", "route_objectid", vertex_count, "shape"
+    )
+
+
 def approx_heavy_event_routes(
     spark: SparkSession, data_dir: str, *, share: float = 0.001
 ) -> DataFrame:

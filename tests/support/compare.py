@@ -43,4 +43,8 @@ def _sort_key(row):
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7) or repr(got) == repr(wanted)
+    if isinstance(got, list) and isinstance(wanted, list):
+        return len(got) == len(wanted) and all(map(_same, got, wanted))
+    if isinstance(got, dict) and isinstance(wanted, dict):
+        return list(got) == list(wanted) and all(map(_same, got.values(), wanted.values()))
     return repr(got) == repr(wanted) or got == wanted
