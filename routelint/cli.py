@@ -47,6 +47,7 @@ def _validate(args: argparse.Namespace) -> None:
         stages=args.stages,
         full_network=args.full_network,
         catalogue=args.catalogue,
+        user_catalogues=args.user_catalogues,
         check_events=args.check_events,
         version_choice=args.version_choice,
         version_name=args.version_name,
@@ -55,7 +56,8 @@ def _validate(args: argparse.Namespace) -> None:
     )
     tables = Tables(build_session(), args.input)
     if "batch" in args.stages:
-        _require_catalogue(tables, args.catalogue)
+        for name in (args.catalogue, *args.user_catalogues):
+            _require_catalogue(tables, name)
     log.info("judging the network as of %s", args.as_of.isoformat())
     result = validate(tables, validation, args.output, args.run_id)
     for stage, count in result.counts.items():
@@ -140,6 +142,9 @@ def _parser() -> argparse.ArgumentParser:
         help="check everything instead of the job's edits",
     )
     job.add_argument("--catalogue", default="main", help="a catalog_name in check_rule")
+    job.add_argument(
+        "--user-catalogues", nargs="+", default=(), help="catalogues of own checks to run beside it"
+    )
     job.add_argument("--check-events", type=_flag, default=True, help="false skips event rules")
     job.add_argument("--version-choice", choices=VERSION_CHOICES, default="base")
     job.add_argument("--version-name", help="validate this version instead of choosing one")

@@ -8,6 +8,7 @@ define are one more family.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -45,8 +46,18 @@ log = logging.getLogger(__name__)
 # No rule looks farther from a feature than this.
 _LONGEST_REACH_M = DANGLE_M + 1
 
+_BUILT_IN_RULE = re.compile("[BV][1-9]|T[1-8]|E[1-4]")
+
 _FLAG_SCHEMA = "rule_id STRING, origin_table STRING, orig_objectid BIGINT, route_id STRING"
-_CHECK_SCHEMA = "rule_id STRING, origin_table STRING, check_title STRING, severity INT"
+
+
+@dataclass(frozen=True)
+class Checks:
+    """The checks of one run. Unusable ones are logged, and listed in ``report_dir`` if given."""
+
+    built_in: Sequence[Row]
+    user_written: Sequence[Row]
+    report_dir: str | None = None
 
 
 def load_catalogue(tables: Tables, name: str) -> list[Row]:
@@ -58,7 +69,22 @@ def load_catalogue(tables: Tables, name: str) -> list[Row]:
     return sorted(checks, key=lambda check: check.check_id)
 
 
-def check_full_extent(tables: Tables, checks: Sequence[Row], as_of: datetime) -> DataFrame:
+def load_checks(
+    tables: Tables, catalogue: str, user_catalogues: Sequence[str], report_dir: str | None = None
+) -> Checks:
+    """The checks of one catalogue, which may mix both kinds, and of any that users wrote.
+
+    In the latter a rule_id is only a label, even if a built-in rule has the same.
+    """
+    built_in, user_written = [], []
+    for name in dict.fromkeys([catalogue, *user_catalogues]):
+        for check in load_catalogue(tables, name):
+            is_built_in = name not in user_catalogues and _BUILT_IN_RULE.fullmatch(check.rule_id)
+            (built_in if is_built_in else user_written).append(check)
+    return Checks(built_in, user_written, report_dir)
+
+
+def check_full_extent(tables: Tables, checks: Checks, as_of: datetime) -> DataFrame:
     """Run checks on everything but the centerlines and points outside the routes' bounding box."""
     findings, outside = run_together(
         tables.spark,
@@ -71,7 +97,7 @@ def check_full_extent(tables: Tables, checks: Sequence[Row], as_of: datetime) ->
 
 
 def check_near_edits(
-    tables: Tables, checks: Sequence[Row], as_of: datetime, edited: DataFrame
+    tables: Tables, checks: Checks, as_of: datetime, edited: DataFrame
 ) -> DataFrame:
     """Run checks on the features around the edited routes, and on the events of those routes."""
     subjects, surroundings = cut_to_edits(tables, edited, _LONGEST_REACH_M)
@@ -101,21 +127,43 @@ class _Scope:
         return [lookup(self.network[table], route_ids, ["route_id"], "semi") for table in tables]
 
 
-def _findings(scope: _Scope, checks: Sequence[Row]) -> DataFrame:
+def _findings(scope: _Scope, checks: Checks) -> DataFrame:
+    """One row per rule and flagged feature, described by the first check that flags it."""
+    if not checks.user_written:
+        return _built_in_rules(scope, checks.built_in).drop("check_id")
+    built_in, user_written = run_together(
+        scope.network.spark,
+        [partial(_built_in_rules, scope, checks.built_in), partial(_user_rules, scope, checks)],
+    )
+    findings = built_in.unionByName(user_written, allowMissingColumns=True)
+    pairings = [(c.rule_id, c.origin_table) for c in (*checks.built_in, *checks.user_written)]
+    if len(set(pairings)) < len(pairings):
+        finding = "PARTITION BY rule_id, origin_table, orig_objectid ORDER BY check_id"
+        findings = findings.selectExpr("*", f"row_number() OVER ({finding}) AS rank")
+        findings = findings.where("rank = 1").drop("rank")
+    return findings.drop("check_id")
+
+
+def _built_in_rules(scope: _Scope, checks: Sequence[Row]) -> DataFrame:
     """One row per check and flagged feature. Of repeated pairings the first counts."""
     spark = scope.network.spark
     pairings = {(check.rule_id, check.origin_table): check for check in reversed(checks)}
-    built_in = {key for key, check in pairings.items() if not custom.is_user_defined(check)}
-    families = list(_families(scope, built_in))
-    if user_defined := list(filter(custom.is_user_defined, checks)):
-        families.append(partial(_user_rules, scope, user_defined))
     flags = empty_table(spark, _FLAG_SCHEMA)
-    for found in run_together(spark, families):
+    for found in run_together(spark, _families(scope, set(pairings))):
         flags = flags.unionByName(found, allowMissingColumns=True)
-    described = literal_table(spark, map(Row.asDict, pairings.values()), _CHECK_SCHEMA)
+    described = literal_table(spark, map(Row.asDict, pairings.values()), custom.CHECK_SCHEMA)
     return flags.join(F.broadcast(described), ["rule_id", "origin_table"])
 
 
+def _user_rules(scope: _Scope, checks: Checks) -> DataFrame:
+    [events] = scope.sharing_route_id(scope.subjects["milepoint"], "route_event")
+    subjects = scope.subjects.replacing(route_event=events)
+    findings, reasons = custom.evaluate(subjects, checks.user_written)
+    if checks.report_dir:
+        custom.report_unusable(subjects, reasons, checks.report_dir)
+    return findings
+
+
 def _families(scope: _Scope, pairings: set[tuple[str, str]]) -> Iterator[Callable[[], DataFrame]]:
     """An action for every family that has one of the pairings of rule and table."""
     on_layers = {(r, t) for r, t in pairings if r in EVENT_RULE_IDS and t not in FEATURE_TABLES}
@@ -154,12 +202,6 @@ def _events(scope: _Scope, layers: Sequence[str]) -> DataFrame:
     return event_findings(*tables, scope.as_of, layers)
 
 
-def _user_rules(scope: _Scope, checks: Sequence[Row]) -> DataFrame:
-    [events] = scope.sharing_route_id(scope.subjects["milepoint"], "route_event")
-    findings, _ = custom.evaluate(scope.subjects.replacing(route_event=events), checks)
-    return findings.drop("check_id", "check_title", "severity").distinct()
-
-
 def _one_by_one(table: str, scope: _Scope, rule_ids: Sequence[str]) -> DataFrame:
     return flagged_features(scope.subjects[table], table, rule_ids, scope.as_of)
 

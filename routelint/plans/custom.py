@@ -57,7 +57,6 @@ _CLAUSE_DIALECT = {
 # More predicates in one scan would make its generated code too large.
 CHECKS_PER_SCAN = 200
 
-_BUILT_IN_RULE = re.compile("[BV][1-9]|T[1-8]|E[1-4]")
 _TEXT_OR_QUOTED_NAME = re.compile(r"""'(?:[^'\\]|\\.)*'|--.*|"([^"`]*)["]""")
 
 # What shows, anywhere among an error's causes, that an expression is at fault and not the cluster
@@ -68,7 +67,7 @@ _EXPRESSION_FAULT = re.compile(
 )
 _OUTSIDE_FAULT = re.compile("IOException|FileNotFoundException|FAILED_READ_FILE|FetchFailed")
 
-_CHECK_SCHEMA = """
+CHECK_SCHEMA = """
     check_id BIGINT, rule_id STRING, origin_table STRING, check_title STRING, severity INT"""
 _FLAG_SCHEMA = """
     check_id BIGINT, objectid BIGINT, route_id STRING, from_measure DOUBLE, to_measure DOUBLE"""
@@ -78,12 +77,6 @@ class UnusableCheck(RoutelintError):
     """A check cannot be run; the message says why."""
 
 
-def is_user_defined(check: Row) -> bool:
-    """True of a check that brings its own clause or limit instead of naming a built-in rule."""
-    is_defined = check.where_clause is not None or check.check_kind in SHAPE_LIMITS | VERTEX_LIMITS
-    return is_defined and not _BUILT_IN_RULE.fullmatch(check.rule_id)
-
-
 def evaluate(tables: Tables, checks: Sequence[Row]) -> tuple[DataFrame, dict[Row, str]]:
     """One row per check and flagged feature, and why each unusable check is so."""
     spark, reasons, scans = tables.spark, {}, defaultdict(list)
@@ -111,7 +104,7 @@ def evaluate(tables: Tables, checks: Sequence[Row]) -> tuple[DataFrame, dict[Row
     flags = reduce(union, found, empty_table(spark, _FLAG_SCHEMA))
     for check, reason in reasons.items():
         log.warning("check %d (%s) is unusable: %s", check.check_id, check.rule_id, reason)
-    described = literal_table(spark, map(Row.asDict, checks), _CHECK_SCHEMA)
+    described = literal_table(spark, map(Row.asDict, checks), CHECK_SCHEMA)
     return flags.withColumnRenamed("objectid", "orig_objectid").join(described, "check_id"), reasons
 
 
@@ -120,12 +113,19 @@ def run_custom_checks(
 ) -> DataFrame:
     """Evaluate checks on whole tables, and write ``review`` and ``unusable_checks``."""
     findings, reasons = evaluate(tables, checks)
-    _report(tables, reasons, output_dir)
+    report_unusable(tables, reasons, output_dir)
     review = ReviewTable(tables.spark, f"{output_dir}/review")
     review.add_findings(_once_per_rule(findings), as_of, sessionid=NO_SESSION)
     return findings
 
 
+def report_unusable(tables: Tables, reasons: dict[Row, str], output_dir: str) -> None:
+    """Write the unusable checks, each with its reason, to ``<output_dir>/unusable_checks``."""
+    rows = ({**check.asDict(), "reason": reason} for check, reason in reasons.items())
+    report = literal_table(tables.spark, rows, f"{CHECK_SCHEMA}, reason STRING")
+    SnapshotTable(tables.spark, f"{output_dir}/unusable_checks").replace(report)
+
+
 def _isolating_faults[T](
     run: Callable[[Sequence[Row]], T], checks: Sequence[Row], reasons: dict[Row, str]
 ) -> Iterator[T]:
@@ -203,12 +203,6 @@ def _shape_predicate(check: Row) -> Column:
     return F.expr(limits[check.check_kind](check.threshold))
 
 
-def _report(tables: Tables, reasons: dict[Row, str], output_dir: str) -> None:
-    rows = ({**check.asDict(), "reason": reason} for check, reason in reasons.items())
-    report = literal_table(tables.spark, rows, f"{_CHECK_SCHEMA}, reason STRING")
-    SnapshotTable(tables.spark, f"{output_dir}/unusable_checks").replace(report)
-
-
 def _once_per_rule(findings: DataFrame) -> DataFrame:
     """Records name a rule, not a check, so of several checks of one rule the first is kept."""
     return (

@@ -5,7 +5,8 @@ A run has up to three stages, which share one data version and one session:
 ``attributes``
     Identifier, roadway-type and county-order rules on the edited routes.
 ``batch``
-    A catalogue of date, measure, geometry, topology and event checks around the edited routes.
+    A catalogue of date, measure, geometry, topology and event checks around the edited routes,
+    and any catalogues of checks that users wrote.
 ``network``
     The two consistency rules, always on all active routes.
 
@@ -19,7 +20,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 from hashlib import sha256
@@ -37,7 +38,7 @@ from routelint.editing.selection import edited_routes
 from routelint.editing.versions import version_routes
 from routelint.errors import InputError, SettingError, UnresolvedJobError
 from routelint.functions.values import active
-from routelint.plans.catalogue import check_full_extent, check_near_edits, load_catalogue
+from routelint.plans.catalogue import check_full_extent, check_near_edits, load_checks
 from routelint.review.records import DUPLICATE_KEYS, ReviewTable, mark_new
 from routelint.review.shapes import with_shapes
 from routelint.session import run_together
@@ -76,7 +77,8 @@ class Validation:
     """What to validate, and how.
 
     A ``version_name`` takes the place of ``version_choice``. With ``strict``, a selected route of
-    unknown roadway type ends the run with ``InputError`` instead of being reported as A0.
+    unknown roadway type ends the run with ``InputError`` instead of being reported as A0. The
+    clauses and limits in ``user_catalogues`` run beside the checks of ``catalogue``.
     """
 
     job: EditJob = DEFAULT_JOB
@@ -84,6 +86,7 @@ class Validation:
     stages: Sequence[str] = STAGES
     full_network: bool = False
     catalogue: str = "main"
+    user_catalogues: Sequence[str] = ()
     check_events: bool = True
     version_choice: str = "base"
     version_name: str | None = None
@@ -132,6 +135,7 @@ def validate(
 
     Repeating it appends nothing. Repeating a stopped run under its ``run_id`` also reuses the
     stages that had been computed. Without a version or session it raises ``UnresolvedJobError``.
+    User-written checks that cannot run are listed, with reasons, in ``unusable_checks`` beside it.
     """
     log.debug("reading %s for %s", tables.data_dir, validation)
     target = resolve_job(tables, validation)
@@ -166,7 +170,7 @@ def _run_stages(
         if saved.exists():
             log.info("stage %s: reusing the findings of an earlier attempt", stage)
             return saved.read()
-        findings = stage_findings(tables, validation, stage)
+        findings = stage_findings(tables, validation, stage, output_dir)
         return saved.replace(_in_session(findings, target, history, validation.duplicate_scope))
 
     review = ReviewTable(spark, f"{output_dir}/review", history)
@@ -213,8 +217,10 @@ def resolve_job(tables: Tables, validation: Validation) -> Target:
     return Target(version_name, kind, session.sessionid, session.session_name)
 
 
-def stage_findings(tables: Tables, validation: Validation, stage: str) -> DataFrame:
-    """The findings of one stage. It needs no session and records nothing."""
+def stage_findings(
+    tables: Tables, validation: Validation, stage: str, report_dir: str | None = None
+) -> DataFrame:
+    """The findings of one stage. It needs no session and records none of them."""
     routes = tables["milepoint"].where(active(validation.as_of))
     selected = routes if validation.full_network else edited_routes(routes, validation.job)
     if stage == "network":
@@ -227,9 +233,10 @@ def stage_findings(tables: Tables, validation: Validation, stage: str) -> DataFr
         if validation.strict and (unknown := own.where("rule_id = 'A0'").first()):
             raise InputError(f"route {unknown.objectid} has an unknown roadway type")
         return _titled(own, roadways.county_order_violations(selected, routes))
-    checks = load_catalogue(tables, validation.catalogue)
+    checks = load_checks(tables, validation.catalogue, validation.user_catalogues, report_dir)
     if not validation.check_events:
-        checks = [check for check in checks if check.rule_id not in EVENT_RULE_IDS]
+        others = [check for check in checks.built_in if check.rule_id not in EVENT_RULE_IDS]
+        checks = replace(checks, built_in=others)
     if validation.full_network:
         return check_full_extent(tables, checks, validation.as_of)
     edited, count = materialize_counted(selected.select("objectid", "shape"))

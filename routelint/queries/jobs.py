@@ -7,11 +7,12 @@ or session, these log the error and return no rows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routelint.config import AS_OF
+from routelint.config import AS_OF, DEFAULT_EDIT_VERSION
 from routelint.errors import UnresolvedJobError
 from routelint.plans import all_jobs, custom
 from routelint.plans.catalogue import load_catalogue
@@ -99,6 +100,20 @@ def edit_version_batch_job(
     return _run(spark, data_dir, output_dir, validation).drop("stage")
 
 
+def user_rules_version_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    version_name: str = DEFAULT_EDIT_VERSION,
+    user_catalogues: Sequence[str] = ("custom",),
+    output_dir: str | None = None,
+    **options,
+) -> DataFrame:
+    """Validate one editor's changes in a named version, by built-in and user-written checks."""
+    validation = Validation(version_name=version_name, user_catalogues=user_catalogues, **options)
+    return _run(spark, data_dir, output_dir, validation)
+
+
 def validate_all_edit_jobs(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, output_dir: str | None = None
 ) -> DataFrame:

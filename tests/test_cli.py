@@ -8,7 +8,7 @@ from routelint import queries
 from routelint.cli import main
 from routelint.config import DEFAULT_JOB
 from routelint.sources.outputs import SnapshotTable
-from tests.support.rows import EDITED, LONG_AGO, route
+from tests.support.rows import EDITED, LONG_AGO, check, route
 
 
 @pytest.fixture
@@ -45,6 +45,15 @@ def test_a_mistyped_name_ends_with_an_error(locations, capsys, option):
     assert "mian" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(("name", "status"), [("mine", 0), ("mien", 1)])
+def test_user_catalogues_run_only_if_they_exist(make_data, tmp_path, capsys, name, status):
+    checks = [check(1, "V7"), check(2, "U1", catalog_name="mine", where_clause="true")]
+    folder = make_data(milepoint=[route(1, (0, 0), (1, 0), **EDITED)], check_rule=checks)
+    options = ["--stages", "batch", "--user-catalogues", name]
+    assert validate("--input", folder, "--output", str(tmp_path), *options) == status
+    assert ("batch: 2 findings" in capsys.readouterr().out) == (status == 0)
+
+
 def test_routes_are_judged_as_of_now_by_default(make_data, tmp_path, capsys):
     folder = make_data(milepoint=[route(1, signing="SR", from_date=datetime(2020, 1, 1), **EDITED)])
     assert validate("--input", folder, "--output", str(tmp_path)) == 0
