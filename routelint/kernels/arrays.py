@@ -24,12 +24,16 @@ def lists(owner: np.ndarray, values: pa.Array, rows: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def flat_structs(rows: pa.ListArray) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """All elements of lists of structs: each one's row, and their fields."""
+    counts = numbers(pc.list_value_length(rows).fill_null(0))
+    structs = rows.flatten()
+    return np.repeat(np.arange(len(rows)), counts), dict(zip(structs.type.names, structs.flatten()))
+
+
 def flat_vertices(shapes: pa.ListArray) -> tuple[np.ndarray, dict[str, pa.Array], np.ndarray]:
     """All vertices: each one's row, their fields, and whether the next continues its path."""
-    counts = numbers(pc.list_value_length(shapes).fill_null(0))
-    owner = np.repeat(np.arange(len(shapes)), counts)
-    vertices = shapes.flatten()
-    fields = dict(zip(vertices.type.names, vertices.flatten()))
+    owner, fields = flat_structs(shapes)
     path = np.nan_to_num(numbers(fields["path_no"]), nan=0.5)
     continues = np.zeros(len(owner), dtype=bool)
     continues[:-1] = (owner[1:] == owner[:-1]) & (path[1:] == path[:-1])

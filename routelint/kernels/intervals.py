@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from routelint.kernels.arrays import flat_vertices, lists, numbers
+from routelint.kernels.arrays import flat_structs, flat_vertices, lists, numbers
 
 
 def cut_points(group: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -119,6 +119,33 @@ def index_segments(shapes: pa.Array) -> pa.Array:
     return lists(owner[start], segments, len(shapes))
 
 
+def clip_segments(segments: pa.Array, low: pa.Array, high: pa.Array) -> pa.Array:
+    """Join what lies between two measures of each row's segments into paths; null if nothing does.
+
+    The segments are a slice of what ``index_segments`` lists.
+    """
+    owner, fields = flat_structs(segments)
+    x, y, m = (np.column_stack([numbers(fields[v + end]) for end in "12"]) for v in "xym")
+    low, high = numbers(low)[owner], numbers(high)[owner]
+    inside = (m.min(axis=1) < high) & (m.max(axis=1) > low)
+    clipped = np.clip(m, low[:, None], high[:, None])
+    is_cut = inside[:, None] & (clipped != m)
+    cut, _ = np.nonzero(is_cut)
+    fraction = (clipped[is_cut] - m[cut, 0]) / (m[cut, 1] - m[cut, 0])
+    for axis in (x, y):
+        axis[is_cut] = axis[cut, 0] + fraction * (axis[cut, 1] - axis[cut, 0])
+
+    adjoins = (np.diff(owner) == 0) & (np.diff(numbers(fields["start"])) == 1)
+    opens_path = inside.copy()
+    opens_path[1:] &= ~(adjoins & inside[:-1]) | is_cut[1:, 0]
+    # Every segment gives its second vertex, and its first only where it opens a path.
+    segment, end = np.nonzero(np.column_stack([opens_path, inside]))
+    row, path = owner[segment], np.cumsum(opens_path, dtype=np.int32)[segment]
+    values = [path - path[np.searchsorted(row, row)], *(v[segment, end] for v in (x, y, clipped))]
+    shapes = lists(row, pa.StructArray.from_arrays(values, ["path_no", *"xym"]), len(segments))
+    return pc.if_else(pc.greater(shapes.value_lengths(), 0), shapes, None)
+
+
 def _measured_segments(shapes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each vertex's row, the vertices' x, y and m, and where segments with finite ends start."""
     owner, fields, continues = flat_vertices(shapes)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from routelint.functions.shapes import VERTEX_COUNT
 from routelint.functions.values import finite
-from routelint.kernels.intervals import index_measures, index_segments
+from routelint.kernels.intervals import clip_segments, index_measures, index_segments
 from routelint.operators.joins import lookup, with_strategy
 from routelint.operators.search import count_at_most
 
@@ -16,23 +16,10 @@ _ENDS = ("from", "to")
 _SEGMENTS = """
     ARRAY<STRUCT<reached: DOUBLE, ahead: DOUBLE, start: INT,
         x1: DOUBLE, y1: DOUBLE, m1: DOUBLE, x2: DOUBLE, y2: DOUBLE, m2: DOUBLE>>"""
+_STRETCH = "ARRAY<STRUCT<path_no: INT, x: DOUBLE, y: DOUBLE, m: DOUBLE>>"
 
 
-def _located_vertex(end: str) -> str:
-    return f"""
-        array(named_struct('path_no', shape[{end}_start].path_no,
-            'x', {end}_x, 'y', {end}_y, 'm', {end}_measure, 'seg_type', 'line'))"""
-
-
-# The piece of the route between a located event's ends; null unless both were found.
-LOCATED_SHAPE = f"""
-    concat(
-        {_located_vertex("from")},
-        slice(shape, from_start + 2, IF(to_start < from_start, 0, to_start - from_start)),
-        {_located_vertex("to")})"""
-
-
-def locate_measures(events: DataFrame, routes: DataFrame, how: str = "inner") -> DataFrame:
+def locate_measures(events: DataFrame, routes: DataFrame) -> DataFrame:
     """Place each event's two measures on the route with its route_id and the lowest objectid.
 
     A measure lies on the first segment whose measures rise and enclose it. Adds route_objectid,
@@ -41,7 +28,7 @@ def locate_measures(events: DataFrame, routes: DataFrame, how: str = "inner") ->
     Each route is indexed once, so an event costs two binary searches however long its route is.
     """
     index = F.arrow_udf(index_measures, "ARRAY<STRUCT<low: DOUBLE, start: INT>>")
-    joined, longest = _with_route(events, routes, how, "shape", index("shape").alias("stretches"))
+    joined, longest = _with_route(events, routes, "shape", index("shape").alias("stretches"))
     found = count_at_most(
         joined,
         "stretches",
@@ -68,29 +55,19 @@ def cut_stretches(events: DataFrame, routes: DataFrame, how: str = "inner") -> D
         f"IF({is_span}, greatest(from_measure, to_measure), NULL) AS high",
     )
     index = F.arrow_udf(index_segments, _SEGMENTS)
-    found, longest = _with_route(spans, routes, how, index("shape").alias("segments"))
+    found, longest = _with_route(spans, routes, index("shape").alias("segments"), how=how)
     found = count_at_most(found, "segments", longest, field="reached", passed="low")
     found = count_at_most(found, "segments", longest, field="ahead", begun="high")
     kept = (*events.columns, "route_objectid")
     between = "slice(segments, passed + 1, greatest(begun - passed, 0))"
-    pieces = "filter(near, s -> least(s.m1, s.m2) < high AND greatest(s.m1, s.m2) > low)"
-    continues = "get(pieces, i - 1).start + 1 = s.start AND s.m1 >= low AND s.m1 <= high"
-    path_starts = f"array_compact(transform(pieces, (s, i) -> IF({continues}, NULL, i)))"
-    own_pieces = "slice(pieces, i + 1, coalesce(get(path_starts, path_no + 1), size(pieces)) - i)"
-    paths = f"""
-        transform(path_starts, (i, path_no) -> concat(
-            array({_cut_end("pieces[i]", 1)}), transform({own_pieces}, s -> {_cut_end("s", 2)})))"""
-    # Lambdas end the generated loop, so the few segments that they need are sliced off first.
-    return (
-        found.selectExpr(*kept, "low", "high", f"explode(array({between})) AS near")
-        .selectExpr("* EXCEPT (near)", f"{pieces} AS pieces")
-        .selectExpr("*", f"{path_starts} AS path_starts")
-        .selectExpr(*kept, f"IF(array_size(pieces) > 0, flatten({paths}), NULL) AS shape")
-    )
+    # The generator slices inside the join's generated loop, so no event copies its whole route.
+    sliced = found.selectExpr(*kept, "low", "high", f"explode(array({between})) AS near")
+    clip = F.arrow_udf(clip_segments, _STRETCH)
+    return sliced.select(*kept, clip("near", "low", "high").alias("shape"))
 
 
 def _with_route(
-    events: DataFrame, routes: DataFrame, how: str, *columns: Column | str
+    events: DataFrame, routes: DataFrame, *columns: Column | str, how: str = "inner"
 ) -> tuple[DataFrame, int]:
     """The events with columns of their route, and the most vertices that any route has."""
     routes = routes.selectExpr("route_id", "objectid AS route_objectid", "shape")
@@ -103,18 +80,6 @@ def _with_route(
     return lookup(events, described, ["route_id"], how), vertices.most
 
 
-def _cut_end(segment: str, end: int) -> str:
-    """A segment's first or second vertex, moved along it into the span if it lies outside."""
-    own = f"{segment}.m{end}"
-    measure = f"least(greatest({own}, low), high)"
-    fraction = f"({measure} - {segment}.m1) / ({segment}.m2 - {segment}.m1)"
-    x, y = (
-        f"IF({own} < low OR {own} > high, {v}1 + {fraction} * ({v}2 - {v}1), {v}{end})"
-        for v in (f"{segment}.x", f"{segment}.y")
-    )
-    return f"named_struct('path_no', path_no, 'x', {x}, 'y', {y}, 'm', {measure})"
-
-
 def _interpolated(end: str, axis: str) -> str:
     p, q = f"shape[{end}_start]", f"shape[{end}_start + 1]"
     fraction = f"({end}_measure - {p}.m) / ({q}.m - {p}.m)"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from routelint.functions.values import active
 from routelint.operators.joins import lookup, sized, with_strategy
-from routelint.operators.measures import LOCATED_SHAPE, locate_measures
+from routelint.operators.measures import cut_stretches
 from routelint.sources.schemas import FEATURE_TABLES
 from routelint.sources.tables import Tables
 from routelint.sources.workspace import materialize
@@ -24,6 +24,9 @@ _SHAPES = {
     "calibration_point": """
         array(named_struct('path_no', 0,
             'x', x, 'y', y, 'm', measure, 'seg_type', string(NULL)))""",
+    "route_event": """
+        transform(shape, v -> named_struct('path_no', v.path_no,
+            'x', v.x, 'y', v.y, 'm', v.m, 'seg_type', 'line'))""",
 }
 
 # A gap is filed under its layer, but its orig_objectid names the route.
@@ -54,5 +57,11 @@ def _with_event_shapes(findings: DataFrame, tables: Tables, as_of: datetime) ->
     """An event's shape is its stretch of its route, or the whole route if its measures miss it."""
     needed = sized(findings.select("route_id").distinct())
     routes = lookup(tables["milepoint"].where(active(as_of)), needed, ["route_id"], "semi")
-    located = locate_measures(findings, materialize(routes), "left")
-    return located.selectExpr(*findings.columns, f"coalesce({LOCATED_SHAPE}, shape) AS shape")
+    routes = materialize(routes.select("route_id", "objectid", "shape"))
+    stretches = cut_stretches(findings, routes, "left").selectExpr(
+        "*", "IF(shape IS NULL, route_objectid, NULL) AS missed_route"
+    )
+    whole_routes = routes.selectExpr("objectid AS missed_route", "shape AS whole_route")
+    return lookup(stretches, whole_routes, ["missed_route"], "left").selectExpr(
+        *findings.columns, f"coalesce({_SHAPES['route_event']}, whole_route) AS shape"
+    )
