@@ -13,9 +13,14 @@ from routelint.operators.segments import segments
 
 def points_off_route(points: DataFrame, routes: DataFrame) -> DataFrame:
     """Rule T5: the points that lie on none of their routes; ``distance_m`` is null without any."""
+    return points_off_segments(points, segments(routes, "route_id"))
+
+
+def points_off_segments(points: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Rule T5, given the routes' segments with their route_id."""
     points = points.where(finite("x", "y")).select("objectid", "route_id", "x", "y")
     distances = (
-        nearest_candidates(points, segments(routes, "route_id"), ["route_id"])
+        nearest_candidates(points, drawn, ["route_id"])
         .groupBy("objectid")
         .agg(F.expr("min(distance_m) AS distance_m"))
     )

@@ -213,7 +213,7 @@ def _sweep(
         .selectExpr(*_GROUP, *_ORDER, f"{_EVENT} AS step")
     )
     markers = (
-        route_ranges(routes, as_of)
+        materialize(route_ranges(routes, as_of))
         .withColumn("layer", F.explode(literal_array(layers, "STRING")))
         .selectExpr(*_GROUP, *_range_for_layer())
         .where("route_objectid IS NOT NULL")

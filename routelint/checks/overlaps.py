@@ -9,7 +9,9 @@ from routelint.config import SNAP_M, UNSHARED_M
 from routelint.functions.shapes import LENGTH
 from routelint.functions.values import double, labels_where
 from routelint.operators.graph import connected_components, with_component_sizes
+from routelint.operators.grid import SegmentSet
 from routelint.operators.lines import LineSet, mutual_stretches, shared_stretches
+from routelint.operators.segments import segments
 from routelint.sources.workspace import materialize
 
 LOCAL_ROAD = "roadway_type = 1"
@@ -30,12 +32,15 @@ def related_pairs(lines: DataFrame, relation: str) -> DataFrame:
     return pairs.where("objectid <> other_objectid")
 
 
-def related_lines(subjects: DataFrame, network: DataFrame, **relations: str) -> DataFrame:
+def related_lines(
+    subjects: DataFrame, network: DataFrame, drawn: SegmentSet | None = None, **relations: str
+) -> DataFrame:
     """The subjects that are in some relation to another line, as objectid and ``rule_id``.
 
     Relations are named by their rule. Stacks of copies are never spelled out pair by pair.
+    ``drawn`` gives the network's ``written_segments``, if other rules need them too.
     """
-    others = _measured(network)
+    others = _measured(network, drawn)
     if subjects is network:
         own, pairs = others, mutual_stretches(others, SNAP_M)
     else:
@@ -45,9 +50,11 @@ def related_lines(subjects: DataFrame, network: DataFrame, **relations: str) ->
     return own.with_copies(flagged.distinct())
 
 
-def routes_without_centerline(routes: DataFrame, centerlines: DataFrame) -> DataFrame:
-    """Rule T8: the routes that contain no centerline."""
-    indexed = _measured(routes)
+def routes_without_centerline(
+    routes: DataFrame, centerlines: DataFrame, drawn: SegmentSet | None = None
+) -> DataFrame:
+    """Rule T8: the routes that contain no centerline. ``drawn`` may give their segments."""
+    indexed = _measured(routes, drawn)
     pairs = shared_stretches(indexed, _measured(centerlines), SNAP_M, both_ways=False)
     cleared = indexed.with_copies(pairs.where(CONTAINS).select("objectid").distinct())
     return routes.join(cleared, "objectid", "anti").select("objectid", "route_id")
@@ -73,5 +80,12 @@ def overlap_clusters(lines: DataFrame) -> DataFrame:
     )
 
 
-def _measured(lines: DataFrame) -> LineSet:
-    return LineSet.of(lines, length_m=LENGTH)
+def written_segments(lines: DataFrame, *keep: str) -> SegmentSet:
+    """Write and measure the lines' segments once, with what overlap rules and ``keep`` ask for."""
+    measured = lines.selectExpr("*", f"{LENGTH} AS length_m")
+    drawn = segments(measured, "objectid", "vertex_no", "length_m", *keep)
+    return SegmentSet.measure(materialize(drawn))
+
+
+def _measured(lines: DataFrame, drawn: SegmentSet | None = None) -> LineSet:
+    return LineSet.of(lines, drawn, length_m=LENGTH)

@@ -35,8 +35,9 @@ class Network:
     junctions: DataFrame
 
     @classmethod
-    def of(cls, routes: DataFrame) -> Network:
-        measured = SegmentSet.measure(segments(routes, "objectid"))
+    def of(cls, routes: DataFrame, drawn: SegmentSet | None = None) -> Network:
+        """``drawn`` gives the routes' segments, with their objectid, if they are already known."""
+        measured = (drawn or SegmentSet.measure(segments(routes, "objectid"))).carrying("objectid")
         return cls(routes, measured, junctions(measured))
 
 

@@ -123,6 +123,10 @@ class SegmentSet:
         """Reuse the census for some of these segments."""
         return replace(self, rows=rows)
 
+    def carrying(self, *columns: str) -> SegmentSet:
+        """The same segments with only these expressions beside their keys and coordinates."""
+        return self.subset(self.rows.selectExpr(*self.keys, *columns, *COORDINATES))
+
 
 class _Part(NamedTuple):
     """Some of a join's pairs: two sides keyed by ``cell``, and the kind of join that suits them."""

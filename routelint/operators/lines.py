@@ -37,11 +37,15 @@ class LineSet:
     may_have_copies: bool
 
     @classmethod
-    def of(cls, lines: DataFrame, **traits: str) -> LineSet:
-        """Index lines. Their segments carry the ``traits``, in which copies must agree too."""
+    def of(cls, lines: DataFrame, drawn: SegmentSet | None = None, **traits: str) -> LineSet:
+        """Index lines. Their segments carry the ``traits``, in which copies must agree too.
+
+        ``drawn`` gives those segments, with objectid and vertex_no, if they are already known.
+        """
         lines = lines.selectExpr("objectid", "shape", *(f"{v} AS {k}" for k, v in traits.items()))
         columns = ("objectid", "vertex_no", *traits)
-        measured = SegmentSet.measure(segments(lines, *columns, "1L AS stack"))
+        drawn = drawn or SegmentSet.measure(segments(lines, *columns))
+        measured = drawn.carrying(*columns, "1L AS stack")
         if not measured.crowded:
             nothing = empty_table(lines.sparkSession, "copy BIGINT, original BIGINT")
             return cls(measured, nothing, may_have_copies=False)

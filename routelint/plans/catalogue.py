@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import logging
 import re
+import threading
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from routelint.checks.calibration import points_off_route
+from routelint.checks.calibration import points_off_segments
 from routelint.checks.domains import domain_violations
 from routelint.checks.events import EVENT_RULE_IDS, event_findings
 from routelint.checks.features import feature_rule_ids, flagged_features
@@ -27,12 +28,14 @@ from routelint.checks.overlaps import (
     OVERLAPS,
     related_lines,
     routes_without_centerline,
+    written_segments,
 )
 from routelint.checks.topology import Network, dangles, orphan_routes
 from routelint.config import DANGLE_M
 from routelint.editing.areas import cut_to_edits
 from routelint.functions.shapes import FINITE_VERTICES
 from routelint.functions.values import active, double, finite
+from routelint.operators.grid import SegmentSet
 from routelint.operators.joins import lookup, sized
 from routelint.plans import custom
 from routelint.session import run_together
@@ -111,6 +114,18 @@ class _Scope:
     subjects: Tables
     network: Tables
     as_of: datetime
+    _lock: threading.Lock = field(default_factory=threading.Lock, init=False)
+
+    def route_segments(self, where: str = "true") -> SegmentSet:
+        """The segments of the network's active routes. The first family to ask writes them."""
+        with self._lock:
+            drawn = self._route_segments
+        return drawn.subset(drawn.rows.where(where))
+
+    @cached_property
+    def _route_segments(self) -> SegmentSet:
+        routes = self.network["milepoint"].where(active(self.as_of))
+        return written_segments(routes, "route_id", "roadway_type")
 
     def sides(self, table: str, where: str = "true") -> tuple[DataFrame, DataFrame]:
         """A table's subjects and all its rows; one and the same frame when all are judged."""
@@ -218,19 +233,20 @@ def _centerline_overlaps(scope: _Scope, _: Sequence[str]) -> DataFrame:
 
 def _local_road_overlaps(scope: _Scope, _: Sequence[str]) -> DataFrame:
     subjects, roads = scope.sides("milepoint", f"{LOCAL_ROAD} AND {active(scope.as_of)}")
-    related = related_lines(subjects, roads, T3=OVERLAPS, T4=CONTAINS)
+    drawn = scope.route_segments(LOCAL_ROAD)
+    related = related_lines(subjects, roads, drawn, T3=OVERLAPS, T4=CONTAINS)
     return related.join(subjects.select("objectid", "route_id"), "objectid")
 
 
 def _points_off_route(scope: _Scope, _: Sequence[str]) -> DataFrame:
     points = scope.subjects["calibration_point"].where(active(scope.as_of))
-    [routes] = scope.sharing_route_id(points, "milepoint")
-    return _breaking("T5", points_off_route(points, routes.where(active(scope.as_of))))
+    drawn = scope.route_segments().carrying("route_id")
+    return _breaking("T5", points_off_segments(points, drawn.rows))
 
 
 def _connections(scope: _Scope, rule_ids: Sequence[str]) -> DataFrame:
     subjects, routes = scope.sides("milepoint", active(scope.as_of))
-    network = Network.of(routes)
+    network = Network.of(routes, scope.route_segments())
 
     def flagged(rule_id: str) -> DataFrame:
         check = dangles if rule_id == "T6" else orphan_routes
@@ -243,7 +259,8 @@ def _connections(scope: _Scope, rule_ids: Sequence[str]) -> DataFrame:
 def _routes_without_centerline(scope: _Scope, _: Sequence[str]) -> DataFrame:
     routes = scope.subjects["milepoint"].where(active(scope.as_of))
     centerlines = scope.network["centerline"].where(active(scope.as_of))
-    return _breaking("T8", routes_without_centerline(routes, centerlines))
+    drawn = scope.route_segments() if scope.subjects is scope.network else None
+    return _breaking("T8", routes_without_centerline(routes, centerlines, drawn))
 
 
 def _outside_extent(tables: Tables) -> DataFrame:

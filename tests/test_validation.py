@@ -237,23 +237,25 @@ def test_neighbours_of_neighbours_count_however_long_their_segments(spark, make_
     assert rows_of(findings.select("orig_objectid")) == [(1,)]
 
 
+def route_scans(tables, settings, check_count):
+    """How often the first so many checks of the catalogue read route 2."""
+    scans = tables.spark.sparkContext.accumulator(0)
+    watch = F.udf(lambda objectid: scans.add(int(objectid == 2)) or True, "boolean")
+    observed = tables.replacing(
+        milepoint=tables["milepoint"].where(watch.asNondeterministic()("objectid")),
+        check_rule=tables["check_rule"].orderBy("check_id").limit(check_count),
+    )
+    validation.stage_findings(observed, settings, "batch").collect()
+    return scans.value
+
+
 def test_more_rules_around_the_edits_mean_no_more_scans_of_the_routes(spark, make_data):
     routes = [route(1, (0, 0), (50, 0), **EDITED), route(2, (9000, 0), (9050, 0))]
     checks = [check(number, rule_id) for number, rule_id in enumerate(["V7", "T3", "T6", "T7"])]
     checks += [check(8, "T5", "calibration_point"), check(9, "E4", "lanes_p")]
     tables = Tables(spark, make_data(milepoint=routes, check_rule=checks))
-    scans = spark.sparkContext.accumulator(0)
-    watch = F.udf(lambda objectid: scans.add(int(objectid == 2)) or True, "boolean")
-    watched = tables["milepoint"].where(watch.asNondeterministic()("objectid"))
-
-    def scans_for(check_count):
-        scans.value = 0
-        chosen = tables["check_rule"].orderBy("check_id").limit(check_count)
-        observed = tables.replacing(milepoint=watched, check_rule=chosen)
-        validation.stage_findings(observed, Validation(), "batch").collect()
-        return scans.value
-
-    assert scans_for(1) == scans_for(len(checks)) <= 6
+    near_edits = Validation()
+    assert route_scans(tables, near_edits, 1) == route_scans(tables, near_edits, len(checks)) <= 6
 
 
 def test_records_carry_the_shape_of_every_kind_of_feature(spark, make_data, tmp_path):
@@ -289,6 +291,25 @@ def test_records_carry_the_shape_of_every_kind_of_feature(spark, make_data, tmp_
     }
 
 
+def test_an_event_with_bad_measures_is_drawn_where_they_meet_the_route(spark, make_data, tmp_path):
+    folder = make_data(
+        milepoint=[route(1, (0, 0), (METRES_PER_MILE, 0))],
+        route_event=[event(5, 1, 0.75, 9.0), event(6, 1, 0.5, 0.25), event(7, 1, 2.0, 3.0)],
+        check_rule=[check(1, "E2", "functional_class")],
+    )
+    jobs.batch_checks_full_job(spark, folder, output_dir=tmp_path)
+    drawn = rows_of(review_of(spark, tmp_path).select("orig_objectid", "shape.m"))
+    assert drawn == [(5, [0.75, 1.0]), (6, [0.25, 0.5]), (7, [0.0, 1.0])]
+
+
+def test_topology_rules_share_the_segments_of_the_routes(spark, make_data):
+    routes = [route(1, (0, 0), (50, 0)), route(2, (9000, 0), (9050, 0))]
+    checks = [check(1, "T3"), check(2, "T4"), check(3, "T5", "calibration_point")]
+    tables = Tables(spark, make_data(milepoint=routes, check_rule=checks))
+    full = Validation(full_network=True)
+    assert route_scans(tables, full, 1) == route_scans(tables, full, len(checks)) <= 3
+
+
 def test_all_jobs_are_recorded_by_session_and_unresolved_ones_listed(spark, make_data, tmp_path):
     job = {"owned_by": DEFAULT_JOB.owner, "started_date": LONG_AGO, "version_choice": "base"}
     folder = make_data(
