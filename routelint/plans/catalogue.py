@@ -176,7 +176,7 @@ def _user_rules(scope: _Scope, checks: Checks) -> DataFrame:
     findings, reasons = custom.evaluate(subjects, checks.user_written)
     if checks.report_dir:
         custom.report_unusable(subjects, reasons, checks.report_dir)
-    return findings
+    return findings.withColumn("is_user_written", F.lit(True))
 
 
 def _families(scope: _Scope, pairings: set[tuple[str, str]]) -> Iterator[Callable[[], DataFrame]]:

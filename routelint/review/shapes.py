@@ -29,21 +29,14 @@ _SHAPES = {
             'x', v.x, 'y', v.y, 'm', v.m, 'seg_type', 'line'))""",
 }
 
-# A gap is filed under its layer, but its orig_objectid names the route.
-_HOME_TABLE = f"""
-    CASE
-        WHEN origin_table IN {FEATURE_TABLES} THEN origin_table
-        WHEN rule_id = 'E4' THEN 'milepoint'
-        ELSE 'route_event'
-    END"""
-
 
 def with_shapes(findings: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
     """Add ``shape`` to findings. Those on events must bring their from_measure and to_measure."""
-    counts = dict(findings.groupBy(F.expr(_HOME_TABLE)).count().collect())
+    home_table = _home_table(findings)
+    counts = dict(findings.groupBy(F.expr(home_table)).count().collect())
 
     def shaped(home: str) -> DataFrame:
-        own = findings.where(f"{_HOME_TABLE} = '{home}'")
+        own = findings.where(f"{home_table} = '{home}'")
         if home == "route_event":
             return _with_event_shapes(own, tables, as_of)
         features = tables[home].drop("route_id").withColumnRenamed("objectid", "orig_objectid")
@@ -53,6 +46,17 @@ def with_shapes(findings: DataFrame, tables: Tables, as_of: datetime) -> DataFra
     return reduce(DataFrame.union, map(shaped, sorted(counts or ["milepoint"])))
 
 
+def _home_table(findings: DataFrame) -> str:
+    """Where each feature is stored. A gap is filed under its layer, but names its route."""
+    is_built_in = "is_user_written IS NULL" if "is_user_written" in findings.columns else "true"
+    return f"""
+        CASE
+            WHEN origin_table IN {FEATURE_TABLES} THEN origin_table
+            WHEN rule_id = 'E4' AND {is_built_in} THEN 'milepoint'
+            ELSE 'route_event'
+        END"""
+
+
 def _with_event_shapes(findings: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
     """An event's shape is its stretch of its route, or the whole route if its measures miss it."""
     needed = sized(findings.select("route_id").distinct())

@@ -9,7 +9,7 @@ from routelint.review.records import ReviewTable
 from routelint.sources.outputs import SnapshotTable
 from routelint.sources.schemas import SCHEMAS
 from tests.support.compare import assert_same_rows, connect, rows_of
-from tests.support.rows import check, edit, record, route
+from tests.support.rows import check, edit, event, record, route
 
 
 def own(check_id, rule_id, clause, **changes):
@@ -46,6 +46,17 @@ def test_a_finding_is_described_by_the_first_check_that_flags_it(spark, make_dat
     assert rows_of(unusable.select("check_id")) == [(5,), (6,)]
 
 
+def test_a_user_check_named_like_the_gap_rule_is_drawn_on_its_event(spark, make_data, tmp_path):
+    folder = make_data(
+        milepoint_edit=[edit(1, 1, (0, 0), (900, 0))],
+        route_event=[event(8, 1, 0.125, 0.25, layer="lanes_p")],
+        check_rule=[own(1, "E4", "true", origin_table="lanes_p")],
+    )
+    jobs.user_rules_version_job(spark, folder, stages=["batch"], output_dir=tmp_path)
+    written = ReviewTable(spark, tmp_path / "review").read()
+    assert rows_of(written.select("orig_objectid", "shape.m")) == [(8, [0.125, 0.25])]
+
+
 @pytest.mark.parametrize("name", [DEFAULT_EDIT_VERSION.lower(), ""])
 def test_only_the_exact_name_of_a_version_is_accepted(spark, make_data, name):
     folder = make_data(milepoint_edit=[edit(1, 1, signing="SR")])
