@@ -8,9 +8,12 @@ so each set picks the cheapest, and avoids the segments that boilerplate makes p
 
 1. Screen: most sets have H + 1 segments that no other has. They have no link, and are left out.
 2. Of the others, equal sets are merged, and one of each is indexed with its deletions.
-3. Similar sets are stored together in tiles, and posting lists name tiles, so a large group of
-   near copies never turns into a list of pairs. Lookups are allocated by the lengths of the lists.
-4. Each set is verified, whole, against the tiles that its lookups lead to.
+3. A large group of near copies becomes a circle: the sets that lie within half the allowed distance
+   of one centre. Jaccard distance obeys the triangle inequality, so all of them are linked with
+   each other, which takes one comparison per set to know.
+4. Similar sets are stored together in tiles, and posting lists name tiles, so a group never turns
+   into a list of pairs. Lookups are allocated by the lengths of the lists.
+5. Each set is verified, whole, against the tiles outside its circle that its lookups lead to.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -35,15 +38,21 @@ from routelint.tuning import Limit
 TILE_SHINGLES = Limit("spark.routelint.tileShingles", 65_536)
 LANE_PROBES = Limit("spark.routelint.laneProbes", 256)
 
+# Circles are sought around the segments that more sets than this have in common.
+CROWD_SETS = Limit("spark.routelint.crowdSets", 256)
+
+_LIST = ("signature", "is_whole")
+
 
 def near_duplicate_classes(
-    documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5
+    documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5, count_links: bool = True
 ) -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` and ``n_links``.
 
     Two documents are linked if the Jaccard similarity of their shingle sets, A-Z lower-cased, is
     ``threshold`` or more. ``component_id`` is the smallest ``doc_id`` that links lead to, and
-    ``n_links`` the number of documents linked directly.
+    ``n_links`` the number of documents linked directly. Without ``count_links`` that column is
+    left out; the classes are the same, and circles may take in all that is linked to their centre.
 
     A text shorter than a shingle is one shingle. Null and wordless texts have none and are linked
     with nothing; long ones are compared whole. Null and repeated ids follow ``one_per_id``. An
@@ -52,6 +61,7 @@ def near_duplicate_classes(
     if not 0.5 < threshold <= 1 or shingle_words < 1:
         raise SettingError("threshold must be above 0.5 and at most 1, and shingle_words positive")
     exact_threshold = Fraction(threshold).limit_denominator(1000)
+    closeness = (1 + exact_threshold) / 2 if count_links else exact_threshold
     texts = one_per_id(texts_of(documents))
     with scratch_space(texts.sparkSession) as keep:
         screened = stage(_screen(texts, exact_threshold, shingle_words))
@@ -62,18 +72,19 @@ def near_duplicate_classes(
             )
         )
         sets = stage(suspects.drop("content").join(classes.drop("content"), "doc_id"))
-        links = stage(_links(sets, exact_threshold))
+        links = stage(_links(sets, exact_threshold, closeness))
         columns = "doc_id", "n_shingles"
         linked = lookup(suspects, _components(classes, links), ["content"])
         alone = screened.where("content IS NULL").selectExpr(*columns, "doc_id", "0L")
-        return keep(linked.select(*columns, "component_id", "n_links").union(alone))
+        result = linked.select(*columns, "component_id", "n_links").union(alone)
+        return keep(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5
 ) -> DataFrame:
     """The first document, with all its columns, of each class of ``near_duplicate_classes``."""
-    classes = near_duplicate_classes(documents, threshold, shingle_words)
+    classes = near_duplicate_classes(documents, threshold, shingle_words, count_links=False)
     later = classes.where("doc_id <> component_id").select("doc_id")
     return one_per_id(documents).join(sized(later), "doc_id", "anti")
 
@@ -105,16 +116,65 @@ def _screen(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     )
 
 
-def _links(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(doc_id, leader, links): a spanning subset of the links, and partial counts of them all."""
+def _links(sets: DataFrame, threshold: Fraction, closeness: Fraction) -> DataFrame:
+    """(doc_id, leader, links): edges that span the classes, and partial counts of all links."""
     postings = stage(_shared_postings(sets, threshold))
-    tiles = stage(_tiles(postings, sets))
-    index = stage(
-        postings.join(sized(tiles), "doc_id").select("signature", "is_whole", "tile").distinct()
+    circles = stage(_circles(postings, sets, closeness))
+    tiles = stage(_tiles(postings, sets, circles))
+    index = stage(postings.join(sized(tiles), "doc_id").select(*_LIST, "circle", "tile").distinct())
+    visits = stage(_visits(_cheapest_lookups(postings, index), index, circles))
+    return _verified_links(visits, tiles, sets, threshold).union(_links_within(circles))
+
+
+def _circles(postings: DataFrame, sets: DataFrame, closeness: Fraction) -> DataFrame:
+    """(doc_id, copies, circle) for the sets with a similarity of ``closeness`` to their centre.
+
+    A set's centre is the one that most often comes first among the holders of its crowded segments.
+    """
+    crowded = postings.where(
+        f"is_whole AND NOT is_empty AND wholes > {CROWD_SETS.get(sets.sparkSession)}"
+    )
+    firsts = crowded.groupBy("signature").agg(F.expr("min(doc_id) AS first_id"))
+    chosen = (
+        lookup(crowded, firsts, ["signature"])
+        .groupBy("doc_id")
+        .agg(F.mode("first_id", deterministic=True).alias("circle"))
+    )
+    centres = sets.selectExpr("doc_id AS circle", "shingles AS centre")
+    return (
+        lookup(sets.join(chosen, "doc_id"), centres, ["circle"])
+        .where("length(centre) div 2 <= length(shingles)")
+        .select("doc_id", "copies", "circle", "shingles", "centre")
+        .mapInArrow(
+            partial(pigeonhole.close_to_centre, closeness=closeness),
+            "doc_id BIGINT, copies BIGINT, circle BIGINT",
+        )
     )
-    visits = lookup(_cheapest_lookups(postings, index), index, ["signature", "is_whole"])
-    visits = stage(visits.select("doc_id", "tile").distinct())
 
+
+def _links_within(circles: DataFrame) -> DataFrame:
+    """Every set of a circle has a link to each document of the others."""
+    totals = circles.groupBy("circle").agg(
+        F.expr("min(doc_id) AS leader"), F.expr("sum(copies) AS documents")
+    )
+    return lookup(circles, totals, ["circle"]).selectExpr("doc_id", "leader", "documents - copies")
+
+
+def _visits(lookups: DataFrame, index: DataFrame, circles: DataFrame) -> DataFrame:
+    """(doc_id, tile). Lists are read circle by circle, so a set's own is skipped in one step."""
+    own = circles.selectExpr("doc_id", "circle AS own_circle")
+    listed = index.select(*_LIST, "circle").distinct()
+    others = lookup(lookups.join(own, "doc_id", "left"), listed, _LIST).where(
+        "(circle = own_circle) IS NOT TRUE"
+    )
+    found = lookup(others, index, [*_LIST, "circle"], match_nulls=True)
+    return found.select("doc_id", "tile").distinct()
+
+
+def _verified_links(
+    visits: DataFrame, tiles: DataFrame, sets: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Compare each visitor with its tile; a tile with many visitors is repeated in lanes."""
     lanes = visits.groupBy("tile").agg(
         F.expr(f"ceil(count(*) / {LANE_PROBES.get(sets.sparkSession)}) AS lanes")
     )
@@ -180,17 +240,27 @@ def _cheapest_lookups(postings: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(postings: DataFrame, sets: DataFrame) -> DataFrame:
-    """(doc_id, tile): sets go with their most popular segment, in as many tiles as that needs."""
+def _tiles(postings: DataFrame, sets: DataFrame, circles: DataFrame) -> DataFrame:
+    """(doc_id, circle, tile): sets go with their circle, or else with their most popular segment.
+
+    Each such home has as many tiles as its shingles fill.
+    """
     popular = (
         postings.where("is_whole AND NOT is_empty")
         .groupBy("doc_id")
-        .agg(F.expr("max(struct(wholes, signature)) AS top"))
+        .agg(F.expr("max(struct(wholes, signature)).signature AS top"))
+    )
+    home = "if(circle IS NULL, coalesce(top, xxhash64(doc_id)), xxhash64(circle)) AS home"
+    homes = (
+        sets.join(popular, "doc_id", "left")
+        .join(circles.drop("copies"), "doc_id", "left")
+        .selectExpr("doc_id", "circle", "n_shingles", home)
+    )
+    parts = homes.groupBy("home").agg(
+        F.expr(f"ceil(sum(n_shingles) / {TILE_SHINGLES.get(sets.sparkSession)}) AS parts")
     )
-    parts = f"ceil(top.wholes * n_shingles / {TILE_SHINGLES.get(sets.sparkSession)})"
-    shared_tile = f"xxhash64(top.signature, pmod(xxhash64(doc_id), {parts}))"
-    return sets.join(popular, "doc_id", "left").selectExpr(
-        "doc_id", f"if(top IS NULL, xxhash64(doc_id), {shared_tile}) AS tile"
+    return lookup(homes, parts.where("parts > 1"), ["home"], "left").selectExpr(
+        "doc_id", "circle", "xxhash64(home, pmod(xxhash64(doc_id), coalesce(parts, 1))) AS tile"
     )
 
 

@@ -163,6 +163,22 @@ def index_entries(
         )
 
 
+def close_to_centre(
+    batches: Iterator[pa.RecordBatch], closeness: Fraction
+) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``shingles`` and ``centre`` are at least so similar, without those columns."""
+
+    def is_close(shingles: bytes, centre: bytes) -> bool:
+        one, other = (np.frombuffer(packed, np.uint64) for packed in (shingles, centre))
+        shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
+        union = len(one) + len(other) - shared
+        return closeness.denominator * shared >= closeness.numerator * union
+
+    for batch in portions(batches, "shingles"):
+        close = map(is_close, numbers(batch["shingles"]), numbers(batch["centre"]))
+        yield batch.drop_columns(["shingles", "centre"]).filter(np.fromiter(close, bool))
+
+
 def verify(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """Compare probes with tiles, given rows by tile and lane, members first.
 

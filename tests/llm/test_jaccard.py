@@ -46,17 +46,50 @@ def families():
 
 
 @pytest.mark.parametrize(
-    ("threshold", "width", "tile_shingles", "lane_probes"),
-    [(Fraction(3, 4), 5, 65_536, 256), (Fraction(3, 5), 2, 60, 3)],
+    ("threshold", "width", "tile_shingles", "lane_probes", "crowd_sets"),
+    [
+        (Fraction(3, 4), 5, 65_536, 256, 256),
+        (Fraction(3, 5), 2, 60, 3, 256),
+        (Fraction(3, 4), 3, 200, 5, 2),
+    ],
 )
-def test_every_link_is_found(spark, threshold, width, tile_shingles, lane_probes):
+def test_every_link_is_found(spark, threshold, width, tile_shingles, lane_probes, crowd_sets):
     rows = families() + odd_rows() + [(9500, prose("long", 24_000)), (9501, "ONE")]
-    limits = {jaccard.TILE_SHINGLES.key: tile_shingles, jaccard.LANE_PROBES.key: lane_probes}
+    limits = {
+        jaccard.TILE_SHINGLES.key: tile_shingles,
+        jaccard.LANE_PROBES.key: lane_probes,
+        jaccard.CROWD_SETS.key: crowd_sets,
+    }
     with overridden(spark, limits):
         classes = jaccard.near_duplicate_classes(documents(spark, rows), float(threshold), width)
     assert_same_rows(classes, brute_force(rows, threshold, width))
 
 
+def test_the_classes_are_the_same_without_counting_links(spark):
+    rows = families() + odd_rows()
+    with overridden(spark, {jaccard.TILE_SHINGLES.key: 200, jaccard.CROWD_SETS.key: 1}):
+        classes = jaccard.near_duplicate_classes(documents(spark, rows), count_links=False)
+    assert_same_rows(classes, [row[:3] for row in brute_force(rows, Fraction(3, 4), 5)])
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # The last document is linked with all the others, but lies outside their circle.
+    rows = [(n, f"{prose('page', 100)} visitor{n // 2}") for n in range(3000)]
+    rows.append((3000, f"{prose('page', 100)} {prose('comment', 20)}"))
+    visit_counts, verify = [], jaccard._verified_links
+
+    def count_and_verify(visits, *others):
+        visit_counts.append(visits.count())
+        return verify(visits, *others)
+
+    monkeypatch.setattr(jaccard, "_verified_links", count_and_verify)
+    with overridden(spark, {jaccard.TILE_SHINGLES.key: 1000}):
+        classes = jaccard.near_duplicate_classes(documents(spark, rows))
+    assert_same_rows(classes.groupBy("component_id", "n_links").count(), [(0, 3000, 3001)])
+    # The 1,500 sets fill 146 tiles. They visit only the outsider's, and it visits all 147.
+    assert sum(visit_counts) <= 1500 + 147
+
+
 def test_one_document_of_a_chain_stays_with_all_its_columns(spark):
     # 4, 3 and 5 shingles are linked at exactly 0.75 and at 0.8; 2 of 3 is too little.
     rows = [(5, "a b c d e f g h"), (6, "a b c d e f g"), (4, "a b c d e f g h i")]
