@@ -26,24 +26,32 @@ def flagged_features(
 ) -> DataFrame:
     """One row of objectid, rule_id and route_id per feature and broken rule.
 
-    However many rules are asked for, they take one pass over the rows and one over the vertices.
+    However many rules are asked for, the features are read once.
     """
     if "route_id" not in features.columns:
         features = features.selectExpr("*", "string(NULL) AS route_id")
-
-    def flag(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
-        chosen = {rule_id: test for rule_id, test in rules.items() if rule_id in rule_ids}
-        if not chosen:
-            return empty_table(rows.sparkSession, _FLAG_SCHEMA)
-        broken = f"explode({labels_where(chosen)}) AS rule_id"
-        return rows.selectExpr("objectid", broken, "route_id")
-
-    flagged = flag(features, _row_rules(table, as_of))
-    if not _vertex_rules(table):
-        return flagged
-    lines = features.where(active(as_of)) if table == "milepoint" else features
-    vertices = vertex_windows(lines, "objectid", "route_id")
-    return flagged.union(flag(vertices, _vertex_rules(table)).distinct())
+    on_rows, on_vertices = (
+        {rule_id: test for rule_id, test in rules.items() if rule_id in rule_ids}
+        for rules in (_row_rules(table, as_of), _vertex_rules(table))
+    )
+    if not on_vertices:
+        return _flag(features, on_rows)
+    judged = features.selectExpr(
+        "objectid",
+        "route_id",
+        *(f"{test} AS {rule_id}" for rule_id, test in on_rows.items()),
+        f"IF({active(as_of)}, shape, NULL) AS shape" if table == "milepoint" else "shape",
+    )
+    # The verdicts on the whole row travel with its first window.
+    vertices = vertex_windows(judged, "objectid", "route_id", *on_rows, outer=True)
+    carried = {rule_id: f"coalesce(vertex_no, 2) = 2 AND {rule_id}" for rule_id in on_rows}
+    return _flag(vertices, carried | on_vertices).distinct()
+
+
+def _flag(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
+    if not rules:
+        return empty_table(rows.sparkSession, _FLAG_SCHEMA)
+    return rows.selectExpr("objectid", f"explode({labels_where(rules)}) AS rule_id", "route_id")
 
 
 def _row_rules(table: str, as_of: datetime) -> dict[str, str]:

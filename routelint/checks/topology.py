@@ -91,17 +91,24 @@ def _loose_ends(subjects: DataFrame, network: Network) -> DataFrame:
     return lookup(ends, shared, ["x", "y"], "anti")
 
 
-def orphan_routes(subjects: DataFrame, network: Network) -> DataFrame:
-    """Rule T7: the routes that have a segment but touch no other route."""
-    unjoined = subjects.join(network.junctions.select("objectid"), "objectid", "anti")
-    measure = network.segments.subset if subjects is network.routes else SegmentSet.measure
-    probes = measure(segments(unjoined, "objectid"))
+def orphan_routes(
+    subjects: DataFrame, network: Network, drawn: SegmentSet | None = None
+) -> DataFrame:
+    """Rule T7: the routes that have a segment but touch no other route.
+
+    ``drawn`` gives the subjects' segments, with the result's columns, if they are already known.
+    """
+    shown = ("objectid", "route_id", "roadway_type")
+    if drawn:
+        candidates = drawn.rows.select(*shown).distinct()
+    else:
+        candidates = subjects.where(HAS_SEGMENT).select(*shown)
+        measure = network.segments.subset if subjects is network.routes else SegmentSet.measure
+        drawn = measure(segments(subjects, "objectid"))
+    joined = network.junctions.select("objectid")
+    probes = drawn.subset(drawn.rows.join(joined, "objectid", "anti")).carrying("objectid")
     touching = join_near(probes, network.segments, SNAP_M, "a.objectid <> b.objectid", "semi")
-    return (
-        unjoined.where(HAS_SEGMENT)
-        .join(touching.select("objectid").distinct(), "objectid", "anti")
-        .select("objectid", "route_id", "roadway_type")
-    )
+    return candidates.join(touching.select("objectid").union(joined).distinct(), "objectid", "anti")
 
 
 def self_crossings(routes: DataFrame) -> DataFrame:

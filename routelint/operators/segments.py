@@ -12,12 +12,13 @@ from routelint.functions.values import finite
 COORDINATES = ("x1", "y1", "x2", "y2")
 
 
-def vertex_windows(lines: DataFrame, *keep: str) -> DataFrame:
+def vertex_windows(lines: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
     """One row per vertex but the first, with ``vertex_no`` from 1 and its neighbours.
 
     The vertices are the structs ``before``, ``vertex`` and ``after``, the last null at the end.
+    With ``outer``, a line without a second vertex has one row in which all four are null.
     """
-    return _windows(lines, keep, ["before", "vertex", "after"])
+    return _windows(lines, keep, ["before", "vertex", "after"], outer)
 
 
 def segments(lines: DataFrame, *keep: str) -> DataFrame:
@@ -57,11 +58,16 @@ def path_ends(lines: DataFrame, *keep: str) -> DataFrame:
     return drawn.selectExpr(*keep, f"inline(array({ends}))")
 
 
-def _windows(lines: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _windows(
+    lines: DataFrame, keep: Sequence[str], names: Sequence[str], outer: bool = False
+) -> DataFrame:
     """Slide a window of as many vertices as there are ``names`` along each shape."""
     shifted = ", ".join(f"slice(shape, {n + 1}, size(shape) - 1)" for n in range(len(names)))
-    windows = lines.where("array_size(shape) > 1").selectExpr(
-        "*", f"posexplode(arrays_zip({shifted})) AS (index, vertices)"
-    )
+    has_window = "array_size(shape) > 1"
+    if outer:
+        slide = f"posexplode_outer(IF({has_window}, arrays_zip({shifted}), NULL))"
+    else:
+        lines, slide = lines.where(has_window), f"posexplode(arrays_zip({shifted}))"
+    windows = lines.selectExpr("*", f"{slide} AS (index, vertices)")
     named = (f"vertices.`{position}` AS {name}" for position, name in enumerate(names))
     return windows.selectExpr(*keep, "index + 2 AS vertex_no", *named)

@@ -101,10 +101,14 @@ def check_full_extent(tables: Tables, checks: Checks, as_of: datetime) -> DataFr
 
 def check_near_edits(
     tables: Tables, checks: Checks, as_of: datetime, edited: DataFrame
-) -> DataFrame:
-    """Run checks on the features around the edited routes, and on the events of those routes."""
+) -> tuple[DataFrame, Tables]:
+    """Run checks on the features around the edited routes, and on the events of those routes.
+
+    Returns the findings, and a cut of the tables that has every shape they are drawn with.
+    """
     subjects, surroundings = cut_to_edits(tables, edited, _LONGEST_REACH_M)
-    return _findings(_Scope(subjects, surroundings, as_of), checks)
+    findings = _findings(_Scope(subjects, surroundings, as_of), checks)
+    return findings, surroundings.replacing(calibration_point=subjects["calibration_point"])
 
 
 @dataclass(frozen=True)
@@ -122,6 +126,10 @@ class _Scope:
             drawn = self._route_segments
         return drawn.subset(drawn.rows.where(where))
 
+    def subject_segments(self) -> SegmentSet | None:
+        """The segments of the active routes to check, where those are the whole network's."""
+        return self.route_segments() if self.subjects is self.network else None
+
     @cached_property
     def _route_segments(self) -> SegmentSet:
         routes = self.network["milepoint"].where(active(self.as_of))
@@ -247,10 +255,10 @@ def _points_off_route(scope: _Scope, _: Sequence[str]) -> DataFrame:
 def _connections(scope: _Scope, rule_ids: Sequence[str]) -> DataFrame:
     subjects, routes = scope.sides("milepoint", active(scope.as_of))
     network = Network.of(routes, scope.route_segments())
+    checks = {"T6": dangles, "T7": partial(orphan_routes, drawn=scope.subject_segments())}
 
     def flagged(rule_id: str) -> DataFrame:
-        check = dangles if rule_id == "T6" else orphan_routes
-        return materialize(_breaking(rule_id, check(subjects, network)))
+        return materialize(_breaking(rule_id, checks[rule_id](subjects, network)))
 
     found = run_together(routes.sparkSession, [partial(flagged, rule_id) for rule_id in rule_ids])
     return reduce(DataFrame.union, found).distinct()
@@ -259,8 +267,7 @@ def _connections(scope: _Scope, rule_ids: Sequence[str]) -> DataFrame:
 def _routes_without_centerline(scope: _Scope, _: Sequence[str]) -> DataFrame:
     routes = scope.subjects["milepoint"].where(active(scope.as_of))
     centerlines = scope.network["centerline"].where(active(scope.as_of))
-    drawn = scope.route_segments() if scope.subjects is scope.network else None
-    return _breaking("T8", routes_without_centerline(routes, centerlines, drawn))
+    return _breaking("T8", routes_without_centerline(routes, centerlines, scope.subject_segments()))
 
 
 def _outside_extent(tables: Tables) -> DataFrame:

@@ -165,20 +165,21 @@ def _run_stages(
         tables = tables.replacing(milepoint=routes)
     history = tables["review_record"]
 
-    def compute(stage: str) -> DataFrame:
+    def compute(stage: str) -> tuple[DataFrame, Tables]:
         saved = SnapshotTable(spark, f"{run_dir}/{stage}")
         if saved.exists():
             log.info("stage %s: reusing the findings of an earlier attempt", stage)
-            return saved.read()
-        findings = stage_findings(tables, validation, stage, output_dir)
-        return saved.replace(_in_session(findings, target, history, validation.duplicate_scope))
+            return saved.read(), tables
+        findings, features = _check_stage(tables, validation, stage, output_dir)
+        marked = _in_session(findings, target, history, validation.duplicate_scope)
+        return saved.replace(marked), features
 
     review = ReviewTable(spark, f"{output_dir}/review", history)
     stages = [stage for stage in STAGES if stage in validation.stages]
     result, counts = empty_table(spark, RESULT_SCHEMA), {}
     with closing(run_together(spark, [partial(compute, stage) for stage in stages])) as computed:
-        for stage, findings in zip(stages, computed, strict=True):
-            counts[stage] = _record(findings, review, tables, validation, target.sessionid)
+        for stage, (findings, features) in zip(stages, computed, strict=True):
+            counts[stage] = _record(findings, review, features, validation, target.sessionid)
             log.info("stage %s: %d findings, %d appended", stage, *counts[stage])
             result = result.union(findings.selectExpr(f"'{stage}'", *result.columns[1:]))
     return ValidationResult(result, counts)
@@ -221,28 +222,37 @@ def stage_findings(
     tables: Tables, validation: Validation, stage: str, report_dir: str | None = None
 ) -> DataFrame:
     """The findings of one stage. It needs no session and records none of them."""
+    findings, _ = _check_stage(tables, validation, stage, report_dir)
+    return findings
+
+
+def _check_stage(
+    tables: Tables, validation: Validation, stage: str, report_dir: str | None
+) -> tuple[DataFrame, Tables]:
+    """A stage's findings, and the tables, as far as it has cut them, that hold their shapes."""
     routes = tables["milepoint"].where(active(validation.as_of))
     selected = routes if validation.full_network else edited_routes(routes, validation.job)
     if stage == "network":
-        return _titled(roadways.consistency_violations(routes))
+        return _titled(roadways.consistency_violations(routes)), tables
     if stage == "attributes":
         if not validation.full_network:
-            selected = materialize(selected.drop("shape"))
+            selected = materialize(selected)
+            tables = tables.replacing(milepoint=selected)
             routes = roadways.roadways_of(selected, routes)
         own = attribute_violations(selected, validation.as_of)
         if validation.strict and (unknown := own.where("rule_id = 'A0'").first()):
             raise InputError(f"route {unknown.objectid} has an unknown roadway type")
-        return _titled(own, roadways.county_order_violations(selected, routes))
+        return _titled(own, roadways.county_order_violations(selected, routes)), tables
     checks = load_checks(tables, validation.catalogue, validation.user_catalogues, report_dir)
     if not validation.check_events:
         others = [check for check in checks.built_in if check.rule_id not in EVENT_RULE_IDS]
         checks = replace(checks, built_in=others)
     if validation.full_network:
-        return check_full_extent(tables, checks, validation.as_of)
+        return check_full_extent(tables, checks, validation.as_of), tables
     edited, count = materialize_counted(selected.select("objectid", "shape"))
     if not count:
         log.warning("no routes edited since %s; the catalogue is not run", validation.job.started)
-        return empty_table(tables.spark, _FINDING_SCHEMA)
+        return empty_table(tables.spark, _FINDING_SCHEMA), tables
     log.info("checking the surroundings of %d edited routes", count)
     return check_near_edits(tables, checks, validation.as_of, edited)
 
