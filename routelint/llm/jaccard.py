@@ -122,7 +122,7 @@ def _links(sets: DataFrame, threshold: Fraction, closeness: Fraction) -> DataFra
     circles = stage(_circles(postings, sets, closeness))
     tiles = stage(_tiles(postings, sets, circles))
     index = stage(postings.join(sized(tiles), "doc_id").select(*_LIST, "circle", "tile").distinct())
-    visits = stage(_visits(_cheapest_lookups(postings, index), index, circles))
+    visits = stage(_visits(_cheapest_lookups(postings, index), index, tiles))
     return _verified_links(visits, tiles, sets, threshold).union(_links_within(circles))
 
 
@@ -160,13 +160,11 @@ def _links_within(circles: DataFrame) -> DataFrame:
     return lookup(circles, totals, ["circle"]).selectExpr("doc_id", "leader", "documents - copies")
 
 
-def _visits(lookups: DataFrame, index: DataFrame, circles: DataFrame) -> DataFrame:
+def _visits(lookups: DataFrame, index: DataFrame, tiles: DataFrame) -> DataFrame:
     """(doc_id, tile). Lists are read circle by circle, so a set's own is skipped in one step."""
-    own = circles.selectExpr("doc_id", "circle AS own_circle")
+    placed = lookups.join(tiles.selectExpr("doc_id", "circle AS own_circle"), "doc_id")
     listed = index.select(*_LIST, "circle").distinct()
-    others = lookup(lookups.join(own, "doc_id", "left"), listed, _LIST).where(
-        "(circle = own_circle) IS NOT TRUE"
-    )
+    others = lookup(placed, listed, _LIST).where("(circle = own_circle) IS NOT TRUE")
     found = lookup(others, index, [*_LIST, "circle"], match_nulls=True)
     return found.select("doc_id", "tile").distinct()
 
