@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from routelint.config import BASE_VERSION, DEFAULT_EDIT_VERSION, DEFAULT_JOB, METRES_PER_MILE
+from routelint.editing.selection import edited_routes
 from routelint.errors import InputError, SettingError, UnresolvedJobError
 from routelint.plans import validation
+from routelint.plans.catalogue import check_near_edits, load_checks
 from routelint.plans.validation import Validation, validate
 from routelint.queries import jobs
 from routelint.queries.crosscheck import crosscheck_sql
 from routelint.review.records import ReviewTable
+from routelint.review.shapes import with_shapes
 from routelint.sources.outputs import SnapshotTable
 from routelint.sources.tables import Tables
 from routelint.sources.workspace import shared_folder
@@ -237,18 +240,44 @@ def test_neighbours_of_neighbours_count_however_long_their_segments(spark, make_
     assert rows_of(findings.select("orig_objectid")) == [(1,)]
 
 
+def with_counted_scans(tables, watched):
+    """The same tables, and a counter of how often the route with one objectid is read."""
+    scans = tables.spark.sparkContext.accumulator(0)
+    watch = F.udf(lambda objectid: scans.add(int(objectid == watched)) or True, "boolean")
+    routes = tables["milepoint"].where(watch.asNondeterministic()("objectid"))
+    return tables.replacing(milepoint=routes), scans
+
+
 def route_scans(tables, settings, check_count):
     """How often the first so many checks of the catalogue read route 2."""
-    scans = tables.spark.sparkContext.accumulator(0)
-    watch = F.udf(lambda objectid: scans.add(int(objectid == 2)) or True, "boolean")
-    observed = tables.replacing(
-        milepoint=tables["milepoint"].where(watch.asNondeterministic()("objectid")),
-        check_rule=tables["check_rule"].orderBy("check_id").limit(check_count),
-    )
+    checks = tables["check_rule"].orderBy("check_id").limit(check_count)
+    observed, scans = with_counted_scans(tables.replacing(check_rule=checks), 2)
     validation.stage_findings(observed, settings, "batch").collect()
     return scans.value
 
 
+@pytest.mark.parametrize(
+    ("settings", "most"), [(Validation(), 11), (Validation(stages=["batch"], full_network=True), 9)]
+)
+def test_a_whole_run_scans_the_routes_only_so_often(spark, small_dir, tmp_path, settings, most):
+    tables = Tables(spark, small_dir)
+    observed, scans = with_counted_scans(tables, tables["milepoint"].first().objectid)
+    assert validate(observed, settings, tmp_path).counts["batch"].appended
+    assert 0 < scans.value <= most
+
+
+def test_the_cut_around_the_edits_has_every_shape_that_the_findings_need(spark, awkward_dir):
+    tables, settings = Tables(spark, awkward_dir), Validation()
+    edited = edited_routes(tables["milepoint"], settings.job)
+    checks = load_checks(tables, "main", [])
+    findings, cut = check_near_edits(tables, checks, settings.as_of, edited)
+    from_cut, from_whole = (
+        rows_of(with_shapes(findings, source, settings.as_of).selectExpr("string(struct(*))"))
+        for source in (cut, tables)
+    )
+    assert from_cut and from_cut == from_whole
+
+
 def test_more_rules_around_the_edits_mean_no_more_scans_of_the_routes(spark, make_data):
     routes = [route(1, (0, 0), (50, 0), **EDITED), route(2, (9000, 0), (9050, 0))]
     checks = [check(number, rule_id) for number, rule_id in enumerate(["V7", "T3", "T6", "T7"])]
