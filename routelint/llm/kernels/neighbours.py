@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 
 from routelint.kernels.arrays import lists, numbers, ranges
 from routelint.llm.kernels.text import offsets_of, owners_of, portions, run_starts, terms_of
 
-BLOCK_EXAMPLES = 64
-_QUERIES_AT_ONCE = 512
+BLOCK_EXAMPLES = 2048
+_QUERIES_AT_ONCE = 4096
+_QUERIES_PER_PRODUCT = 128
+_POSTINGS_AT_ONCE = 1 << 16
+
+# From this share of a block's examples on, a matrix product is faster than a term's postings.
+_DENSE_SHARE = 1 / 16
 
 # A neighbour is one integer that sorts by cosine, in these units, and then by example.
 _COSINE_UNITS = 1 << 30
@@ -36,17 +42,27 @@ def count_terms_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         )
 
 
-def vectorize(batches: Iterator[pa.RecordBatch], terms: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def vectorize(
+    batches: Iterator[pa.RecordBatch], terms: Broadcast, telling: int
+) -> Iterator[pa.RecordBatch]:
     """(doc_id, terms, uses): which of the given terms each text has, and how often.
 
-    If a text has any, all its other words count as one further term.
+    If a text has one of the first ``telling`` terms, all its other words together also count as
+    one further term.
     """
-    known = pa.array(terms, pa.string())
+    known = terms.value
     for batch in portions(batches):
         vocabulary, text, entry = terms_of(batch["text"])
-        term = numbers(pc.index_in(vocabulary, known).fill_null(len(known)))[entry]
-        has_known = np.bincount(text[term < len(known)], minlength=batch.num_rows)[text] > 0
-        text, term, uses = _tally(text[has_known], term[has_known])
+        place = numbers(pc.index_in(known, vocabulary).fill_null(-1))
+        term_of_entry = np.full(len(vocabulary), len(known))
+        term_of_entry[place[place >= 0]] = np.flatnonzero(place >= 0)
+        term = term_of_entry[entry]
+        has_telling = np.bincount(text[term < telling], minlength=batch.num_rows) > 0
+        pooled, is_known = text[has_telling[text] & (term >= telling)], term < len(known)
+        text, term, uses = _tally(
+            np.concatenate([text[is_known], pooled]),
+            np.concatenate([term[is_known], np.full(len(pooled), len(known))]),
+        )
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -59,78 +75,137 @@ def vectorize(batches: Iterator[pa.RecordBatch], terms: Sequence[str]) -> Iterat
 class BlockMaxIndex:
     """Posting lists of unit TF-IDF vectors, cut into blocks that know their largest weights.
 
-    A query's weights times those maxima bound its cosine with anything in a block. Blocks are
-    visited from the highest bound down, until none can beat the neighbours already found.
+    A query's weights times those maxima bound its cosine with anything in a block. The block with
+    the highest bound is visited first, and then those that may beat the neighbours already found.
     """
 
     def __init__(self, examples: pa.Table, idf: np.ndarray):
         """``examples`` has doc_id, toxic, and non-empty terms and uses."""
         self.idf = idf
-        # Examples with the same most distinctive term share blocks, which keeps the bounds tight.
-        offsets, term, weight = self._unit_vectors(examples)
-        leading = np.lexsort((weight * (1 - idf[term]), owners_of(offsets)))[offsets[:-1]]
-        keys = numbers(examples["doc_id"]), -weight[leading], term[leading]
-        examples = examples.take(np.lexsort(keys))
-        self.doc_ids, self.toxic = numbers(examples["doc_id"]), numbers(examples["toxic"])
-
-        offsets, term, weight = self._unit_vectors(examples)
-        block, slot = np.divmod(owners_of(offsets), BLOCK_EXAMPLES)
-        self._maxima = np.zeros((len(idf), -(-len(examples) // BLOCK_EXAMPLES)))
-        np.maximum.at(self._maxima, (term, block), weight)
-        cell = term * self._maxima.shape[1] + block
-        order = np.argsort(cell, kind="stable")
-        self._cell_offsets = offsets_of(np.bincount(cell, minlength=self._maxima.size))
-        self._slots, self._weights = slot[order].astype(np.uint8), weight[order]
+        order = np.lexsort((numbers(examples["doc_id"]), _leading_terms(examples, idf)))
+        self.doc_ids = numbers(examples["doc_id"])[order]
+        self.toxic = numbers(examples["toxic"])[order]
+        self._blocks = [
+            _Block(examples.take(order[first : first + BLOCK_EXAMPLES]), idf)
+            for first in range(0, len(order), BLOCK_EXAMPLES)
+        ]
 
     def nearest(self, queries: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ``k`` nearest examples and their cosines; 0 where there are fewer."""
-        offsets, term, weight = self._unit_vectors(queries)
-        used, column = np.unique(term, return_inverse=True)
-        dense = np.zeros((queries.num_rows, len(used)))
-        dense[owners_of(offsets), column] = weight
-        bounds = dense @ self._maxima[used] * _COSINE_UNITS
+        offsets, term, weight = _unit_vectors(queries, self.idf)
+        # The postings leave out the examples' own factor of idf, so the queries bring it along.
+        weight *= self.idf[term]
+        encoded = pa.array(term).dictionary_encode()
+        used, term = numbers(encoded.dictionary), numbers(encoded.indices)
+        filled = np.flatnonzero(np.diff(offsets))
+        bounds = np.zeros((max(len(self._blocks), 1), queries.num_rows))
+        for bound, block in zip(bounds, self._blocks):
+            most = block.maxima(used)[term] * weight
+            bound[filled] = np.add.reduceat(most, offsets[filled]) * _COSINE_UNITS
+        likeliest = bounds.argmax(axis=0)
+        alike = np.argsort(likeliest, kind="stable")
         best = np.zeros((queries.num_rows, k), dtype=np.int64)
-        active = np.arange(queries.num_rows)
-        for next_blocks in np.argsort(-bounds, axis=1).T:
-            bound = bounds[active, next_blocks[active]]
-            active = active[(bound > 0) & (bound + 1 >= best[active, 0] >> _EXAMPLE_BITS)]
-            if not len(active):
-                break
-            block = next_blocks[active]
-            query, entry = ranges(offsets[active], offsets[active + 1] - offsets[active])
-            cosines = self._block_cosines(block, query, term[entry], weight[entry])
-            found = np.rint(cosines * _COSINE_UNITS).astype(np.int64) << _EXAMPLE_BITS
-            found |= block[:, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)
-            best[active] = np.sort(np.hstack([best[active], found]), axis=1)[:, -k:]
+        for is_first in (True, False):
+            for number, (bound, block) in enumerate(zip(bounds, self._blocks)):
+                may_win = (bound > 0) & (bound + 1 >= best[:, 0] >> _EXAMPLE_BITS)
+                active = alike[(may_win & ((likeliest == number) == is_first))[alike]]
+                for some, cosines in block.cosines(active, offsets, used, term, weight):
+                    best[some] = _keep_nearest(best[some], cosines, number * BLOCK_EXAMPLES)
         cosines, examples = np.divmod(best[:, ::-1], 1 << _EXAMPLE_BITS)
         return examples, cosines / _COSINE_UNITS
 
-    def _block_cosines(
-        self, block: np.ndarray, query: np.ndarray, term: np.ndarray, weight: np.ndarray
-    ) -> np.ndarray:
-        """Each query's cosines with the examples of its one block."""
-        cell = term * self._maxima.shape[1] + block[query]
-        first = self._cell_offsets[cell]
-        entry, posting = ranges(first, self._cell_offsets[cell + 1] - first)
-        place = query[entry] * BLOCK_EXAMPLES + self._slots[posting]
-        products = weight[entry] * self._weights[posting]
-        return np.bincount(place, products, len(block) * BLOCK_EXAMPLES).reshape(len(block), -1)
-
-    def _unit_vectors(
-        self, rows: pa.Table | pa.RecordBatch
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        offsets = offsets_of(numbers(pc.list_value_length(rows["terms"])))
-        term = numbers(pc.list_flatten(rows["terms"])).astype(np.int64)
-        weight = (1 + np.log(numbers(pc.list_flatten(rows["uses"])))) * self.idf[term]
-        owner = owners_of(offsets)
-        return offsets, term, weight / np.sqrt(np.bincount(owner, weight**2))[owner]
+
+class _Block:
+    """The postings of some examples. They hold counts, which take far less room than weights."""
+
+    def __init__(self, examples: pa.Table, idf: np.ndarray):
+        offsets, term, uses = _entries(examples)
+        slot = owners_of(offsets)
+        self._term_count = len(idf)
+        self._norms = np.sqrt(np.bincount(slot, (_damped(uses) * idf[term]) ** 2))
+        order = np.argsort(term, kind="stable")
+        firsts = run_starts(term[order])
+        self._offsets = np.append(firsts, len(term)).astype(np.min_scalar_type(len(term)))
+        self._slots = slot[order].astype(np.min_scalar_type(len(examples)))
+        self._uses = uses[order].astype(np.min_scalar_type(uses.max()))
+        self._terms = term[order[firsts]]
+        maxima = np.maximum.reduceat(self._weights(), firsts).astype(np.float32)
+        self._maxima = np.nextafter(maxima, np.float32(np.inf))
+
+    def maxima(self, terms: np.ndarray) -> np.ndarray:
+        return self._look_up(self._maxima, terms)
+
+    def cosines(
+        self,
+        queries: np.ndarray,
+        offsets: np.ndarray,
+        used: np.ndarray,
+        term: np.ndarray,
+        weight: np.ndarray,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A few of the chosen queries at a time, and their cosines with all examples here.
+
+        The queries' vectors name each ``term`` by its place in ``used``.
+        """
+        if not len(queries):
+            return
+        size, weights = len(self._norms), self._weights()
+        first = self._look_up(self._offsets[:-1], used).astype(np.int64)
+        count = self._look_up(np.diff(self._offsets), used).astype(np.int64)
+        common = np.flatnonzero(count >= _DENSE_SHARE * BLOCK_EXAMPLES)
+        row, posting = ranges(first[common], count[common])
+        # The last row stays zero, and stands for all the terms that aren't common.
+        matrix = np.zeros((len(common) + 1, size))
+        matrix[row, self._slots[posting]] = weights[posting]
+        row_of = np.full(len(used), len(common), dtype=np.int32)
+        row_of[common], count[common] = np.arange(len(common)), 0
+        for done in range(0, len(queries), _QUERIES_PER_PRODUCT):
+            some = queries[done : done + _QUERIES_PER_PRODUCT]
+            query, entry = ranges(offsets[some], offsets[some + 1] - offsets[some])
+            own_term, own_weight = term.take(entry).astype(np.int64), weight.take(entry)
+            dense = np.zeros((len(some), len(matrix)))
+            dense[query, row_of.take(own_term)] = own_weight
+            rows = np.flatnonzero(dense.any(axis=0))
+            rows = rows if 2 * len(rows) < len(matrix) else slice(None)
+            cosines = dense[:, rows] @ matrix[rows]
+
+            lengths = count.take(own_term)
+            starts = offsets_of(lengths)
+            shift, line = first.take(own_term) - starts[:-1], query * size
+            cuts = run_starts(starts[:-1] // _POSTINGS_AT_ONCE)
+            for start, end in pairwise([*cuts, len(lengths)]):
+                owner = np.repeat(np.arange(start, end), lengths[start:end])
+                posting = shift[owner] + np.arange(starts[start], starts[end])
+                place = line[owner] + self._slots[posting]
+                np.add.at(cosines.ravel(), place, own_weight[owner] * weights[posting])
+            yield some, cosines
+
+    def _look_up(self, values: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """Given a value for each term of the block, those of ``terms``; 0 for any that it lacks."""
+        spread = np.zeros(self._term_count, dtype=values.dtype)
+        spread[self._terms] = values
+        return spread.take(terms)
+
+    def _weights(self) -> np.ndarray:
+        return _damped(self._uses) / self._norms.take(self._slots)
+
+
+def pickled(index: BlockMaxIndex) -> tuple[bytes, list[bytes]]:
+    """An index in a form to broadcast. Its arrays lie apart, so that workers needn't copy them."""
+    arrays = []
+    # A plain pickle would name the class, and executors may not have it installed.
+    frame = cloudpickle.dumps(index, protocol=5, buffer_callback=arrays.append)
+    return frame, [bytes(array) for array in arrays]
 
 
 def find_neighbours(
     batches: Iterator[pa.RecordBatch], index: Broadcast, k: int
 ) -> Iterator[pa.RecordBatch]:
     """(doc_id, neighbours): up to ``k`` examples of a pickled index, the nearest first."""
-    examples = pickle.loads(index.value)
+    frame, arrays = index.value
+    examples = pickle.loads(frame, buffers=arrays)
+    # A reused worker still holds the memory in which it cut texts into words.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         for done in range(0, batch.num_rows, _QUERIES_AT_ONCE):
             queries = batch.slice(done, _QUERIES_AT_ONCE)
@@ -147,6 +222,57 @@ def find_neighbours(
             yield pa.record_batch({"doc_id": queries["doc_id"], "neighbours": neighbours})
 
 
+def _leading_terms(examples: pa.Table, idf: np.ndarray) -> np.ndarray:
+    """For each example, the rank of that term of it which weighs most over all examples.
+
+    Sorting by it gives each language blocks of its own, which texts in the others can skip.
+    """
+    batches = examples.to_batches(BLOCK_EXAMPLES)
+    totals = np.zeros(len(idf))
+    for batch in batches:
+        _, term, weight = _unit_vectors(batch, idf)
+        totals += np.bincount(term, weight, len(idf))
+    rank = np.argsort(np.argsort(-totals.round(6), kind="stable"))
+    leading = [np.zeros(0, dtype=np.int64)]
+    for offsets, term, _ in map(_entries, batches):
+        leading.append(np.minimum.reduceat(rank[term], offsets[:-1]))
+    return np.concatenate(leading)
+
+
+def _keep_nearest(best: np.ndarray, cosines: np.ndarray, first_example: int) -> np.ndarray:
+    """Each query's neighbours in rising order, after meeting the examples of one more block."""
+    queries, k = best.shape
+    least = (best[:, 0] >> _EXAMPLE_BITS) / _COSINE_UNITS
+    if cosines.shape[1] > k:
+        least[least == 0] = np.partition(cosines[least == 0], -k, axis=1)[:, -k]
+    close = np.flatnonzero(cosines > np.maximum(least - 1 / _COSINE_UNITS, 0)[:, None])
+    query, slot = np.divmod(close, cosines.shape[1])
+    found = np.rint(cosines.take(close) * _COSINE_UNITS).astype(np.int64) << _EXAMPLE_BITS
+    found = np.concatenate([best.ravel(), found | first_example + slot])
+    query = np.concatenate([np.repeat(np.arange(queries), k), query])
+    ends = np.cumsum(np.bincount(query))
+    return found[np.lexsort((found, query))][ends[:, None] + np.arange(-k, 0)]
+
+
+def _unit_vectors(
+    rows: pa.Table | pa.RecordBatch, idf: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    offsets, term, uses = _entries(rows)
+    weight, owner = _damped(uses) * idf[term], owners_of(offsets)
+    weight /= np.sqrt(np.bincount(owner, weight**2))[owner]
+    return offsets, term, weight
+
+
+def _entries(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The offsets of some vectors, and all their terms and uses."""
+    offsets = offsets_of(numbers(pc.list_value_length(rows["terms"])))
+    return offsets, numbers(pc.list_flatten(rows["terms"])), numbers(pc.list_flatten(rows["uses"]))
+
+
+def _damped(uses: np.ndarray) -> np.ndarray:
+    return 1 + np.log(uses, dtype=float)
+
+
 def _tally(text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (text, term) pairs in order, and how often each occurs."""
     pairs = np.sort(text << 32 | term)

@@ -1,9 +1,11 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-An insult is a few words in a long text, so over all words a document's neighbours would share its
-topic, not its tone. The vectors therefore tell apart only the terms that occur significantly more
-often in toxic examples. All other words count as one term, so that a stray word in a long text
-differs from a text full of them. Document frequencies are counted over the whole corpus.
+The vectors have every term of every example, so a text is compared with all examples that share a
+word with it. But an insult is a few words in a long text, and by plain weights a document's
+neighbours would share its topic, not its tone. The telling terms, which occur significantly more
+often in toxic examples, therefore weigh more. So does the number of other words beside them, so
+that a stray word in a long text differs from a text full of them. Document frequencies are counted
+over the whole corpus.
 
 The examples go into a block-max inverted index, which is broadcast. Each document's neighbours vote
 with weights that fall with their distance, and isotonic regression on the examples' own
@@ -18,19 +20,26 @@ from functools import partial
 from itertools import accumulate
 
 import numpy as np
-from pyspark import Broadcast, cloudpickle
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routelint.kernels.arrays import numbers
 from routelint.llm.corpus import one_per_id, unicode_texts_of
 from routelint.llm.kernels import neighbours
 from routelint.llm.staging import stage
 from routelint.sources.small import literal_array
 
-# A neighbour at cosine distance d weighs 1 / (d + SOFTENING).
+# A neighbour at cosine distance d weighs (1 - d) / (d + SOFTENING), so that many examples which
+# merely share a few common words don't outvote a copy of the text.
 SOFTENING = 0.1
 VOTE_LEVELS = 50
 
+# Enough for a lone telling term to decide the neighbours of a text of tens of thousands of words.
+TELLING_BOOST = 100
+
 _NEIGHBOURS = "doc_id BIGINT, neighbours ARRAY<STRUCT<doc_id BIGINT, cosine DOUBLE, toxic BOOLEAN>>"
 
 
@@ -39,8 +48,8 @@ class ToxicitySettings:
     """The size of the model. The three maxima bound what is collected and broadcast.
 
     ``max_examples``: distinct labelled texts that are learned from, chosen by a hash of the text.
-    ``max_terms`` and ``max_postings``: the most telling terms are taken until the vocabulary or the
-    index has this size. ``false_discovery_rate``: the share of the terms that may be so by chance.
+    ``max_terms`` and ``max_postings``: the most telling terms are boosted until they or their postings
+    are this many. ``false_discovery_rate``: the share of the terms that may be so by chance.
     ``min_lift``: how many times likelier a term must be in a toxic example than in a clean one; a
     word that clean texts use freely would outweigh a lone insult in a long text.
     """
@@ -62,25 +71,28 @@ def score_toxicity(
     are ignored. Equal texts are one example, which is toxic if half of its labels say so.
     ``neighbours`` lists (doc_id, cosine, toxic), the nearest first and ties in a fixed order.
 
-    A score depends only on the text, all of it. A text without a telling term, such as a null or
-    empty one, has no neighbours and gets the toxic share of such examples. Without labels all
-    scores are 0. Null and repeated ids follow ``one_per_id``. An empty table gives no rows.
+    A score depends only on the text, all of it. A text that shares no word with any example, such
+    as a null or empty one, has no neighbours and gets the lowest score. Without labels all scores
+    are 0. Null and repeated ids follow ``one_per_id``. An empty table gives no rows.
     """
     texts = one_per_id(unicode_texts_of(documents))
     examples = F.broadcast(stage(_choose_examples(texts, labels, settings.max_examples)))
-    terms = _telling_terms(texts, examples, settings)
+    counts = _count_terms(texts, examples)
+    telling = _telling_terms(counts, examples, settings)
+    terms = _vocabulary(counts, telling)
+    broadcast = texts.sparkSession.sparkContext.broadcast
     vectors = stage(
         texts.mapInArrow(
-            partial(neighbours.vectorize, terms=terms),
+            partial(neighbours.vectorize, terms=broadcast(terms), telling=len(telling)),
             "doc_id BIGINT, terms ARRAY<INT>, uses ARRAY<INT>",
         )
     )
     labelled = vectors.join(examples, "doc_id")
     index = neighbours.BlockMaxIndex(
-        labelled.where("size(terms) > 0").toArrow(), _inverse_frequencies(vectors, len(terms))
+        labelled.where("size(terms) > 0").toArrow().combine_chunks(),
+        _term_weights(vectors, len(terms), len(telling)),
     )
-    # A plain broadcast would name the class, and executors may not have it installed.
-    index = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
+    index = broadcast(neighbours.pickled(index))
 
     k = settings.neighbours
     others = F.expr(f"slice(filter(neighbours, other -> other.doc_id <> doc_id), 1, {k})")
@@ -104,20 +116,24 @@ def _choose_examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFram
     return thinned.orderBy("content").limit(most).drop("content")
 
 
-def _telling_terms(texts: DataFrame, examples: DataFrame, settings: ToxicitySettings) -> list[str]:
-    """Terms tied to the toxic label, by a G-test with the Benjamini-Hochberg correction."""
-    total, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
-    if toxic in (0, total):
-        return []
-    counts = stage(
+def _count_terms(texts: DataFrame, examples: DataFrame) -> DataFrame:
+    """(term, holders, hits): how many examples use each term, and how many toxic ones."""
+    return stage(
         texts.join(examples, "doc_id")
         .mapInArrow(
             neighbours.count_terms_by_label, "term STRING, holders BIGINT, toxic_holders BIGINT"
         )
         .groupBy("term")
         .agg(F.expr("sum(holders) AS holders"), F.expr("sum(toxic_holders) AS hits"))
-        .where("holders > 1")
     )
+
+
+def _telling_terms(counts: DataFrame, examples: DataFrame, settings: ToxicitySettings) -> list[str]:
+    """Terms tied to the toxic label, by a G-test with the Benjamini-Hochberg correction."""
+    total, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
+    if toxic in (0, total):
+        return []
+    counts = counts.where("holders > 1")
     cells = {
         "hits": f"holders * {toxic}",
         "holders - hits": f"holders * {total - toxic}",
@@ -142,13 +158,23 @@ def _telling_terms(texts: DataFrame, examples: DataFrame, settings: ToxicitySett
     return [row.term for row, size in zip(ranked, postings) if size <= settings.max_postings]
 
 
-def _inverse_frequencies(vectors: DataFrame, term_count: int) -> np.ndarray:
-    """For the telling terms, and last for all other words, which count as being everywhere."""
+def _vocabulary(counts: DataFrame, telling: list[str]) -> pa.ChunkedArray:
+    """All terms of the examples, the telling ones first."""
+    first, terms = pa.array(telling, pa.string()), counts.select("term").toArrow()["term"]
+    others = terms.filter(pc.invert(pc.is_in(terms, first))).sort()
+    return pa.chunked_array([first, *others.chunks])
+
+
+def _term_weights(vectors: DataFrame, term_count: int, telling: int) -> np.ndarray:
+    """Boosted inverse frequencies. The last is for the pooled words, which count as everywhere."""
+    counted = vectors.select(F.explode("terms")).groupBy("col").count().toArrow()
     holders = np.zeros(term_count + 1)
-    for term, count in vectors.select(F.explode("terms")).groupBy("col").count().collect():
-        holders[term] = count
+    holders[numbers(counted["col"])] = numbers(counted["count"])
     holders[-1] = vectors.count()
-    return 1 + np.log((1 + holders[-1]) / (1 + holders))
+    weights = 1 + np.log((1 + holders[-1]) / (1 + holders))
+    weights[:telling] *= TELLING_BOOST
+    weights[-1] *= TELLING_BOOST
+    return weights
 
 
 def _search(vectors: DataFrame, index: Broadcast, k: int) -> DataFrame:
@@ -158,11 +184,12 @@ def _search(vectors: DataFrame, index: Broadcast, k: int) -> DataFrame:
 def _vote_level() -> str:
     """SQL for the toxic neighbours' share of the weight, from 0 to ``VOTE_LEVELS``.
 
-    One clean vote from the greatest distance is always cast, and decides if there is no other.
+    One light clean vote is always cast, and decides if there is no other.
     """
 
     def weight_of(voters: str) -> str:
-        return f"aggregate({voters}, 0D, (sum, one) -> sum + 1 / (1 - one.cosine + {SOFTENING}D))"
+        weight = f"one.cosine / (1 - one.cosine + {SOFTENING}D)"
+        return f"aggregate({voters}, 0D, (sum, one) -> sum + {weight})"
 
     toxic = weight_of("filter(neighbours, one -> one.toxic)")
     everyone = f"{weight_of('neighbours')} + 1 / (1 + {SOFTENING}D)"

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from routelint.llm import queries
+from routelint.llm.kernels import neighbours
 from routelint.llm.kernels.neighbours import BlockMaxIndex
 from routelint.llm.toxicity import ToxicitySettings, score_toxicity
 from tests.llm.support import by_id, documents, odd_rows, prose, run_sql, table
@@ -28,7 +29,9 @@ def vectors_of(uses):
     return {"terms": terms, "uses": [row[own] for row, own in zip(uses, terms)]}
 
 
-def test_the_index_finds_exactly_the_nearest_examples():
+@pytest.mark.parametrize("block_examples", [5, 64, neighbours.BLOCK_EXAMPLES])
+def test_the_index_finds_exactly_the_nearest_examples(monkeypatch, block_examples):
+    monkeypatch.setattr(neighbours, "BLOCK_EXAMPLES", block_examples)
     draw = np.random.default_rng(1)
     uses = draw.integers(1, 5, (1300, 60)) * (draw.random((1300, 60)) < 0.5 / np.arange(1, 61))
     idf = draw.uniform(1, 6, 60)
@@ -57,6 +60,18 @@ def test_an_insult_is_found_anywhere_and_backed_by_evidence(spark):
         assert {one.doc_id for one in row.neighbours[:10] if one.toxic} == set(range(8, 120, 12))
 
 
+def test_a_copy_of_a_toxic_example_is_found_without_a_telling_term(spark):
+    rows, labels = training_rows()
+    # An insult made up for the test, too rare to be significant.
+    rare = prose("rare", 50, 300) + " zorglub"
+    rows += [(200, rare), (201, rare), (202, f"{rare} {prose('more', 5, 300)}")]
+    scored = score_toxicity(documents(spark, rows), labels_of(spark, [*labels, (200, 1)]))
+    copy, near_copy = scored.where("doc_id > 200").orderBy("doc_id").collect()
+    assert copy.neighbours[:1] == [(200, pytest.approx(1), True)]
+    assert near_copy.neighbours[0].doc_id == 200
+    assert min(copy.score, near_copy.score) >= queries.TOXIC_FROM
+
+
 def test_no_more_than_the_stated_number_of_examples_is_learned_from(spark):
     rows, labels = training_rows()
     settings = ToxicitySettings(neighbours=30, max_examples=80, false_discovery_rate=0.5)
@@ -80,3 +95,13 @@ def test_held_out_accuracy_and_calibration(spark, large_dir):
     assert predicted[toxic == 1].mean() > 0.9
     assert predicted[toxic == 0].mean() < 0.01
     assert score.mean() == pytest.approx(toxic.mean(), abs=0.02)
+
+
+def test_languages_with_few_toxic_labels_keep_their_toxic_examples(spark, medium_dir):
+    toxic = "SELECT doc_id, lang FROM labels JOIN documents USING (doc_id) WHERE toxic = 1"
+    languages = dict(run_sql(toxic, medium_dir))
+    scored = queries.toxicity_scores(spark, medium_dir).collect()
+    for lang in ("de", "en", "es", "fr"):
+        own = [row for row in scored if languages.get(row.doc_id) == lang]
+        assert {row.predicted for row in own if not row.held_out} == {1}, lang
+        assert all(row.evidence for row in own), lang
