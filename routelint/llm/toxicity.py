@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -45,19 +44,16 @@ _NEIGHBOURS = "doc_id BIGINT, neighbours ARRAY<STRUCT<doc_id BIGINT, cosine DOUB
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The size of the model. The three maxima bound what is collected and broadcast.
+    """The size of the model. Only ``max_examples`` bounds what is collected and broadcast.
 
     ``max_examples``: distinct labelled texts that are learned from, chosen by a hash of the text.
-    ``max_terms`` and ``max_postings``: the most telling terms are boosted until they or their postings
-    are this many. ``false_discovery_rate``: the share of the terms that may be so by chance.
+    ``false_discovery_rate``: the share of the telling terms that may be so by chance.
     ``min_lift``: how many times likelier a term must be in a toxic example than in a clean one; a
     word that clean texts use freely would outweigh a lone insult in a long text.
     """
 
     neighbours: int = 21
     max_examples: int = 50_000
-    max_terms: int = 4_096
-    max_postings: int = 4_000_000
     false_discovery_rate: float = 0.01
     min_lift: float = 8.0
 
@@ -147,15 +143,14 @@ def _telling_terms(counts: DataFrame, examples: DataFrame, settings: ToxicitySet
     in_toxic, in_clean = F.col("hits") / toxic, F.expr("holders - hits") / (total - toxic)
     ranked = (
         counts.where(in_toxic >= settings.min_lift * in_clean)
-        .selectExpr("term", "holders", f"greatest({half_g}, 0) AS half_g")
+        .selectExpr("term", f"greatest({half_g}, 0) AS half_g")
         .orderBy(F.desc("half_g"), "term")
-        .take(settings.max_terms)
+        .toArrow()
     )
     step = settings.false_discovery_rate / max(counts.count(), 1)
-    p_values = (math.erfc(math.sqrt(row.half_g)) / 2 for row in ranked)
+    p_values = (math.erfc(math.sqrt(value)) / 2 for value in numbers(ranked["half_g"]))
     passed = max((rank for rank, p in enumerate(p_values, 1) if p <= rank * step), default=0)
-    postings = accumulate(row.holders for row in ranked[:passed])
-    return [row.term for row, size in zip(ranked, postings) if size <= settings.max_postings]
+    return ranked["term"][:passed].to_pylist()
 
 
 def _vocabulary(counts: DataFrame, telling: list[str]) -> pa.ChunkedArray:

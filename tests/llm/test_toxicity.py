@@ -1,5 +1,7 @@
 """The block-max index against all cosines, and toxicity scores on held-out documents."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -72,6 +74,17 @@ def test_a_copy_of_a_toxic_example_is_found_without_a_telling_term(spark):
     assert min(copy.score, near_copy.score) >= queries.TOXIC_FROM
 
 
+def test_every_one_of_many_thousand_telling_terms_counts(spark):
+    # Insults made up for the test.
+    insults = ["".join(letters) for letters in product("bcdfghjklm", repeat=4)]
+    rows, labels = training_rows()
+    rows = [(n, f"{text} {' '.join(insults)}" if n % 4 == 0 else text) for n, text in rows]
+    rows += [(500, " ".join(insults[:5000])), (501, " ".join(insults[5000:]))]
+    scored = score_toxicity(documents(spark, rows), labels_of(spark, labels))
+    first, last = scored.where("doc_id >= 500").collect()
+    assert first.score == last.score > 0.9
+
+
 def test_no_more_than_the_stated_number_of_examples_is_learned_from(spark):
     rows, labels = training_rows()
     settings = ToxicitySettings(neighbours=30, max_examples=80, false_discovery_rate=0.5)
