@@ -5,9 +5,11 @@ measure is containment: the share of the item's shingles that the document has.
 
 1. Items are partitioned by their number of shingles, in powers of two. A partition's upper size
    says how many shingles a match may lack, and its bottom-k MinHash signatures are a little longer
-   than that. So a match must share signature values, and the search misses nothing.
+   than that. So a match must share signature values, and the search misses nothing. An item
+   shorter than a shingle is one narrower shingle, and each such width has a partition of its own.
 2. A document's sketch is its smallest hashes under the same permutation: those up to the largest
-   signature value of the partitions whose items it is long enough to contain.
+   signature value of the partitions whose items it is long enough to contain. It is cut into
+   shingles once for each width that the items have.
 3. Sketches are joined with signatures, and a pair that shares enough values is a candidate.
 4. Candidates are verified on the shingles themselves.
 
@@ -38,11 +40,11 @@ def find_benchmark_items(
 ) -> DataFrame:
     """(doc_id, item_id, containment) wherever a document holds ``threshold`` of an item.
 
-    ``items`` has ``item_id`` and ``text``. A text shorter than a shingle is one shingle, so such
-    an item matches only a document of just those words. Null, empty and wordless texts match
-    nothing, and long ones are searched whole. Null and repeated document ids follow
-    ``one_per_id``. Items that share an id, null included, are wordings of one item, of which the
-    best match counts. If either table is empty, so is the result.
+    ``items`` has ``item_id`` and ``text``. An item shorter than a shingle is found wherever all
+    its words stand in a row. Null, empty and wordless texts match nothing, and long ones are
+    searched whole. Null and repeated document ids follow ``one_per_id``. Items that share an id,
+    null included, are wordings of one item, of which the best match counts. If either table is
+    empty, so is the result.
     """
     return _search(one_per_id(texts_of(documents)), items, threshold, shingle_words)
 
@@ -84,8 +86,9 @@ def _search(texts: DataFrame, items: DataFrame, threshold: float, width: int) ->
     if not 0 < threshold <= 1 or width < 1:
         raise SettingError("threshold must be above 0 and at most 1, and shingle_words positive")
     wordings = stage(_signed_wordings(items, Fraction(threshold).limit_denominator(1000), width))
-    candidates = stage(_candidates(texts, wordings, width))
-    return _verify(candidates, texts, wordings, width)
+    ceilings = _ceilings(wordings) or {width: []}
+    candidates = stage(_candidates(texts, wordings, ceilings))
+    return _verify(candidates, texts, wordings, list(ceilings))
 
 
 def _signed_wordings(items: DataFrame, threshold: Fraction, width: int) -> DataFrame:
@@ -96,13 +99,16 @@ def _signed_wordings(items: DataFrame, threshold: Fraction, width: int) -> DataF
 
     signature_size = f"int(upper_size - ({needed_of('upper_size')}) + {SHARED_VALUES})"
     hashes = "sort_array(transform(shingles, shingle -> xxhash64(shingle)))"
+    short = f"size(words) BETWEEN 1 AND {width - 1}"
+    shingles = f"if({short}, array(concat_ws(' ', words)), {_shingles(width)})"
     return (
         items.selectExpr("item_id", "string(text) AS text")
         .distinct()
         .selectExpr(
             "item_id",
             "monotonically_increasing_id() AS wording",
-            f"array_distinct({_shingles(width)}) AS shingles",
+            f"least(size({_WORDS}), {width}) AS width",
+            f"array_distinct({_with_words(shingles)}) AS shingles",
         )
         .withColumn("size", F.size("shingles"))
         .where("size > 0")
@@ -112,18 +118,26 @@ def _signed_wordings(items: DataFrame, threshold: Fraction, width: int) -> DataF
     )
 
 
-def _candidates(texts: DataFrame, wordings: DataFrame, width: int) -> DataFrame:
-    """(doc_id, wording) where no more signature values are missing than shingles may be."""
-    partitions = wordings.groupBy("upper_size").agg(
+def _ceilings(wordings: DataFrame) -> dict[int, list[str]]:
+    """By shingle width, SQL for each partition's largest signature value, if ``hashes`` suffice."""
+    partitions = wordings.groupBy("width", "upper_size").agg(
         F.expr("min(needed) AS needed"), F.expr("max(array_max(signature)) AS ceiling")
     )
-    ceilings = [
-        f"if(size(hashes) >= {partition.needed}, {partition.ceiling}L, NULL)"
-        for partition in partitions.collect()
-    ]
-    ceiling = f"array_max(array({', '.join(['bigint(NULL)', *ceilings])}))"
-    sketch = let("ceiling", ceiling, "filter(hashes, value -> value <= ceiling)")
-    sketch = let("hashes", _shingles(width, "xxhash64({})"), sketch)
+    ceilings: dict[int, list[str]] = {}
+    for width, _, needed, ceiling in sorted(partitions.collect()):
+        ceilings.setdefault(width, []).append(f"if(size(hashes) >= {needed}, {ceiling}L, NULL)")
+    return ceilings
+
+
+def _candidates(texts: DataFrame, wordings: DataFrame, ceilings: dict[int, list[str]]) -> DataFrame:
+    """(doc_id, wording) where no more signature values are missing than shingles may be."""
+
+    def sketch_of(width: int) -> str:
+        ceiling = f"array_max(array({', '.join(['bigint(NULL)', *ceilings[width]])}))"
+        smallest = let("ceiling", ceiling, "filter(hashes, value -> value <= ceiling)")
+        return let("hashes", _shingles(width, "xxhash64({})"), smallest)
+
+    sketch = _with_words(*map(sketch_of, ceilings))
     signatures = wordings.selectExpr(
         "wording", "size(signature) - size + needed AS least_hits", "explode(signature) AS value"
     )
@@ -137,10 +151,12 @@ def _candidates(texts: DataFrame, wordings: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _verify(candidates: DataFrame, texts: DataFrame, wordings: DataFrame, width: int) -> DataFrame:
+def _verify(
+    candidates: DataFrame, texts: DataFrame, wordings: DataFrame, widths: list[int]
+) -> DataFrame:
     suspects = texts.join(sized(candidates.select("doc_id").distinct()), "doc_id", "semi")
     present = suspects.selectExpr(
-        "doc_id", f"explode(array_distinct({_shingles(width)})) AS shingle"
+        "doc_id", f"explode(array_distinct({_with_words(*map(_shingles, widths))})) AS shingle"
     )
     pair = ["doc_id", "item_id", "wording", "size", "needed"]
     return (
@@ -156,11 +172,10 @@ def _verify(candidates: DataFrame, texts: DataFrame, wordings: DataFrame, width:
 
 
 def _shingles(width: int, template: str = "{}") -> str:
-    """SQL for a text's shingles with their repeats, each put in the place of ``{}``."""
-    full = over_windows("words", width, template.format("concat_ws(' ', {})"))
-    short = template.format("concat_ws(' ', words)")
-    return let(
-        "words",
-        f"coalesce({_WORDS}, array())",
-        f"if(size(words) BETWEEN 1 AND {width - 1}, array({short}), {full})",
-    )
+    """SQL for the shingles of ``words`` with their repeats, each put in the place of ``{}``."""
+    return over_windows("words", width, template.format("concat_ws(' ', {})"))
+
+
+def _with_words(*arrays: str) -> str:
+    """SQL for some arrays end to end, in which ``words`` stands for the words of the text."""
+    return let("words", f"coalesce({_WORDS}, array())", f"concat({', '.join(arrays)})")

@@ -1,16 +1,24 @@
 -- The benchmark items of whose 5-word shingles each document holds three quarters.
+-- A shorter item is one shingle, and is compared with the documents' shingles of its own width.
 WITH texts AS (
     SELECT false AS is_item, doc_id AS id, text FROM documents
     UNION ALL SELECT true, item_id, text FROM benchmark
 ), words AS (
-    SELECT is_item, id, generate_subscripts(split, 1) AS place, unnest(split) AS word
-    FROM (SELECT *, regexp_extract_all(lower(text), '[\pL\pN]+') AS split FROM texts)
-), shingles AS (
-    SELECT DISTINCT is_item, id, string_agg(word, ' ') OVER five AS shingle
-    FROM words
+    SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pN]+') AS split FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(split), 5) AS width FROM words WHERE is_item AND len(split) > 0
+), windows AS (
+    SELECT is_item, id, n_words, list(word) OVER five AS ahead
+    FROM (
+        SELECT is_item, id, len(split) AS n_words,
+            generate_subscripts(split, 1) AS place, unnest(split) AS word
+        FROM words)
     WINDOW five AS (
         PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY count(*) OVER five = 5 OR place = 1
+), shingles AS (
+    SELECT DISTINCT is_item, id, array_to_string(ahead[:width], ' ') AS shingle
+    FROM windows JOIN widths ON len(ahead) >= width
+    WHERE NOT is_item OR width = least(n_words, 5)
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size
     FROM shingles WHERE is_item

@@ -4,6 +4,7 @@ import random
 import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from routelint import tuning
@@ -65,6 +66,24 @@ def test_case_and_punctuation_do_not_hide_an_item(spark):
     assert_same_rows(drop_contaminated(corpus, items), corpus.where("doc_id > 1"))
 
 
+@pytest.mark.parametrize("broadcast_rows", [300_000, 0])
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark, tmp_path, broadcast_rows):
+    # Items and documents made up for the test.
+    items = ["a", "b c", "d e f", "g h i j", "k l m n o p", "天是什么颜色，为什么？"]
+    texts = [f"{prose(1, 20)}: {item.upper()} {prose(2, 20)}" for item in items]
+    texts += ["x b c", "c b, d e x f, g h i, k l m n, aa", None]
+    corpus = documents(spark, list(enumerate(texts)))
+    benchmark = items_of(spark, list(enumerate(items)))
+    expected = [(n, True, 1, 1.0, n) for n in range(6)]
+    expected += [(6, True, 1, 1.0, 1), (7, False, 0, 0.0, None), (8, False, 0, 0.0, None)]
+    with overridden(spark, {tuning.HASHED_ROWS.key: broadcast_rows}):
+        assert_same_rows(flag_contaminated(corpus, benchmark), expected)
+        assert_same_rows(drop_contaminated(corpus, benchmark), corpus.where("doc_id > 6"))
+    for name, rows in {"documents": corpus, "benchmark": benchmark, "labels": corpus}.items():
+        pq.write_table(rows.toArrow(), tmp_path / f"{name}.parquet")
+    assert sorted(run_sql(BENCHMARK_DECONTAMINATION_SQL, tmp_path)) == expected
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b c d e")]), ([(1, "a b c d e")], [])])
 def test_an_empty_table_has_no_matches(spark, rows, items):
     assert find_benchmark_items(documents(spark, rows), items_of(spark, items)).isEmpty()
