@@ -23,20 +23,25 @@ _FIBONACCI_FACTOR = np.uint32(0x9E3779B1)
 
 
 def count_grams(
-    batches: Iterator[pa.RecordBatch], labels: Sequence[str], hash_bits: int
+    batches: Iterator[pa.RecordBatch], labels: Sequence[str], hash_bits: int, most_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """A task's totals as (cell, uses), for the cells of a matrix of labels by hash buckets."""
-    counts = np.zeros((len(labels), 1 << hash_bits))
+    """Partial totals as (cell, uses), for the cells of a matrix of labels by hash buckets.
+
+    Whenever a task holds more than ``most_rows`` of the matrix, it hands them over and starts anew.
+    """
+    counts: dict[int, np.ndarray] = {}
     for batch in portions(batches):
         vocabulary, text, entry = terms_of(batch["text"])
         word, bucket = _hashed_grams(vocabulary, hash_bits)
         label_of_text = numbers(pc.index_in(batch["lang"], pa.array(labels, pa.string())))
         label_of_use = label_of_text[text]
-        for label in np.unique(label_of_text):
+        for label in np.unique(label_of_text).tolist():
             uses = np.bincount(entry[label_of_use == label], minlength=len(vocabulary))
-            counts[label] += np.bincount(bucket, uses.astype(float).take(word), 1 << hash_bits)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "uses": counts.ravel()[cells].astype(np.int64)})
+            row = np.bincount(bucket, uses.astype(float).take(word), 1 << hash_bits)
+            counts[label] = counts.get(label, 0) + row
+            if len(counts) > most_rows:
+                yield from _drain(counts)
+    yield from _drain(counts)
 
 
 def classify(
@@ -45,7 +50,7 @@ def classify(
     log_priors: np.ndarray,
     log_likelihoods: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
-    """(doc_id, lang_pred, score) for every text."""
+    """(key, lang_pred, score) for every text, and the winner's log joint ``evidence``."""
     matrix, names = log_likelihoods.value, pa.array(labels, pa.string())
     for batch in portions(batches):
         vocabulary, text, entry = terms_of(batch["text"])
@@ -61,13 +66,21 @@ def classify(
         best = names.take(evidence.argmax(axis=0))
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                "key": batch["key"],
                 "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),
                 "score": posterior * numbers(has_letter),
+                "evidence": evidence.max(axis=0),
             }
         )
 
 
+def _drain(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while counts:
+        label, row = counts.popitem()
+        used = np.flatnonzero(row)
+        yield pa.record_batch({"cell": label * len(row) + used, "uses": row[used].astype(np.int64)})
+
+
 def _hashed_grams(words: pa.StringArray, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """(word, bucket) for all n-grams of the words, each with a space on either side."""
     padded = f" {'  '.join(words.to_numpy(False))} " if len(words) else ""

@@ -2,14 +2,16 @@
 
 The features are the 1- to 4-grams of lower-cased words, with their boundaries. Training adds up
 one count matrix per task, and prediction broadcasts the log-probabilities; no text is shuffled.
+Labels too many for one broadcast are scored block by block, and the blocks' winners are compared.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ from routelint.errors import InputError
 from routelint.kernels.arrays import numbers
 from routelint.llm.corpus import unicode_texts_of
 from routelint.llm.kernels import bayes
+from routelint.llm.staging import stage
+from routelint.operators.joins import lookup
 
-# The most that a broadcast model holds: 128 MB, or 256 languages with the default hash size.
+# The most that one broadcast holds: 128 MB, or 256 languages with the default hash size.
 MAX_MODEL_CELLS = 1 << 25
 
 # More labels than this, four times the world's languages, mean that a column holds something else.
@@ -27,11 +31,29 @@ MAX_LABELS = 1 << 15
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sorted labels, their log priors, and a matrix of log P(hash bucket | label)."""
+    """Sorted labels, their log priors, and n-gram counts by label and hash bucket.
+
+    ``counts`` is a written table of (cell, uses), and ``seen`` marks the buckets with any use.
+    """
 
     labels: tuple[str, ...]
     log_priors: np.ndarray
-    log_likelihoods: np.ndarray
+    counts: DataFrame
+    seen: np.ndarray
+    smoothing: float
+
+    def log_likelihoods(self, block: slice) -> np.ndarray:
+        """The matrix of log P(hash bucket | label) for some consecutive labels."""
+        start, stop, _ = block.indices(len(self.labels))
+        first, end = start * len(self.seen), stop * len(self.seen)
+        totals = self.counts.where(f"cell >= {first} AND cell < {end}").toArrow()
+        counts = np.zeros((stop - start, len(self.seen)))
+        counts.ravel()[numbers(totals["cell"]) - first] = numbers(totals["uses"])
+        smoothed = counts[:, self.seen] + self.smoothing
+        # An n-gram that no language has shown is no evidence for the languages with the least text.
+        matrix = np.zeros(counts.shape, dtype=np.float32)
+        matrix[:, self.seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+        return matrix
 
 
 def fit_languages(
@@ -40,33 +62,28 @@ def fit_languages(
     """Learn from the whole ``text`` of every row whose ``lang`` isn't null.
 
     Repeated rows count as often as they occur, and null or empty texts only towards the priors.
-    Without labelled rows the model has no labels. With so many languages that the model would
-    exceed ``MAX_MODEL_CELLS``, all are kept and ``hash_bits`` is lowered until it fits.
+    Without labelled rows the model has no labels. Every label gets all ``2 ** hash_bits`` buckets,
+    however many labels there are.
     """
     labelled = unicode_texts_of(documents, F.col("lang").cast("string")).where("lang IS NOT NULL")
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LABELS + 1))
     if len(sizes) > MAX_LABELS:
         raise InputError(f"lang has more than {MAX_LABELS} values, which cannot be languages")
     labels = tuple(sizes)
-    while len(labels) << hash_bits > MAX_MODEL_CELLS:
-        hash_bits -= 1
-    count_grams = partial(bayes.count_grams, labels=labels, hash_bits=hash_bits)
-    totals = (
+    buckets = 1 << hash_bits
+    count_grams = partial(
+        bayes.count_grams, labels=labels, hash_bits=hash_bits, most_rows=_block_labels(buckets)
+    )
+    counts = stage(
         labelled.select("text", "lang")
         .mapInArrow(count_grams, "cell BIGINT, uses BIGINT")
         .groupBy("cell")
         .agg(F.expr("sum(uses) AS uses"))
-        .toArrow()
     )
-    counts = np.zeros((len(labels), 1 << hash_bits))
-    counts.ravel()[numbers(totals["cell"])] = numbers(totals["uses"])
-    seen = counts.any(axis=0)
-    smoothed = counts[:, seen] + smoothing
-    # An n-gram that no language has shown is no evidence for the languages with the least text.
-    log_likelihoods = np.zeros(counts.shape, dtype=np.float32)
-    log_likelihoods[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    seen = np.zeros(buckets, dtype=bool)
+    seen[numbers(counts.selectExpr(f"cell % {buckets}").distinct().toArrow()[0])] = True
     priors = np.array(list(sizes.values()), dtype=float)
-    return LanguageModel(labels, np.log(priors / priors.sum()), log_likelihoods)
+    return LanguageModel(labels, np.log(priors / priors.sum()), counts, seen, smoothing)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -79,10 +96,45 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     texts = unicode_texts_of(documents)
     if not model.labels:
         return texts.selectExpr("doc_id", f"'{bayes.UNDETERMINED}' AS lang_pred", "0D AS score")
+    broadcast, step = texts.sparkSession.sparkContext.broadcast, _block_labels(len(model.seen))
+    blocks = [slice(start, start + step) for start in range(0, len(model.labels), step)]
+    if len(blocks) == 1:
+        matrix = broadcast(model.log_likelihoods(blocks[0]))
+        winners = _classify(texts.selectExpr("doc_id AS key", "text"), model, blocks[0], matrix)
+        return winners.selectExpr("key AS doc_id", "lang_pred", "score")
+
+    # Ids may be null or repeated, so the blocks' answers meet under a digest of the text.
+    texts = texts.withColumn("key", F.expr("unhex(sha2(text, 256))"))
+    answers = []
+    for block in blocks:
+        matrix = broadcast(model.log_likelihoods(block))
+        winners = _classify(texts.select("key", "text"), model, block, matrix)
+        answers.append(stage(winners.dropDuplicates(["key"])))
+        matrix.destroy()
+    merged = _merge_blocks(reduce(DataFrame.union, answers))
+    return lookup(texts.drop("text"), merged, ["key"]).select("doc_id", "lang_pred", "score")
+
+
+def _block_labels(buckets: int) -> int:
+    return max(MAX_MODEL_CELLS // buckets, 1)
+
+
+def _classify(texts: DataFrame, model: LanguageModel, block: slice, matrix: Broadcast) -> DataFrame:
+    """For each (key, text), the likeliest label of a block and its posterior within that block."""
     classify = partial(
         bayes.classify,
-        labels=model.labels,
-        log_priors=model.log_priors,
-        log_likelihoods=texts.sparkSession.sparkContext.broadcast(model.log_likelihoods),
+        labels=model.labels[block],
+        log_priors=model.log_priors[block],
+        log_likelihoods=matrix,
     )
-    return texts.mapInArrow(classify, "doc_id BIGINT, lang_pred STRING, score DOUBLE")
+    key = texts.schema["key"].dataType.simpleString()
+    return texts.mapInArrow(classify, f"key {key}, lang_pred STRING, score DOUBLE, evidence DOUBLE")
+
+
+def _merge_blocks(winners: DataFrame) -> DataFrame:
+    """Per key, the best of the blocks' winners and its posterior among all labels."""
+    ranked = F.expr("sort_array(collect_list(struct(-evidence AS cost, lang_pred, score))) AS best")
+    odds = "aggregate(best, 0D, (sum, one) -> sum + exp(best[0].cost - one.cost) / one.score)"
+    score = f"if(best[0].score > 0, 1 / {odds}, 0D) AS score"
+    by_key = winners.groupBy("key").agg(ranked)
+    return by_key.selectExpr("key", "best[0].lang_pred AS lang_pred", score)

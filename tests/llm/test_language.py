@@ -8,7 +8,7 @@ import pytest
 
 from routelint.llm import language, queries
 from routelint.llm.language import fit_languages, identify_languages
-from tests.llm.support import documents, odd_rows, run_sql
+from tests.llm.support import documents, odd_rows, prose, run_sql
 from tests.support.compare import assert_same_rows, rows_of
 
 TRAINING = [
@@ -82,11 +82,23 @@ def test_empty_tables(spark, model):
     assert rows_of(predicted) == [(1, "und", 0.0)]
 
 
-def test_a_model_too_large_to_broadcast_keeps_its_languages_in_fewer_buckets(spark, monkeypatch):
+def test_a_model_too_large_to_broadcast_gives_the_same_answers(spark, monkeypatch):
+    training = documents(spark, [*TRAINING, (6, TRAINING[3][1], "tied")], "lang")
+    texts = documents(spark, [(1, "ночь"), (2, "is ist"), (3, "lang"), *odd_rows()])
+    at_once = rows_of(identify_languages(texts, fit_languages(training)))
     monkeypatch.setattr(language, "MAX_MODEL_CELLS", 4000)
-    narrow = fit_languages(documents(spark, TRAINING, "lang"))
-    assert narrow.log_likelihoods.shape == (3, 1024)
-    assert identify_languages(documents(spark, [(1, "ночь")]), narrow).first().lang_pred == "ru"
+    in_blocks = identify_languages(texts, fit_languages(training))
+    assert rows_of(in_blocks) == [(*row[:2], pytest.approx(row[2])) for row in at_once]
+    assert in_blocks.where("doc_id = 1").first().lang_pred == "ru"
+
+
+def test_a_tail_of_rare_labels_costs_no_hash_buckets(spark, monkeypatch):
+    rare = [(10 + n, prose(n, 3), f"q{n}") for n in range(300)]
+    corpus = documents(spark, TRAINING + rare, "lang").coalesce(1)
+    in_blocks = rows_of(identify_languages(corpus, fit_languages(corpus)))
+    monkeypatch.setattr(language, "MAX_MODEL_CELLS", 1 << 26)
+    at_once = rows_of(identify_languages(corpus, fit_languages(corpus)))
+    assert in_blocks == [(*row[:2], pytest.approx(row[2])) for row in at_once]
 
 
 def test_held_out_accuracy(spark, medium_dir):
