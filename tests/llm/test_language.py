@@ -95,9 +95,10 @@ def test_a_model_too_large_to_broadcast_gives_the_same_answers(spark, monkeypatc
 def test_a_tail_of_rare_labels_costs_no_hash_buckets(spark, monkeypatch):
     rare = [(10 + n, prose(n, 3), f"q{n}") for n in range(300)]
     corpus = documents(spark, TRAINING + rare, "lang").coalesce(1)
-    in_blocks = rows_of(identify_languages(corpus, fit_languages(corpus)))
+    texts = documents(spark, [(n, prose(f"unseen {n}", 3)) for n in range(50)])
+    in_blocks = rows_of(identify_languages(texts, fit_languages(corpus)))
     monkeypatch.setattr(language, "MAX_MODEL_CELLS", 1 << 26)
-    at_once = rows_of(identify_languages(corpus, fit_languages(corpus)))
+    at_once = rows_of(identify_languages(texts, fit_languages(corpus)))
     assert in_blocks == [(*row[:2], pytest.approx(row[2])) for row in at_once]
 
 
