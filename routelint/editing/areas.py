@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from routelint.operators.lines import LineSet, junctions, near_links
 from routelint.operators.networks import line_components
 from routelint.operators.ordered import OrderedGroups
 from routelint.operators.segments import point_segments, segments
+from routelint.operators.sieve import Sieve
 from routelint.session import run_together
 from routelint.sources.schemas import FEATURE_TABLES
 from routelint.sources.tables import Tables
@@ -69,7 +71,7 @@ class FeatureMap:
         """
         listed = districts(self._segments, CELL_M)
         own = districts(self._segments.subset(segments(lines)), CELL_M, reach)
-        found = [listed.join(sized(own.select("district").distinct()), "district", "semi")]
+        found = [Sieve.of(own, "district").sift(listed)]
         if self._segments.tiers:
             own_long = SegmentSet.measure(own.where("district IS NULL").drop("district"))
             found.append(join_near(self._segments, own_long, reach, how="semi"))
@@ -77,38 +79,78 @@ class FeatureMap:
         return reduce(DataFrame.union, (rows.selectExpr(*self._NAMED) for rows in found))
 
 
-def cut_to_edits(tables: Tables, edited: DataFrame, reach: float) -> tuple[Tables, Tables]:
+class Cut(NamedTuple):
+    """What has to be checked around some edits, and what that has to be compared with.
+
+    Both may hold more than is needed, and ``route_ids`` may let other routes' events pass. ``area``
+    is exact: it lists the features by ``area_table`` and ``area_objectid``, and the routes whose
+    events count by ``area_route_id`` alone.
+    """
+
+    subjects: Tables
+    surroundings: Tables
+    route_ids: Sieve
+    area: DataFrame
+
+    def within_area(self, findings: DataFrame) -> DataFrame:
+        """Of the findings on the subjects, those on the area's features and events."""
+        is_feature = f"origin_table IN {FEATURE_TABLES}"
+        keyed = findings.selectExpr(
+            "*",
+            f"IF({is_feature}, origin_table, NULL) AS area_table",
+            f"IF({is_feature}, orig_objectid, NULL) AS area_objectid",
+            f"IF({is_feature}, NULL, route_id) AS area_route_id",
+        )
+        keys = self.area.columns
+        return lookup(keyed, self.area, keys, "semi", match_nulls=True).drop(*keys)
+
+
+def cut_to_edits(tables: Tables, edited: DataFrame, reach: float) -> Cut:
     """The features around the edited routes, and all that those have to be compared with.
 
     The latter are the lines within ``reach`` of any part of the former, and the routes that share
-    a route_id with them. Checks on these two cuts give what they would on the whole tables.
+    a route_id with them. Within the area, checks on these two cuts give what they would on the
+    whole tables. The tables are sifted, so none is shuffled however large the area is.
     """
 
     def written(**cuts: DataFrame) -> Tables:
         rows = run_together(tables.spark, [partial(materialize, cut) for cut in cuts.values()])
         return tables.replacing(**dict(zip(cuts, rows, strict=True)))
 
-    def listed(table: str, found: DataFrame, how: str = "semi") -> DataFrame:
-        return tables[table].join(found.where(f"origin_table = '{table}'"), "objectid", how)
+    def sieves(*keys: DataFrame) -> list[Sieve]:
+        return list(run_together(tables.spark, [partial(Sieve.of, k, *k.columns) for k in keys]))
+
+    def listed(table: str, found: DataFrame) -> DataFrame:
+        return found.where(f"origin_table = '{table}'").select("objectid")
 
     features = FeatureMap(tables)
     near = features.near_edits(edited).drop("is_edited")
-    subjects = written(**{table: listed(table, near) for table in FEATURE_TABLES})
+    in_area = zip(FEATURE_TABLES, sieves(*(listed(table, near) for table in FEATURE_TABLES)))
+    subjects = written(**{table: sieve.sift(tables[table]) for table, sieve in in_area})
     routes, centerlines, points = (subjects[table] for table in FEATURE_TABLES)
     lines = routes.unionByName(centerlines, allowMissingColumns=True).select("shape")
-    route_ids = routes.select("route_id").union(points.select("route_id")).distinct()
+    near_routes = routes.join(listed("milepoint", near), "objectid", "semi")
     around, route_ids = run_together(
         tables.spark,
         [
             lambda: materialize(features.around(lines, reach).union(near).distinct()),
-            lambda: sized(route_ids.withColumn("is_namesake", F.lit(True))),
+            lambda: materialize(near_routes.select("route_id").dropna().distinct()),
         ],
     )
-    compared = lookup(listed("milepoint", around, "left"), route_ids, ["route_id"], "left")
-    return subjects, written(
-        milepoint=compared.where("origin_table IS NOT NULL OR is_namesake").select(routes.columns),
-        centerline=listed("centerline", around),
+    on_routes, namesakes, routes_around, centerlines_around = sieves(
+        route_ids,
+        route_ids.union(points.select("route_id")),
+        listed("milepoint", around),
+        listed("centerline", around),
+    )
+    compared = namesakes.mark(routes_around.mark(tables["milepoint"], "is_around"), "is_namesake")
+    surroundings = written(
+        milepoint=compared.where("is_around OR is_namesake").select(routes.columns),
+        centerline=centerlines_around.sift(tables["centerline"]),
     )
+    area = near.selectExpr("origin_table AS area_table", "objectid AS area_objectid")
+    area = area.unionByName(route_ids.toDF("area_route_id"), allowMissingColumns=True)
+    return Cut(subjects, surroundings, on_routes, area)
 
 
 def area_of_interest(edited: DataFrame, tables: Tables, radius: float = EDIT_BUFFER_M) -> DataFrame:

@@ -36,7 +36,7 @@ from routelint.editing.areas import cut_to_edits
 from routelint.functions.shapes import FINITE_VERTICES
 from routelint.functions.values import active, double, finite
 from routelint.operators.grid import SegmentSet
-from routelint.operators.joins import lookup, sized
+from routelint.operators.sieve import Sieve
 from routelint.plans import custom
 from routelint.session import run_together
 from routelint.sources.schemas import FEATURE_TABLES
@@ -106,9 +106,10 @@ def check_near_edits(
 
     Returns the findings, and a cut of the tables that has every shape they are drawn with.
     """
-    subjects, surroundings = cut_to_edits(tables, edited, _LONGEST_REACH_M)
-    findings = _findings(_Scope(subjects, surroundings, as_of), checks)
-    return findings, surroundings.replacing(calibration_point=subjects["calibration_point"])
+    cut = cut_to_edits(tables, edited, _LONGEST_REACH_M)
+    findings = _findings(_Scope(cut.subjects, cut.surroundings, as_of, cut.route_ids), checks)
+    drawn = cut.surroundings.replacing(calibration_point=cut.subjects["calibration_point"])
+    return cut.within_area(findings), drawn
 
 
 @dataclass(frozen=True)
@@ -118,6 +119,7 @@ class _Scope:
     subjects: Tables
     network: Tables
     as_of: datetime
+    route_ids: Sieve | None = None
     _lock: threading.Lock = field(default_factory=threading.Lock, init=False)
 
     def route_segments(self, where: str = "true") -> SegmentSet:
@@ -142,12 +144,10 @@ class _Scope:
             return everything, everything
         return self.subjects[table].where(where), everything
 
-    def sharing_route_id(self, subjects: DataFrame, *tables: str) -> list[DataFrame]:
-        """Whole tables or, when only part is judged, their rows with a subject's route_id."""
-        if self.subjects is self.network:
-            return [self.network[table] for table in tables]
-        route_ids = sized(subjects.select("route_id").distinct())
-        return [lookup(self.network[table], route_ids, ["route_id"], "semi") for table in tables]
+    def sharing_route_id(self, table: str) -> DataFrame:
+        """A whole table or, when only part is judged, at least its rows on that part's routes."""
+        rows = self.network[table]
+        return self.route_ids.sift(rows) if self.route_ids else rows
 
 
 def _findings(scope: _Scope, checks: Checks) -> DataFrame:
@@ -179,8 +179,7 @@ def _built_in_rules(scope: _Scope, checks: Sequence[Row]) -> DataFrame:
 
 
 def _user_rules(scope: _Scope, checks: Checks) -> DataFrame:
-    [events] = scope.sharing_route_id(scope.subjects["milepoint"], "route_event")
-    subjects = scope.subjects.replacing(route_event=events)
+    subjects = scope.subjects.replacing(route_event=scope.sharing_route_id("route_event"))
     findings, reasons = custom.evaluate(subjects, checks.user_written)
     if checks.report_dir:
         custom.report_unusable(subjects, reasons, checks.report_dir)
@@ -221,8 +220,8 @@ def _breaking(rule_id: str, flagged: DataFrame) -> DataFrame:
 
 
 def _events(scope: _Scope, layers: Sequence[str]) -> DataFrame:
-    tables = scope.sharing_route_id(scope.subjects["milepoint"], "route_event", "milepoint")
-    return event_findings(*tables, scope.as_of, layers)
+    events, routes = map(scope.sharing_route_id, ("route_event", "milepoint"))
+    return event_findings(events, routes, scope.as_of, layers)
 
 
 def _one_by_one(table: str, scope: _Scope, rule_ids: Sequence[str]) -> DataFrame:
