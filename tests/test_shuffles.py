@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from routelint import tuning
 from routelint.editing.areas import cut_to_edits
+from routelint.operators import grid
 from routelint.plans import validation
 from routelint.session import overridden
 from routelint.sources.tables import Tables
@@ -68,3 +69,14 @@ def test_an_area_that_overfills_its_sieves_still_has_exact_findings(large_tables
     findings = validation.stage_findings(tables, settings, "batch")
     expected = [(one["rule_id"], n) for one in checks for n in range(100)]
     assert sorted(rows_of(findings.select("rule_id", "orig_objectid"))) == sorted(expected)
+
+
+def test_a_side_with_too_many_cells_to_broadcast_still_thins_the_other(spark):
+    many, few = (
+        grid.SegmentSet(spark.range(cells).toDF("cell"), (), cells, 1, frozenset(), 0, False)
+        for cells in (40_000, 1_200)
+    )
+    with overridden(spark, {tuning.HASHED_ROWS.key: 100}):
+        shuffled = grid._plan_by_size(many.rows, few.rows, many, few, "semi").left
+    assert shuffled.where("cell < 1200").count() == 1_200
+    assert shuffled.count() < 10_000
