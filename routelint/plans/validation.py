@@ -296,6 +296,8 @@ def _record(
     total, unknown = findings.selectExpr("count(*)", "count_if(is_new)").first()
     if not unknown:
         return StageCount(total, 0)
-    new = with_shapes(findings.where("is_new"), tables, validation.as_of)
-    appended = review.add_findings(new, validation.as_of, validation.duplicate_scope, sessionid)
+    draw = partial(with_shapes, tables=tables, as_of=validation.as_of)
+    appended = review.add_findings(
+        findings.where("is_new"), validation.as_of, validation.duplicate_scope, sessionid, draw
+    )
     return StageCount(total, appended)

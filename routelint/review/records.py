@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from routelint.operators.joins import lookup
 from routelint.sources.outputs import PartitionedTable
 from routelint.sources.schemas import MEASURED_VERTEX, SCHEMAS
 from routelint.sources.small import empty_table
+from routelint.sources.workspace import materialize
 
 RECORD_SCHEMA = f"{SCHEMAS['review_record']}, check_title STRING, shape ARRAY<{MEASURED_VERTEX}>"
 
@@ -90,10 +92,12 @@ class ReviewTable:
         created_at: datetime,
         scope: str = "session",
         sessionid: int | None = None,
+        draw: Callable[[DataFrame], DataFrame] | None = None,
     ) -> int:
         """Append the findings that the table lacks as open records, and return their number.
 
         If all belong to one ``sessionid``, a check within the session opens only that session.
+        ``draw`` adds the shapes once the records are numbered, which spares them two shuffles.
         """
         written = self.read(sessionid if scope == "session" else None)
         keys = DUPLICATE_KEYS[scope]
@@ -102,6 +106,8 @@ class ReviewTable:
             used_ids = self.read().select("record_id").union(self._history.select("record_id"))
             self._last_id = last_record_id(used_ids)
         records = open_records(unknown, self._last_id, created_at)
+        if draw:
+            records = draw(materialize(records))
         return self._append(records, many_sessions=sessionid is None)
 
     def add_records(self, records: DataFrame) -> int:

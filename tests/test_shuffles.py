@@ -80,3 +80,10 @@ def test_a_side_with_too_many_cells_to_broadcast_still_thins_the_other(spark):
         shuffled = grid._plan_by_size(many.rows, few.rows, many, few, "semi").left
     assert shuffled.where("cell < 1200").count() == 1_200
     assert shuffled.count() < 10_000
+
+
+def test_numbering_the_records_shuffles_no_shapes(spark, make_data, tmp_path, shape_shufflers):
+    tables = Tables(spark, make_data(milepoint=lone_routes([1], signing="SR", **EDITED)))
+    validation.validate(tables, validation.Validation(stages=["attributes"]), tmp_path)
+    assert shape_shufflers == []
+    assert rows_of(spark.read.parquet(f"{tmp_path}/review").select("shape.x")) == [([0, 2000],)]
