@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelint.functions.values import active
-from routelint.operators.joins import lookup, sized, with_strategy
+from routelint.operators.joins import lookup, with_strategy
 from routelint.operators.measures import cut_stretches
+from routelint.operators.sieve import Sieve
 from routelint.sources.schemas import FEATURE_TABLES
 from routelint.sources.tables import Tables
 from routelint.sources.workspace import materialize
+from routelint.tuning import HASHED_ROWS
 
 # Each table's geometry in the form of a route's shape.
 _SHAPES = {
@@ -40,7 +42,10 @@ def with_shapes(findings: DataFrame, tables: Tables, as_of: datetime) -> DataFra
         if home == "route_event":
             return _with_event_shapes(own, tables, as_of)
         features = tables[home].drop("route_id").withColumnRenamed("objectid", "orig_objectid")
-        flagged = features.join(with_strategy(own, counts.get(home, 0)), "orig_objectid")
+        count = counts.get(home, 0)
+        if count > HASHED_ROWS.get(tables.spark):
+            features = Sieve.of(own, "orig_objectid").sift(features)
+        flagged = features.join(with_strategy(own, count), "orig_objectid")
         return flagged.selectExpr(*findings.columns, f"{_SHAPES[home]} AS shape")
 
     return reduce(DataFrame.union, map(shaped, sorted(counts or ["milepoint"])))
@@ -59,8 +64,7 @@ def _home_table(findings: DataFrame) -> str:
 
 def _with_event_shapes(findings: DataFrame, tables: Tables, as_of: datetime) -> DataFrame:
     """An event's shape is its stretch of its route, or the whole route if its measures miss it."""
-    needed = sized(findings.select("route_id").distinct())
-    routes = lookup(tables["milepoint"].where(active(as_of)), needed, ["route_id"], "semi")
+    routes = Sieve.of(findings, "route_id").sift(tables["milepoint"].where(active(as_of)))
     routes = materialize(routes.select("route_id", "objectid", "shape"))
     stretches = cut_stretches(findings, routes, "left").selectExpr(
         "*", "IF(shape IS NULL, route_objectid, NULL) AS missed_route"

@@ -9,6 +9,7 @@ from routelint import tuning
 from routelint.editing.areas import cut_to_edits
 from routelint.operators import grid
 from routelint.plans import validation
+from routelint.review.shapes import with_shapes
 from routelint.session import overridden
 from routelint.sources.tables import Tables
 from tests.support.compare import rows_of
@@ -87,3 +88,19 @@ def test_numbering_the_records_shuffles_no_shapes(spark, make_data, tmp_path, sh
     validation.validate(tables, validation.Validation(stages=["attributes"]), tmp_path)
     assert shape_shufflers == []
     assert rows_of(spark.read.parquet(f"{tmp_path}/review").select("shape.x")) == [([0, 2000],)]
+
+
+def test_the_routes_of_many_flagged_events_are_picked_in_place(large_tables, shape_shufflers):
+    tables = large_tables(milepoint=lone_routes(range(40)))
+    findings = tables["milepoint"].selectExpr(
+        "'U1' AS rule_id",
+        "explode(array('milepoint', 'lanes_p')) AS origin_table",
+        "objectid AS orig_objectid",
+        "route_id",
+        "0D AS from_measure",
+        "1D AS to_measure",
+    )
+    drawn = with_shapes(findings.where("orig_objectid < 10"), tables, AS_OF)
+    assert ["route_id", "objectid", "shape"] not in shape_shufflers
+    heights = sorted(rows_of(drawn.selectExpr("orig_objectid", "shape[0].y")))
+    assert heights == sorted([(n, 1000 * n) for n in range(10)] * 2)
