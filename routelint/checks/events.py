@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 from routelint.config import EVENT_LAYERS, MEASURE_TOLERANCE_MILES
 from routelint.functions.shapes import GREATEST_MEASURE, LEAST_MEASURE
 from routelint.functions.values import active, double, finite, labels_where
-from routelint.operators.joins import lookup, sized
+from routelint.operators.joins import even_lookup
 from routelint.operators.ordered import OrderedGroups
 from routelint.sources.small import literal_array
-from routelint.sources.workspace import materialize
+from routelint.sources.workspace import materialize, materialize_counted
 
 EVENT_RULE_IDS = frozenset({"E1", "E2", "E3", "E4"})
 
@@ -60,6 +61,17 @@ _ENDS_GAP = f"""
     AND {_GAP_END} - {_GAP_START} > {_TOLERANCE}"""
 
 
+class WrittenRanges(NamedTuple):
+    """``route_ranges``, written and counted for events to be looked up in."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, routes: DataFrame, as_of: datetime) -> WrittenRanges:
+        return cls(*materialize_counted(route_ranges(routes, as_of)))
+
+
 def is_checked(as_of: datetime) -> str:
     """True of the events that the rules apply to."""
     return (
@@ -91,8 +103,9 @@ def route_ranges(routes: DataFrame, as_of: datetime) -> DataFrame:
 
 def orphan_events(events: DataFrame, routes: DataFrame, as_of: datetime) -> DataFrame:
     """Rule E1: the events whose route_id no route that is eligible for their layer has."""
+    checked = events.where(is_checked(as_of)).select(*_GROUP, "objectid")
     return (
-        _with_range(events.where(is_checked(as_of)), _route_ids(routes, as_of))
+        _with_range(checked, _route_ids(routes, as_of))
         .where("route_objectid IS NULL")
         .select("layer", "objectid", "route_id")
     )
@@ -100,15 +113,16 @@ def orphan_events(events: DataFrame, routes: DataFrame, as_of: datetime) -> Data
 
 def invalid_measures(events: DataFrame, routes: DataFrame, as_of: datetime) -> DataFrame:
     """Rule E2: the events on an eligible route whose measures are unusable, and why."""
+    checked = events.where(is_checked(as_of)).select(*_GROUP, *_ORDER)
     return (
-        _with_range(events.where(is_checked(as_of)), sized(route_ranges(routes, as_of)))
+        _with_range(checked, WrittenRanges.of(routes, as_of))
         .where("route_objectid IS NOT NULL")
         .selectExpr("layer", "objectid", "route_id", f"{_MEASURE_FAULT} AS reason")
         .where("reason IS NOT NULL")
     )
 
 
-def with_rejection_reason(events: DataFrame, ranges: DataFrame, as_of: datetime) -> DataFrame:
+def with_rejection_reason(events: DataFrame, ranges: WrittenRanges, as_of: datetime) -> DataFrame:
     """Add ``reason``: 'orphan' (rule E1), a measure fault (rule E2), or null for other events."""
     reason = f"IF(route_objectid IS NULL, 'orphan', {_MEASURE_FAULT})"
     return _with_range(events, ranges).selectExpr(
@@ -116,7 +130,7 @@ def with_rejection_reason(events: DataFrame, ranges: DataFrame, as_of: datetime)
     )
 
 
-def sound_events(events: DataFrame, ranges: DataFrame, as_of: datetime) -> DataFrame:
+def sound_events(events: DataFrame, ranges: WrittenRanges, as_of: datetime) -> DataFrame:
     """The checked events that pass rules E1 and E2 on one of the given ``route_ranges``."""
     return (
         _with_range(events.where(is_checked(as_of)), ranges, "inner")
@@ -131,7 +145,7 @@ def overlapping_events(events: DataFrame, routes: DataFrame, as_of: datetime) ->
     groups = OrderedGroups.of(usable.select(*_GROUP, *_ORDER), _GROUP, _ORDER)
     overlapping = groups.preceding(covered_to=("max", "to_measure")).rows.where(_OVERLAPS)
     return (
-        _with_range(overlapping, route_ranges(routes, as_of))
+        _with_range(materialize(overlapping), _route_ids(routes, as_of))
         .where("route_objectid IS NOT NULL")
         .select("layer", "objectid", "route_id", "from_measure", "to_measure", "covered_to")
     )
@@ -178,15 +192,15 @@ def event_findings(
     return flags.where("rule_id <> 'E4'").union(flags.where("rule_id = 'E4'").distinct())
 
 
-def _route_ids(routes: DataFrame, as_of: datetime) -> DataFrame:
+def _route_ids(routes: DataFrame, as_of: datetime) -> WrittenRanges:
     """``route_ranges`` without the ranges, for which the shapes would have to be read."""
     ranges = route_ranges(routes, as_of)
     unknown = {name: F.expr("double(NULL)") for name in ranges.columns if name.endswith("_m")}
-    return sized(ranges.withColumns(unknown))
+    return WrittenRanges(*materialize_counted(ranges.withColumns(unknown)))
 
 
-def _with_range(events: DataFrame, ranges: DataFrame, how: str = "left") -> DataFrame:
-    joined = lookup(events, ranges, ["route_id"], how)
+def _with_range(events: DataFrame, ranges: WrittenRanges, how: str = "left") -> DataFrame:
+    joined = even_lookup(events, ranges.rows, ranges.size, "route_id", how)
     return joined.selectExpr(*events.columns, *_range_for_layer())
 
 

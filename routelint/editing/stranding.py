@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelint.checks.events import EVENT_SIDE, ROUTE_SIDES, route_ranges, sound_events
+from routelint.checks.events import EVENT_SIDE, ROUTE_SIDES, WrittenRanges, sound_events
 from routelint.config import MEASURE_TOLERANCE_MILES
 from routelint.editing.versions import is_live_edit, latest_edits
 from routelint.functions.shapes import GREATEST_MEASURE, LEAST_MEASURE
@@ -41,7 +41,7 @@ def stranded_events(
     """
     limits = materialize(_shortened_ends(routes, edits, as_of))
     shortened = lookup(routes, sized(limits.select("route_id").distinct()), ["route_id"], "semi")
-    event_ends = sound_events(events, sized(route_ranges(shortened, as_of)), as_of).selectExpr(
+    event_ends = sound_events(events, WrittenRanges.of(shortened, as_of), as_of).selectExpr(
         *_EVENT,
         f"{EVENT_SIDE} AS side",
         "stack(2, true, -from_measure, false, to_measure) AS (is_start, reach)",

@@ -7,20 +7,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelint.checks.events import route_ranges, with_rejection_reason
-from routelint.operators.joins import sized
+from routelint.checks.events import WrittenRanges, with_rejection_reason
 from routelint.review.records import DUPLICATE_KEYS
 from routelint.session import run_together
+from routelint.sources.workspace import materialize
 from routelint.streaming.runner import StreamRun
+from routelint.tuning import HASHED_ROWS
 
 
 def screen_events(run: StreamRun, as_of: datetime) -> DataFrame:
     """Append arriving events to ``accepted``, or to ``quarantine`` with a reason; return those."""
-    ranges = sized(route_ranges(run.fixed("milepoint"), as_of))
+    ranges = WrittenRanges.of(run.fixed("milepoint"), as_of)
     quarantine, accepted = run.append_table("quarantine"), run.append_table("accepted")
 
     def screen(batch: DataFrame, number: int) -> None:
         judged = with_rejection_reason(batch, ranges, as_of)
+        if ranges.size > HASHED_ROWS.get(run.spark):
+            # Otherwise each of the two writes would shuffle the batch.
+            judged = materialize(judged)
         writes = [
             lambda: quarantine.append(judged.where("reason IS NOT NULL"), number),
             lambda: accepted.append(judged.where("reason IS NULL").drop("reason"), number),

@@ -4,11 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from routelint import tuning
 from routelint.editing.areas import cut_to_edits
 from routelint.operators import grid
 from routelint.plans import validation
+from routelint.queries import streams
 from routelint.review.shapes import with_shapes
 from routelint.session import overridden
 from routelint.sources.tables import Tables
@@ -104,3 +106,27 @@ def test_the_routes_of_many_flagged_events_are_picked_in_place(large_tables, sha
     assert ["route_id", "objectid", "shape"] not in shape_shufflers
     heights = sorted(rows_of(drawn.selectExpr("orig_objectid", "shape[0].y")))
     assert heights == sorted([(n, 1000 * n) for n in range(10)] * 2)
+
+
+def rows_per_task(rows):
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize(
+    ("rule", "route_id"), [(invalid_measures, "000000001"), (orphan_events, None)]
+)
+def test_no_task_checks_most_events_of_one_route(large_tables, rule, route_id):
+    events = [event(n, 1, 0.0, 9.0, route_id=route_id) for n in range(400)]
+    tables = large_tables(milepoint=lone_routes(range(10)), route_event=events)
+    counts = rows_per_task(rule(tables["route_event"], tables["milepoint"], AS_OF))
+    assert sum(counts) == 400 and max(counts) < 200
+
+
+def test_a_stream_files_every_event_of_a_crowded_route_once(spark, large_tables, tmp_path):
+    events = [event(n, 1, 0.0, 9.0 if n < 100 else 1.0) for n in range(400)]
+    tables = large_tables(milepoint=lone_routes(range(10)), route_event=events)
+    rejected = streams.stream_event_checks(spark, tables.data_dir, output_dir=tmp_path)
+    accepted = spark.read.parquet(f"{tmp_path}/accepted")
+    assert sorted(row.objectid for row in rejected.collect()) == list(range(100))
+    assert sorted(row.objectid for row in accepted.collect()) == list(range(100, 400))
+    assert max(rows_per_task(accepted)) < 200
