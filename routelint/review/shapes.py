@@ -66,10 +66,13 @@ def _with_event_shapes(findings: DataFrame, tables: Tables, as_of: datetime) ->
     """An event's shape is its stretch of its route, or the whole route if its measures miss it."""
     routes = Sieve.of(findings, "route_id").sift(tables["milepoint"].where(active(as_of)))
     routes = materialize(routes.select("route_id", "objectid", "shape"))
-    stretches = cut_stretches(findings, routes, "left").selectExpr(
-        "*", "IF(shape IS NULL, route_objectid, NULL) AS missed_route"
-    )
-    whole_routes = routes.selectExpr("objectid AS missed_route", "shape AS whole_route")
-    return lookup(stretches, whole_routes, ["missed_route"], "left").selectExpr(
-        *findings.columns, f"coalesce({_SHAPES['route_event']}, whole_route) AS shape"
+    stretches = materialize(cut_stretches(findings, routes, "left"))
+    # Only these are joined. The others need no route, and would all meet under a null key.
+    misses = "shape IS NULL AND route_objectid IS NOT NULL"
+    whole_routes = routes.selectExpr("objectid AS route_objectid", "shape")
+    missed = lookup(stretches.where(misses).drop("shape"), whole_routes, ["route_objectid"])
+    return (
+        stretches.where(f"NOT ({misses})")
+        .selectExpr(*findings.columns, f"{_SHAPES['route_event']} AS shape")
+        .union(missed.select(*findings.columns, "shape"))
     )

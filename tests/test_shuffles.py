@@ -130,3 +130,11 @@ def test_a_stream_files_every_event_of_a_crowded_route_once(spark, large_tables,
     assert sorted(row.objectid for row in rejected.collect()) == list(range(100))
     assert sorted(row.objectid for row in accepted.collect()) == list(range(100, 400))
     assert max(rows_per_task(accepted)) < 200
+
+
+def test_no_task_gets_the_shapes_of_most_flagged_events(large_tables):
+    events = [event(n, n % 40, 0.0, 1.0) for n in range(400)]
+    tables = large_tables(milepoint=lone_routes(range(40)), route_event=events)
+    findings = tables["route_event"].selectExpr("*", "'E3' AS rule_id", "layer AS origin_table")
+    counts = rows_per_task(with_shapes(findings, tables, AS_OF).where("shape[1].m = 1"))
+    assert sum(counts) == 400 and max(counts) < 300
