@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from routelint.functions.shapes import VERTEX_COUNT
 from routelint.functions.values import finite
 from routelint.kernels.intervals import clip_segments, index_measures, index_segments
-from routelint.operators.joins import lookup, with_strategy
+from routelint.operators.joins import even_lookup
 from routelint.operators.search import count_at_most
 
 _ENDS = ("from", "to")
@@ -76,8 +76,8 @@ def _with_route(
     # Spark applies this limit before the shuffle too, so a frequent route_id does no harm.
     first_of_id = "row_number() OVER (PARTITION BY route_id ORDER BY route_objectid) AS rank"
     chosen = routes.selectExpr("*", first_of_id).where("rank = 1")
-    described = with_strategy(chosen.select("route_id", "route_objectid", *columns), vertices.total)
-    return lookup(events, described, ["route_id"], how), vertices.most
+    described = chosen.select("route_id", "route_objectid", *columns)
+    return even_lookup(events, described, vertices.total, "route_id", how), vertices.most
 
 
 def _interpolated(end: str, axis: str) -> str:

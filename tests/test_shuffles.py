@@ -7,8 +7,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from routelint import tuning
+from routelint.checks.events import invalid_measures, orphan_events
+from routelint.config import AS_OF
 from routelint.editing.areas import cut_to_edits
 from routelint.operators import grid
+from routelint.operators.measures import cut_stretches
 from routelint.plans import validation
 from routelint.queries import streams
 from routelint.review.shapes import with_shapes
@@ -138,3 +141,11 @@ def test_no_task_gets_the_shapes_of_most_flagged_events(large_tables):
     findings = tables["route_event"].selectExpr("*", "'E3' AS rule_id", "layer AS origin_table")
     counts = rows_per_task(with_shapes(findings, tables, AS_OF).where("shape[1].m = 1"))
     assert sum(counts) == 400 and max(counts) < 300
+
+
+def test_no_task_cuts_most_stretches_of_one_route(large_tables):
+    events = [event(n, 1, 0.0, 1.0) for n in range(400)]
+    tables = large_tables(milepoint=lone_routes(range(10)), route_event=events)
+    stretches = cut_stretches(tables["route_event"], tables["milepoint"])
+    counts = rows_per_task(stretches.where("shape[1].m = 1"))
+    assert sum(counts) == 400 and max(counts) < 200
