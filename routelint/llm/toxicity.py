@@ -29,6 +29,7 @@ from routelint.kernels.arrays import numbers
 from routelint.llm.corpus import one_per_id, unicode_texts_of
 from routelint.llm.kernels import neighbours
 from routelint.llm.staging import stage
+from routelint.session import overridden
 from routelint.sources.small import literal_array
 
 # A neighbour at cosine distance d weighs (1 - d) / (d + SOFTENING), so that many examples which
@@ -39,6 +40,12 @@ VOTE_LEVELS = 50
 # Enough for a lone telling term to decide the neighbours of a text of tens of thousands of words.
 TELLING_BOOST = 100
 
+# A vector's terms rise, so their differences take less room than their places in a dictionary.
+_AS_DIFFERENCES = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#terms.list.element": "false",
+}
+
 _NEIGHBOURS = "doc_id BIGINT, neighbours ARRAY<STRUCT<doc_id BIGINT, cosine DOUBLE, toxic BOOLEAN>>"
 
 
@@ -77,12 +84,12 @@ def score_toxicity(
     telling = _telling_terms(counts, examples, settings)
     terms = _vocabulary(counts, telling)
     broadcast = texts.sparkSession.sparkContext.broadcast
-    vectors = stage(
-        texts.mapInArrow(
-            partial(neighbours.vectorize, terms=broadcast(terms), telling=len(telling)),
-            "doc_id BIGINT, terms ARRAY<INT>, uses ARRAY<INT>",
-        )
+    vectors = texts.mapInArrow(
+        partial(neighbours.vectorize, terms=broadcast(terms), telling=len(telling)),
+        "doc_id BIGINT, terms ARRAY<INT>, uses ARRAY<INT>",
     )
+    with overridden(texts.sparkSession, _AS_DIFFERENCES):
+        vectors = stage(vectors, "zstd")
     labelled = vectors.join(examples, "doc_id")
     index = neighbours.BlockMaxIndex(
         labelled.where("size(terms) > 0").toArrow().combine_chunks(),

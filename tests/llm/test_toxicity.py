@@ -1,12 +1,14 @@
 """The block-max index against all cosines, and toxicity scores on held-out documents."""
 
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from routelint.llm import queries
+from routelint.llm import queries, toxicity
 from routelint.llm.kernels import neighbours
 from routelint.llm.kernels.neighbours import BlockMaxIndex
 from routelint.llm.toxicity import ToxicitySettings, score_toxicity
@@ -85,6 +87,15 @@ def test_every_one_of_many_thousand_telling_terms_counts(spark):
     assert first.score == last.score > 0.9
 
 
+def test_the_staged_vectors_hold_their_terms_as_differences(spark, monkeypatch):
+    rows, labels = training_rows()
+    monkeypatch.setattr(toxicity, "_search", search := Mock(wraps=toxicity._search))
+    score_toxicity(documents(spark, rows), labels_of(spark, labels))
+    files = [pq.read_metadata(path) for path in search.call_args.args[0].inputFiles()]
+    terms = [file.row_group(0).column(1) for file in files if file.num_rows]
+    assert terms and all("DELTA_BINARY_PACKED" in column.encodings for column in terms)
+
+
 def test_no_more_than_the_stated_number_of_examples_is_learned_from(spark):
     rows, labels = training_rows()
     settings = ToxicitySettings(neighbours=30, max_examples=80, false_discovery_rate=0.5)
