@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import batched, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +12,24 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 
 from routelint.kernels.arrays import lists, numbers, ranges
-from routelint.llm.kernels.text import offsets_of, owners_of, portions, run_starts, terms_of
+from routelint.llm.kernels.text import offsets_of, owners_of, pack, portions, run_starts, terms_of
 
+# From this many examples on, a leading term gets blocks of its own. A block ends at a few times as
+# many examples, or sooner if they are long.
 BLOCK_EXAMPLES = 2048
-_QUERIES_AT_ONCE = 4096
+_BLOCK_STRETCH = 8
+_BLOCK_POSTINGS = 3 << 20
+
+_PORTIONS_PER_LOOKUP = 8
+_QUERY_TERMS_AT_ONCE = 1 << 22
 _QUERIES_PER_PRODUCT = 128
-_POSTINGS_AT_ONCE = 1 << 16
+_POSTINGS_AT_ONCE = 1 << 23
+_MATRIX_CELLS = 1 << 22
+_COSINES_PER_PEAK = 32
 
-# From this share of a block's examples on, a matrix product is faster than a term's postings.
-_DENSE_SHARE = 1 / 16
+# In steps of a matrix product: the time to follow one posting, and for one term of a lone pair.
+_POSTING_COST = 120
+_PAIR_COST = 24
 
 # A neighbour is one integer that sorts by cosine, in these units, and then by example.
 _COSINE_UNITS = 1 << 30
@@ -51,12 +60,7 @@ def vectorize(
     one further term.
     """
     known = terms.value
-    for batch in portions(batches):
-        vocabulary, text, entry = terms_of(batch["text"])
-        place = numbers(pc.index_in(known, vocabulary).fill_null(-1))
-        term_of_entry = np.full(len(vocabulary), len(known))
-        term_of_entry[place[place >= 0]] = np.flatnonzero(place >= 0)
-        term = term_of_entry[entry]
+    for batch, text, term in _numbered_words(batches, known):
         has_telling = np.bincount(text[term < telling], minlength=batch.num_rows) > 0
         pooled, is_known = text[has_telling[text] & (term >= telling)], term < len(known)
         text, term, uses = _tally(
@@ -77,17 +81,22 @@ class BlockMaxIndex:
 
     A query's weights times those maxima bound its cosine with anything in a block. The block with
     the highest bound is visited first, and then those that may beat the neighbours already found.
+
+    Examples and queries are both grouped by leading term and length. The texts of a group agree on
+    which terms are common, so short texts don't pay for the words of long or foreign ones.
     """
 
     def __init__(self, examples: pa.Table, idf: np.ndarray):
         """``examples`` has doc_id, toxic, and non-empty terms and uses."""
         self.idf = idf
-        order = np.lexsort((numbers(examples["doc_id"]), _leading_terms(examples, idf)))
+        self._ranks = _term_ranks(examples, idf)
+        leading = _leading_terms(examples, self._ranks)
+        order = np.lexsort((numbers(examples["doc_id"]), leading))
         self.doc_ids = numbers(examples["doc_id"])[order]
         self.toxic = numbers(examples["toxic"])[order]
         self._blocks = [
-            _Block(examples.take(order[first : first + BLOCK_EXAMPLES]), idf)
-            for first in range(0, len(order), BLOCK_EXAMPLES)
+            _Block(examples.take(order[members]), members, idf)
+            for members in _block_members(leading[order], _lengths(examples)[order])
         ]
 
     def nearest(self, queries: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,33 +112,44 @@ class BlockMaxIndex:
             most = block.maxima(used)[term] * weight
             bound[filled] = np.add.reduceat(most, offsets[filled]) * _COSINE_UNITS
         likeliest = bounds.argmax(axis=0)
-        alike = np.argsort(likeliest, kind="stable")
+        alike = np.lexsort((np.diff(offsets), _leading_terms(queries, self._ranks)))
         best = np.zeros((queries.num_rows, k), dtype=np.int64)
         for is_first in (True, False):
             for number, (bound, block) in enumerate(zip(bounds, self._blocks)):
                 may_win = (bound > 0) & (bound + 1 >= best[:, 0] >> _EXAMPLE_BITS)
                 active = alike[(may_win & ((likeliest == number) == is_first))[alike]]
                 for some, cosines in block.cosines(active, offsets, used, term, weight):
-                    best[some] = _keep_nearest(best[some], cosines, number * BLOCK_EXAMPLES)
+                    best[some] = _keep_nearest(best[some], cosines, block.members)
+                    # Else its matrices would live on beside the next ones.
+                    del cosines
         cosines, examples = np.divmod(best[:, ::-1], 1 << _EXAMPLE_BITS)
         return examples, cosines / _COSINE_UNITS
 
 
 class _Block:
-    """The postings of some examples. They hold counts, which take far less room than weights."""
+    """The postings of some examples, whose numbers in the index are its ``members``.
 
-    def __init__(self, examples: pa.Table, idf: np.ndarray):
+    A term's postings lie in runs of equal uses. A posting is thus only a slot among the members,
+    and a query works out one product for a whole run.
+    """
+
+    def __init__(self, examples: pa.Table, members: np.ndarray, idf: np.ndarray):
         offsets, term, uses = _entries(examples)
-        slot = owners_of(offsets)
+        slot = owners_of(offsets).astype(np.min_scalar_type(len(members)))
+        self.members = members
         self._term_count = len(idf)
-        self._norms = np.sqrt(np.bincount(slot, (_damped(uses) * idf[term]) ** 2))
-        order = np.argsort(term, kind="stable")
-        firsts = run_starts(term[order])
-        self._offsets = np.append(firsts, len(term)).astype(np.min_scalar_type(len(term)))
-        self._slots = slot[order].astype(np.min_scalar_type(len(examples)))
-        self._uses = uses[order].astype(np.min_scalar_type(uses.max()))
-        self._terms = term[order[firsts]]
-        maxima = np.maximum.reduceat(self._weights(), firsts).astype(np.float32)
+        scales = 1 / np.sqrt(np.bincount(slot, (_damped(uses) * idf[term]) ** 2))
+        self._scales = np.pad(scales, (0, -len(scales) % _COSINES_PER_PEAK))
+        order = np.lexsort((uses, term))
+        term, uses, self._slots = term[order], uses[order], slot[order]
+        runs = run_starts(term.astype(np.int64) << 32 | uses)
+        firsts = run_starts(term[runs])
+        self._terms = term[runs[firsts]]
+        self._term_runs = _narrowed(np.append(firsts, len(runs)))
+        self._run_lengths = _narrowed(np.diff(runs, append=len(term)))
+        self._run_uses = _narrowed(uses[runs])
+        maxima = np.maximum.reduceat(scales[self._slots], runs) * _damped(self._run_uses)
+        maxima = np.maximum.reduceat(maxima, firsts).astype(np.float32)
         self._maxima = np.nextafter(maxima, np.float32(np.inf))
 
     def maxima(self, terms: np.ndarray) -> np.ndarray:
@@ -142,43 +162,55 @@ class _Block:
         used: np.ndarray,
         term: np.ndarray,
         weight: np.ndarray,
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    ) -> Iterator[tuple[np.ndarray, _Cosines]]:
         """A few of the chosen queries at a time, and their cosines with all examples here.
 
-        The queries' vectors name each ``term`` by its place in ``used``.
+        The queries' vectors name each ``term`` by its place in ``used``. The commonest terms go
+        through a matrix product, as many as pays for those few queries, and all others through
+        their postings.
         """
         if not len(queries):
             return
-        size, weights = len(self._norms), self._weights()
-        first = self._look_up(self._offsets[:-1], used).astype(np.int64)
-        count = self._look_up(np.diff(self._offsets), used).astype(np.int64)
-        common = np.flatnonzero(count >= _DENSE_SHARE * BLOCK_EXAMPLES)
-        row, posting = ranges(first[common], count[common])
-        # The last row stays zero, and stands for all the terms that aren't common.
-        matrix = np.zeros((len(common) + 1, size))
-        matrix[row, self._slots[posting]] = weights[posting]
-        row_of = np.full(len(used), len(common), dtype=np.int32)
-        row_of[common], count[common] = np.arange(len(common)), 0
+        rank_of, postings = self._commonest_first(used)
+        size, held = len(self._scales), len(postings.counts)
+        common = min(held, _MATRIX_CELLS // max(size, _QUERIES_PER_PRODUCT))
+        by_slot, by_term, built = np.zeros((size, common)), np.zeros((common, size), np.float32), 0
         for done in range(0, len(queries), _QUERIES_PER_PRODUCT):
             some = queries[done : done + _QUERIES_PER_PRODUCT]
             query, entry = ranges(offsets[some], offsets[some + 1] - offsets[some])
-            own_term, own_weight = term.take(entry).astype(np.int64), weight.take(entry)
-            dense = np.zeros((len(some), len(matrix)))
-            dense[query, row_of.take(own_term)] = own_weight
-            rows = np.flatnonzero(dense.any(axis=0))
-            rows = rows if 2 * len(rows) < len(matrix) else slice(None)
-            cosines = dense[:, rows] @ matrix[rows]
-
-            lengths = count.take(own_term)
-            starts = offsets_of(lengths)
-            shift, line = first.take(own_term) - starts[:-1], query * size
-            cuts = run_starts(starts[:-1] // _POSTINGS_AT_ONCE)
-            for start, end in pairwise([*cuts, len(lengths)]):
-                owner = np.repeat(np.arange(start, end), lengths[start:end])
-                posting = shift[owner] + np.arange(starts[start], starts[end])
-                place = line[owner] + self._slots[posting]
-                np.add.at(cosines.ravel(), place, own_weight[owner] * weights[posting])
-            yield some, cosines
+            rank, own_weight = rank_of.take(term.take(entry)), weight.take(entry)
+
+            askers = np.bincount(np.minimum(rank, common), minlength=common)[:common]
+            savings = askers * postings.counts[:common] * _POSTING_COST - len(some) * size
+            width = offsets_of(savings).argmax()
+            if width > built:
+                new, built = slice(built, width), width
+                by_slot[:, new] = postings.as_matrix(new, size).T
+                by_term[new] = by_slot[:, new].T
+            # The last column takes the weights of all the other terms, and is left out.
+            dense = np.zeros((len(some), width + 1))
+            dense.ravel()[query * (width + 1) + np.minimum(rank, width)] = own_weight
+
+            rare = np.flatnonzero((rank >= width) & (rank < held))
+            sums = np.zeros((len(some), size))
+            postings.add_to(sums, query.take(rare), rank.take(rare), own_weight.take(rare))
+            factors = dense[:, :width], by_slot[:, :width], by_term[:width]
+            yield some, _Cosines(*factors, sums, self._scales)
+
+    def _commonest_first(self, terms: np.ndarray) -> tuple[np.ndarray, _Postings]:
+        """The terms' ranks, and their postings by rank. Terms without any rank after the last."""
+        # Places count from 1, as 0 stands for a term that the block lacks.
+        place = self._look_up(np.arange(1, len(self._term_runs), dtype=np.int32), terms)
+        starts = offsets_of(self._run_lengths)[self._term_runs]
+        held = np.flatnonzero(place)
+        counts = np.diff(starts)[place[held] - 1].astype(self._slots.dtype)
+        held = held[np.argsort(counts, kind="stable")[::-1]]
+        ranks, place = np.full(len(terms), len(held)), place[held] - 1
+        ranks[held] = np.arange(len(held))
+        runs = np.diff(self._term_runs)[place].astype(np.int64)
+        _, run = ranges(self._term_runs[place], runs)
+        slots = _joined(pack(self._slots, starts), place, self._slots.dtype)
+        return ranks, _Postings(slots, runs, self._run_lengths[run], self._run_uses[run])
 
     def _look_up(self, values: np.ndarray, terms: np.ndarray) -> np.ndarray:
         """Given a value for each term of the block, those of ``terms``; 0 for any that it lacks."""
@@ -186,8 +218,79 @@ class _Block:
         spread[self._terms] = values
         return spread.take(terms)
 
-    def _weights(self) -> np.ndarray:
-        return _damped(self._uses) / self._norms.take(self._slots)
+
+class _Postings:
+    """The posting lists of a block that one batch of queries needs."""
+
+    def __init__(self, slots: np.ndarray, runs: np.ndarray, lengths: np.ndarray, uses: np.ndarray):
+        """Each list has some ``runs``, and these have ``lengths`` and ``uses``."""
+        self._runs, self._first_runs = runs, offsets_of(runs)
+        self._lengths, self._weights = lengths, _damped(uses)
+        starts = offsets_of(lengths)[self._first_runs]
+        self._slots, self._slot_type = pack(slots, starts), slots.dtype
+        self.counts = np.diff(starts)
+
+    def as_matrix(self, chosen: slice, size: int) -> np.ndarray:
+        """The weights of some lists, in one row of ``size`` slots each."""
+        rows = np.arange(chosen.stop - chosen.start)
+        matrix = np.zeros((len(rows), size))
+        self.add_to(matrix, rows, chosen.start + rows, np.ones(len(rows)))
+        return matrix
+
+    def add_to(
+        self, sums: np.ndarray, rows: np.ndarray, chosen: np.ndarray, factors: np.ndarray
+    ) -> None:
+        """Add each chosen list's weights, times its factor, to its row of ``sums``."""
+        counts = self.counts.take(chosen)
+        cuts = run_starts(offsets_of(counts)[:-1] // _POSTINGS_AT_ONCE)
+        for start, end in pairwise([*cuts, len(chosen)]):
+            some = chosen[start:end]
+            runs = self._runs.take(some)
+            owner, run = ranges(self._first_runs.take(some), runs)
+            products = self._weights.take(run) * factors[start:end].take(owner)
+            slots, lengths = _joined(self._slots, some, self._slot_type), self._lengths.take(run)
+            edges = np.append(run_starts(rows[start:end]), len(some))
+            # One row at a time stays in the processor's cache.
+            for row, own_slots, own_runs in zip(
+                rows[start + edges[:-1]], _slices(counts[start:end], edges), _slices(runs, edges)
+            ):
+                spread = products[own_runs].repeat(lengths[own_runs])
+                np.add.at(sums[row], slots[own_slots].astype(np.intp), spread)
+
+
+class _Cosines:
+    """The cosines of some queries with a block: all of them ``rough``, and any of them exactly.
+
+    Single precision halves the time of the matrix product. As no weight is negative, a rough
+    cosine is off by at most the share ``error``. Zeros fill the rows of ``rough`` up to a multiple
+    of ``_COSINES_PER_PEAK``.
+    """
+
+    def __init__(
+        self,
+        queries: np.ndarray,
+        by_slot: np.ndarray,
+        by_term: np.ndarray,
+        sums: np.ndarray,
+        scales: np.ndarray,
+    ):
+        """The three matrices hold the common terms, and ``sums`` the products of all others."""
+        self._queries, self._by_slot, self._sums, self._scales = queries, by_slot, sums, scales
+        self.rough = queries.astype(np.float32) @ by_term
+        np.add(self.rough, sums, out=self.rough, dtype=np.float32)
+        self.rough *= scales.astype(np.float32)
+        self.error = (len(by_term) + 8) * float(np.finfo(np.float32).eps)
+
+    def exact(self, query: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        sums = self._sums[query, slot]
+        # Copies among the examples tie, and can bring so many pairs that a whole product is faster.
+        if len(query) * _PAIR_COST > self._sums.size:
+            sums += (self._queries @ self._by_slot.T)[query, slot]
+        else:
+            for done in range(0, len(query), _QUERIES_PER_PRODUCT):
+                some = slice(done, done + _QUERIES_PER_PRODUCT)
+                sums[some] += np.vecdot(self._queries[query[some]], self._by_slot[slot[some]])
+        return sums * self._scales[slot]
 
 
 def pickled(index: BlockMaxIndex) -> tuple[bytes, list[bytes]]:
@@ -207,8 +310,9 @@ def find_neighbours(
     # A reused worker still holds the memory in which it cut texts into words.
     pa.default_memory_pool().release_unused()
     for batch in batches:
-        for done in range(0, batch.num_rows, _QUERIES_AT_ONCE):
-            queries = batch.slice(done, _QUERIES_AT_ONCE)
+        cuts = run_starts(offsets_of(_lengths(batch) + k)[:-1] // _QUERY_TERMS_AT_ONCE)
+        for start, end in pairwise([*cuts, batch.num_rows]):
+            queries = batch.slice(start, end - start)
             nearest, cosines = examples.nearest(queries, k)
             query, rank = np.nonzero(cosines)
             found = pa.record_batch(
@@ -222,38 +326,94 @@ def find_neighbours(
             yield pa.record_batch({"doc_id": queries["doc_id"], "neighbours": neighbours})
 
 
-def _leading_terms(examples: pa.Table, idf: np.ndarray) -> np.ndarray:
-    """For each example, the rank of that term of it which weighs most over all examples.
+def _numbered_words(
+    batches: Iterator[pa.RecordBatch], known: pa.ChunkedArray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Portions of texts, with each word's text and its place in ``known``, or else after the last.
 
-    Sorting by it gives each language blocks of its own, which texts in the others can skip.
+    A lookup reads all known terms, so several portions share one.
     """
-    batches = examples.to_batches(BLOCK_EXAMPLES)
+    for group in batched(portions(batches), _PORTIONS_PER_LOOKUP):
+        vocabularies, texts, entries = zip(*(terms_of(batch["text"]) for batch in group))
+        merged = pa.concat_arrays(vocabularies).dictionary_encode()
+        place = numbers(pc.index_in(known, merged.dictionary).fill_null(-1))
+        terms = np.full(len(merged.dictionary), len(known))
+        terms[place[place >= 0]] = np.flatnonzero(place >= 0)
+        terms, starts = terms[numbers(merged.indices)], offsets_of([*map(len, vocabularies)])
+        for batch, text, entry, start in zip(group, texts, entries, starts):
+            yield batch, text, terms[start:][entry]
+
+
+def _term_ranks(examples: pa.Table, idf: np.ndarray) -> np.ndarray:
+    """Each term's rank by its weight over all examples, the heaviest first."""
     totals = np.zeros(len(idf))
-    for batch in batches:
+    for batch in examples.to_batches(BLOCK_EXAMPLES):
         _, term, weight = _unit_vectors(batch, idf)
         totals += np.bincount(term, weight, len(idf))
-    rank = np.argsort(np.argsort(-totals.round(6), kind="stable"))
-    leading = [np.zeros(0, dtype=np.int64)]
-    for offsets, term, _ in map(_entries, batches):
-        leading.append(np.minimum.reduceat(rank[term], offsets[:-1]))
-    return np.concatenate(leading)
+    return np.argsort(np.argsort(-totals.round(6), kind="stable")).astype(np.int32)
+
+
+def _leading_terms(rows: pa.Table | pa.RecordBatch, ranks: np.ndarray) -> np.ndarray:
+    """For each vector, the first rank among its terms; 0 if it has none.
+
+    Sorting by it gives each language blocks of its own, which texts in the others can skip.
+    """
+    leading = np.zeros(rows.num_rows, dtype=ranks.dtype)
+    for first in range(0, rows.num_rows, BLOCK_EXAMPLES):
+        offsets, term, _ = _entries(rows.slice(first, BLOCK_EXAMPLES))
+        filled = np.flatnonzero(np.diff(offsets))
+        leading[first + filled] = np.minimum.reduceat(ranks[term], offsets[filled])
+    return leading
 
 
-def _keep_nearest(best: np.ndarray, cosines: np.ndarray, first_example: int) -> np.ndarray:
-    """Each query's neighbours in rising order, after meeting the examples of one more block."""
+def _block_members(leading: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The examples of each block, the longest first. Those with rare leading terms share blocks."""
+    group = np.where(np.bincount(leading)[leading] >= BLOCK_EXAMPLES, leading, -1)
+    alike = np.lexsort((-lengths, group))
+    for rest in np.split(alike, run_starts(group[alike])):
+        while len(rest):
+            starts = offsets_of(lengths[rest[: _BLOCK_STRETCH * BLOCK_EXAMPLES]])[:-1]
+            members, rest = np.split(rest, [np.searchsorted(starts, _BLOCK_POSTINGS)])
+            yield members
+
+
+def _keep_nearest(best: np.ndarray, cosines: _Cosines, members: np.ndarray) -> np.ndarray:
+    """Each query's neighbours in rising order, after meeting the examples of one more block.
+
+    A peak is the largest of a few cosines. At least ``k`` cosines reach the k-th highest peak, so
+    only those that may reach it too, given the error of both, are worked out exactly.
+    """
     queries, k = best.shape
     least = (best[:, 0] >> _EXAMPLE_BITS) / _COSINE_UNITS
-    if cosines.shape[1] > k:
-        least[least == 0] = np.partition(cosines[least == 0], -k, axis=1)[:, -k]
-    close = np.flatnonzero(cosines > np.maximum(least - 1 / _COSINE_UNITS, 0)[:, None])
-    query, slot = np.divmod(close, cosines.shape[1])
-    found = np.rint(cosines.take(close) * _COSINE_UNITS).astype(np.int64) << _EXAMPLE_BITS
-    found = np.concatenate([best.ravel(), found | first_example + slot])
+    layers = cosines.rough.reshape(queries, _COSINES_PER_PEAK, -1)
+    peaks = layers.max(axis=1)
+    if peaks.shape[1] >= k:
+        least = np.maximum(least, np.partition(peaks, -k, axis=1)[:, -k])
+    least = np.maximum(least * (1 - 2 * cosines.error) - 1 / _COSINE_UNITS, 0)[:, None]
+    query, column = np.nonzero(peaks > least)
+    peak, layer = np.nonzero(layers[query, :, column] > least[query])
+    query, slot = query[peak], layer * peaks.shape[1] + column[peak]
+    found = np.rint(cosines.exact(query, slot) * _COSINE_UNITS).astype(np.int64) << _EXAMPLE_BITS
+    found = np.concatenate([best.ravel(), found | members[slot]])
     query = np.concatenate([np.repeat(np.arange(queries), k), query])
     ends = np.cumsum(np.bincount(query))
     return found[np.lexsort((found, query))][ends[:, None] + np.arange(-k, 0)]
 
 
+def _joined(packed: pa.BinaryArray, chosen: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    """Some packed lists, end to end. Arrow copies each one whole, not number by number."""
+    return np.frombuffer(packed.take(chosen).buffers()[2] or b"", dtype)
+
+
+def _slices(lengths: np.ndarray, edges: np.ndarray) -> Iterator[slice]:
+    """Given the lengths of consecutive pieces, what those between two edges cover."""
+    return starmap(slice, pairwise(offsets_of(lengths)[edges].tolist()))
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max()))
+
+
 def _unit_vectors(
     rows: pa.Table | pa.RecordBatch, idf: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -265,10 +425,14 @@ def _unit_vectors(
 
 def _entries(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The offsets of some vectors, and all their terms and uses."""
-    offsets = offsets_of(numbers(pc.list_value_length(rows["terms"])))
+    offsets = offsets_of(_lengths(rows))
     return offsets, numbers(pc.list_flatten(rows["terms"])), numbers(pc.list_flatten(rows["uses"]))
 
 
+def _lengths(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return numbers(pc.list_value_length(rows["terms"]))
+
+
 def _damped(uses: np.ndarray) -> np.ndarray:
     return 1 + np.log(uses, dtype=float)
 

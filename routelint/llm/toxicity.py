@@ -99,10 +99,16 @@ def score_toxicity(
 
     k = settings.neighbours
     others = F.expr(f"slice(filter(neighbours, other -> other.doc_id <> doc_id), 1, {k})")
-    left_out = _search(labelled, index, k + 1).withColumn("neighbours", others)
+    # The examples are spread thinly over the corpus, and the search is cheapest in full batches.
+    gathered = labelled.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    of_examples = stage(_search(gathered, index, k + 1))
+    left_out = of_examples.withColumn("neighbours", others)
     probabilities = _calibrate(left_out.join(examples, "doc_id"))
     score = literal_array(probabilities, "DOUBLE")[F.expr(_vote_level())]
-    return _search(vectors, index, k).select("doc_id", score.alias("score"), "neighbours")
+    found = _search(vectors, index, k, besides=examples).unionByName(
+        of_examples.withColumn("neighbours", F.slice("neighbours", 1, k))
+    )
+    return found.select("doc_id", score.alias("score"), "neighbours")
 
 
 def _choose_examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -179,7 +185,12 @@ def _term_weights(vectors: DataFrame, term_count: int, telling: int) -> np.ndarr
     return weights
 
 
-def _search(vectors: DataFrame, index: Broadcast, k: int) -> DataFrame:
+def _search(
+    vectors: DataFrame, index: Broadcast, k: int, besides: DataFrame | None = None
+) -> DataFrame:
+    """(doc_id, neighbours) for all vectors but those of the documents in ``besides``."""
+    if besides is not None:
+        vectors = vectors.join(besides, "doc_id", "left_anti")
     return vectors.mapInArrow(partial(neighbours.find_neighbours, index=index, k=k), _NEIGHBOURS)
 
 

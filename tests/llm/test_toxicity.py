@@ -52,6 +52,77 @@ def test_the_index_finds_exactly_the_nearest_examples(monkeypatch, block_example
     assert own[cosines > 0] == pytest.approx(cosines[cosines > 0], abs=1e-8)
 
 
+def index_of(uses, idf):
+    ids = np.arange(len(uses))
+    return BlockMaxIndex(pa.table({"doc_id": ids, "toxic": ids % 2 == 0, **vectors_of(uses)}), idf)
+
+
+def assert_all_cosines_agree(examples, texts, idf):
+    """The index gives the first 21 of all cosines, to the last bit and with later ties first."""
+    index = index_of(examples, idf)
+    nearest, cosines = index.nearest(pa.record_batch(vectors_of(texts)), 21)
+    uses = np.vstack([texts, examples[index.doc_ids]])
+    weights = np.where(uses, 1 + np.log(uses.clip(1)), 0) * idf
+    unit = weights / np.linalg.norm(weights, axis=1, keepdims=True).clip(1e-9)
+    everything = np.rint(unit[: len(texts)] @ unit[len(texts) :].T * 2**30) / 2**30
+    expected = np.argsort(everything, axis=1, kind="stable")[:, :-22:-1]
+    assert np.array_equal(cosines, np.take_along_axis(everything, expected, axis=1))
+    assert np.array_equal(nearest[cosines > 0], expected[cosines > 0])
+
+
+def test_a_text_meets_the_short_examples_of_its_language_in_one_visit(monkeypatch):
+    monkeypatch.setattr(neighbours, "_keep_nearest", keep := Mock(wraps=neighbours._keep_nearest))
+    one_language = np.random.default_rng(2).integers(1, 4, (3200, 10))
+    uses = np.kron(np.eye(3, dtype=int), one_language)
+    index_of(uses, np.ones(30)).nearest(pa.record_batch(vectors_of(uses[::3200])), 7)
+    assert [len(call.args[0]) for call in keep.call_args_list] == [1, 1, 1]
+
+
+def test_examples_too_close_for_single_precision_are_told_apart():
+    draw = np.random.default_rng(4)
+    uses = 1_000_000 + draw.integers(0, 20, (3000, 300))
+    uses[100:2900] = draw.integers(1, 1000, (2800, 300))
+    uses[2900:] = draw.integers(1, 10, (100, 300))
+    assert_all_cosines_agree(uses[:2900], uses[2900:], draw.uniform(1, 6, 300))
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {},
+        {"BLOCK_EXAMPLES": 1},
+        {"_BLOCK_POSTINGS": 150},
+        {"_MATRIX_CELLS": 3000, "_POSTINGS_AT_ONCE": 500},
+        {"_POSTING_COST": 0},
+        {"_POSTING_COST": 10**6, "_PAIR_COST": 0},
+    ],
+    ids=str,
+)
+def test_neighbours_and_ties_do_not_depend_on_how_the_work_is_cut(monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(neighbours, name, value)
+    draw = np.random.default_rng(3)
+    uses = draw.poisson(draw.lognormal(2, 1.5, (1100, 1)) / np.arange(1, 201))
+    uses[:, 0] += ~uses.any(axis=1)
+    uses[::25], uses[1, 5], uses[801] = uses[0], 100_000, 0
+    assert_all_cosines_agree(uses[:800], uses[800:], draw.uniform(1, 6, 200))
+
+
+def test_each_document_is_searched_once_and_an_example_scores_like_its_copy(spark, monkeypatch):
+    searches, search = [], toxicity._search
+
+    def recorded(*args, **kwargs):
+        searches.append(search(*args, **kwargs))
+        return searches[-1]
+
+    monkeypatch.setattr(toxicity, "_search", recorded)
+    rows, labels = training_rows()
+    rows += [(1000 + doc_id, text) for doc_id, text in rows]
+    scored = sorted(score_toxicity(documents(spark, rows), labels_of(spark, labels)).collect())
+    assert sum(found.count() for found in searches) == len(rows)
+    assert [row[1:] for row in scored[:120]] == [row[1:] for row in scored[120:]]
+
+
 def test_an_insult_is_found_anywhere_and_backed_by_evidence(spark):
     rows, labels = training_rows()
     rows += [*odd_rows(), (500, prose("long", 30_000) + " «BLÖRP»"), (501, "Blörp!")]
